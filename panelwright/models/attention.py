@@ -1,0 +1,128 @@
+"""A recurrent attention forecaster with gated variable selection.
+
+It follows section 4 of Lim, Arik, Loeff and Pfister, arXiv:1912.09363.
+"""
+
+import functools
+import operator
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+
+from panelwright.models import graph
+from panelwright.models.forecaster import Forecaster, Layers
+from panelwright.models.graph import Node
+
+
+@dataclass(frozen=True)
+class AttentionForecaster(Forecaster):
+    """Selects among its inputs, encodes them with LSTMs and attends to earlier steps."""
+
+    hidden_size: int = 128
+    heads: int = 4
+    dropout: float = 0.1
+    attention_dropout: float = 0.0
+
+    architecture = "attention"
+
+    def __post_init__(self) -> None:
+        if self.hidden_size % self.heads:
+            raise ValueError(f"{self.heads} heads do not divide hidden size {self.hidden_size}")
+        if not all(any(group.startswith(role) for group in self.groups) for role in ("s_", "k_")):
+            raise ValueError("The attention network needs a static and a known feature")
+        super().__post_init__()
+
+    def build(self, layers: Layers, inputs: Mapping[str, Node]) -> Node:
+        history, length = self.config.encoder_length, self.config.example_length
+
+        def variables(roles: tuple[str, ...], start: int, end: int) -> list[Node]:
+            cut = {g: graph.part(x, 1, start, end) for g, x in inputs.items() if g.startswith(roles)}
+            return self.embed(layers, cut, list(cut), self.hidden_size)
+
+        def ahead(steps: Node) -> Node:
+            return graph.part(steps, 1, history, length)
+
+        static = self._select(layers, "static", variables(("s_",), 0, 1))
+        context = {
+            use: self._residual(layers, f"context.{use}", static)
+            for use in ("selection", "enrichment", "state", "cell")
+        }
+        past, future = (
+            self._select(layers, "past", variables(("target", "o_", "k_"), 0, history), context["selection"]),
+            self._select(layers, "future", variables(("k_",), history, length), context["selection"]),
+        )
+        recurrent = self._recur(layers, [past, future], context["state"], context["cell"])
+        local = self._gate(layers, "local", recurrent, graph.concat([past, future], 1))
+        enriched = self._residual(layers, "enrichment", local, context["enrichment"])
+        attended = self._gate(layers, "attended", self._attend(layers, enriched), ahead(enriched))
+        fused = self._gate(layers, "fused", self._residual(layers, "step", attended), ahead(local))
+        return layers.dense("quantiles", fused, len(self.config.quantiles))
+
+    def _gate(self, layers: Layers, name: str, x: Node, skip: Node) -> Node:
+        """Let a learnt share of ``x`` through, add the skip connection and normalise."""
+        width = skip.shape[-1]
+        x = layers.dropout(x, self.dropout)
+        share = graph.sigmoid(layers.dense(f"{name}.share", x, width))
+        gated = skip + share * layers.dense(f"{name}.value", x, width)
+        gain, shift = layers.weight(f"{name}.gain", width, fill=1), layers.weight(f"{name}.shift", width, fill=0)
+        return graph.layer_norm(gated, gain, shift)
+
+    def _residual(
+        self, layers: Layers, name: str, x: Node, context: Node | None = None, width: int | None = None
+    ) -> Node:
+        """A gated residual network, optionally steered by a context or ending in another width."""
+        hidden = layers.dense(f"{name}.first", x, self.hidden_size)
+        if context is not None:
+            hidden = hidden + layers.project(f"{name}.context", context, self.hidden_size)
+        hidden = layers.dense(f"{name}.second", graph.elu(hidden), self.hidden_size)
+        skip = x if width is None else layers.dense(f"{name}.skip", x, width)
+        return self._gate(layers, name, hidden, skip)
+
+    def _select(
+        self, layers: Layers, name: str, variables: Sequence[Node], context: Node | None = None
+    ) -> Node:
+        """Mix the variables of each step by weights that depend on all of them."""
+        refined = [self._residual(layers, f"{name}.{i}", x) for i, x in enumerate(variables)]
+        if len(refined) == 1:
+            return refined[0]
+        together = graph.concat(variables, 2)
+        shares = graph.softmax(self._residual(layers, f"{name}.shares", together, context, len(refined)))
+        weighted = (x * graph.part(shares, 2, i, i + 1) for i, x in enumerate(refined))
+        return functools.reduce(operator.add, weighted)
+
+    def _recur(self, layers: Layers, stretches: Sequence[Node], state: Node, cell: Node) -> Node:
+        """Run one LSTM per stretch of steps, each starting where the one before ended."""
+        width = self.hidden_size
+        memory = [graph.transpose(start, 1, 0, 2) for start in (state, cell)]
+        outputs = []
+        for place, stretch in enumerate(stretches):
+            steps = stretch.shape[1]
+            run = graph.lstm(
+                graph.transpose(stretch, 1, 0, 2),
+                layers.weight(f"lstm.{place}.input", 1, 4 * width, width),
+                layers.weight(f"lstm.{place}.state", 1, 4 * width, width),
+                layers.weight(f"lstm.{place}.bias", 1, 8 * width, fill=0),
+                *memory,
+            )
+            outputs.append(graph.part(run, 0, 0, steps))
+            memory = [graph.part(run, 0, last, last + 1) for last in (steps - 1, steps)]
+        return graph.transpose(graph.concat(outputs, 0), 1, 0, 2)
+
+    def _attend(self, layers: Layers, steps: Node) -> Node:
+        """Causal attention from the horizon. Heads share their values, so their weights average."""
+        shape, size = self.config.shape, self.hidden_size // self.heads
+
+        def by_head(name: str, x: Node, *axes: int) -> Node:
+            projected = layers.project(f"attention.{name}", x, self.hidden_size)
+            return graph.transpose(graph.reshape(projected, -1, x.shape[1], self.heads, size), *axes)
+
+        queries = by_head("query", graph.part(steps, 1, shape.history, shape.length), 0, 2, 1, 3)
+        scores = (queries * graph.constant(size**-0.5, steps)) @ by_head("key", steps, 0, 2, 3, 1)
+        is_later = np.arange(shape.length) > np.arange(shape.history, shape.length)[:, None]
+        # The penalty is finite even in half precision, and still leaves later steps no weight.
+        weights = graph.softmax(scores + graph.constant(-1e4 * is_later, scores))
+        shared = graph.mean(layers.dropout(weights, self.attention_dropout), 1)
+        values = layers.project("attention.value", steps, size)
+        mixed = graph.reshape(shared, -1, shape.horizon, shape.length) @ values
+        return layers.project("attention.output", mixed, self.hidden_size)

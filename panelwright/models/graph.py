@@ -1,0 +1,232 @@
+"""The array operations that forecasters are made of, each with its derivative.
+
+A forecaster is written once in these terms. Walking the recorded nodes backwards gives its
+gradient; walking them forwards gives its portable model file, which is why the operations carry
+their ONNX names.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+
+import numpy as np
+
+Pullback = Callable[[np.ndarray], Sequence[np.ndarray | None]]
+
+
+@dataclass(eq=False)
+class Node:
+    """A value and how it came about. ``pull`` maps its gradient to those of its first inputs."""
+
+    value: np.ndarray
+    op: str | None = None
+    inputs: Sequence[Node] = ()
+    pull: Pullback | None = None
+    attributes: dict[str, int | float | Sequence[int]] = field(default_factory=dict)
+    learns: bool = False
+
+    def __post_init__(self) -> None:
+        self.learns = self.learns or any(node.learns for node in self.inputs)
+
+    @property
+    def shape(self) -> tuple[int, ...]:
+        return self.value.shape
+
+    def __add__(self, other: Node) -> Node:
+        def pull(grad: np.ndarray) -> list[np.ndarray]:
+            return [_sum_to(grad, self.shape), _sum_to(grad, other.shape)]
+
+        return Node(self.value + other.value, "Add", (self, other), pull)
+
+    def __mul__(self, other: Node) -> Node:
+        def pull(grad: np.ndarray) -> list[np.ndarray | None]:
+            pairs = ((self, other), (other, self))
+            return [_sum_to(grad * b.value, a.shape) if a.learns else None for a, b in pairs]
+
+        return Node(self.value * other.value, "Mul", (self, other), pull)
+
+    def __matmul__(self, other: Node) -> Node:
+        # Against a plain matrix, all leading axes fold into one, which is a single BLAS call.
+        left = self.value.reshape(-1, self.shape[-1]) if other.value.ndim == 2 else self.value
+        product = left @ other.value
+
+        def pull(grad: np.ndarray) -> list[np.ndarray | None]:
+            grad = grad.reshape(product.shape)
+            to_left = (grad @ other.value.mT).reshape(self.shape) if self.learns else None
+            return [to_left, left.mT @ grad]
+
+        return Node(product.reshape(*self.shape[:-1], -1), "MatMul", (self, other), pull)
+
+
+def _sum_to(grad: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
+    """Undo broadcasting."""
+    padded = (1,) * (grad.ndim - len(shape)) + shape
+    kept = [axis for axis, size in enumerate(padded) if size == grad.shape[axis]]
+    return np.einsum(grad, range(grad.ndim), kept).reshape(shape)
+
+
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    return np.einsum("...i->...", values)[..., None]
+
+
+def _logistic(values: np.ndarray) -> np.ndarray:
+    return 0.5 * np.tanh(0.5 * values) + 0.5
+
+
+def _integers(*values: int) -> Node:
+    return Node(np.array(values, np.int64))
+
+
+def constant(value: float | np.ndarray, like: Node) -> Node:
+    return Node(np.asarray(value, like.value.dtype))
+
+
+def zero_if_missing(x: Node) -> Node:
+    """For model inputs, which have no gradient; so are ``clip`` and ``modulo``."""
+    missing = Node(np.isnan(x.value), "IsNaN", (x,))
+    return Node(np.where(missing.value, 0, x.value), "Where", (missing, constant(0, x), x))
+
+
+def clip(x: Node, limit: float) -> Node:
+    return Node(x.value.clip(-limit, limit), "Clip", (x, constant(-limit, x), constant(limit, x)))
+
+
+def modulo(x: Node, divisor: int) -> Node:
+    return Node(x.value % divisor, "Mod", (x, constant(divisor, x)))
+
+
+def sigmoid(x: Node) -> Node:
+    y = _logistic(x.value)
+    return Node(y, "Sigmoid", (x,), lambda grad: [grad * y * (1 - y)])
+
+
+def elu(x: Node) -> Node:
+    slope = np.exp(np.minimum(x.value, 0))
+    return Node(np.maximum(x.value, 0) + (slope - 1), "Elu", (x,), lambda grad: [grad * slope])
+
+
+def softmax(x: Node) -> Node:
+    y = np.exp(x.value - x.value.max(axis=-1, keepdims=True))
+    y /= _row_sums(y)
+    return Node(y, "Softmax", (x,), lambda grad: [y * (grad - _row_sums(grad * y))])
+
+
+def layer_norm(x: Node, gain: Node, bias: Node, epsilon: float = 1e-3) -> Node:
+    width = x.shape[-1]
+    centred = x.value - _row_sums(x.value) / width
+    inverse = 1 / np.sqrt(_row_sums(centred * centred) / width + epsilon)
+    unit = centred * inverse
+
+    def pull(grad: np.ndarray) -> list[np.ndarray]:
+        inner = grad * gain.value
+        to_x = (inner - _row_sums(inner) / width - unit * (_row_sums(inner * unit) / width)) * inverse
+        return [to_x, _sum_to(grad * unit, gain.shape), _sum_to(grad, bias.shape)]
+
+    value = unit * gain.value + bias.value
+    return Node(value, "LayerNormalization", (x, gain, bias), pull, {"epsilon": epsilon})
+
+
+def reshape(x: Node, *shape: int) -> Node:
+    inputs = (x, _integers(*shape))
+    return Node(x.value.reshape(shape), "Reshape", inputs, lambda grad: [grad.reshape(x.shape)])
+
+
+def transpose(x: Node, *axes: int) -> Node:
+    value, back = np.ascontiguousarray(x.value.transpose(axes)), np.argsort(axes)
+    return Node(value, "Transpose", (x,), lambda grad: [grad.transpose(back)], {"perm": axes})
+
+
+def mean(x: Node, axis: int) -> Node:
+    """The mean along an axis, which stays with size one."""
+
+    def pull(grad: np.ndarray) -> list[np.ndarray]:
+        return [np.broadcast_to(grad / x.shape[axis], x.shape)]
+
+    return Node(x.value.mean(axis, keepdims=True), "ReduceMean", (x,), pull, {"axes": [axis]})
+
+
+def concat(parts: Sequence[Node], axis: int) -> Node:
+    value = np.concatenate([part.value for part in parts], axis)
+    cuts = np.cumsum([part.shape[axis] for part in parts])[:-1]
+    return Node(value, "Concat", parts, lambda grad: np.split(grad, cuts, axis), {"axis": axis})
+
+
+def part(x: Node, axis: int, start: int, end: int) -> Node:
+    where = (slice(None),) * axis + (slice(start, end),)
+
+    def pull(grad: np.ndarray) -> list[np.ndarray]:
+        whole = np.zeros_like(x.value)
+        whole[where] = grad
+        return [whole]
+
+    return Node(x.value[where], "Slice", (x, *map(_integers, (start, end, axis))), pull)
+
+
+def rows_of(table: Node, codes: Node) -> Node:
+    def pull(grad: np.ndarray) -> list[np.ndarray]:
+        cells = codes.value[..., None] * table.shape[1] + np.arange(table.shape[1])
+        return [np.bincount(cells.ravel(), grad.ravel(), table.value.size).reshape(table.shape)]
+
+    return Node(table.value[codes.value], "Gather", (table, codes), pull)
+
+
+def lstm(x: Node, from_input: Node, from_state: Node, bias: Node, state: Node, cell: Node) -> Node:
+    """Run over ``[steps, examples, width]``; return every state and then the last cell.
+
+    Weights are laid out as in ONNX, with the gates in the order input, output, forget, cell.
+    """
+    steps, _, width = x.shape
+    recurrent = from_state.value[0]
+    gates = x.value @ from_input.value[0].T + bias.value.reshape(2, -1).sum(axis=0)
+    enter, leave, keep, update = np.split(gates, 4, axis=-1)
+    states, cells = [state.value[0]], [cell.value[0]]
+    for step in range(steps):
+        driven = gates[step] + states[-1] @ recurrent.T
+        gates[step], update[step] = _logistic(driven), np.tanh(driven[:, 3 * width :])
+        cells.append(keep[step] * cells[-1] + enter[step] * update[step])
+        states.append(leave[step] * np.tanh(cells[-1]))
+    states, cells = np.stack(states), np.stack(cells)
+
+    def pull(grad: np.ndarray) -> list[np.ndarray]:
+        squashed = np.tanh(cells[1:])
+        through_state = leave * (1 - squashed**2)
+        slopes = np.concatenate([update, squashed, cells[:-1], enter], -1) * gates * (1 - gates)
+        slopes[..., 3 * width :] = enter * (1 - update**2)
+        to_state, to_cell = 0, grad[-1]
+        for step in reversed(range(steps)):
+            to_state = to_state + grad[step]
+            to_cell = to_cell + to_state * through_state[step]
+            slopes[step] *= np.concatenate([to_cell, to_state, to_cell, to_cell], -1)
+            to_state, to_cell = slopes[step] @ recurrent, to_cell * keep[step]
+        flat = slopes.reshape(-1, 4 * width)
+        to_weights = [(flat.T @ source.reshape(-1, width))[None] for source in (x.value, states[:-1])]
+        to_bias = np.tile(flat.sum(axis=0), (1, 2))
+        return [slopes @ from_input.value[0], *to_weights, to_bias, to_state[None], to_cell[None]]
+
+    inputs = (x, from_input, from_state, bias, state, cell)
+    return Node(np.concatenate([states[1:], cells[-1:]]), "LSTM", inputs, pull, {"hidden_size": width})
+
+
+def in_order(output: Node) -> list[Node]:
+    """All nodes behind ``output``, each after its inputs."""
+    done: dict[Node, None] = {}
+    pending = [output]
+    while pending:
+        waiting = [node for node in pending[-1].inputs if node not in done]
+        if waiting:
+            pending += waiting
+        else:
+            done[pending.pop()] = None
+    return list(done)
+
+
+def gradients(output: Node, slope: np.ndarray) -> dict[Node, np.ndarray]:
+    """The gradient at every weight, given the gradient ``slope`` at ``output``."""
+    grads = {output: slope}
+    for node in reversed(in_order(output)):
+        if node.pull and node.learns:
+            for source, grad in zip(node.inputs, node.pull(grads.pop(node))):
+                if source.learns:
+                    grads[source] = grads[source] + grad if source in grads else grad
+    return grads
