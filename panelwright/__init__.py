@@ -4,7 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
-
 # Tasks carry the little code they need with them, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

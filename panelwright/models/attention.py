@@ -11,18 +11,23 @@ from dataclasses import dataclass
 import numpy as np
 
 from panelwright.models import graph
-from panelwright.models.forecaster import Forecaster, Layers
+from panelwright.models.forecaster import Forecaster, Layers, flat_history
 from panelwright.models.graph import Node
 
 
 @dataclass(frozen=True)
 class AttentionForecaster(Forecaster):
-    """Selects among its inputs, encodes them with LSTMs and attends to earlier steps."""
+    """Selects among its inputs, encodes them with LSTMs and attends to earlier steps.
+
+    ``linear_skip`` adds a linear forecast from the target's history. The network then has only to
+    learn the rest, which makes a small one useful after a few dozen updates.
+    """
 
     hidden_size: int = 128
     heads: int = 4
     dropout: float = 0.1
     attention_dropout: float = 0.0
+    linear_skip: bool = False
 
     architecture = "attention"
 
@@ -38,7 +43,7 @@ class AttentionForecaster(Forecaster):
 
         def variables(roles: tuple[str, ...], start: int, end: int) -> list[Node]:
             cut = {g: graph.part(x, 1, start, end) for g, x in inputs.items() if g.startswith(roles)}
-            return self.embed(layers, cut, list(cut), self.hidden_size)
+            return self.embed(layers, cut, self.hidden_size)
 
         def ahead(steps: Node) -> Node:
             return graph.part(steps, 1, history, length)
@@ -57,7 +62,12 @@ class AttentionForecaster(Forecaster):
         enriched = self._residual(layers, "enrichment", local, context["enrichment"])
         attended = self._gate(layers, "attended", self._attend(layers, enriched), ahead(enriched))
         fused = self._gate(layers, "fused", self._residual(layers, "step", attended), ahead(local))
-        return layers.dense("quantiles", fused, len(self.config.quantiles))
+        forecast = layers.dense("quantiles", fused, len(self.config.quantiles))
+        if not self.linear_skip:
+            return forecast
+        # Shrinking the many lags lets them share a learning rate with the network.
+        lags = flat_history(inputs)
+        return forecast + self.from_lags(layers, lags * graph.constant(history**-0.5, lags))
 
     def _gate(self, layers: Layers, name: str, x: Node, skip: Node) -> Node:
         """Let a learnt share of ``x`` through, add the skip connection and normalise."""

@@ -30,6 +30,14 @@ def visible_steps(config: DatasetConfig) -> dict[str, int]:
     return {g: steps[role] for g, (role, _) in GROUPS.items() if role in steps and config.group(g)}
 
 
+def _keep_freed_memory() -> None:
+    """Free one large, untouched array, after which glibc reuses the memory of smaller ones.
+
+    Otherwise each temporary of a model is mapped and faulted in anew, at a third of the run time.
+    """
+    np.empty(31 * 2**20, np.uint8)
+
+
 class ExampleBatch:
     """The examples of some chunks, addressed by position. Only those asked for are copied out.
 
@@ -38,6 +46,7 @@ class ExampleBatch:
     """
 
     def __init__(self, chunks: pa.RecordBatch, config: DatasetConfig) -> None:
+        _keep_freed_memory()
         self._chunks, self._shape = chunks, config.shape
         present = set(chunks.schema.names)
         if "picks" in present:

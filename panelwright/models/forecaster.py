@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import ClassVar
 
@@ -21,6 +21,16 @@ MAX_EMBEDDINGS = 4096
 COVARIATE_LIMIT = 4.0
 
 
+def covariates(values: Node) -> Node:
+    return graph.clip(graph.zero_if_missing(values), COVARIATE_LIMIT)
+
+
+def flat_history(inputs: Mapping[str, Node]) -> Node:
+    """The targets' whole history as ``[examples, 1, lags]``."""
+    _, steps, targets = inputs["target"].shape
+    return graph.reshape(graph.zero_if_missing(inputs["target"]), -1, 1, steps * targets)
+
+
 @dataclass
 class Layers:
     """The named weights of one pass through a model. Absent ones are drawn from ``rng``."""
@@ -114,12 +124,10 @@ class Forecaster:
         grads = graph.gradients(forecast, slope.astype(self.dtype, copy=False))
         return losses.sum(axis=0), self.flatten({n: grads[w] for n, w in layers.weights.items()})
 
-    def embed(
-        self, layers: Layers, inputs: Mapping[str, Node], groups: Sequence[str], width: int
-    ) -> list[Node]:
-        """Every variable of ``groups`` as ``[examples, steps, width]``."""
+    def embed(self, layers: Layers, inputs: Mapping[str, Node], width: int) -> list[Node]:
+        """Every variable of some input groups as ``[examples, steps, width]``."""
         variables = []
-        for group in groups:
+        for group in inputs:
             for place, column in enumerate(self.config.group(group)):
                 name, values = f"embed.{group}.{column}", graph.part(inputs[group], 2, place, place + 1)
                 if GROUPS[group][1] == Kind.CATEGORICAL:
@@ -127,11 +135,16 @@ class Forecaster:
                     codes = graph.modulo(graph.reshape(values, -1, values.shape[1]), size)
                     variables.append(graph.rows_of(layers.weight(name, size, width), codes))
                 else:
-                    values = graph.zero_if_missing(values)
-                    values = values if group == "target" else graph.clip(values, COVARIATE_LIMIT)
-                    variables.append(layers.dense(name, values, width))
+                    usable = graph.zero_if_missing if group == "target" else covariates
+                    variables.append(layers.dense(name, usable(values), width))
         return variables
 
+    def from_lags(self, layers: Layers, lags: Node) -> Node:
+        """A linear forecast from ``flat_history``, with weights that start at zero."""
+        horizon, quantiles = self.config.shape.horizon, len(self.config.quantiles)
+        forecast = layers.dense("lags", lags, horizon * quantiles, fill=0)
+        return graph.reshape(forecast, -1, horizon, quantiles)
+
     def _drawn(self, seed: int) -> dict[str, Node]:
         layers = Layers({}, self.dtype, np.random.default_rng(seed))
         self.build(layers, self.blank_inputs(visible_steps(self.config)))

@@ -49,7 +49,7 @@ class Node:
     def __matmul__(self, other: Node) -> Node:
         # Against a plain matrix, all leading axes fold into one, which is a single BLAS call.
         left = self.value.reshape(-1, self.shape[-1]) if other.value.ndim == 2 else self.value
-        product = left @ other.value
+        product = np.dot(left, other.value) if left.shape[1:] == (1,) else left @ other.value
 
         def pull(grad: np.ndarray) -> list[np.ndarray | None]:
             grad = grad.reshape(product.shape)

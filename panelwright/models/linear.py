@@ -8,15 +8,10 @@ from dataclasses import dataclass
 import numpy as np
 
 from panelwright.models import graph
-from panelwright.models.forecaster import Forecaster, Layers
+from panelwright.models.forecaster import Forecaster, Layers, covariates, flat_history
 from panelwright.models.graph import Node
 
 
-def _flat_history(inputs: Mapping[str, Node]) -> Node:
-    _, steps, targets = inputs["target"].shape
-    return graph.reshape(graph.zero_if_missing(inputs["target"]), -1, 1, steps * targets)
-
-
 @dataclass(frozen=True)
 class LinearForecaster(Forecaster):
     """For each horizon and quantile, a bias plus a weighted sum of the history, starting at zero."""
@@ -29,9 +24,7 @@ class LinearForecaster(Forecaster):
         return ["target"]
 
     def build(self, layers: Layers, inputs: Mapping[str, Node]) -> Node:
-        horizon, quantiles = self.config.shape.horizon, len(self.config.quantiles)
-        forecast = layers.dense("lags", _flat_history(inputs), horizon * quantiles, fill=0)
-        return graph.reshape(forecast, -1, horizon, quantiles)
+        return self.from_lags(layers, flat_history(inputs))
 
 
 @dataclass(frozen=True)
@@ -51,9 +44,10 @@ class CovariateForecaster(Forecaster):
 
         def variables(role: str, start: int, end: int) -> list[Node]:
             cut = {g: graph.part(x, 1, start, end) for g, x in inputs.items() if g.startswith(role)}
-            return self.embed(layers, cut, list(cut), width)
+            numbers = [layers.project(g, covariates(x), width) for g, x in cut.items() if "cont" in g]
+            return numbers + self.embed(layers, {g: x for g, x in cut.items() if "cat" in g}, width)
 
-        history = _flat_history(inputs)
+        history = flat_history(inputs)
         recent = variables("o_", max(shape.history - shape.horizon, 0), shape.history)
         signals = [
             layers.project("summary", history, width),
@@ -63,6 +57,4 @@ class CovariateForecaster(Forecaster):
             *variables("k_", shape.history, shape.length),
         ]
         hidden = graph.elu(functools.reduce(operator.add, signals))
-        linear = layers.dense("lags", history, shape.horizon * quantiles, fill=0)
-        correction = layers.dense("correction", hidden, quantiles, fill=0)
-        return graph.reshape(linear, -1, shape.horizon, quantiles) + correction
+        return self.from_lags(layers, history) + layers.dense("correction", hidden, quantiles, fill=0)

@@ -70,11 +70,11 @@ def role_tensors(config: DatasetConfig) -> dict[str, Column]:
     """For each feature group in use, its packed columns as one list of steps by features."""
 
     def steps(columns: list[str], kind: Kind) -> Column:
-        def features(step: Column) -> Column:
-            values = [step[name] for name in columns]
+        def features(first: Column, step: Column) -> Column:
+            values = [first, *(F.get(name, step) for name in columns[1:])]
             return F.array(*(v.cast("double") if kind == Kind.CONTINUOUS else v for v in values))
 
-        return F.transform(F.arrays_zip(*columns), features)
+        return F.transform(columns[0], features)
 
     return {
         group: steps(config.group(group), kind)

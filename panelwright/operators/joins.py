@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelwright.session import is_small
+
 SALTS = 16
 _SALT = "_salt"
 
@@ -18,19 +20,13 @@ def lookup(
     one is joined by shuffle with each key split ``SALTS`` ways by ``salt_by``, which should vary
     within a key. Adaptive execution splits any part that is still too large.
     """
-    if _fits_broadcast(table):
+    if is_small(table):
         return rows.join(F.broadcast(table), list(on), how)
     salted = rows.withColumn(_SALT, F.pmod(F.hash(salt_by), F.lit(SALTS)))
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*on, _SALT], how).drop(_SALT)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= limit
-
-
 def unseen_rows(rows: DataFrame, seen: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows that match no row of ``seen``, with null equal to null and NaN equal to NaN."""
     known = seen.select(*(F.col(name).alias(f"_seen_{name}") for name in on))

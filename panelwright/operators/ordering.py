@@ -14,7 +14,7 @@ from pyspark.sql.types import NumericType
 
 from panelwright.functions.columns import as_column
 from panelwright.functions.time import epoch_seconds
-from panelwright.session import materialize, spread
+from panelwright.session import is_small, materialize, spread
 
 BLOCK_STEPS = 1024
 
@@ -32,10 +32,21 @@ class Fold(NamedTuple):
 
 def time_block(rows: DataFrame, time: str, step: float = 1) -> Column:
     """Blocks of ``BLOCK_STEPS`` steps of a numeric or date column. Steps of dates are hours."""
-    if isinstance(rows.schema[time].dataType, NumericType):
-        return F.floor(F.col(time) / (step * BLOCK_STEPS))
-    seconds = epoch_seconds(F.col(time).cast("timestamp_ntz"))
-    return F.floor(seconds / (3600 * step * BLOCK_STEPS))
+    is_number = isinstance(rows.schema[time].dataType, NumericType)
+    steps = F.col(time) if is_number else epoch_seconds(F.col(time).cast("timestamp_ntz")) / 3600
+    # Never null, or a join on blocks would add a filter that keeps its sides from sharing a shuffle.
+    return F.coalesce(F.floor(steps / (step * BLOCK_STEPS)), F.lit(0))
+
+
+def _over(name: str, fold: Fold, partition: Sequence[str], order: Sequence[Column], carried: bool) -> Column:
+    """A fold as a window. If ``carried``, a row that sorts first holds what other blocks add."""
+    group = Window.partitionBy(*partition)
+    if fold.reach == "all" and not carried:
+        return fold.aggregate(name).over(group)
+    direction = [column.desc() for column in order] if fold.reach == "after" else order
+    earlier = group.orderBy(*([_IS_ROW] if carried else []), *direction)
+    aggregate = F.first if fold.reach == "all" else fold.aggregate
+    return aggregate(name).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
 
 
 def with_folds(
@@ -48,39 +59,31 @@ def with_folds(
     """Add a column for each fold over the rows of the same ``keys``, in ascending ``order``.
 
     ``block`` must never decrease along the order; a coarse time is the usual choice. Without one,
-    blocks of even size are found by sampling, which costs a write of ``rows``. A fold over no
-    rows is null.
+    a table that is not small is cut into even blocks by sampling, which costs a write of it. A
+    fold over no rows is null.
     """
     order = [as_column(column) for column in order]
-    if block is None:
-        # Sampled boundaries differ between evaluations, so they are fixed before being read twice.
-        ranged = rows.repartitionByRange(*keys, *order)
-        blocked = materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
-    else:
-        blocked = rows.withColumn(_BLOCK, block)
-    blocked = blocked.withColumns({name: fold.value for name, fold in folds.items()})
 
-    def running(name: str, partition: Sequence[str], first: list[str], by: list[Column]) -> Column:
-        direction = [column.desc() for column in by] if folds[name].reach == "after" else by
-        window = Window.partitionBy(*partition).orderBy(*first, *direction)
-        aggregate = F.first if folds[name].reach == "all" else folds[name].aggregate
-        return aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    def folded(table: DataFrame, partition: Sequence[str], by: list[Column], carried: bool = False) -> DataFrame:
+        return table.withColumns({n: _over(n, fold, partition, by, carried) for n, fold in folds.items()})
 
-    def from_other_blocks(name: str) -> Column:
-        if folds[name].reach == "all":
-            return folds[name].aggregate(name).over(Window.partitionBy(*keys))
-        return running(name, keys, [], [F.col(_BLOCK)])
+    terms = rows.withColumns({name: fold.value for name, fold in folds.items()})
+    if block is not None:
+        blocked = terms.withColumn(_BLOCK, block)
+    elif is_small(rows):
+        return folded(terms, keys, order)
+    else:
+        # Sampled boundaries differ between evaluations, so they are fixed before being read twice.
+        ranged = terms.repartitionByRange(*keys, *order)
+        blocked = materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
 
     summaries = blocked.groupBy(*keys, _BLOCK).agg(
         *(fold.aggregate(name).alias(name) for name, fold in folds.items())
     )
-    # What the other blocks contribute enters each block as one extra row that sorts first.
-    carried = summaries.withColumns({name: from_other_blocks(name) for name in folds})
-    merged = blocked.withColumn(_IS_ROW, F.lit(True)).unionByName(carried, allowMissingColumns=True)
-    folded = spread(merged, *keys, _BLOCK).withColumns(
-        {name: running(name, [*keys, _BLOCK], [_IS_ROW], order) for name in folds}
-    )
-    return folded.where(F.col(_IS_ROW)).drop(_BLOCK, _IS_ROW)
+    from_others = folded(summaries, keys, [F.col(_BLOCK)])
+    merged = blocked.withColumn(_IS_ROW, F.lit(True)).unionByName(from_others, allowMissingColumns=True)
+    within = folded(spread(merged, *keys, _BLOCK), [*keys, _BLOCK], order, carried=True)
+    return within.where(F.col(_IS_ROW)).drop(_BLOCK, _IS_ROW)
 
 
 def number_rows(

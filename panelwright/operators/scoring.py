@@ -1,5 +1,6 @@
 """Run a model over chunks. This is the only step of a backtest that leaves the JVM."""
 
+import time
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -119,3 +120,24 @@ def score_losses(
 
     totals = (F.sum(F.col(n).cast("long" if n in counts else "double")).alias(n) for n in sums)
     return chunks.mapInArrow(score, schema).groupBy(*by, "model_name").agg(*totals)
+
+
+def time_scoring(
+    chunks: DataFrame, config: DatasetConfig, model: Model, batch_sizes: Sequence[int]
+) -> DataFrame:
+    """The laps of scoring every example at each batch size, which stands as their ``run_id``."""
+    names = ["run_id", "item_count", "lap_seconds"]
+
+    def lap(batch: ExampleBatch, rows: np.ndarray, size: int) -> tuple[int, int, float]:
+        started = time.perf_counter()
+        _forecast(model, batch, rows, config, scaled=False)
+        return size, len(rows), time.perf_counter() - started
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for arrow in batches:
+            batch = ExampleBatch(arrow, config)
+            laps = [lap(batch, rows, size) for size in batch_sizes for rows in batch.portions(size=size)]
+            yield pa.record_batch(list(zip(*laps)), names=names)
+
+    timed = chunks.mapInArrow(score, "run_id bigint, item_count bigint, lap_seconds double")
+    return timed.withColumn("step_no", F.monotonically_increasing_id())

@@ -8,6 +8,7 @@ sent to Python, and the examples are sliced from them by the task that uses them
 is simply many chunks, on as many tasks.
 """
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,14 +32,16 @@ def pack_blocks(
 ) -> DataFrame:
     """Pack rows into ``block``, ``n_rows`` and an array for ``time`` and each of ``columns``.
 
-    Copies of a row count once, and are dropped before they are shuffled. Nulls keep their place.
+    Copies of a row count once, and are dropped before they are shuffled. Nulls keep their place,
+    but a row without a key belongs to no series and is left out.
     """
     names = list(dict.fromkeys([time, *columns]))
-    blocks = rows.groupBy(*keys, time_block(rows, time, step).alias("block")).agg(
-        F.sort_array(F.collect_set(F.struct(*names))).alias("_rows")
+    distinct = F.collect_set(F.struct(*names))
+    keyed = functools.reduce(DataFrame.where, map(F.isnotnull, keys), rows)
+    blocks = keyed.groupBy(*keys, time_block(rows, time, step).alias("block")).agg(
+        F.size(distinct).alias("n_rows"), F.sort_array(distinct).alias("_rows")
     )
-    arrays = (F.col("_rows")[name].alias(name) for name in names)
-    return blocks.select(*keys, "block", F.size("_rows").alias("n_rows"), *arrays)
+    return blocks.select(*keys, "block", "n_rows", *(F.col("_rows")[n].alias(n) for n in names))
 
 
 def unpack_blocks(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -89,7 +92,8 @@ def cut_chunks(blocks: DataFrame, keys: Sequence[str], shape: ExampleShape) -> D
         (F.sum("n_rows").over(series.orderBy("block")) - F.col("n_rows")).alias("_start"),
         example_count(F.sum("n_rows").over(series), shape).alias("_examples"),
     )
-    placed = blocks.join(places.where(F.col("_examples") > 0), [*keys, "block"])
+    # The hint keeps the blocks where they are; only their places move.
+    placed = blocks.join(places.where(F.col("_examples") > 0).hint("shuffle_hash"), [*keys, "block"])
 
     start, end = F.col("_start"), F.col("_start") + F.col("n_rows")
     earliest = whole_division(F.greatest(start - shape.length + shape.stride, F.lit(0)), shape.stride)

@@ -76,7 +76,7 @@ def moving_average(
         F.coalesce(previous["keep"], F.lit(0.0)).alias("keep"),
         F.coalesce(previous["add"], first["x"], F.lit(0.0)).alias("add"),
     )
-    entered = stepped.join(_chain(links, "entry"), [*keys, "block"])
+    entered = stepped.join(_chain(links, "entry").hint("shuffle_hash"), [*keys, "block"])
 
     unpacked = entered.select("*", F.posexplode("steps").alias("place", "step"))
     opens_block, step = F.col("place") == 0, F.col("step")

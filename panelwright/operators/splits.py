@@ -22,9 +22,6 @@ def in_split(config: DatasetConfig, split: str) -> Column:
 
 
 def _tag(rows: DataFrame, members: Mapping[str, Column]) -> DataFrame:
-    if len(members) == 1:
-        [(split, belongs)] = members.items()
-        return rows.where(belongs).select(F.lit(split).alias("split"), "*")
     names = F.array(*(F.when(belongs, split) for split, belongs in members.items()))
     return rows.select(F.explode(names).alias("split"), "*").where(F.isnotnull("split"))
 
@@ -65,7 +62,8 @@ def split_panel(
     if config.valid_boundary is None:
         return split_by_range(panel, config, splits)
     if list(splits) == ["train"]:
-        return _tag(panel, {"train": F.col(config.split_column) < config.valid_boundary})
+        is_train = F.col(config.split_column) < config.valid_boundary
+        return _tag(panel.where(is_train), {"train": is_train})
     return split_at_boundary(panel, config, keys).drop("pos").where(F.col("split").isin(*splits))
 
 

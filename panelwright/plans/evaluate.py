@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 from panelwright.config import DatasetConfig
 from panelwright.models.batches import Model
 from panelwright.models.forecaster import TrainedModel
-from panelwright.operators import metrics
+from panelwright.operators import forecasts, metrics, timings
 from panelwright.operators.examples import chunk_rows
 from panelwright.operators.features import non_finite_to_null
-from panelwright.operators.forecasts import by_horizon
 from panelwright.operators.runs import FINAL_LABEL
 from panelwright.operators.scaling import fit_scalers, with_target_scaler
-from panelwright.operators.scoring import score_examples, score_losses
+from panelwright.operators.scoring import score_examples, score_losses, time_scoring
 from panelwright.operators.splits import split_panel
+from panelwright.session import materialize
 from panelwright.sources.checkpoints import load_checkpoint, require_fit
 from panelwright.sources.datasets import PreparedDataset
+from panelwright.sources.ledger import Ledger
+from panelwright.sources.reports import publish_predictions
 from panelwright.sources.run_logs import RunLog
 
 
@@ -51,11 +53,18 @@ def target_chunks(
     return with_target_scaler(chunks, scalers, config.target, "first_example")
 
 
+def scaled_chunks(panel: DataFrame, config: DatasetConfig, split: str, may_repeat: bool = True) -> DataFrame:
+    """The target's chunks in one split of an unprepared panel, with the scalers of its train rows."""
+    scalers = fit_target_scalers(panel, config, may_repeat)
+    return target_chunks(target_rows(panel, config, [split]), config, scalers)
+
+
 def forecast_rows(
     chunks: DataFrame, config: DatasetConfig, model: Model, keys: Sequence[str], carry: Sequence[str] = ()
 ) -> DataFrame:
     """One row per series, example and horizon, with the target and each forecast in original units."""
-    return by_horizon(score_examples(chunks, config, model, keys, carry), config.quantile_names, carry)
+    scored = score_examples(chunks, config, model, keys, carry)
+    return forecasts.by_horizon(scored, config.quantile_names, carry)
 
 
 def report_risk(
@@ -106,3 +115,32 @@ def forecast_test_split(dataset: PreparedDataset, model: Model, columns: Sequenc
     """``forecast_rows`` for a prepared test split, with each series' key as text in ``series``."""
     chunks = dataset.state.with_series_name(dataset.model_chunks("test", columns), "first_example")
     return forecast_rows(chunks, dataset.config, model, ["series"])
+
+
+def export_forecasts(dataset: PreparedDataset, model: TrainedModel, results: str) -> None:
+    """Publish the test forecasts as CSV in ``results/predictions``, and their ``results/charts``.
+
+    The charts are two Parquet tables. ``fan`` has every example's history and band. ``joint`` has
+    each series' targets and its forecasts of all lead times on one axis.
+    """
+    config, names = dataset.config, dataset.config.quantile_names
+    chunks = dataset.model_chunks("test", model.forecaster.columns)
+    scored = materialize(score_examples(chunks, config, model, ["id"], with_history=True))
+    table = forecasts.horizon_columns(scored, names, config.shape.horizon)
+    publish_predictions(table, ["id"], "example", f"{results}/predictions")
+
+    predicted = forecasts.realign(scored, "example", names, config.stride)
+    actual = forecasts.stitch(scored, ["id"], "example", config.stride)
+    joint = predicted.union(actual.select("id", "step", F.lit("targets"), "target"))
+    with Ledger(scored.sparkSession, f"{results}/charts").commit("charts") as path:
+        forecasts.fan_chart(scored, names).write.parquet(f"{path}/fan")
+        joint.withColumnRenamed("forecast", "value").write.parquet(f"{path}/joint")
+
+
+def measure_speed(
+    chunks: DataFrame, config: DatasetConfig, model: Model, batch_sizes: Sequence[int]
+) -> DataFrame:
+    """Score all chunks at each ``batch_size``, and report one core's throughput and latency."""
+    laps = materialize(time_scoring(chunks, config, model, batch_sizes))
+    report = timings.summarize_throughput(laps).join(timings.tail_latency(laps).drop("n_laps"), "run_id")
+    return report.withColumnRenamed("run_id", "batch_size")

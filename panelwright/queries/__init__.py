@@ -4,3 +4,35 @@ Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that
 a scratch folder and return what it wrote. A module's ``_sql`` neighbour states the same results
 in DuckDB's SQL, written independently, and the tests hold the two against each other.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_MODULES = (
+    "raw_bars",
+    "panels",
+    "preprocessing",
+    "examples",
+    "backtests",
+    "training",
+    "forecasts",
+    "dumps",
+    "experiments",
+    "streams",
+)
+
+
+def catalog() -> dict[str, Query]:
+    """All queries by name: the public functions of this package's query modules."""
+    modules = (importlib.import_module(f"{__name__}.{name}") for name in _MODULES)
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and inspect.getmodule(function) is module and name[0] != "_"
+    }

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.config import SPLITS
-from panelwright.functions.tensors import checksum, shape_text
 from panelwright.operators import batching, examples, series
 from panelwright.operators.preprocessing import input_columns
 from panelwright.operators.splits import split_by_range
@@ -119,12 +118,4 @@ def custom_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test example as a JSON request of eight named tensors, with a checksum of each."""
-    requests = export_requests(prepared_readings(spark, data_dir), scratch_folder(spark, "requests"))
-    return requests.select("id", "example", F.explode("inputs").alias("input_name", "tensor")).select(
-        "id",
-        "example",
-        "input_name",
-        shape_text(F.col("tensor.shape")).alias("shape"),
-        "tensor.dtype",
-        checksum(F.col("tensor.content")).alias("checksum"),
-    )
+    return export_requests(prepared_readings(spark, data_dir), scratch_folder(spark, "requests"))

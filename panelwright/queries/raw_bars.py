@@ -10,7 +10,7 @@ from panelwright.operators.profiles import describe_approx
 from panelwright.plans.ingest import land_responses
 from panelwright.plans.standardize import pivot_closes
 from panelwright.queries.inputs import clean_bars
-from panelwright.session import scratch_folder
+from panelwright.session import materialize, scratch_folder
 from panelwright.sources.raw_bars import BarStore, SliceStore
 from panelwright.sources.tables import read_table, table_path
 
@@ -26,7 +26,7 @@ def ingest_feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_refetched_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each slice's first fetch, then load all later ones, which replace what they repeat."""
     bars, request = read_table(spark, data_dir, "bars"), [*ops.FEED, "lag_slice"]
-    firsts = bars.groupBy(*request).agg(F.min("fetched_at").alias("first_fetched_at"))
+    firsts = materialize(bars.groupBy(*request).agg(F.min("fetched_at").alias("first_fetched_at")))
     dated = lookup(bars, firsts, request, "bar_time")
     store = SliceStore(spark, scratch_folder(spark, "slices"))
     store.load(dated.where(F.col("fetched_at") == F.col("first_fetched_at")))

@@ -2,14 +2,20 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from py4j.java_gateway import JavaObject
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from panelwright.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_BYTES_PER_TASK = 16 * 2**20
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -64,10 +70,39 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def task_count(spark: SparkSession) -> int:
-    """The configured number of shuffle partitions or, if there is none, the number of cores."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(configured) if configured else spark.sparkContext.defaultParallelism
+def _size(plan: JavaObject) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
+def _input_size(rows: DataFrame) -> int:
+    """The bytes of all files that ``rows`` come from; huge if Spark does not know."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_size(leaves.apply(place)) for place in range(leaves.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows``, or all the files they come from, are within the session's broadcast limit.
+
+    Spark sizes a join as if it were a product, so after the lookups that this library makes the
+    inputs are the better guide.
+    """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _input_size(rows) <= limit or _size(rows._jdf.queryExecution().optimizedPlan()) <= limit
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at once, so that each fills the slots the others leave idle."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]
+
+
+def task_count(rows: DataFrame) -> int:
+    """One task per core, or more for a large input, up to the session's shuffle partitions."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    most = spark.conf.get(SHUFFLE_PARTITIONS, None) or max(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores)
+    return min(max(cores, _input_size(rows) // _BYTES_PER_TASK), int(most))
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -76,4 +111,4 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     Adaptive execution sizes tasks by bytes read, so it would give compact rows that expand a
     hundredfold to too few tasks. It leaves an explicit partition count alone.
     """
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    return rows.repartition(task_count(rows), *keys)

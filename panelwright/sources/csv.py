@@ -34,8 +34,14 @@ def write_panel_csv(panel: DataFrame, path: str) -> None:
     write_csv(panel.select(F.monotonically_increasing_id().alias(""), "*"), path)
 
 
-def read_panel_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the columns of ``schema`` by name. An index column and any others are dropped."""
+def read_panel_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read the columns of ``schema`` by name, dropping an index column and any others.
+
+    Without a schema, the types of all named columns are inferred, which costs another pass.
+    """
+    if schema is None:
+        inferred = spark.read.options(**_DIALECT).csv(path, multiLine=True, inferSchema=True)
+        schema = inferred.drop("_c0").schema
     header = spark.read.options(**_DIALECT).csv(path).columns
     absent = [name for name in schema.names if name not in header]
     if absent:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +48,11 @@ class PreparedDataset:
     def config(self) -> DatasetConfig:
         return self.state.config
 
+    def with_stride(self, stride: int) -> PreparedDataset:
+        """The same data, with examples that start every ``stride`` rows up to a series' end."""
+        config = replace(self.config, stride=stride, keep_last_window=True)
+        return replace(self, state=replace(self.state, config=config))
+
     def rows(self) -> DataFrame:
         """One row per ``split``, ``id`` and time ``t``, with scaled and coded features."""
         return unpack_blocks(self.blocks, ["split", "id"])

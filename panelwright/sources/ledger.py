@@ -19,6 +19,7 @@ from panelwright.operators.joins import lookup, unseen_rows
 from panelwright.sources import files
 
 _ENTRY = "entry"
+_COMPACTED = "compacted"
 _NUMBER_WIDTH = 8
 
 
@@ -80,15 +81,8 @@ class LoadTable:
 
     def append(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Add a load and return it as stored. A named load is added once, however often given."""
-        if name is None or self.ledger.find(name) is None:
-            rows = rows.select(*self.schema.names)
-            if self.sort_by:
-                order = [*self.partition_by, *self.sort_by]
-                rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-            with self.ledger.commit(name or "load") as path:
-                writer = rows.write.partitionBy(*self.partition_by)
-                writer.parquet(path, compression=self.compression)
-        return self._scan([self.ledger.find(name or "load")]).select(*self.schema.names)
+        entry = (name and self.ledger.find(name)) or self._write(rows, name or "load")
+        return self._scan([entry]).select(*self.schema.names)
 
     def append_unseen(
         self,
@@ -106,13 +100,25 @@ class LoadTable:
 
     def read(self) -> DataFrame:
         """The rows of all loads."""
-        return self._scan(self.ledger.entries()).select(*self.schema.names)
-
-    def read_current(self, keys: Sequence[str], salt_by: str) -> DataFrame:
-        """Read the loads as upserts: for each key, the rows of the last load that has it."""
-        rows = self._scan(self.ledger.entries())
-        newest = rows.groupBy(*keys).agg(F.max(_ENTRY).alias(_ENTRY))
-        return lookup(rows, newest, [*keys, _ENTRY], salt_by).select(*self.schema.names)
+        return self._scan(self._live()).select(*self.schema.names)
+
+    def compact(self) -> None:
+        """Rewrite the table as one load. Readers then need none of the earlier folders."""
+        self._write(self.read(), _COMPACTED)
+
+    def _live(self) -> list[Entry]:
+        entries = self.ledger.entries()
+        bases = [place for place, entry in enumerate(entries) if entry.name == _COMPACTED]
+        return entries[max(bases, default=0) :]
+
+    def _write(self, rows: DataFrame, name: str) -> Entry:
+        rows = rows.select(*self.schema.names)
+        if self.sort_by:
+            order = [*self.partition_by, *self.sort_by]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        with self.ledger.commit(name) as path:
+            rows.write.partitionBy(*self.partition_by).parquet(path, compression=self.compression)
+        return Entry(name, path)
 
     def _scan(self, entries: Sequence[Entry]) -> DataFrame:
         spark = self.ledger.spark
@@ -123,11 +129,37 @@ class LoadTable:
         return reader.parquet(*(entry.path for entry in entries))
 
 
-def quarantine(rows: DataFrame, folder: str, name: str | None = None) -> DataFrame:
-    """Set faulty rows aside in ``folder``, each once, and return all that it holds."""
+@dataclass(frozen=True, kw_only=True)
+class UpsertTable(LoadTable):
+    """A table in which a load replaces all earlier rows of the ``keys`` that it brings.
+
+    A write costs only the keys it touches. Replaced rows are skipped on reading, and the table
+    compacts itself every ``max_loads`` loads so that they do not pile up.
+    """
+
+    keys: Sequence[str]
+    salt_by: str
+    max_loads: int = 16
+
+    def append(self, rows: DataFrame, name: str | None = None) -> DataFrame:
+        if len(self._live()) >= self.max_loads:
+            self.compact()
+        return super().append(rows, name)
+
+    def read(self) -> DataFrame:
+        """For each key, the rows of the last load that has it."""
+        number = F.substring(_ENTRY, 1, _NUMBER_WIDTH).cast("int")
+        rows = self._scan(self._live()).withColumn(_ENTRY, number)
+        if len(self._live()) > 1:
+            newest = rows.groupBy(*self.keys).agg(F.max(_ENTRY).alias(_ENTRY))
+            rows = lookup(rows, newest, [*self.keys, _ENTRY], self.salt_by)
+        return rows.select(*self.schema.names)
+
+
+def quarantine(rows: DataFrame, folder: str, name: str | None = None) -> None:
+    """Set faulty rows aside in ``folder``, each once. ``read_loads`` brings them back."""
     table = LoadTable(Ledger(rows.sparkSession, folder), rows.schema)
     table.append_unseen(rows.distinct(), rows.columns, name)
-    return table.read()
 
 
 def read_loads(spark: SparkSession, folder: str) -> DataFrame:

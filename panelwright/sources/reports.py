@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.text import display_header
 from panelwright.operators.metrics import check_metric_names
-from panelwright.session import spread
+from panelwright.session import task_count
 from panelwright.sources.csv import read_csv, write_csv
 from panelwright.sources.ledger import Ledger
 
-EXAMPLES_PER_FILE = 2**18
 MAX_SUMMARY_COLUMNS = 10_000
 
 
@@ -26,11 +25,11 @@ def publish_metrics(metrics: DataFrame, folder: str) -> DataFrame:
 def publish_predictions(table: DataFrame, keys: Sequence[str], example: str, folder: str) -> DataFrame:
     """Make ``table`` the current export in ``folder``, and return it as read back.
 
-    Each series and ``label`` gets a folder. Its lines are in example order, in one file for every
-    ``EXAMPLES_PER_FILE`` examples, so that a very long series is written by several tasks.
+    Each series and ``label`` gets a folder with its lines in example order. A long series is
+    written by several tasks, into files whose names are in that order too.
     """
     folders = [*keys, "label"]
-    dealt = spread(table, *keys, F.floor(F.col(example) / EXAMPLES_PER_FILE))
+    dealt = table.repartitionByRange(task_count(table), *folders, example)
     with Ledger(table.sparkSession, folder).commit("predictions") as path:
         write_csv(dealt.sortWithinPartitions(*folders, example), path, partition_by=folders)
     return read_csv(table.sparkSession, path, table.schema).select(*table.columns)

@@ -1,6 +1,7 @@
 """The input tables and their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _REQUEST = (
@@ -64,3 +65,15 @@ def require_columns(rows: DataFrame, schema: str) -> DataFrame:
     if faults:
         raise ValueError(f"Unexpected input: {'; '.join(faults)}")
     return rows.select(*wanted)
+
+
+def read_result_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Files laid out as ``<experiment_id>/<result_type>/<file_name>``, as a ``result_files`` table."""
+    path = F.col("_metadata.file_path")
+    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        F.xxhash64(path).alias("file_id"),
+        F.split_part(path, F.lit("/"), F.lit(-3)).try_cast("long").alias("experiment_id"),
+        F.split_part(path, F.lit("/"), F.lit(-2)).alias("result_type"),
+        F.col("_metadata.file_name"),
+        F.col("value").alias("body"),
+    )

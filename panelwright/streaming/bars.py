@@ -13,15 +13,21 @@ from panelwright.functions.time import epoch_seconds, hour_start, parse_time
 from panelwright.operators.bars import PRICES, timed_bars, untimed_bars
 from panelwright.operators.joins import lookup
 from panelwright.operators.panel import HOUR_NO, fill_with_zeros, hourly_means, hourly_totals, with_time_features
-from panelwright.sources.ledger import Ledger, LoadTable, quarantine
+from panelwright.session import side_by_side
+from panelwright.sources.ledger import Ledger, LoadTable, UpsertTable, quarantine
 from panelwright.sources.raw_bars import BarStore
 from panelwright.streaming.deliveries import Inbox
 
 
 def _store_delivery(bars: DataFrame, name: str, workspace: str) -> DataFrame:
-    quarantine(untimed_bars(bars), f"{workspace}/quarantine", name)
+    """Merge a delivery into the workspace's store, and return the bars that were new."""
     readable = bars.where(parse_time("bar_time").isNotNull())
-    return timed_bars(BarStore(bars.sparkSession, workspace).merge(readable, name))
+    added, _ = side_by_side(
+        bars.sparkSession,
+        lambda: BarStore(bars.sparkSession, workspace).merge(readable, name),
+        lambda: quarantine(untimed_bars(bars), f"{workspace}/quarantine", name),
+    )
+    return timed_bars(added)
 
 
 @dataclass(frozen=True)
@@ -92,7 +98,7 @@ class PanelRefresh:
         return inbox.for_each_delivery(self._handle, self.workspace)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        current = self._series(spark).read_current(["symbol"], HOUR_NO)
+        current = self._series(spark).read()
         origin = self._totals(spark).read().agg(F.min(HOUR_NO)).scalar()
         panel = with_time_features(current.where(F.isnotnull(HOUR_NO)), origin)
         return panel.withColumnRenamed("value", "closing_price")
@@ -114,6 +120,6 @@ class PanelRefresh:
         schema = StructType.fromDDL(f"symbol string, {HOUR_NO} bigint, total double, n_values bigint")
         return LoadTable(Ledger(spark, f"{self.workspace}/totals"), schema)
 
-    def _series(self, spark: SparkSession) -> LoadTable:
+    def _series(self, spark: SparkSession) -> UpsertTable:
         schema = StructType.fromDDL(f"symbol string, {HOUR_NO} bigint, value double")
-        return LoadTable(Ledger(spark, f"{self.workspace}/series"), schema)
+        return UpsertTable(Ledger(spark, f"{self.workspace}/series"), schema, keys=["symbol"], salt_by=HOUR_NO)

@@ -17,7 +17,7 @@ from panelwright.functions.time import hour_number, hour_start
 from panelwright.models.batches import Model
 from panelwright.operators.scaling import with_target_scaler
 from panelwright.plans.evaluate import forecast_rows
-from panelwright.sources.ledger import Ledger, LoadTable
+from panelwright.sources.ledger import Ledger, UpsertTable, read_loads
 from panelwright.streaming.deliveries import Inbox
 
 _STATE = "first_hour bigint, last_hour bigint, history array<double>"
@@ -76,9 +76,11 @@ class RollingForecast:
         return inbox.start(histories.writeStream.outputMode("update").foreachBatch(self._upsert), self.workspace)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        return self._table(spark, read_loads(spark, f"{self.workspace}/forecasts").schema).read()
+
+    def _table(self, spark: SparkSession, schema: StructType) -> UpsertTable:
         ledger = Ledger(spark, f"{self.workspace}/forecasts")
-        table = LoadTable(ledger, spark.read.parquet(ledger.latest().path).schema)
-        return table.read_current(self.config.id_columns, "horizon")
+        return UpsertTable(ledger, schema, keys=self.config.id_columns, salt_by="horizon")
 
     def _upsert(self, histories: DataFrame, _: int) -> None:
         config, shape, keys = self.config, self.config.shape, self.config.id_columns
@@ -95,7 +97,6 @@ class RollingForecast:
         rows = forecast_rows(chunks, config, self.model, [*keys, "last_hour"])
         forecast_for = hour_start(F.col("last_hour") + F.col("horizon")).alias("forecast_for")
         forecasts = rows.select(*keys, "horizon", forecast_for, *config.quantile_names)
-        ledger = Ledger(histories.sparkSession, f"{self.workspace}/forecasts")
         # The load has no name: a retried delivery must run again for its state to be saved, and
         # upserting the same forecasts twice does no harm.
-        LoadTable(ledger, forecasts.schema).append(forecasts)
+        self._table(histories.sparkSession, forecasts.schema).append(forecasts)

@@ -1,14 +1,27 @@
-"""Compare query results as bags of rows, with a tolerance for floating point sums."""
+"""Build small tables, and compare results as bags of rows with a tolerance for floating point sums."""
+
+from collections.abc import Iterable
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from panelwright.sources.tables import SCHEMAS, table_path
 
 
+def arrow_table(schema: str, values: Iterable[tuple]) -> pa.Table:
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(layout.names, row)) for row in values], layout)
+
+
+def frame(spark: SparkSession, schema: str, values: Iterable[tuple]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, values), schema)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
