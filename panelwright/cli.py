@@ -27,10 +27,16 @@ from panelwright.sources.raw_bars import bars_from_named_files, read_raw_bars, r
 from panelwright.sources.tables import SCHEMAS, read_result_folder
 from panelwright.streaming.bars import BarIngest, HourlyResample, PanelRefresh
 from panelwright.streaming.deliveries import Inbox
+from panelwright.streaming.learning import Retraining
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
-_BAR_STREAMS = {"ingest": BarIngest, "resample": HourlyResample, "panel": PanelRefresh}
+_BAR_STREAMS = {
+    "ingest": BarIngest,
+    "resample": HourlyResample,
+    "panel": PanelRefresh,
+    "retrain": Retraining,
+}
 
 
 def _config(args: Namespace) -> DatasetConfig:
@@ -38,12 +44,15 @@ def _config(args: Namespace) -> DatasetConfig:
 
 
 def _settings(args: Namespace) -> TrainingSettings:
-    return TrainingSettings(**{field.name: getattr(args, field.name) for field in fields(TrainingSettings)})
+    return TrainingSettings(
+        **{field.name: getattr(args, field.name) for field in fields(TrainingSettings)}
+    )
 
 
 def _import_raw(spark: SparkSession, args: Namespace) -> None:
     """Turn a folder of <symbol>_<interval>_<slice>*.parquet.gzip files into a raw store."""
-    bars_from_named_files(read_raw_folder(spark, args.folder), args.venue).write.parquet(args.raw_store)
+    bars = bars_from_named_files(read_raw_folder(spark, args.folder), args.venue)
+    bars.write.parquet(args.raw_store)
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
@@ -66,7 +75,9 @@ def _preprocess(spark: SparkSession, args: Namespace) -> None:
 
 def _prepare(spark: SparkSession, args: Namespace) -> None:
     """Standardize and preprocess a raw store as a new run, and print its data set folder."""
-    pricing.prepare(spark, args.raw_store, args.workspace, _config(args), args.series_key, args.stamp)
+    pricing.prepare(
+        spark, args.raw_store, args.workspace, _config(args), args.series_key, args.stamp
+    )
     print(f"{pricing.Runs(spark, args.workspace).path(args.stamp)}/dataset")
 
 
@@ -89,7 +100,9 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Merge new bars and responses into a workspace's store, prepare it all and retrain."""
     bars = args.bars and read_raw_bars(spark, args.bars)
     responses = args.responses and spark.read.schema(SCHEMAS["fetches"]).parquet(args.responses)
-    pricing.refresh(spark, args.workspace, args.stamp, bars, responses, _settings(args), _config(args))
+    pricing.refresh(
+        spark, args.workspace, args.stamp, bars, responses, _settings(args), _config(args)
+    )
 
 
 def _export_model(spark: SparkSession, args: Namespace) -> None:
@@ -111,7 +124,9 @@ def _dump(spark: SparkSession, args: Namespace) -> None:
     else:
         model = load_checkpoint(spark, args.model)
     chunks = dataset.model_chunks("test", model_columns(dataset.config))
-    serving.dump_scores(model, chunks, dataset.config, "id", args.dump, args.batch_size, args.with_inputs)
+    serving.dump_scores(
+        model, chunks, dataset.config, "id", args.dump, args.batch_size, args.with_inputs
+    )
 
 
 def _dump_metrics(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -119,7 +134,9 @@ def _dump_metrics(spark: SparkSession, args: Namespace) -> DataFrame:
     dataset = PreparedDataset.load(spark, args.dataset)
     series = dataset.blocks.select("id", F.col("id").alias("series_code")).distinct()
     scalers = with_target_scaler(series, dataset.state.scalers, dataset.config.target, "id")
-    return serving.measure_dumps(read_dump_folder(spark, args.dump), [], scalers, dataset.config, args.output)
+    return serving.measure_dumps(
+        read_dump_folder(spark, args.dump), [], scalers, dataset.config, args.output
+    )
 
 
 def _summarize(spark: SparkSession, args: Namespace) -> None:
@@ -140,20 +157,26 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("panelwright", description="Prepare, forecast and evaluate panels.")
+    parser = argparse.ArgumentParser(
+        "panelwright", description="Prepare, forecast and evaluate panels."
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     config, training, keyed, stamped = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     config.add_argument("--preset", choices=PRESETS, default="pricing")
     config.add_argument("--overrides", default="{}", help="JSON object of data set settings")
     for field in fields(TrainingSettings):
-        training.add_argument(f"--{field.name.replace('_', '-')}", type=field.type, default=field.default)
+        training.add_argument(
+            f"--{field.name.replace('_', '-')}", type=field.type, default=field.default
+        )
     keyed.add_argument("--series-key", default="symbol", help="a column of the bars, or weekday")
     stamped.add_argument("--stamp", default=pricing.current_stamp(), help="name of the run")
 
     def add(run: Command, paths: str, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
+        command = commands.add_parser(
+            name, help=run.__doc__, description=run.__doc__, parents=shared
+        )
         for path in paths.split():
             command.add_argument(path)
         command.set_defaults(run=run)
@@ -167,17 +190,23 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add(_train, "dataset results", training)
     command.add_argument("--architecture", choices=ARCHITECTURES, default="covariate")
-    command.add_argument("--options", type=json.loads, default={}, help="JSON object for the architecture")
+    command.add_argument(
+        "--options", type=json.loads, default={}, help="JSON object for the architecture"
+    )
 
     command = add(_evaluate, "dataset checkpoint results")
     command.add_argument("--wait-seconds", type=float, default=0, help="for a checkpoint to appear")
-    command.add_argument("--export", action="store_true", help="also write predictions and chart tables")
+    command.add_argument(
+        "--export", action="store_true", help="also write predictions and chart tables"
+    )
 
     command = add(_refresh, "workspace", config, training, stamped)
     command.add_argument("--bars", help="Parquet files of new bars")
     command.add_argument("--responses", help="Parquet files of new feed responses")
 
-    add(_export_model, "checkpoint file").add_argument("--precision", choices=PRECISIONS, default="fp32")
+    add(_export_model, "checkpoint file").add_argument(
+        "--precision", choices=PRECISIONS, default="fp32"
+    )
     add(_export_requests, "dataset output")
 
     command = add(_dump, "dataset model dump")
@@ -189,9 +218,13 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add(_stream, "inbox workspace")
     command.add_argument("--job", choices=_BAR_STREAMS, default="panel")
-    command.add_argument("--every", help='keep running and look again this often, as in "5 minutes"')
+    command.add_argument(
+        "--every", help='keep running and look again this often, as in "5 minutes"'
+    )
 
-    add(_query, "data_dir").add_argument("name", choices=catalog(), metavar="name", help="%(choices)s")
+    add(_query, "data_dir").add_argument(
+        "name", choices=catalog(), metavar="name", help="%(choices)s"
+    )
     return parser
 
 

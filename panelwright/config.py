@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass, fields
 from enum import StrEnum
-from typing import Any
+from typing import Any, NamedTuple
 
 SPLITS = ("train", "valid", "test")
 
@@ -30,16 +30,23 @@ class Kind(StrEnum):
     TEXT = "text"
 
 
+class Group(NamedTuple):
+    """The features that share a tensor."""
+
+    role: Role
+    kind: Kind
+
+
 # The tensors of an example, in the order in which a served model takes them.
 GROUPS = {
-    "s_cat": (Role.STATIC, Kind.CATEGORICAL),
-    "s_cont": (Role.STATIC, Kind.CONTINUOUS),
-    "k_cat": (Role.KNOWN, Kind.CATEGORICAL),
-    "k_cont": (Role.KNOWN, Kind.CONTINUOUS),
-    "o_cat": (Role.OBSERVED, Kind.CATEGORICAL),
-    "o_cont": (Role.OBSERVED, Kind.CONTINUOUS),
-    "target": (Role.TARGET, Kind.CONTINUOUS),
-    "id": (Role.ID, Kind.CATEGORICAL),
+    "s_cat": Group(Role.STATIC, Kind.CATEGORICAL),
+    "s_cont": Group(Role.STATIC, Kind.CONTINUOUS),
+    "k_cat": Group(Role.KNOWN, Kind.CATEGORICAL),
+    "k_cont": Group(Role.KNOWN, Kind.CONTINUOUS),
+    "o_cat": Group(Role.OBSERVED, Kind.CATEGORICAL),
+    "o_cont": Group(Role.OBSERVED, Kind.CONTINUOUS),
+    "target": Group(Role.TARGET, Kind.CONTINUOUS),
+    "id": Group(Role.ID, Kind.CATEGORICAL),
 }
 SERVED_INPUTS = {group: f"{group}__{place}" for place, group in enumerate(GROUPS)}
 SERVED_OUTPUT = "target__0"
@@ -125,15 +132,23 @@ class DatasetConfig:
 
     def columns(self, role: Role | None = None, kind: Kind | None = None) -> list[str]:
         """The distinct columns of a role and kind, in declared order."""
-        chosen = (f.name for f in self.features if role in (None, f.role) and kind in (None, f.kind))
+        chosen = (
+            f.name for f in self.features if role in (None, f.role) and kind in (None, f.kind)
+        )
         return list(dict.fromkeys(chosen))
 
     def group(self, name: str) -> list[str]:
         """The columns of one of the example tensors named in ``GROUPS``."""
         return self.columns(*GROUPS[name])
 
+    @property
+    def input_groups(self) -> list[str]:
+        """The tensors that have features and that a model may see."""
+        return [name for name in GROUPS if name != "id" and self.group(name)]
+
     @property
     def id_columns(self) -> list[str]:
+        """The columns that together name a series."""
         return list(self.combine_ids) or self.columns(Role.ID)
 
     @property
@@ -156,6 +171,7 @@ class DatasetConfig:
 
     @property
     def quantile_names(self) -> list[str]:
+        """The names of the forecast columns, such as ``p10``."""
         return [quantile_name(quantile) for quantile in self.quantiles]
 
     def to_dict(self) -> dict[str, Any]:
@@ -163,11 +179,14 @@ class DatasetConfig:
 
     @classmethod
     def from_dict(cls, settings: dict[str, Any]) -> DatasetConfig:
+        """The inverse of ``to_dict``, also after a trip through JSON."""
         unknown = settings.keys() - {field.name for field in fields(cls)}
         if unknown:
             raise ValueError(f"Unknown data set settings: {sorted(unknown)}")
         frozen = {k: tuple(v) if isinstance(v, list) else v for k, v in settings.items()}
-        features = (Feature(f["name"], Role(f["role"]), Kind(f["kind"])) for f in frozen["features"])
+        features = (
+            Feature(f["name"], Role(f["role"]), Kind(f["kind"])) for f in frozen["features"]
+        )
         return cls(**{**frozen, "features": tuple(features)})
 
     def with_overrides(self, overrides: str) -> DatasetConfig:

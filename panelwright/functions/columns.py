@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 
 def as_column(column: Column | str) -> Column:
+    """The column itself, or the one of that name."""
     return F.col(column) if isinstance(column, str) else column
 
 

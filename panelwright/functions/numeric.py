@@ -23,6 +23,7 @@ def add_up(terms: Iterable[Column | str]) -> Column:
 
 
 def zscore(value: Column, mean: Column, scale: Column) -> Column:
+    """How many scales a value lies from the mean."""
     return (value - mean) / scale
 
 
@@ -32,7 +33,7 @@ def original_units(z: Column, mean: Column, scale: Column) -> Column:
 
 
 def pinball(prediction: Column | str, target: Column | str, quantile: float) -> Column:
-    """The loss of one forecast: ``quantile`` per unit too low, ``1 - quantile`` per unit too high."""
+    """A forecast's loss: ``quantile`` per unit too low, ``1 - quantile`` per unit too high."""
     error = as_column(target) - as_column(prediction)
     return F.greatest(error * quantile, error * (quantile - 1))
 

@@ -38,6 +38,7 @@ def split_lines(text: Column | str) -> Column:
 
 
 def first_line(text: Column | str) -> Column:
+    """The text up to its first LF or CRLF, without splitting the rest."""
     return F.split(text, r"\r?\n", 2)[0]
 
 

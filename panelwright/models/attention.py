@@ -10,8 +10,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from panelwright.config import Role
 from panelwright.models import graph
-from panelwright.models.forecaster import Forecaster, Layers, flat_history
+from panelwright.models.forecaster import Forecaster, Layers, flat_history, steps_of
 from panelwright.models.graph import Node
 
 
@@ -39,24 +40,25 @@ class AttentionForecaster(Forecaster):
         super().__post_init__()
 
     def build(self, layers: Layers, inputs: Mapping[str, Node]) -> Node:
-        history, length = self.config.encoder_length, self.config.example_length
+        history = self.config.encoder_length
+        length = self.config.example_length
 
-        def variables(roles: tuple[str, ...], start: int, end: int) -> list[Node]:
-            cut = {g: graph.part(x, 1, start, end) for g, x in inputs.items() if g.startswith(roles)}
-            return self.embed(layers, cut, self.hidden_size)
+        def variables(start: int, end: int, *roles: Role) -> list[Node]:
+            return self.embed(layers, steps_of(inputs, roles, start, end), self.hidden_size)
 
         def ahead(steps: Node) -> Node:
             return graph.part(steps, 1, history, length)
 
-        static = self._select(layers, "static", variables(("s_",), 0, 1))
+        static = self._select(layers, "static", variables(0, 1, Role.STATIC))
         context = {
             use: self._residual(layers, f"context.{use}", static)
             for use in ("selection", "enrichment", "state", "cell")
         }
-        past, future = (
-            self._select(layers, "past", variables(("target", "o_", "k_"), 0, history), context["selection"]),
-            self._select(layers, "future", variables(("k_",), history, length), context["selection"]),
-        )
+        seen = variables(0, history, Role.TARGET, Role.OBSERVED, Role.KNOWN)
+        foreseen = variables(history, length, Role.KNOWN)
+        past = self._select(layers, "past", seen, context["selection"])
+        future = self._select(layers, "future", foreseen, context["selection"])
+
         recurrent = self._recur(layers, [past, future], context["state"], context["cell"])
         local = self._gate(layers, "local", recurrent, graph.concat([past, future], 1))
         enriched = self._residual(layers, "enrichment", local, context["enrichment"])
@@ -75,11 +77,17 @@ class AttentionForecaster(Forecaster):
         x = layers.dropout(x, self.dropout)
         share = graph.sigmoid(layers.dense(f"{name}.share", x, width))
         gated = skip + share * layers.dense(f"{name}.value", x, width)
-        gain, shift = layers.weight(f"{name}.gain", width, fill=1), layers.weight(f"{name}.shift", width, fill=0)
+        gain = layers.weight(f"{name}.gain", width, fill=1)
+        shift = layers.weight(f"{name}.shift", width, fill=0)
         return graph.layer_norm(gated, gain, shift)
 
     def _residual(
-        self, layers: Layers, name: str, x: Node, context: Node | None = None, width: int | None = None
+        self,
+        layers: Layers,
+        name: str,
+        x: Node,
+        context: Node | None = None,
+        width: int | None = None,
     ) -> Node:
         """A gated residual network, optionally steered by a context or ending in another width."""
         hidden = layers.dense(f"{name}.first", x, self.hidden_size)
@@ -97,7 +105,9 @@ class AttentionForecaster(Forecaster):
         if len(refined) == 1:
             return refined[0]
         together = graph.concat(variables, 2)
-        shares = graph.softmax(self._residual(layers, f"{name}.shares", together, context, len(refined)))
+        shares = graph.softmax(
+            self._residual(layers, f"{name}.shares", together, context, len(refined))
+        )
         weighted = (x * graph.part(shares, 2, i, i + 1) for i, x in enumerate(refined))
         return functools.reduce(operator.add, weighted)
 
@@ -121,11 +131,14 @@ class AttentionForecaster(Forecaster):
 
     def _attend(self, layers: Layers, steps: Node) -> Node:
         """Causal attention from the horizon. Heads share their values, so their weights average."""
-        shape, size = self.config.shape, self.hidden_size // self.heads
+        shape = self.config.shape
+        size = self.hidden_size // self.heads
 
         def by_head(name: str, x: Node, *axes: int) -> Node:
             projected = layers.project(f"attention.{name}", x, self.hidden_size)
-            return graph.transpose(graph.reshape(projected, -1, x.shape[1], self.heads, size), *axes)
+            return graph.transpose(
+                graph.reshape(projected, -1, x.shape[1], self.heads, size), *axes
+            )
 
         queries = by_head("query", graph.part(steps, 1, shape.history, shape.length), 0, 2, 1, 3)
         scores = (queries * graph.constant(size**-0.5, steps)) @ by_head("key", steps, 0, 2, 3, 1)

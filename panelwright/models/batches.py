@@ -27,7 +27,7 @@ def visible_steps(config: DatasetConfig) -> dict[str, int]:
         Role.OBSERVED: config.encoder_length,
         Role.TARGET: config.encoder_length,
     }
-    return {g: steps[role] for g, (role, _) in GROUPS.items() if role in steps and config.group(g)}
+    return {group: steps[GROUPS[group].role] for group in config.input_groups}
 
 
 def _keep_freed_memory() -> None:
@@ -67,15 +67,20 @@ class ExampleBatch:
 
         self._groups = {}
         for group, steps in visible_steps(config).items():
-            names, kind = config.group(group), GROUPS[group][1]
+            names = config.group(group)
+            kind = GROUPS[group].kind
             if present.issuperset(names):
-                columns = [self._scaled if n == config.target else self._flat(n, kind) for n in names]
+                columns = [
+                    self._scaled if n == config.target else self._flat(n, kind) for n in names
+                ]
                 self._groups[group] = np.column_stack(columns), steps
 
     def __len__(self) -> int:
         return len(self._starts)
 
-    def portions(self, rows: np.ndarray | None = None, size: int = EXAMPLES_AT_ONCE) -> Iterator[np.ndarray]:
+    def portions(
+        self, rows: np.ndarray | None = None, size: int = EXAMPLES_AT_ONCE
+    ) -> Iterator[np.ndarray]:
         """The positions ``rows``, by default all, in portions of at most ``size``."""
         rows = np.arange(len(self)) if rows is None else rows
         return (rows[start : start + size] for start in range(0, len(rows), size))
@@ -92,6 +97,7 @@ class ExampleBatch:
         return self._targets(rows, self._shape.history, self._shape.horizon, scaled)
 
     def history(self, rows: np.ndarray, scaled: bool = True) -> np.ndarray:
+        """``[examples, history]`` targets."""
         return self._targets(rows, 0, self._shape.history, scaled)
 
     def horizon_values(self, column: str, rows: np.ndarray) -> pa.Array:
@@ -100,6 +106,7 @@ class ExampleBatch:
         return self._chunks[column].flatten().take(steps.ravel())
 
     def unscale(self, forecast: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The forecasts of the examples ``rows`` in original units."""
         chunk = self.chunk[rows, None, None]
         return forecast * self._scale[chunk] + self._mean[chunk]
 

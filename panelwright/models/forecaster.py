@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from typing import ClassVar
 
 import numpy as np
 
-from panelwright.config import GROUPS, DatasetConfig, Kind
+from panelwright.config import GROUPS, DatasetConfig, Kind, Role
 from panelwright.models import graph
 from panelwright.models.batches import FORECAST, pinball_terms, visible_steps
 from panelwright.models.graph import Node
@@ -22,9 +22,18 @@ COVARIATE_LIMIT = 4.0
 
 
 def covariates(values: Node) -> Node:
+    """Scaled features as a model takes them: 0 where missing, and within the limit."""
     return graph.clip(graph.zero_if_missing(values), COVARIATE_LIMIT)
 
 
+def steps_of(
+    inputs: Mapping[str, Node], roles: Collection[Role], start: int, end: int
+) -> dict[str, Node]:
+    """The input groups of some roles, cut to the steps ``[start, end)``."""
+    chosen = (group for group in inputs if GROUPS[group].role in roles)
+    return {group: graph.part(inputs[group], 1, start, end) for group in chosen}
+
+
 def flat_history(inputs: Mapping[str, Node]) -> Node:
     """The targets' whole history as ``[examples, 1, lags]``."""
     _, steps, targets = inputs["target"].shape
@@ -40,6 +49,7 @@ class Layers:
     rng: np.random.Generator | None = None
 
     def weight(self, name: str, *shape: int, fill: float | None = None) -> Node:
+        """The weight of that name, which starts as ``fill`` or else as Glorot-scaled noise."""
         if name not in self.weights:
             deviation = math.sqrt(2 / sum(shape[-2:]))
             value = self.rng.normal(0, deviation, shape) if fill is None else np.full(shape, fill)
@@ -47,12 +57,15 @@ class Layers:
         return self.weights[name]
 
     def project(self, name: str, x: Node, width: int, fill: float | None = None) -> Node:
+        """A linear map of the last axis to ``width``."""
         return x @ self.weight(f"{name}.weight", x.shape[-1], width, fill=fill)
 
     def dense(self, name: str, x: Node, width: int, fill: float | None = None) -> Node:
+        """``project`` plus a bias."""
         return self.project(name, x, width, fill) + self.weight(f"{name}.bias", width, fill=0)
 
     def dropout(self, x: Node, rate: float) -> Node:
+        """Zero a random share of ``x`` while training, keeping its expected value."""
         if self.rng is None or not rate:
             return x
         kept = self.rng.random(x.shape, np.float32) >= rate
@@ -85,6 +98,7 @@ class Forecaster:
 
     @property
     def columns(self) -> list[str]:
+        """The columns that chunks must have for this model."""
         return list(dict.fromkeys(c for group in self.groups for c in self.config.group(group)))
 
     def blank_inputs(self, steps: Mapping[str, int]) -> dict[str, Node]:
@@ -96,6 +110,7 @@ class Forecaster:
         return self.flatten({name: node.value for name, node in self._drawn(seed).items()})
 
     def flatten(self, named: Mapping[str, np.ndarray]) -> np.ndarray:
+        """Named arrays as one vector, in the order of ``layout``."""
         return np.concatenate([np.ravel(named[name]) for name in self.layout], dtype=np.float64)
 
     def unflatten(self, weights: np.ndarray) -> dict[str, np.ndarray]:
@@ -104,10 +119,12 @@ class Forecaster:
         return {name: piece.reshape(shape) for (name, shape), piece in pieces}
 
     def layers(self, weights: np.ndarray, rng: np.random.Generator | None = None) -> Layers:
+        """The vector of weights, ready for one pass of ``build``."""
         named = self.unflatten(weights.astype(self.dtype, copy=False))
         return Layers({name: Node(v, learns=True) for name, v in named.items()}, self.dtype, rng)
 
     def predict(self, weights: np.ndarray, inputs: Mapping[str, np.ndarray]) -> np.ndarray:
+        """Scaled forecasts for the arrays of ``ExampleBatch.inputs``."""
         return self.build(self.layers(weights), self._typed(inputs)).value
 
     def loss_and_gradient(
@@ -129,8 +146,9 @@ class Forecaster:
         variables = []
         for group in inputs:
             for place, column in enumerate(self.config.group(group)):
-                name, values = f"embed.{group}.{column}", graph.part(inputs[group], 2, place, place + 1)
-                if GROUPS[group][1] == Kind.CATEGORICAL:
+                name = f"embed.{group}.{column}"
+                values = graph.part(inputs[group], 2, place, place + 1)
+                if GROUPS[group].kind == Kind.CATEGORICAL:
                     size = min(self.category_counts[column], MAX_EMBEDDINGS)
                     codes = graph.modulo(graph.reshape(values, -1, values.shape[1]), size)
                     variables.append(graph.rows_of(layers.weight(name, size, width), codes))
@@ -141,7 +159,8 @@ class Forecaster:
 
     def from_lags(self, layers: Layers, lags: Node) -> Node:
         """A linear forecast from ``flat_history``, with weights that start at zero."""
-        horizon, quantiles = self.config.shape.horizon, len(self.config.quantiles)
+        horizon = self.config.shape.horizon
+        quantiles = len(self.config.quantiles)
         forecast = layers.dense("lags", lags, horizon * quantiles, fill=0)
         return graph.reshape(forecast, -1, horizon, quantiles)
 
@@ -152,7 +171,7 @@ class Forecaster:
 
     def _typed(self, inputs: Mapping[str, np.ndarray]) -> dict[str, Node]:
         types = {Kind.CATEGORICAL: np.int64, Kind.CONTINUOUS: self.dtype}
-        return {g: Node(inputs[g].astype(types[GROUPS[g][1]], copy=False)) for g in self.groups}
+        return {g: Node(inputs[g].astype(types[GROUPS[g].kind], copy=False)) for g in self.groups}
 
 
 @dataclass(frozen=True)

@@ -79,6 +79,7 @@ def _integers(*values: int) -> Node:
 
 
 def constant(value: float | np.ndarray, like: Node) -> Node:
+    """A fixed value of the same element type as ``like``."""
     return Node(np.asarray(value, like.value.dtype))
 
 
@@ -107,12 +108,14 @@ def elu(x: Node) -> Node:
 
 
 def softmax(x: Node) -> Node:
+    """Shares that add up to one along the last axis."""
     y = np.exp(x.value - x.value.max(axis=-1, keepdims=True))
     y /= _row_sums(y)
     return Node(y, "Softmax", (x,), lambda grad: [y * (grad - _row_sums(grad * y))])
 
 
 def layer_norm(x: Node, gain: Node, bias: Node, epsilon: float = 1e-3) -> Node:
+    """Standardise the last axis, then scale and shift it."""
     width = x.shape[-1]
     centred = x.value - _row_sums(x.value) / width
     inverse = 1 / np.sqrt(_row_sums(centred * centred) / width + epsilon)
@@ -120,7 +123,9 @@ def layer_norm(x: Node, gain: Node, bias: Node, epsilon: float = 1e-3) -> Node:
 
     def pull(grad: np.ndarray) -> list[np.ndarray]:
         inner = grad * gain.value
-        to_x = (inner - _row_sums(inner) / width - unit * (_row_sums(inner * unit) / width)) * inverse
+        to_x = (
+            inner - _row_sums(inner) / width - unit * (_row_sums(inner * unit) / width)
+        ) * inverse
         return [to_x, _sum_to(grad * unit, gain.shape), _sum_to(grad, bias.shape)]
 
     value = unit * gain.value + bias.value
@@ -133,7 +138,8 @@ def reshape(x: Node, *shape: int) -> Node:
 
 
 def transpose(x: Node, *axes: int) -> Node:
-    value, back = np.ascontiguousarray(x.value.transpose(axes)), np.argsort(axes)
+    value = np.ascontiguousarray(x.value.transpose(axes))
+    back = np.argsort(axes)
     return Node(value, "Transpose", (x,), lambda grad: [grad.transpose(back)], {"perm": axes})
 
 
@@ -153,6 +159,7 @@ def concat(parts: Sequence[Node], axis: int) -> Node:
 
 
 def part(x: Node, axis: int, start: int, end: int) -> Node:
+    """The slice ``[start, end)`` along an axis."""
     where = (slice(None),) * axis + (slice(start, end),)
 
     def pull(grad: np.ndarray) -> list[np.ndarray]:
@@ -164,6 +171,8 @@ def part(x: Node, axis: int, start: int, end: int) -> Node:
 
 
 def rows_of(table: Node, codes: Node) -> Node:
+    """Look up each code's row of an embedding table."""
+
     def pull(grad: np.ndarray) -> list[np.ndarray]:
         cells = codes.value[..., None] * table.shape[1] + np.arange(table.shape[1])
         return [np.bincount(cells.ravel(), grad.ravel(), table.value.size).reshape(table.shape)]
@@ -183,7 +192,8 @@ def lstm(x: Node, from_input: Node, from_state: Node, bias: Node, state: Node, c
     states, cells = [state.value[0]], [cell.value[0]]
     for step in range(steps):
         driven = gates[step] + states[-1] @ recurrent.T
-        gates[step], update[step] = _logistic(driven), np.tanh(driven[:, 3 * width :])
+        gates[step] = _logistic(driven)
+        update[step] = np.tanh(driven[:, 3 * width :])
         cells.append(keep[step] * cells[-1] + enter[step] * update[step])
         states.append(leave[step] * np.tanh(cells[-1]))
     states, cells = np.stack(states), np.stack(cells)
@@ -198,14 +208,19 @@ def lstm(x: Node, from_input: Node, from_state: Node, bias: Node, state: Node, c
             to_state = to_state + grad[step]
             to_cell = to_cell + to_state * through_state[step]
             slopes[step] *= np.concatenate([to_cell, to_state, to_cell, to_cell], -1)
-            to_state, to_cell = slopes[step] @ recurrent, to_cell * keep[step]
+            to_state = slopes[step] @ recurrent
+            to_cell = to_cell * keep[step]
         flat = slopes.reshape(-1, 4 * width)
-        to_weights = [(flat.T @ source.reshape(-1, width))[None] for source in (x.value, states[:-1])]
+        to_weights = [
+            (flat.T @ source.reshape(-1, width))[None] for source in (x.value, states[:-1])
+        ]
         to_bias = np.tile(flat.sum(axis=0), (1, 2))
         return [slopes @ from_input.value[0], *to_weights, to_bias, to_state[None], to_cell[None]]
 
     inputs = (x, from_input, from_state, bias, state, cell)
-    return Node(np.concatenate([states[1:], cells[-1:]]), "LSTM", inputs, pull, {"hidden_size": width})
+    return Node(
+        np.concatenate([states[1:], cells[-1:]]), "LSTM", inputs, pull, {"hidden_size": width}
+    )
 
 
 def in_order(output: Node) -> list[Node]:

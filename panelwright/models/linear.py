@@ -7,14 +7,15 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from panelwright.config import GROUPS, Kind, Role
 from panelwright.models import graph
-from panelwright.models.forecaster import Forecaster, Layers, covariates, flat_history
+from panelwright.models.forecaster import Forecaster, Layers, covariates, flat_history, steps_of
 from panelwright.models.graph import Node
 
 
 @dataclass(frozen=True)
 class LinearForecaster(Forecaster):
-    """For each horizon and quantile, a bias plus a weighted sum of the history, starting at zero."""
+    """For each horizon and quantile, a bias plus a weighted sum of the target's history."""
 
     architecture = "linear"
     dtype = np.float64
@@ -40,21 +41,27 @@ class CovariateForecaster(Forecaster):
     architecture = "covariate"
 
     def build(self, layers: Layers, inputs: Mapping[str, Node]) -> Node:
-        shape, quantiles, width = self.config.shape, len(self.config.quantiles), self.hidden_size
-
-        def variables(role: str, start: int, end: int) -> list[Node]:
-            cut = {g: graph.part(x, 1, start, end) for g, x in inputs.items() if g.startswith(role)}
-            numbers = [layers.project(g, covariates(x), width) for g, x in cut.items() if "cont" in g]
-            return numbers + self.embed(layers, {g: x for g, x in cut.items() if "cat" in g}, width)
+        shape = self.config.shape
+        width = self.hidden_size
+
+        def signal(role: Role, start: int, end: int) -> list[Node]:
+            parts = []
+            for group, values in steps_of(inputs, [role], start, end).items():
+                if GROUPS[group].kind == Kind.CATEGORICAL:
+                    parts += self.embed(layers, {group: values}, width)
+                else:
+                    parts.append(layers.project(group, covariates(values), width))
+            return parts
 
         history = flat_history(inputs)
-        recent = variables("o_", max(shape.history - shape.horizon, 0), shape.history)
+        recent = signal(Role.OBSERVED, max(shape.history - shape.horizon, 0), shape.history)
         signals = [
             layers.project("summary", history, width),
-            *variables("s_", 0, 1),
+            *signal(Role.STATIC, 0, 1),
             *(graph.mean(observed, 1) for observed in recent),
             layers.weight("lead_time", shape.horizon, width),
-            *variables("k_", shape.history, shape.length),
+            *signal(Role.KNOWN, shape.history, shape.length),
         ]
         hidden = graph.elu(functools.reduce(operator.add, signals))
-        return self.from_lags(layers, history) + layers.dense("correction", hidden, quantiles, fill=0)
+        correction = layers.dense("correction", hidden, len(self.config.quantiles), fill=0)
+        return self.from_lags(layers, history) + correction

@@ -68,16 +68,21 @@ def _operation(op: str, inputs: Sequence[str], outputs: Sequence[str], **attribu
     encoded = []
     for name, value in attributes.items():
         slot = {float: "f", int: "i"}.get(type(value), "ints")
-        encoded.append(_message("Attribute", name=name, type=_ATTRIBUTE_TYPES[slot], **{slot: value}))
+        encoded.append(
+            _message("Attribute", name=name, type=_ATTRIBUTE_TYPES[slot], **{slot: value})
+        )
     return _message("Node", input=inputs, output=outputs, op_type=op, attribute=encoded)
 
 
 def _operations(node: graph.Node, names: Mapping[graph.Node, str]) -> list[bytes]:
-    name, inputs = names[node], [names[source] for source in node.inputs]
+    name = names[node]
+    inputs = [names[source] for source in node.inputs]
     if node.op != "LSTM":
         return [_operation(node.op, inputs, [name], **node.attributes)]
     # The standard's LSTM has a slot for sequence lengths, a direction axis and separate outputs.
-    directed, states, cell = f"{name}.directed", f"{name}.states", f"{name}.cell"
+    directed = f"{name}.directed"
+    states = f"{name}.states"
+    cell = f"{name}.cell"
     return [
         _operation("LSTM", [*inputs[:4], "", *inputs[4:]], [directed, "", cell], **node.attributes),
         _operation("ReduceMax", [directed], [states], axes=[1], keepdims=0),
@@ -85,37 +90,44 @@ def _operations(node: graph.Node, names: Mapping[graph.Node, str]) -> list[bytes
     ]
 
 
+def _constant(name: str, value: np.ndarray) -> bytes:
+    element = _ELEMENT_TYPES[value.dtype.name]
+    content = value.tobytes()
+    return _message("Tensor", name=name, dims=value.shape, data_type=element, raw_data=content)
+
+
+def _port(name: str, value: np.ndarray) -> bytes:
+    """An input or output like ``value``, for any number of examples."""
+    sizes = [_message("Dimension", dim_value=size) for size in value.shape[1:]]
+    shape = _message("TensorShape", dim=[_message("Dimension", dim_param="examples"), *sizes])
+    tensor = _message("TensorType", elem_type=_ELEMENT_TYPES[value.dtype.name], shape=shape)
+    return _message("ValueInfo", name=name, type=_message("Type", tensor_type=tensor))
+
+
 def export_model(model: TrainedModel, precision: str = "fp32") -> bytes:
     """The model as an ONNX file whose weights, inputs and output have the given precision."""
-    forecaster, config = model.forecaster, model.forecaster.config
+    forecaster = model.forecaster
+    config = forecaster.config
     served = forecaster.blank_inputs(dict.fromkeys(forecaster.groups, config.example_length))
-    visible = {g: graph.part(x, 1, 0, visible_steps(config)[g]) for g, x in served.items()}
+    steps = visible_steps(config)
+    visible = {group: graph.part(node, 1, 0, steps[group]) for group, node in served.items()}
     output = forecaster.build(forecaster.layers(model.weights), visible)
+
     nodes = graph.in_order(output)
-    ports = {**{node: SERVED_INPUTS[group] for group, node in served.items()}, output: SERVED_OUTPUT}
+    ports = {node: SERVED_INPUTS[group] for group, node in served.items()} | {output: SERVED_OUTPUT}
     names = {node: ports.get(node, f"n{place}") for place, node in enumerate(nodes)}
 
     def stored(node: graph.Node) -> np.ndarray:
-        return node.value.astype(PRECISIONS[precision] if node.value.dtype.kind == "f" else np.int64)
-
-    def constant(node: graph.Node) -> bytes:
-        value = stored(node)
-        element = _ELEMENT_TYPES[value.dtype.name]
-        return _message("Tensor", name=names[node], dims=value.shape, data_type=element, raw_data=value.tobytes())
-
-    def port(node: graph.Node) -> bytes:
-        sizes = [_message("Dimension", dim_value=size) for size in node.shape[1:]]
-        shape = _message("TensorShape", dim=[_message("Dimension", dim_param="examples"), *sizes])
-        tensor = _message("TensorType", elem_type=_ELEMENT_TYPES[stored(node).dtype.name], shape=shape)
-        return _message("ValueInfo", name=names[node], type=_message("Type", tensor_type=tensor))
+        is_float = node.value.dtype.kind == "f"
+        return node.value.astype(PRECISIONS[precision] if is_float else np.int64)
 
     body = _message(
         "Graph",
         name=forecaster.architecture,
         node=[operation for node in nodes if node.op for operation in _operations(node, names)],
-        initializer=[constant(node) for node in nodes if not node.op and node not in ports],
-        input=[port(node) for node in served.values()],
-        output=port(output),
+        initializer=[_constant(names[n], stored(n)) for n in nodes if not n.op and n not in ports],
+        input=[_port(names[node], stored(node)) for node in served.values()],
+        output=_port(SERVED_OUTPUT, stored(output)),
     )
     opset = _message("OperatorSetId", version=_OPSET_VERSION)
     return _message("Model", ir_version=_IR_VERSION, graph=body, opset_import=opset)
@@ -151,7 +163,8 @@ class PortableModel:
 
     def _served(self, inputs: Mapping[str, np.ndarray], group: str) -> np.ndarray:
         """A group over the whole example. Steps that a model may not see repeat the last it may."""
-        examples, length = len(inputs["target"]), self.config.example_length
+        examples = len(inputs["target"])
+        length = self.config.example_length
         if group == "id":
             return np.zeros((examples, length, 1))
         if not self.config.group(group):

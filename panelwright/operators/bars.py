@@ -82,7 +82,9 @@ def weekday_columns(bars: DataFrame) -> DataFrame:
     return times.where(F.col("n_bars") == 1).select("symbol", "bar_time", *columns)
 
 
-def stack_hourly(rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str]) -> DataFrame:
+def stack_hourly(
+    rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str]
+) -> DataFrame:
     """Hourly means of several columns, each as its own series under ``label``."""
     series = [
         F.struct(

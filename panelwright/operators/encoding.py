@@ -18,7 +18,9 @@ UNKNOWN = "<UNK>"
 CODE_COLUMNS = ["column_name", "category", "code", "n_categories"]
 
 
-def stack_categories(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def stack_categories(
+    rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per row and column: ``column_name`` and the value's text as ``category``."""
     cells = (
         F.struct(F.lit(name).alias("column_name"), category_text(name).alias("category"))
@@ -33,7 +35,9 @@ def assign_codes(categories: DataFrame, order: Sequence[str] = ("category",)) ->
     return number_rows(categories, ["column_name"], order, "code", total="n_categories")
 
 
-def fit_categories(splits: DataFrame, columns: Sequence[str], unknown_token: bool = False) -> DataFrame:
+def fit_categories(
+    splits: DataFrame, columns: Sequence[str], unknown_token: bool = False
+) -> DataFrame:
     """The code table of ``columns`` over all splits, with ``in_train`` for each category.
 
     With ``unknown_token``, the values that train does not have share the one category ``<UNK>``.
@@ -52,7 +56,9 @@ def _codes_of(codes: DataFrame, column: str) -> DataFrame:
     return codes.where(F.col("column_name") == column)
 
 
-def _with_code(rows: DataFrame, codes: DataFrame, column: str, name: str, salt_by: str) -> DataFrame:
+def _with_code(
+    rows: DataFrame, codes: DataFrame, column: str, name: str, salt_by: str
+) -> DataFrame:
     """Put the code of ``column`` into ``name``; null for a value that has none."""
     table = _codes_of(codes, column).select(
         F.col("category").alias("_category"), F.col("code").alias("_code")
@@ -125,10 +131,14 @@ def with_key_text(
     rows: DataFrame, codes: DataFrame, keys: Sequence[str], name: str, salt_by: str
 ) -> DataFrame:
     """The inverse of ``with_id``: the texts of the keys behind ``id``, joined by ``/``."""
-    texts, rest = [f"_text_{key}" for key in keys], F.col("id")
+    texts = [f"_text_{key}" for key in keys]
+    rest = F.col("id")
     for key, text in zip(keys, texts):
         digit = rest if key == keys[-1] else rest % _radix(codes, key)
-        table = _codes_of(codes, key).select(F.col("code").alias("_code"), F.col("category").alias(text))
+        table = (
+            _codes_of(codes, key)
+            .select(F.col("code").alias("_code"), F.col("category").alias(text))
+        )
         rows = lookup(rows.withColumn("_code", digit), table, ["_code"], salt_by)
         rest = whole_division(rest, _radix(codes, key))
     return rows.withColumn(name, F.concat_ws("/", *texts)).drop("_code", *texts)

@@ -5,11 +5,13 @@ from dataclasses import replace
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelwright.config import GROUPS, DatasetConfig, ExampleShape, Kind, Role
+from panelwright.config import GROUPS, DatasetConfig, ExampleShape, Kind
 from panelwright.functions.numeric import whole_numbers
 from panelwright.operators.ordering import BLOCK_STEPS, number_rows, time_block
 from panelwright.operators.series import array_columns, cut_chunks, example_count, pack_blocks
@@ -50,7 +52,11 @@ def count_by_stride(
         )
         for stride in strides
     ]
-    return lengths.groupBy(*by).agg(F.array(*counts).alias("counts")).select(*by, F.inline("counts"))
+    return (
+        lengths.groupBy(*by)
+        .agg(F.array(*counts).alias("counts"))
+        .select(*by, F.inline("counts"))
+    )
 
 
 def slice_examples(chunks: DataFrame, shape: ExampleShape) -> DataFrame:
@@ -76,11 +82,7 @@ def role_tensors(config: DatasetConfig) -> dict[str, Column]:
 
         return F.transform(columns[0], features)
 
-    return {
-        group: steps(config.group(group), kind)
-        for group, (role, kind) in GROUPS.items()
-        if role != Role.ID and config.group(group)
-    }
+    return {group: steps(config.group(group), GROUPS[group].kind) for group in config.input_groups}
 
 
 def history_of(steps: Column | str, shape: ExampleShape) -> Column:
@@ -100,7 +102,8 @@ def mark_example_rows(panel: DataFrame, config: DatasetConfig) -> DataFrame:
     numbered = number_rows(panel, config.id_columns, [config.time], "_pos", block, total="_rows")
     examples = example_count(F.col("_rows"), shape)
     last_start = (examples - 1) * shape.stride
-    pos, past_history = F.col("_pos"), F.col("_pos") - shape.history
+    pos = F.col("_pos")
+    past_history = F.col("_pos") - shape.history
     flags = {
         "starts_example": (pos <= last_start) & (pos % shape.stride == 0),
         "is_label": (examples > 0)
@@ -127,16 +130,15 @@ def generate_examples(
     of that time. A series longer than ``span`` can then be given out in overlapping stretches,
     with the same result as if the generator had seen it whole.
     """
-    fields = StructType.fromDDL(schema)
-    output = StructType([*(rows.schema[key] for key in keys), *fields])
-
-    def run(group: tuple, stretch: pd.DataFrame) -> pd.DataFrame:
-        *series, stretch_no = group
-        ordered = stretch.drop(columns="_stretch").sort_values(time, ignore_index=True)
-        own = (example for example in generator(ordered) if example[anchor] // span == stretch_no)
-        records = [(*series, *(example[name] for name in fields.names)) for example in own]
-        return pd.DataFrame(records, columns=output.names)
-
-    needed_by = F.sequence(F.floor((F.col(time) - reach) / span), F.floor((F.col(time) + reach) / span))
-    stretches = spread(rows.distinct().withColumn("_stretch", F.explode(needed_by)), *keys, "_stretch")
-    return stretches.groupBy(*keys, "_stretch").applyInPandas(run, output)
+    output = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(schema)])
+    layout = to_arrow_schema(output)
+
+    def run(group: tuple, stretch: pa.Table) -> pa.Table:
+        *series, stretch_no = (value.as_py() for value in group)
+        made = generator(stretch.drop_columns("_stretch").sort_by(time).to_pandas())
+        own = (example for example in made if example[anchor] // span == stretch_no)
+        return pa.Table.from_pylist([dict(zip(keys, series), **example) for example in own], layout)
+
+    first, last = (F.floor((F.col(time) + offset) / span) for offset in (-reach, reach))
+    stretches = rows.distinct().withColumn("_stretch", F.explode(F.sequence(first, last)))
+    return spread(stretches, *keys, "_stretch").groupBy(*keys, "_stretch").applyInArrow(run, output)

@@ -36,7 +36,7 @@ def select_features(panel: DataFrame, config: DatasetConfig) -> DataFrame:
     declared = declared_columns(config)
     types = {field.name: field.dataType for field in panel.schema}
     faults = [
-        f"{name} is declared {kind} but is {types[name].simpleString() if name in types else 'absent'}"
+        f"{name} is declared {kind} but is {dict(panel.dtypes).get(name, 'absent')}"
         for name, kind in declared.items()
         if not isinstance(types.get(name), _ACCEPTED_TYPES[kind])
     ]

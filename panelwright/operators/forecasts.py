@@ -20,7 +20,10 @@ def in_original_units(scaled: Column | str) -> Column:
 
 def unscale(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return ``columns`` to original units, using up the rows' ``mean`` and ``scale``."""
-    return rows.withColumns({name: in_original_units(name) for name in columns}).drop("mean", "scale")
+    return (
+        rows.withColumns({name: in_original_units(name) for name in columns})
+        .drop("mean", "scale")
+    )
 
 
 def _scalars(scored: DataFrame) -> list[str]:
@@ -47,7 +50,9 @@ def _step(example: str, horizon: Column, stride: int) -> Column:
     return (F.col(example) * stride + horizon - 1).alias("step")
 
 
-def realign(scored: DataFrame, example: str, quantiles: Sequence[str], stride: int = 1) -> DataFrame:
+def realign(
+    scored: DataFrame, example: str, quantiles: Sequence[str], stride: int = 1
+) -> DataFrame:
     """Each ``forecast`` at the ``step`` that it predicts, under a ``label`` such as ``P50_t+3``.
 
     Step 0 is the first label of a series' first example.
@@ -55,7 +60,8 @@ def realign(scored: DataFrame, example: str, quantiles: Sequence[str], stride: i
     horizon = F.col("horizon")
     cells = (
         F.struct(
-            F.concat(F.lit(f"{name.upper()}_t+"), horizon).alias("label"), F.col(name).alias("forecast")
+            F.concat(F.lit(f"{name.upper()}_t+"), horizon).alias("label"),
+            F.col(name).alias("forecast"),
         )
         for name in quantiles
     )
@@ -71,7 +77,10 @@ def stitch(scored: DataFrame, keys: Sequence[str], example: str, stride: int = 1
     Every example gives its first ``stride`` labels, and the last one gives the rest of its own.
     """
     labels = F.posexplode("targets").alias("_place", "target")
-    heads = scored.withColumn("targets", F.slice("targets", 1, stride)).select(*keys, example, labels)
+    heads = (
+        scored.withColumn("targets", F.slice("targets", 1, stride))
+        .select(*keys, example, labels)
+    )
     last = scored.groupBy(*keys).agg(
         F.max(example).alias(example), F.max_by("targets", example).alias("targets")
     )

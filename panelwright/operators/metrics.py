@@ -32,6 +32,7 @@ def loss_sums(quantiles: Sequence[float]) -> list[Column]:
 
 
 def mean_loss(quantile: float) -> Column:
+    """From loss sums: the mean pinball loss; null without targets."""
     return F.try_divide(f"loss_{quantile_name(quantile)}", "n_targets")
 
 
@@ -46,16 +47,20 @@ def mean_losses(quantiles: Sequence[float], prefix: str, total: str) -> list[Col
     return [*each, add_up(map(mean_loss, quantiles)).alias(total)]
 
 
-def q_risks(quantiles: Sequence[float], prefix: str = "test_", total: str | None = None) -> list[Column]:
+def q_risks(
+    quantiles: Sequence[float], prefix: str = "test_", total: str | None = None
+) -> list[Column]:
     """From loss sums: the q-risk of each quantile and, if it is given a name, their total."""
     each = [q_risk(quantile).alias(prefix + quantile_name(quantile)) for quantile in quantiles]
     return [*each, add_up(map(q_risk, quantiles)).alias(total)] if total else each
 
 
 def by_quantile(sums: DataFrame, quantiles: Sequence[float]) -> DataFrame:
-    """Loss sums that have targets, as one row per ``quantile`` with ``mean_loss`` and ``q_risk``."""
+    """Loss sums that have targets, as a row per ``quantile`` with ``mean_loss`` and ``q_risk``."""
     rows = (
-        F.struct(F.lit(q).alias("quantile"), mean_loss(q).alias("mean_loss"), q_risk(q).alias("q_risk"))
+        F.struct(
+            F.lit(q).alias("quantile"), mean_loss(q).alias("mean_loss"), q_risk(q).alias("q_risk")
+        )
         for q in quantiles
     )
     return sums.where(F.col("n_targets") > 0).select("*", F.inline(F.array(*rows)))
@@ -68,7 +73,9 @@ def check_metric_names(names: Iterable[str]) -> None:
         raise ValueError(f"Metric names must not be empty or hold white space: {faulty}")
 
 
-def custom_metrics(points: DataFrame, by: Sequence[str], metrics: Mapping[str, Column]) -> DataFrame:
+def custom_metrics(
+    points: DataFrame, by: Sequence[str], metrics: Mapping[str, Column]
+) -> DataFrame:
     """Evaluate a user's named aggregate expressions for each group, beside its ``n_points``."""
     check_metric_names(metrics)
     named = (metric.alias(name) for name, metric in metrics.items())

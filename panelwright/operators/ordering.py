@@ -5,7 +5,7 @@ A window partitioned by a key sends all rows of that key to one task. Here each
 rows themselves only ever meet the other rows of their block.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,19 +34,30 @@ def time_block(rows: DataFrame, time: str, step: float = 1) -> Column:
     """Blocks of ``BLOCK_STEPS`` steps of a numeric or date column. Steps of dates are hours."""
     is_number = isinstance(rows.schema[time].dataType, NumericType)
     steps = F.col(time) if is_number else epoch_seconds(F.col(time).cast("timestamp_ntz")) / 3600
-    # Never null, or a join on blocks would add a filter that keeps its sides from sharing a shuffle.
+    # Never null, or a join on blocks would add a filter that stops its sides sharing a shuffle.
     return F.coalesce(F.floor(steps / (step * BLOCK_STEPS)), F.lit(0))
 
 
-def _over(name: str, fold: Fold, partition: Sequence[str], order: Sequence[Column], carried: bool) -> Column:
-    """A fold as a window. If ``carried``, a row that sorts first holds what other blocks add."""
+def _apply_folds(
+    rows: DataFrame,
+    folds: Mapping[str, Fold],
+    partition: Sequence[str],
+    order: Sequence[Column],
+    carried: bool = False,
+) -> DataFrame:
+    """The folds as windows. If ``carried``, a row that sorts first holds what other blocks add."""
     group = Window.partitionBy(*partition)
-    if fold.reach == "all" and not carried:
-        return fold.aggregate(name).over(group)
-    direction = [column.desc() for column in order] if fold.reach == "after" else order
-    earlier = group.orderBy(*([_IS_ROW] if carried else []), *direction)
-    aggregate = F.first if fold.reach == "all" else fold.aggregate
-    return aggregate(name).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    carried_first = [_IS_ROW] if carried else []
+
+    def folded(name: str, fold: Fold) -> Column:
+        if fold.reach == "all" and not carried:
+            return fold.aggregate(name).over(group)
+        direction = [column.desc() for column in order] if fold.reach == "after" else order
+        ordered = group.orderBy(*carried_first, *direction)
+        aggregate = F.first if fold.reach == "all" else fold.aggregate
+        return aggregate(name).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+
+    return rows.withColumns({name: folded(name, fold) for name, fold in folds.items()})
 
 
 def with_folds(
@@ -63,15 +74,11 @@ def with_folds(
     fold over no rows is null.
     """
     order = [as_column(column) for column in order]
-
-    def folded(table: DataFrame, partition: Sequence[str], by: list[Column], carried: bool = False) -> DataFrame:
-        return table.withColumns({n: _over(n, fold, partition, by, carried) for n, fold in folds.items()})
-
     terms = rows.withColumns({name: fold.value for name, fold in folds.items()})
     if block is not None:
         blocked = terms.withColumn(_BLOCK, block)
     elif is_small(rows):
-        return folded(terms, keys, order)
+        return _apply_folds(terms, folds, keys, order)
     else:
         # Sampled boundaries differ between evaluations, so they are fixed before being read twice.
         ranged = terms.repartitionByRange(*keys, *order)
@@ -80,9 +87,10 @@ def with_folds(
     summaries = blocked.groupBy(*keys, _BLOCK).agg(
         *(fold.aggregate(name).alias(name) for name, fold in folds.items())
     )
-    from_others = folded(summaries, keys, [F.col(_BLOCK)])
-    merged = blocked.withColumn(_IS_ROW, F.lit(True)).unionByName(from_others, allowMissingColumns=True)
-    within = folded(spread(merged, *keys, _BLOCK), [*keys, _BLOCK], order, carried=True)
+    from_others = _apply_folds(summaries, folds, keys, [F.col(_BLOCK)])
+    marked = blocked.withColumn(_IS_ROW, F.lit(True))
+    merged = spread(marked.unionByName(from_others, allowMissingColumns=True), *keys, _BLOCK)
+    within = _apply_folds(merged, folds, [*keys, _BLOCK], order, carried=True)
     return within.where(F.col(_IS_ROW)).drop(_BLOCK, _IS_ROW)
 
 
@@ -129,5 +137,6 @@ def value_at(position: Column) -> Column:
 def interpolated_quantile(quantile: float) -> Column:
     """Aggregate over ``rank_values``: the exact quantile, linear between its two neighbours."""
     position = (F.col("n_values") - 1) * quantile
-    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+    below = value_at(F.floor(position))
+    above = value_at(F.ceil(position))
     return below + (above - below) * F.max(position - F.floor(position))

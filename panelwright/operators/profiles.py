@@ -1,4 +1,4 @@
-"""Profiles of a table: summary statistics, category counts and a panel's fitness for forecasting."""
+"""Profiles of a table: summary statistics, category counts and fitness for forecasting."""
 
 from collections.abc import Sequence
 
@@ -14,7 +14,7 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of each column's finite values."""
+    """Count, mean, sample deviation, extremes and exact quartiles of columns' finite values."""
     numbers = rows.select(*(finite(name).alias(name) for name in columns))
     stacked = numbers.unpivot([], list(columns), "column_name", "value")
     value, copies = F.col("value"), F.col("n_equal")
@@ -61,19 +61,17 @@ def describe_approx(
 def estimate_categories(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], relative_error: float = 0.01
 ) -> DataFrame:
-    """The approximate number of categories of each group and column, from sketches of fixed size."""
+    """The approximate number of categories of each group and column, from fixed-size sketches."""
     stacked = stack_categories(rows, columns, keep=keys)
     estimate = F.approx_count_distinct("category", relative_error)
     return stacked.groupBy(*keys, "column_name").agg(estimate.alias("n_distinct"))
 
 
-def check_series(panel: DataFrame, config: DatasetConfig) -> DataFrame:
-    """One row per series that says whether it is fit for forecasting, and if not, why.
-
-    A fit series has one row per moment, rows one ``time_step`` apart, every target, constant
-    static features and enough rows for an example. The time column must be numeric.
-    """
-    keys, time, step = config.id_columns, config.time, config.time_step
+def _check_blocks(panel: DataFrame, config: DatasetConfig) -> DataFrame:
+    """What ``check_series`` needs to know of each time block of each series."""
+    keys = config.id_columns
+    time = config.time
+    step = config.time_step
     statics = config.columns(Role.STATIC)
     missing = finite(config.target).isNull().alias("missing")
     versions = panel.groupBy(*dict.fromkeys([*keys, time, *statics]), missing).count()
@@ -84,7 +82,7 @@ def check_series(panel: DataFrame, config: DatasetConfig) -> DataFrame:
     is_new_moment = ~F.col("distance").eqNullSafe(0)
     # Structs order nulls and NaN like any other value, so their extremes show every variation.
     static = F.struct(F.lit(0), *statics)
-    blocks = spaced.groupBy(*keys, "block").agg(
+    return spaced.groupBy(*keys, "block").agg(
         F.count_if(is_new_moment).alias("n_rows"),
         F.sum("count").alias("n_given"),
         F.count_if(F.col("distance") > step).alias("n_gaps"),
@@ -96,6 +94,15 @@ def check_series(panel: DataFrame, config: DatasetConfig) -> DataFrame:
         F.max(time).alias("last"),
     )
 
+
+def check_series(panel: DataFrame, config: DatasetConfig) -> DataFrame:
+    """One row per series that says whether it is fit for forecasting, and if not, why.
+
+    A fit series has one row per moment, rows one ``time_step`` apart, every target, constant
+    static features and enough rows for an example. The time column must be numeric.
+    """
+    keys, step = config.id_columns, config.time_step
+    blocks = _check_blocks(panel, config)
     along_series = Window.partitionBy(*keys).orderBy("block")
     linked = blocks.withColumn("distance", F.col("first") - F.lag("last").over(along_series))
     widest = F.max(F.greatest("widest", "distance", F.lit(step)))

@@ -22,6 +22,7 @@ from panelwright.functions.text import (
 )
 from panelwright.operators.joins import lookup
 from panelwright.operators.ordering import number_rows
+from panelwright.session import fill_cores
 
 PERFORMANCE_TYPES = ("performance_offline", "performance_online")
 THROUGHPUT = "inferences/second"
@@ -41,23 +42,34 @@ _FILE = ["file_id", "experiment_id", "result_type"]
 
 
 def is_performance() -> Column:
+    """Whether a file or record is of a result type that measures speed."""
     return F.col("result_type").isin(*PERFORMANCE_TYPES)
 
 
-def _open_files(files: DataFrame) -> DataFrame:
-    """Add ``lines`` and ``header`` for CSV files, and ``objects`` for JSON files that hold records."""
-    name, body = F.col("file_name"), F.col("body")
-    as_list = F.when(body.rlike(r"\A\s*\["), body).otherwise(F.concat(F.lit("["), body, F.lit("]")))
-    parsed = files.withColumn(
-        "json", once(parse_json(F.when(name.endswith(".json"), as_list), "array<map<string, variant>>"))
-    )
-    texts = F.transform(json_value("json"), lambda o: F.transform_values(o, lambda _, v: json_text(v)))
+def _open_json(files: DataFrame) -> DataFrame:
+    """Add ``objects`` for a JSON file that holds one record of texts or a list of them."""
+    body = F.when(F.col("file_name").endswith(".json"), F.col("body"))
+    is_list = body.rlike(r"\A\s*\[")
+    as_list = F.when(is_list, body).otherwise(F.concat(F.lit("["), body, F.lit("]")))
+
+    def texts(record: Column) -> Column:
+        return F.transform_values(record, lambda _, value: json_text(value))
+
     all_text = F.forall("objects", lambda record: F.forall(F.map_values(record), F.isnotnull))
-    one_document = body.rlike(r"\A\s*\[") | (F.array_size("objects") == 1)
+    one_document = is_list | (F.array_size("objects") == 1)
     return (
-        parsed.withColumn("objects", once(texts))
+        files.withColumn("json", once(parse_json(as_list, "array<map<string, variant>>")))
+        .withColumn("objects", once(F.transform(json_value("json"), texts)))
         .withColumn("objects", F.when(all_text & one_document, F.col("objects")))
-        .withColumn("lines", once(F.when(name.endswith(".csv"), split_lines(body))))
+    )
+
+
+def _open_files(files: DataFrame) -> DataFrame:
+    """Add ``objects`` for JSON files, and ``lines`` and a normalised ``header`` for CSV files."""
+    lines = F.when(F.col("file_name").endswith(".csv"), split_lines("body"))
+    return (
+        _open_json(fill_cores(files))
+        .withColumn("lines", once(lines))
         .withColumn("header", once(F.split(normalize_key(F.col("lines")[0]), ",")))
     )
 
@@ -114,7 +126,9 @@ def skipped_input(files: DataFrame) -> DataFrame:
     )
     faults = F.coalesce(F.transform("lines", _line_fault), F.array(file_fault))
     opened = _open_files(files).withColumn("is_csv", F.isnotnull("lines"))
-    rows = opened.select("file_id", "file_name", "is_csv", F.posexplode(faults).alias("place", "reason"))
+    rows = opened.select(
+        "file_id", "file_name", "is_csv", F.posexplode(faults).alias("place", "reason")
+    )
     line_no = F.when(F.col("is_csv"), F.col("place") + 1).alias("line_no")
     skipped = rows.select("file_id", "file_name", line_no, "reason")
     return skipped.where(F.isnotnull("reason") & ~F.col("line_no").eqNullSafe(1))
@@ -143,10 +157,13 @@ def list_fields(records: DataFrame) -> DataFrame:
     counted = records.withColumn("n_inherited", F.size("fields") - F.size("own_keys"))
     fields = counted.select("*", F.posexplode("fields").alias("place", "field_name", "field_value"))
     from_settings = (F.col("place") < F.col("n_inherited")).alias("from_settings")
-    return fields.select("file_id", "row_no", "field_name", "result_type", "field_value", from_settings)
+    return fields.select(
+        "file_id", "row_no", "field_name", "result_type", "field_value", from_settings
+    )
 
 
 def field(key: str) -> Column:
+    """A record's text under a normalised key; null if it has none."""
     return F.col("fields")[key]
 
 

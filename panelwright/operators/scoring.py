@@ -10,12 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from panelwright.config import DatasetConfig
-from panelwright.models.batches import EXAMPLES_AT_ONCE, FORECAST, ExampleBatch, Model, pinball_terms
+from panelwright.models.batches import (
+    EXAMPLES_AT_ONCE,
+    FORECAST,
+    ExampleBatch,
+    Model,
+    pinball_terms,
+)
 
 
 def _forecast(
     model: Model, batch: ExampleBatch, rows: np.ndarray, config: DatasetConfig, scaled: bool
 ) -> np.ndarray:
+    """Call a model on some examples, and check what it returns."""
     outputs = model(batch.inputs(rows))
     wanted = (len(rows), config.shape.horizon, len(config.quantiles))
     shapes = {name: np.shape(values) for name, values in outputs.items()}
@@ -56,7 +63,10 @@ def score_examples(
             *(chunks.schema[name] for name in keep),
             StructField("example", LongType()),
             *(StructField(name, ArrayType(DoubleType())) for name in numbers),
-            *(StructField(name, ArrayType(chunks.schema[name].dataType.elementType)) for name in carry),
+            *(
+                StructField(name, ArrayType(chunks.schema[name].dataType.elementType))
+                for name in carry
+            ),
         ]
     )
 
@@ -136,7 +146,9 @@ def time_scoring(
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for arrow in batches:
             batch = ExampleBatch(arrow, config)
-            laps = [lap(batch, rows, size) for size in batch_sizes for rows in batch.portions(size=size)]
+            laps = [
+                lap(batch, rows, size) for size in batch_sizes for rows in batch.portions(size=size)
+            ]
             yield pa.record_batch(list(zip(*laps)), names=names)
 
     timed = chunks.mapInArrow(score, "run_id bigint, item_count bigint, lap_seconds double")

@@ -24,6 +24,7 @@ CHUNK_ROWS = 1024
 
 
 def array_columns(packed: DataFrame) -> list[str]:
+    """The names of the columns that hold a list."""
     return [field.name for field in packed.schema if isinstance(field.dataType, ArrayType)]
 
 
@@ -75,43 +76,55 @@ def example_count(n_rows: Column, shape: ExampleShape) -> Column:
 
 
 def examples_per_chunk(shape: ExampleShape) -> int:
+    """How many examples every chunk of a series has, except its last."""
     return max(1, CHUNK_ROWS // shape.stride)
 
 
-def cut_chunks(blocks: DataFrame, keys: Sequence[str], shape: ExampleShape) -> DataFrame:
-    """Regroup blocks into chunks: ``first_example``, ``n_examples`` and the arrays.
-
-    Example ``first_example + i`` starts at element ``i * stride``. Examples count rows, not time,
-    so they run across gaps. A series too short for an example has no chunk.
-    """
-    per_chunk = examples_per_chunk(shape)
+def _place_blocks(blocks: DataFrame, keys: Sequence[str], shape: ExampleShape) -> DataFrame:
+    """Add each block's rows ``[_start, _end)`` in its series, and the series' ``_examples``."""
     series = Window.partitionBy(*keys)
+    end = F.sum("n_rows").over(series.orderBy("block"))
     places = blocks.select(
         *keys,
         "block",
-        (F.sum("n_rows").over(series.orderBy("block")) - F.col("n_rows")).alias("_start"),
+        (end - F.col("n_rows")).alias("_start"),
+        end.alias("_end"),
         example_count(F.sum("n_rows").over(series), shape).alias("_examples"),
     )
     # The hint keeps the blocks where they are; only their places move.
-    placed = blocks.join(places.where(F.col("_examples") > 0).hint("shuffle_hash"), [*keys, "block"])
+    long_enough = places.where(F.col("_examples") > 0).hint("shuffle_hash")
+    return blocks.join(long_enough, [*keys, "block"])
+
 
-    start, end = F.col("_start"), F.col("_start") + F.col("n_rows")
-    earliest = whole_division(F.greatest(start - shape.length + shape.stride, F.lit(0)), shape.stride)
-    latest = F.least(whole_division(end - 1, shape.stride), F.col("_examples") - 1)
-    chunk_nos = whole_numbers(whole_division(earliest, per_chunk), whole_division(latest, per_chunk))
-    served = placed.withColumn("_chunk", F.explode(chunk_nos))
+def _assign_chunks(placed: DataFrame, shape: ExampleShape) -> DataFrame:
+    """Repeat each block for every chunk that has an example reaching into it."""
+    per_chunk = examples_per_chunk(shape)
+    reach_back = F.greatest(F.col("_start") - shape.length + shape.stride, F.lit(0))
+    earliest = whole_division(reach_back, shape.stride)
+    latest = F.least(whole_division(F.col("_end") - 1, shape.stride), F.col("_examples") - 1)
+    chunks = whole_numbers(whole_division(earliest, per_chunk), whole_division(latest, per_chunk))
 
     first_example = F.col("_chunk") * per_chunk
     n_examples = F.least(F.col("_examples") - first_example, F.lit(per_chunk))
-    piece_start = F.greatest(start, first_example * shape.stride)
-    piece_end = F.least(end, (first_example + n_examples - 1) * shape.stride + shape.length)
-    offset, size = (piece_start - start + 1).cast("int"), (piece_end - piece_start).cast("int")
-    pieces = served.where(size > 0).select(
-        *keys,
-        first_example.alias("first_example"),
-        n_examples.alias("n_examples"),
-        "block",
-        *(F.slice(name, offset, size).alias(name) for name in array_columns(blocks)),
-    )
+    repeated = placed.withColumn("_chunk", F.explode(chunks))
+    return repeated.withColumns({"first_example": first_example, "n_examples": n_examples})
+
+
+def cut_chunks(blocks: DataFrame, keys: Sequence[str], shape: ExampleShape) -> DataFrame:
+    """Regroup blocks into chunks: ``first_example``, ``n_examples`` and the arrays.
+
+    Example ``first_example + i`` starts at element ``i * stride``. Examples count rows, not time,
+    so they run across gaps. A series too short for an example has no chunk.
+    """
+    assigned = _assign_chunks(_place_blocks(blocks, keys, shape), shape)
+
+    last_example = F.col("first_example") + F.col("n_examples") - 1
+    piece_start = F.greatest("_start", F.col("first_example") * shape.stride)
+    piece_end = F.least("_end", last_example * shape.stride + shape.length)
+    offset = (piece_start - F.col("_start") + 1).cast("int")
+    size = (piece_end - piece_start).cast("int")
+    arrays = (F.slice(name, offset, size).alias(name) for name in array_columns(blocks))
+
     chunk = [*keys, "first_example"]
+    pieces = assigned.where(size > 0).select(*chunk, "n_examples", "block", *arrays)
     return _concatenate(spread(pieces, *chunk), [*chunk, "n_examples"], "block")

@@ -24,8 +24,10 @@ def _chain(steps: DataFrame, name: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         level = 0.0
         for batch in batches:
-            keep, add = np.array(batch["keep"]), np.array(batch["add"])
+            keep = np.array(batch["keep"])
+            add = np.array(batch["add"])
             add[0] += keep[0] * level
+            # Each pass composes every row with twice as many earlier rows as the pass before.
             for doubling in range((len(add) - 1).bit_length()):
                 shift = 2**doubling
                 add[shift:] += keep[shift:] * add[:-shift]
@@ -37,38 +39,27 @@ def _chain(steps: DataFrame, name: str) -> DataFrame:
     return steps.mapInArrow(run, schema)
 
 
-def moving_average(
-    rows: DataFrame, keys: Sequence[str], time: str, value: str, decay: float, restart: Column
-) -> DataFrame:
-    """``ema`` after every distinct row: ``decay`` times the one before, plus the rest of ``value``.
+def _map(keep: Column, add: Column) -> Column:
+    return F.struct(keep.alias("keep"), add.alias("add"))
 
-    It is null until a series' first value and starts there, as it does again wherever ``restart``
-    holds. A missing value changes nothing.
-    """
-    marked = rows.select(*keys, time, finite(value).alias("x"), restart.alias("restart"))
-    blocks = pack_blocks(marked, keys, time, ["x", "restart"])
 
-    def row_step(x: Column, restarts: Column) -> Column:
-        keep = F.when(x.isNull(), 1.0).when(restarts, 0.0).otherwise(decay)
-        return F.struct(keep.alias("keep"), F.coalesce((1 - keep) * x, F.lit(0.0)).alias("add"))
+def _followed_by(first: Column, second: Column) -> Column:
+    return _map(first["keep"] * second["keep"], first["add"] * second["keep"] + second["add"])
 
-    def followed_by(first: Column, second: Column) -> Column:
-        add = first["add"] * second["keep"] + second["add"]
-        return F.struct((first["keep"] * second["keep"]).alias("keep"), add.alias("add"))
 
-    unchanged = F.struct(F.lit(1.0).alias("keep"), F.lit(0.0).alias("add"))
-    stepped = blocks.withColumn("steps", F.zip_with("x", "restart", row_step))
-    summaries = stepped.select(
+def _entry_levels(blocks: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """For each block, the average on ``entry`` and the time ``since`` which its series has one."""
+    values = F.filter(F.arrays_zip(time, "x"), lambda row: row["x"].isNotNull())
+    summaries = blocks.select(
         *keys,
         "block",
-        F.aggregate("steps", unchanged, followed_by).alias("whole"),
-        F.get(F.filter(F.arrays_zip(time, "x"), lambda row: row["x"].isNotNull()), 0).alias("first"),
+        F.aggregate("maps", _map(F.lit(1.0), F.lit(0.0)), _followed_by).alias("whole"),
+        F.get(values, 0).alias("first"),
     )
-
+    series = Window.partitionBy(*keys)
+    first = F.min("first").over(series)
+    previous = F.lag("whole").over(series.orderBy("block"))
     # Starting at the first value is the same as having been at that value all along.
-    series = Window.partitionBy(*keys).orderBy("block")
-    first = F.min("first").over(series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    previous = F.lag("whole").over(series)
     links = summaries.select(
         *keys,
         "block",
@@ -76,16 +67,33 @@ def moving_average(
         F.coalesce(previous["keep"], F.lit(0.0)).alias("keep"),
         F.coalesce(previous["add"], first["x"], F.lit(0.0)).alias("add"),
     )
-    entered = stepped.join(_chain(links, "entry").hint("shuffle_hash"), [*keys, "block"])
+    return _chain(links.sortWithinPartitions(*keys, "block"), "entry")
 
-    unpacked = entered.select("*", F.posexplode("steps").alias("place", "step"))
-    opens_block, step = F.col("place") == 0, F.col("step")
-    steps = unpacked.select(
-        *keys,
-        F.get(time, "place").alias(time),
-        "since",
-        F.when(opens_block, 0.0).otherwise(step["keep"]).alias("keep"),
-        (step["add"] + F.when(opens_block, step["keep"] * F.col("entry")).otherwise(0.0)).alias("add"),
+
+def moving_average(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, decay: float, restart: Column
+) -> DataFrame:
+    """``ema`` after every distinct row: ``decay`` times the one before, plus the rest of ``value``.
+
+    It is null until a series' first value and starts there, as it does again wherever ``restart``
+    holds. A missing value changes nothing.
+    """
+
+    def row_map(x: Column, restarts: Column) -> Column:
+        keep = F.when(x.isNull(), 1.0).when(restarts, 0.0).otherwise(decay)
+        return _map(keep, F.coalesce((1 - keep) * x, F.lit(0.0)))
+
+    marked = rows.select(*keys, time, finite(value).alias("x"), restart.alias("restart"))
+    packed = pack_blocks(marked, keys, time, ["x", "restart"])
+    blocks = packed.withColumn("maps", F.zip_with("x", "restart", row_map))
+    entered = blocks.join(_entry_levels(blocks, keys, time).hint("shuffle_hash"), [*keys, "block"])
+
+    # A block's first row starts from the entry level, whatever row precedes it in the partition.
+    from_entry = _followed_by(_map(F.lit(0.0), F.col("entry")), F.col("map"))
+    steps = (
+        entered.select("*", F.posexplode("maps").alias("place", "map"))
+        .withColumn("map", F.when(F.col("place") == 0, from_entry).otherwise(F.col("map")))
+        .select(*keys, F.get(time, "place").alias(time), "since", "map.*")
     )
     ema = F.when(F.col(time) >= F.col("since"), F.col("ema"))
     return _chain(steps, "ema").select(*keys, time, ema.alias("ema"))

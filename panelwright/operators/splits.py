@@ -26,7 +26,9 @@ def _tag(rows: DataFrame, members: Mapping[str, Column]) -> DataFrame:
     return rows.select(F.explode(names).alias("split"), "*").where(F.isnotnull("split"))
 
 
-def split_by_range(panel: DataFrame, config: DatasetConfig, splits: Sequence[str] = SPLITS) -> DataFrame:
+def split_by_range(
+    panel: DataFrame, config: DatasetConfig, splits: Sequence[str] = SPLITS
+) -> DataFrame:
     """Split by the config's ranges, which may overlap. Rows in none of ``splits`` are not read."""
     starts, ends = zip(*(config.ranges[split] for split in splits))
     place = F.col(config.split_column)
@@ -46,7 +48,8 @@ def split_at_boundary(panel: DataFrame, config: DatasetConfig, keys: Sequence[st
         panel, keys, [config.time], "pos", block, _n_train=Fold(F.sum, is_train, "all")
     )
     past_train = F.col("pos") - F.col("_n_train")
-    history, horizon = config.shape.history, config.shape.horizon
+    history = config.shape.history
+    horizon = config.shape.horizon
     members = {
         "train": past_train < 0,
         "valid": past_train.between(-history, horizon - 1),

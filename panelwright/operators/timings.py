@@ -20,7 +20,10 @@ def clean_laps(laps: DataFrame) -> DataFrame:
 
 def summarize_throughput(laps: DataFrame) -> DataFrame:
     """Each run's speed, without its first lap, which warms up, and its last, which is not full."""
-    ends = laps.groupBy("run_id").agg(F.min("step_no").alias("first"), F.max("step_no").alias("last"))
+    ends = (
+        laps.groupBy("run_id")
+        .agg(F.min("step_no").alias("first"), F.max("step_no").alias("last"))
+    )
     is_inner = (F.col("step_no") > F.col("first")) & (F.col("step_no") < F.col("last"))
     seconds = F.when(is_inner, F.col("lap_seconds"))
     items = F.when(seconds.isNotNull(), F.col("item_count"))
@@ -38,7 +41,7 @@ def summarize_throughput(laps: DataFrame) -> DataFrame:
 
 
 def tail_latency(laps: DataFrame, percentiles: Sequence[int] = TAIL_PERCENTILES) -> DataFrame:
-    """Each run's exact percentiles: the timed lap with that share of them, rounded down, below it."""
+    """Each run's exact percentiles: the lap with that share of them, rounded down, below it."""
     ranked = rank_values(laps, ["run_id"], F.col("lap_seconds"))
     return ranked.groupBy("run_id").agg(
         F.max("n_values").alias("n_laps"),

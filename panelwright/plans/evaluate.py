@@ -32,11 +32,15 @@ def target_rows(
     keys = config.id_columns
     needed = dict.fromkeys([*keys, config.time, config.split_column, config.target, *carry])
     rows = non_finite_to_null(panel.select(*needed))
-    # The relative split counts rows, so copies have to go before it.
-    return split_panel(rows if config.valid_boundary is None else rows.distinct(), config, keys, splits)
+    if config.valid_boundary is not None:
+        # The relative split counts rows, so copies have to go before it.
+        rows = rows.distinct()
+    return split_panel(rows, config, keys, splits)
 
 
-def fit_target_scalers(panel: DataFrame, config: DatasetConfig, may_repeat: bool = True) -> DataFrame:
+def fit_target_scalers(
+    panel: DataFrame, config: DatasetConfig, may_repeat: bool = True
+) -> DataFrame:
     """The scalers of an unprepared panel's target, fitted on its distinct train rows."""
     train = target_rows(panel, config, ["train"])
     keys = config.id_columns if config.scale_per_id else []
@@ -46,23 +50,29 @@ def fit_target_scalers(panel: DataFrame, config: DatasetConfig, may_repeat: bool
 def target_chunks(
     rows: DataFrame, config: DatasetConfig, scalers: DataFrame | None, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """Chunks of ``target_rows`` for a model that reads only the target, scaled if there are scalers."""
+    """Chunks of ``target_rows`` for a model that reads only the target, with any scalers."""
     chunks = chunk_rows(rows, config, ["split", *config.id_columns], [config.target, *carry])
     if scalers is None:
         return chunks
     return with_target_scaler(chunks, scalers, config.target, "first_example")
 
 
-def scaled_chunks(panel: DataFrame, config: DatasetConfig, split: str, may_repeat: bool = True) -> DataFrame:
-    """The target's chunks in one split of an unprepared panel, with the scalers of its train rows."""
+def scaled_chunks(
+    panel: DataFrame, config: DatasetConfig, split: str, may_repeat: bool = True
+) -> DataFrame:
+    """The target's chunks in one split of an unprepared panel, with its train scalers."""
     scalers = fit_target_scalers(panel, config, may_repeat)
     return target_chunks(target_rows(panel, config, [split]), config, scalers)
 
 
 def forecast_rows(
-    chunks: DataFrame, config: DatasetConfig, model: Model, keys: Sequence[str], carry: Sequence[str] = ()
+    chunks: DataFrame,
+    config: DatasetConfig,
+    model: Model,
+    keys: Sequence[str],
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per series, example and horizon, with the target and each forecast in original units."""
+    """One row per series, example and horizon, with target and forecasts in original units."""
     scored = score_examples(chunks, config, model, keys, carry)
     return forecasts.by_horizon(scored, config.quantile_names, carry)
 
@@ -72,7 +82,8 @@ def report_risk(
 ) -> DataFrame:
     """Score all chunks, log the q-risk as the run's final line, and return it by quantile."""
     require_fit(model, config)
-    sums, started = score_losses(chunks, config, {"tested": model}), time.perf_counter()
+    sums = score_losses(chunks, config, {"tested": model})
+    started = time.perf_counter()
     risks = F.struct(*metrics.q_risks(config.quantiles, total="sum")).alias("risks")
     totals = sums.select("*", risks).toArrow()
     seconds = time.perf_counter() - started
@@ -111,7 +122,9 @@ def evaluate_dataset(
     return report_risk(chunks, dataset.config, model, RunLog(spark, f"{results}/logs"))
 
 
-def forecast_test_split(dataset: PreparedDataset, model: Model, columns: Sequence[str]) -> DataFrame:
+def forecast_test_split(
+    dataset: PreparedDataset, model: Model, columns: Sequence[str]
+) -> DataFrame:
     """``forecast_rows`` for a prepared test split, with each series' key as text in ``series``."""
     chunks = dataset.state.with_series_name(dataset.model_chunks("test", columns), "first_example")
     return forecast_rows(chunks, dataset.config, model, ["series"])
@@ -123,7 +136,8 @@ def export_forecasts(dataset: PreparedDataset, model: TrainedModel, results: str
     The charts are two Parquet tables. ``fan`` has every example's history and band. ``joint`` has
     each series' targets and its forecasts of all lead times on one axis.
     """
-    config, names = dataset.config, dataset.config.quantile_names
+    config = dataset.config
+    names = config.quantile_names
     chunks = dataset.model_chunks("test", model.forecaster.columns)
     scored = materialize(score_examples(chunks, config, model, ["id"], with_history=True))
     table = forecasts.horizon_columns(scored, names, config.shape.horizon)
@@ -142,5 +156,8 @@ def measure_speed(
 ) -> DataFrame:
     """Score all chunks at each ``batch_size``, and report one core's throughput and latency."""
     laps = materialize(time_scoring(chunks, config, model, batch_sizes))
-    report = timings.summarize_throughput(laps).join(timings.tail_latency(laps).drop("n_laps"), "run_id")
+    report = (
+        timings.summarize_throughput(laps)
+        .join(timings.tail_latency(laps).drop("n_laps"), "run_id")
+    )
     return report.withColumnRenamed("run_id", "batch_size")

@@ -1,6 +1,13 @@
 """What the queries of ``backtests`` return, in DuckDB's SQL."""
 
-from panelwright.queries.inputs_sql import READINGS, hourly_panel, pinball, price_panel, q_risk, scaler
+from panelwright.queries.inputs_sql import (
+    READINGS,
+    hourly_panel,
+    pinball,
+    price_panel,
+    q_risk,
+    scaler,
+)
 from panelwright.queries.preprocessing_sql import RELATIVE_SPLITS
 
 # From ``steps(split, series, t, y)`` and ``scalers(series, mean, scale)``: every example, and the
@@ -25,13 +32,15 @@ examples AS (
 ), deployed AS (FROM forecasts WHERE model_name = 'deployed')"""
 
 _METER_SCALERS = f"""
-scalers AS (SELECT meter_id AS series, {scaler("load_kw")} FROM splits WHERE split = 'train' GROUP BY ALL)"""
+scalers AS (SELECT meter_id AS series, {scaler("load_kw")}
+            FROM splits WHERE split = 'train' GROUP BY ALL)"""
 
 
 def _meter_steps(split: str) -> str:
     return f"""
 steps AS (
-    SELECT split, meter_id AS series, hours_from_start AS t, load_kw AS y FROM splits WHERE split = '{split}'
+    SELECT split, meter_id AS series, hours_from_start AS t, load_kw AS y
+    FROM splits WHERE split = '{split}'
 )"""
 
 
@@ -49,7 +58,8 @@ examples AS (
     SELECT scale, list(y) OVER (
         PARTITION BY series ORDER BY date ROWS BETWEEN CURRENT ROW AND 191 FOLLOWING
     ) AS ys
-    FROM panel JOIN scalers USING (series) WHERE days_from_start BETWEEN 18 AND 29 QUALIFY len(ys) = 192
+    FROM panel JOIN scalers USING (series)
+    WHERE days_from_start BETWEEN 18 AND 29 QUALIFY len(ys) = 192
 ), forecasts AS (
     SELECT target, unnest([0.1, 0.5, 0.9])::DOUBLE AS quantile,
            earlier + unnest([-1, 0, 1]) * scale AS prediction
@@ -62,12 +72,14 @@ FROM forecasts GROUP BY quantile
 BACKTEST_PRICING = f"""
 WITH panel AS {price_panel()},
 scalers AS (
-    SELECT symbol AS series, {scaler("closing_price")} FROM panel WHERE days_from_start < 539 GROUP BY ALL
+    SELECT symbol AS series, {scaler("closing_price")}
+    FROM panel WHERE days_from_start < 539 GROUP BY ALL
 ), steps AS (
     SELECT 'test' AS split, symbol AS series, hours_from_start AS t, closing_price AS y
     FROM panel WHERE days_from_start BETWEEN 600 AND 719
 ), {_FORECASTS}, risks AS (
-    SELECT series, quantile, count(*) // 24 AS n_examples, {q_risk("prediction", "quantile")} AS risk
+    SELECT series, quantile, count(*) // 24 AS n_examples,
+           {q_risk("prediction", "quantile")} AS risk
     FROM deployed GROUP BY series, quantile
 ), symbols AS (SELECT series, n_examples, {_by_quantile("risk")} FROM risks GROUP BY ALL)
 SELECT series AS symbol, n_examples, p10 AS test_p10, p50 AS test_p50, p90 AS test_p90,
@@ -91,7 +103,8 @@ FROM deployed JOIN clean ON series = meter_id AND t = hours_from_start GROUP BY
 BACKTEST_GLOBAL_SCALING = f"""
 WITH {READINGS}, overall AS (SELECT {scaler("load_kw")} FROM splits WHERE split = 'train'),
 scalers AS (
-    SELECT meter_id AS series, (SELECT mean FROM overall) AS mean, (SELECT scale FROM overall) AS scale
+    SELECT meter_id AS series, (SELECT mean FROM overall) AS mean,
+           (SELECT scale FROM overall) AS scale
     FROM (SELECT DISTINCT meter_id FROM clean)
 ), {_meter_steps("test")}, {_FORECASTS}
 SELECT series IN (SELECT meter_id FROM splits WHERE split = 'train') AS seen_in_train, quantile,
@@ -110,7 +123,8 @@ FROM deployed WHERE target IS NOT NULL GROUP BY split, quantile
 
 VALIDATION_LOSS = f"""
 WITH {READINGS}, {_METER_SCALERS}, {_meter_steps("valid")}, {_FORECASTS}, losses AS (
-    SELECT model_name, quantile, count(*) AS n_targets, avg({pinball("z", "quantile", "label")}) AS loss
+    SELECT model_name, quantile, count(*) AS n_targets,
+           avg({pinball("z", "quantile", "label")}) AS loss
     FROM forecasts WHERE target IS NOT NULL GROUP BY model_name, quantile
 ), models AS (SELECT model_name, n_targets, {_by_quantile("loss")} FROM losses GROUP BY ALL)
 SELECT model_name, n_targets, p10 AS val_p10, p50 AS val_p50, p90 AS val_p90,
@@ -134,7 +148,8 @@ GROUP BY ALL
 SCORE_TO_DUMP = f"""
 WITH {_METER_TEST},
 points AS (SELECT series, example, horizon, label, {_by_quantile("z")} FROM deployed GROUP BY ALL)
-SELECT dense_rank() OVER (ORDER BY series::VARCHAR, example) - 1 AS item_no, horizon::INT AS horizon,
+SELECT dense_rank() OVER (ORDER BY series::VARCHAR, example) - 1 AS item_no,
+       horizon::INT AS horizon,
        item_no // 64 AS batch_no, series AS meter_id, label, p10, p50, p90
 FROM points
 """

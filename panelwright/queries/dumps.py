@@ -15,13 +15,17 @@ _DUMP = ["dataset_id", "backend"]
 
 def read_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tensor of every batch, in file order, with its shape and sums of its content."""
-    tensors = load_tensors(read_table(spark, data_dir, "dump_files"), _DUMP, scratch_folder(spark, "skipped"))
+    tensors = load_tensors(
+        read_table(spark, data_dir, "dump_files"), _DUMP, scratch_folder(spark, "skipped")
+    )
     return dumps.describe_tensors(tensors, _DUMP)
 
 
 def check_dump_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches whose tensors disagree on the number of items or do not fill their shape."""
-    return dumps.misaligned_batches(load_tensors(read_table(spark, data_dir, "dump_files"), _DUMP), _DUMP)
+    return dumps.misaligned_batches(
+        load_tensors(read_table(spark, data_dir, "dump_files"), _DUMP), _DUMP
+    )
 
 
 def align_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,11 +45,17 @@ def align_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_backends(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the served model's outputs are from those of the locally run model, per data set."""
-    outputs = read_table(spark, data_dir, "dump_files").where(F.col("file_name").startswith("outputs"))
-    return dumps.compare_outputs(load_tensors(outputs, _DUMP), ["dataset_id"], "backend", "local", "served")
+    outputs = (
+        read_table(spark, data_dir, "dump_files")
+        .where(F.col("file_name").startswith("outputs"))
+    )
+    return dumps.compare_outputs(
+        load_tensors(outputs, _DUMP), ["dataset_id"], "backend", "local", "served"
+    )
 
 
 def dump_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dump's q-risk in original units, as written to the metrics file."""
-    files, scalers = read_table(spark, data_dir, "dump_files"), serving_scalers(spark, data_dir)
+    files = read_table(spark, data_dir, "dump_files")
+    scalers = serving_scalers(spark, data_dir)
     return measure_dumps(files, _DUMP, scalers, PRICING, scratch_folder(spark, "metrics"))

@@ -6,12 +6,14 @@ _TENSORS = r"""
 documents AS (
     SELECT dataset_id, backend, file_name, split_part(file_name, '-', 1) AS kind,
            json_extract(CASE WHEN json_valid(body) THEN body END, '$.data[*]') AS batches
-    FROM dump_files WHERE regexp_full_match(file_name, '(ids|inputs|labels|outputs)-[0-9]{12}\.json')
+    FROM dump_files
+    WHERE regexp_full_match(file_name, '(ids|inputs|labels|outputs)-[0-9]{12}\.json')
 ), batches AS (
     SELECT dataset_id, backend, kind, batch::MAP(VARCHAR, JSON) AS batch,
            row_number() OVER (PARTITION BY dataset_id, backend, kind ORDER BY file_name, place) - 1
                AS batch_no
-    FROM (SELECT * EXCLUDE (batches), unnest(batches) AS batch, generate_subscripts(batches, 1) AS place
+    FROM (SELECT * EXCLUDE (batches), unnest(batches) AS batch,
+                 generate_subscripts(batches, 1) AS place
           FROM documents)
 ), tensors AS (
     SELECT dataset_id, backend, kind, batch_no, tensor_name, tensor ->> 'dtype' AS dtype,
@@ -22,7 +24,8 @@ documents AS (
           FROM batches)
 ), items AS (
     SELECT dataset_id, backend, batch_no, kind, shape[1] AS n, unnest(range(n)) AS item_no,
-           unnest([content[i * len(content) // n + 1 : (i + 1) * len(content) // n] FOR i IN range(n)])
+           unnest([content[i * len(content) // n + 1 : (i + 1) * len(content) // n]
+                       FOR i IN range(n)])
                AS item
     FROM (SELECT *, shape[1] AS n FROM tensors)
     WHERE well_formed AND (kind, tensor_name, shape[2:]) IN (
@@ -33,7 +36,8 @@ documents AS (
 
 READ_DUMP = f"""
 WITH {_TENSORS}, sized AS (SELECT *, [abs(x) FOR x IN content] AS sizes FROM tensors)
-SELECT dataset_id, backend, kind, batch_no, tensor_name, dtype, array_to_string(shape, 'x') AS shape,
+SELECT dataset_id, backend, kind, batch_no, tensor_name, dtype,
+       array_to_string(shape, 'x') AS shape,
        len(content) AS n_values, well_formed, coalesce(list_sum(sizes), 0) AS abs_sum,
        CASE WHEN well_formed AND len(sizes) > 0
             THEN list_sum(sizes[-(len(sizes) // shape[1]):]) END AS last_item_abs_sum
@@ -42,7 +46,8 @@ FROM sized
 
 CHECK_DUMP_ALIGNMENT = f"""
 WITH {_TENSORS}, marked AS (
-    SELECT *, shape[1] > min(shape[1]) OVER (PARTITION BY dataset_id, backend, batch_no, kind) AS uneven
+    SELECT *, shape[1] > min(shape[1]) OVER (PARTITION BY dataset_id, backend, batch_no,
+                                             kind) AS uneven
     FROM tensors
 )
 SELECT dataset_id, backend, batch_no, count(*) AS n_tensors, min(shape[1]) AS min_items,
@@ -66,14 +71,16 @@ COMPARE_BACKENDS = f"""
 WITH {_TENSORS}, outputs AS (FROM tensors WHERE kind = 'outputs' AND tensor_name = 'target__0'),
 paired AS (
     SELECT dataset_id, CASE WHEN a.well_formed AND b.well_formed AND a.shape = b.shape
-                            THEN [abs(x[2] - x[1]) FOR x IN list_zip(a.content, b.content)] END AS gaps
+                            THEN [abs(x[2] - x[1])
+                                      FOR x IN list_zip(a.content, b.content)] END AS gaps
     FROM (FROM outputs WHERE backend = 'local') AS a
     FULL JOIN (FROM outputs WHERE backend = 'served') AS b USING (dataset_id, batch_no)
 )
 SELECT dataset_id, count(*) AS n_batches, count(gaps) AS n_compared,
        coalesce(sum(len(gaps)), 0)::BIGINT AS n_values,
        coalesce(sum(len([gap FOR gap IN gaps IF gap > 0])), 0)::BIGINT AS n_different,
-       max(list_max(gaps)) AS max_abs_diff, sum(list_sum(gaps)) / nullif(n_values, 0) AS mean_abs_diff
+       max(list_max(gaps)) AS max_abs_diff,
+       sum(list_sum(gaps)) / nullif(n_values, 0) AS mean_abs_diff
 FROM paired GROUP BY dataset_id
 """
 
@@ -82,8 +89,10 @@ WITH {_TENSORS}, matched AS (
     SELECT dataset_id, backend, ids.item[1] AS series_code, labels.item AS actual,
            outputs.item AS forecast, unnest(range(0, 72, 3)) AS place
     FROM (FROM items WHERE kind = 'ids') AS ids
-    JOIN (FROM items WHERE kind = 'labels') AS labels USING (dataset_id, backend, batch_no, n, item_no)
-    JOIN (FROM items WHERE kind = 'outputs') AS outputs USING (dataset_id, backend, batch_no, n, item_no)
+    JOIN (FROM items WHERE kind = 'labels') AS labels
+        USING (dataset_id, backend, batch_no, n, item_no)
+    JOIN (FROM items WHERE kind = 'outputs') AS outputs
+        USING (dataset_id, backend, batch_no, n, item_no)
 ), points AS (
     SELECT dataset_id, backend, actual[place + 1] * target_scale + target_mean AS target,
            [x * target_scale + target_mean FOR x IN forecast[place + 1 : place + 3]] AS p

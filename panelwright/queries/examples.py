@@ -34,7 +34,9 @@ def _series_lengths(spark: SparkSession, data_dir: str, *splits: str) -> DataFra
 
 def series_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each split grouped by series, and load back those long enough for an example."""
-    blocks = series.pack_blocks(_split_readings(spark, data_dir), _SERIES, HOUR, ["load_kw", "tariff"])
+    blocks = series.pack_blocks(
+        _split_readings(spark, data_dir), _SERIES, HOUR, ["load_kw", "tariff"]
+    )
     stored = write_series_store(blocks, METER, f"{scratch_folder(spark, 'series')}/store")
     loaded = series.whole_series(stored, _SERIES, min_rows=METERS.example_length)
     return loaded.withColumnsRenamed({HOUR: "hours", "load_kw": "loads", "tariff": "tariffs"})
@@ -42,13 +44,17 @@ def series_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many series and examples each split yields at strides 1, 2 and 24."""
-    return examples.count_by_stride(_series_lengths(spark, data_dir), ["split"], METERS.shape, (1, 2, 24))
+    return examples.count_by_stride(
+        _series_lengths(spark, data_dir), ["split"], METERS.shape, (1, 2, 24)
+    )
 
 
 def sliding_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """One example a day from every series, with its features sorted into their role groups."""
     config = replace(METERS_WITH_WEATHER, stride=24)
-    chunks = examples.chunk_rows(_split_readings(spark, data_dir), config, _SERIES, input_columns(config))
+    chunks = examples.chunk_rows(
+        _split_readings(spark, data_dir), config, _SERIES, input_columns(config)
+    )
     tensors = examples.role_tensors(config)
     sliced = examples.slice_examples(chunks.withColumns(tensors), config.shape)
     return sliced.select(*_SERIES, "example", F.col(HOUR)[0].alias("first_hour"), *tensors)
@@ -56,7 +62,8 @@ def sliding_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_and_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test example, cut into what a model may see and the labels that it must predict."""
-    shape, columns = METERS.shape, ["segment", "load_kw", "temperature", "hour_of_day", "tariff"]
+    shape = METERS.shape
+    columns = ["segment", "load_kw", "temperature", "hour_of_day", "tariff"]
     chunks = examples.chunk_rows(_split_readings(spark, data_dir, "test"), METERS, METER, columns)
     return examples.slice_examples(chunks, shape).select(
         *METER,
@@ -75,14 +82,19 @@ def example_index(spark: SparkSession, data_dir: str) -> DataFrame:
     chunks = examples.chunk_rows(_split_readings(spark, data_dir), METERS, _SERIES, [HOUR])
     sliced = examples.slice_examples(batching.number_items(chunks, METER), METERS.shape)
     item_no = F.col("item_offset") + F.col("example")
-    index = sliced.select("split", item_no.alias("item_no"), *METER, "example", F.col(HOUR)[0].alias("first_hour"))
+    index = sliced.select(
+        "split", item_no.alias("item_no"), *METER, "example", F.col(HOUR)[0].alias("first_hour")
+    )
     return index.withColumns(batching.deal(F.col("item_no"), _WORKERS, _BATCH_SIZE))
 
 
 def sample_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """A uniform draw of exactly a tenth of the train and valid examples, up to a largest sample."""
     lengths = materialize(_series_lengths(spark, data_dir, *_LARGEST_SAMPLES))
-    totals = lengths.groupBy("split").agg(F.sum(series.example_count(F.col("n_rows"), METERS.shape)))
+    totals = (
+        lengths.groupBy("split")
+        .agg(F.sum(series.example_count(F.col("n_rows"), METERS.shape)))
+    )
     sizes = {split: min(total // 10, _LARGEST_SAMPLES[split]) for split, total in totals.collect()}
     keys = batching.example_keys(batching.chunk_keys(lengths, _SERIES, METERS.shape), _SERIES)
     return batching.draw_examples(keys, sizes, _SEED).select("split", "draw_no", *METER, "example")
@@ -98,13 +110,20 @@ def shuffle_train_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _complete_days(meter: pd.DataFrame) -> Iterator[dict[str, Any]]:
     """An example for each midnight whose week before and day after have every hourly load."""
-    history, horizon = METERS.shape.history, METERS.shape.horizon
+    history = METERS.shape.history
+    horizon = METERS.shape.horizon
     known = meter["load_kw"].notna().to_numpy()
-    hours, loads, clock = (meter[name].to_numpy()[known] for name in (HOUR, "load_kw", "hour_of_day"))
+    hours, loads, clock = (
+        meter[name].to_numpy()[known] for name in (HOUR, "load_kw", "hour_of_day")
+    )
     for origin in np.flatnonzero(clock == 0):
         start, end = origin - history, origin + horizon
         if start >= 0 and end <= len(hours) and hours[end - 1] - hours[start] == end - 1 - start:
-            yield {"origin_hour": hours[origin], "history": loads[start:origin], "labels": loads[origin:end]}
+            yield {
+                "origin_hour": hours[origin],
+                "history": loads[start:origin],
+                "labels": loads[origin:end],
+            }
 
 
 def custom_examples(spark: SparkSession, data_dir: str) -> DataFrame:

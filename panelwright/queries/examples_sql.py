@@ -24,10 +24,12 @@ SELECT s.split, s.meter_id, e.pos // 24 AS example, e.hours_from_start AS first_
        list([s.segment] ORDER BY s.pos) AS s_cat, list([s.capacity_kw] ORDER BY s.pos) AS s_cont,
        list([s.tariff] ORDER BY s.pos) AS k_cat,
        list([s.hour_of_day, s.day_of_week, s.hours_from_start]::DOUBLE[] ORDER BY s.pos) AS k_cont,
-       list([s.meter_status] ORDER BY s.pos) AS o_cat, list([s.temperature] ORDER BY s.pos) AS o_cont,
+       list([s.meter_status] ORDER BY s.pos) AS o_cat,
+       list([s.temperature] ORDER BY s.pos) AS o_cont,
        list([s.load_kw] ORDER BY s.pos) AS target
 FROM splits e
-JOIN splits s ON s.split = e.split AND s.meter_id = e.meter_id AND s.pos BETWEEN e.pos AND e.pos + 191
+JOIN splits s ON s.split = e.split AND s.meter_id = e.meter_id AND s.pos BETWEEN e.pos
+    AND e.pos + 191
 WHERE e.pos % 24 = 0 AND e.pos // 24 < floor((e.n - 191) / 24)
 GROUP BY ALL
 """
@@ -35,7 +37,8 @@ GROUP BY ALL
 HISTORY_AND_HORIZON = f"""
 WITH {READINGS}
 SELECT meter_id, pos AS example, segment, list(load_kw) OVER past AS past_loads,
-       list(temperature) OVER past AS past_temperatures, list(hour_of_day) OVER ahead AS future_hours,
+       list(temperature) OVER past AS past_temperatures,
+       list(hour_of_day) OVER ahead AS future_hours,
        list(tariff) OVER ahead AS future_tariffs, list(load_kw) OVER ahead AS labels
 FROM splits WHERE split = 'test'
 WINDOW past AS (PARTITION BY meter_id ORDER BY pos ROWS BETWEEN CURRENT ROW AND 167 FOLLOWING),
@@ -63,7 +66,8 @@ QUALIFY hour_of_day = 0 AND len(history) = 168 AND len(labels) = 24
 
 SERVING_INPUTS = f"""
 WITH {PREPARED_READINGS}, steps AS (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY t) - 1 AS pos FROM prepared WHERE split = 'test'
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY t) - 1 AS pos
+    FROM prepared WHERE split = 'test'
 ), placed AS (
     SELECT *, pos - example + 1 AS place
     FROM (SELECT *, unnest(range(greatest(pos - 191, 0), pos + 1)) AS example FROM steps)
@@ -80,7 +84,8 @@ SELECT id, example,
        unnest(['s_cat__0', 's_cont__1', 'k_cat__2', 'k_cont__3',
                'o_cat__4', 'o_cont__5', 'target__6', 'id__7']) AS input_name,
        unnest(['192x1', '1', '192x1', '192x3', '192x1', '1', '192x1', '192x1']) AS shape,
-       unnest(['int64', 'float64', 'int64', 'float32', 'int64', 'float64', 'float32', 'int64']) AS dtype,
+       unnest(['int64', 'float64', 'int64', 'float32', 'int64', 'float64', 'float32', 'int64'])
+           AS dtype,
        unnest(checksums) AS checksum
 FROM sums
 """

@@ -11,7 +11,8 @@ from panelwright.sources.tables import read_table
 
 
 def _performance_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return results.read_records(read_table(spark, data_dir, "result_files").where(results.is_performance()))
+    files = read_table(spark, data_dir, "result_files")
+    return results.read_records(files.where(results.is_performance()))
 
 
 def _laps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,14 +21,16 @@ def _laps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of every record in the result files, with its experiment's settings added."""
-    files, params = (read_table(spark, data_dir, name) for name in ("result_files", "experiment_params"))
+    files = read_table(spark, data_dir, "result_files")
+    params = read_table(spark, data_dir, "experiment_params")
     quarantine(results.skipped_input(files), scratch_folder(spark, "skipped"))
     return results.list_fields(results.attach_settings(results.read_records(files), params))
 
 
 def summarize_serving_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """All performance records in natural order, as written to one summary per result type."""
-    files, params = (read_table(spark, data_dir, name) for name in ("result_files", "experiment_params"))
+    files = read_table(spark, data_dir, "result_files")
+    params = read_table(spark, data_dir, "experiment_params")
     summary = summarize_results(files, params, scratch_folder(spark, "summaries"))
     keys = (results.field(key).alias(key.replace("/", "_per_")) for key in SUMMARY_ORDER)
     return summary.select("result_type", "sort_no", "file_id", "row_no", *keys)
@@ -54,7 +57,8 @@ def run_log_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's best epoch, and where it would have stopped with a patience of 2, 5 or 1000."""
-    return runs.replay_early_stopping(runs.parse_log(read_table(spark, data_dir, "run_logs")), (2, 5, 1000))
+    log = runs.parse_log(read_table(spark, data_dir, "run_logs"))
+    return runs.replay_early_stopping(log, (2, 5, 1000))
 
 
 def compare_run_settings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 _FIELDS = r"""
 csv_lines AS (
-    SELECT file_id, lines[1] AS header, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
+    SELECT file_id, lines[1] AS header, unnest(lines) AS line,
+           generate_subscripts(lines, 1) AS line_no
     FROM (SELECT file_id, regexp_split_to_array(body, '\r?\n') AS lines
           FROM result_files WHERE file_name LIKE '%.csv')
 ), json_files AS (
@@ -19,7 +20,8 @@ csv_lines AS (
     FROM (
         SELECT file_id, unnest(objects) AS object, generate_subscripts(objects, 1) AS row_no
         FROM json_files
-        WHERE list_bool_and([json_type(o) = 'OBJECT' AND list_has_all(['VARCHAR'], json_type(o, '$.*'))
+        WHERE list_bool_and([json_type(o) = 'OBJECT'
+                                 AND list_has_all(['VARCHAR'], json_type(o, '$.*'))
                              FOR o IN objects])
     )
 ), candidates AS (
@@ -36,7 +38,8 @@ csv_lines AS (
     QUALIFY place = max(place) OVER (PARTITION BY file_id, row_no, field_name)
 ), records AS (
     SELECT file_id, row_no, f.result_type,
-           map_from_entries(list((field_name, field_value)) FILTER (field_name IS NOT NULL)) AS merged,
+           map_from_entries(list((field_name, field_value)) FILTER (field_name IS NOT NULL))
+               AS merged,
            map_from_entries(list((field_name, field_value)) FILTER (NOT from_settings)) AS own
     FROM raw_records JOIN result_files f USING (file_id) LEFT JOIN fields USING (file_id, row_no)
     WHERE f.result_type IN ('performance_offline', 'performance_online') GROUP BY ALL
@@ -50,23 +53,36 @@ def _natural(text: str) -> str:
 
 
 def _whole(text: str, digits: int) -> str:
-    return f"CASE WHEN regexp_full_match({text}, '[0-9]{{1,{digits}}}') THEN try_cast({text} AS BIGINT) END"
+    is_whole = f"regexp_full_match({text}, '[0-9]{{1,{digits}}}')"
+    return f"CASE WHEN {is_whole} THEN try_cast({text} AS BIGINT) END"
 
 
 def _number(value: str) -> str:
-    return f"CASE WHEN json_type({value}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN try_cast({value} AS DOUBLE) END"
+    is_number = f"json_type({value}) IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+    return f"CASE WHEN {is_number} THEN try_cast({value} AS DOUBLE) END"
 
 
 READ_RESULTS = f"WITH {_FIELDS} SELECT * FROM fields"
 
-_SORT_KEYS = ("dataset", "device", "format", "precision", "batch", "concurrency", "inferences/second")
+_SORT_KEYS = (
+    "dataset",
+    "device",
+    "format",
+    "precision",
+    "batch",
+    "concurrency",
+    "inferences/second",
+)
 _NATURAL_ORDER = ", ".join(_natural(f"merged['{key}']") for key in _SORT_KEYS)
-_SORT_COLUMNS = ", ".join(f"""merged['{key}'] AS "{key.replace("/", "_per_")}\"""" for key in _SORT_KEYS)
+_SORT_COLUMNS = ", ".join(
+    f"""merged['{key}'] AS "{key.replace("/", "_per_")}\"""" for key in _SORT_KEYS
+)
 
 SUMMARIZE_SERVING_RESULTS = f"""
 WITH {_FIELDS}
 SELECT result_type,
-       row_number() OVER (PARTITION BY result_type ORDER BY {_NATURAL_ORDER}, file_id, row_no) AS sort_no,
+       row_number() OVER (PARTITION BY result_type ORDER BY {_NATURAL_ORDER}, file_id,
+                          row_no) AS sort_no,
        file_id, row_no, {_SORT_COLUMNS}
 FROM records
 """
@@ -117,15 +133,15 @@ FROM (SELECT *, unnest(map_keys(entries)) AS metric, unnest(map_values(entries))
 
 BEST_CHECKPOINT = f"""
 WITH {_LOG}, epochs AS (
-    SELECT run_id, step, {_number("entries['val_loss']")} AS loss, row_number() OVER run - 1 AS epoch,
-           loss < coalesce(min(loss) OVER (run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 'inf')
-               AS improves
+    SELECT run_id, step, {_number("entries['val_loss']")} AS loss,
+           row_number() OVER run - 1 AS epoch,
+           loss < coalesce(min(loss) OVER earlier, 'inf') AS improves
     FROM log WHERE step IS NOT NULL AND map_contains(entries, 'val_loss')
-    WINDOW run AS (PARTITION BY run_id ORDER BY line_no)
+    WINDOW run AS (PARTITION BY run_id ORDER BY line_no),
+           earlier AS (run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ), waits AS (
-    SELECT *, epoch - coalesce(max(epoch) FILTER (improves) OVER (PARTITION BY run_id ORDER BY epoch), -1)
-              AS waited
-    FROM epochs
+    SELECT *, epoch - coalesce(max(epoch) FILTER (improves) OVER so_far, -1) AS waited
+    FROM epochs WINDOW so_far AS (PARTITION BY run_id ORDER BY epoch)
 ), tried AS (
     SELECT *, min(epoch) FILTER (waited = patience) OVER (PARTITION BY run_id, patience) AS stop
     FROM (SELECT *, unnest([2, 5, 1000]) AS patience FROM waits)
@@ -169,7 +185,8 @@ FROM marked GROUP BY run_id
 LATENCY_PERCENTILES = """
 WITH runs AS (
     SELECT run_id, count(*) AS n_laps, list(lap_seconds ORDER BY lap_seconds) AS times
-    FROM (SELECT DISTINCT * FROM laps) WHERE isfinite(lap_seconds) AND lap_seconds > 0 GROUP BY run_id
+    FROM (SELECT DISTINCT * FROM laps)
+    WHERE isfinite(lap_seconds) AND lap_seconds > 0 GROUP BY run_id
 )
 SELECT run_id, n_laps, times[n_laps * 90 // 100 + 1] AS p90, times[n_laps * 95 // 100 + 1] AS p95,
        times[n_laps * 99 // 100 + 1] AS p99

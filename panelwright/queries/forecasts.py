@@ -24,12 +24,17 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct examples of the series that have a scaler, each with its ``mean`` and ``scale``."""
-    return lookup(_scored(spark, data_dir), serving_scalers(spark, data_dir), ["series_id"], "example_no")
+    """The distinct examples of the series that have a scaler, with its ``mean`` and ``scale``."""
+    return lookup(
+        _scored(spark, data_dir), serving_scalers(spark, data_dir), ["series_id"], "example_no"
+    )
 
 
 def _complete_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecasts.by_horizon(_with_scalers(spark, data_dir), _NAMES).where(metrics.is_complete(QUANTILES))
+    return (
+        forecasts.by_horizon(_with_scalers(spark, data_dir), _NAMES)
+        .where(metrics.is_complete(QUANTILES))
+    )
 
 
 def unscale_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +48,9 @@ def export_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     leads = [f"t+{horizon}" for horizon in range(1, HORIZON + 1)]
     wide = forecasts.horizon_columns(_with_scalers(spark, data_dir), _NAMES, HORIZON)
     table = forecasts.unscale(wide, leads).select("series_id", "label", "example_no", *leads)
-    exported = publish_predictions(table, ["series_id"], "example_no", scratch_folder(spark, "export"))
+    exported = publish_predictions(
+        table, ["series_id"], "example_no", scratch_folder(spark, "export")
+    )
     return exported.withColumnsRenamed({lead: lead.replace("+", "_") for lead in leads})
 
 

@@ -21,7 +21,8 @@ _LEADS = ", ".join(f"max(x) FILTER (horizon = {h}) AS t_{h}" for h in range(1, 2
 
 EXPORT_PREDICTIONS = f"""
 WITH {POINTS}, cells AS (
-    SELECT *, unnest(['targets', 'P10', 'P50', 'P90']) AS label, unnest([target, p10, p50, p90]) AS x
+    SELECT *, unnest(['targets', 'P10', 'P50', 'P90']) AS label,
+           unnest([target, p10, p50, p90]) AS x
     FROM points
 )
 SELECT series_id, label, example_no, {_LEADS} FROM cells GROUP BY ALL
@@ -30,7 +31,8 @@ SELECT series_id, label, example_no, {_LEADS} FROM cells GROUP BY ALL
 REALIGN_HORIZONS = f"""
 WITH {POINTS}, cells AS (
     SELECT series_id, example_no + horizon - 1 AS step,
-           unnest(['P10', 'P50', 'P90']) || '_t+' || horizon AS label, unnest([p10, p50, p90]) AS forecast
+           unnest(['P10', 'P50', 'P90']) || '_t+' || horizon AS label,
+           unnest([p10, p50, p90]) AS forecast
     FROM points
 )
 SELECT * FROM cells WHERE forecast IS NOT NULL
@@ -74,5 +76,6 @@ WITH {POINTS}
 SELECT series_id, count(*) AS n_points, avg((target BETWEEN p10 AND p90)::INT) AS coverage,
        avg((p10 > p50 OR p50 > p90)::INT) AS crossing_rate,
        avg((p90 - p10) * target_scale) AS mean_width, avg(abs(p50 - target) * target_scale) AS mae
-FROM scaled JOIN series_scalers USING (series_id) WHERE p10 + p50 + p90 IS NOT NULL GROUP BY series_id
+FROM scaled JOIN series_scalers USING (series_id)
+WHERE p10 + p50 + p90 IS NOT NULL GROUP BY series_id
 """

@@ -20,6 +20,7 @@ HOUR = "hours_from_start"
 
 
 def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bar with a readable time, once."""
     return distinct_bars(read_table(spark, data_dir, "bars"))
 
 
@@ -34,16 +35,24 @@ def distinct_readings(spark: SparkSession, data_dir: str, *columns: str) -> Data
     return readings(spark, data_dir).select(*needed).distinct()
 
 
-def prepared_readings(spark: SparkSession, data_dir: str, config: DatasetConfig = METERS) -> PreparedDataset:
-    return preprocess(read_table(spark, data_dir, "readings"), config, scratch_folder(spark, "meters"))
+def prepared_readings(
+    spark: SparkSession, data_dir: str, config: DatasetConfig = METERS
+) -> PreparedDataset:
+    """The meter readings, preprocessed into a scratch folder."""
+    panel = read_table(spark, data_dir, "readings")
+    return preprocess(panel, config, scratch_folder(spark, "meters"), with_csv=False)
 
 
 def event_panel(events: DataFrame, key: str) -> DataFrame:
     """The hourly mean value of distinct events, as ``target``, with one series per ``key``."""
-    return hourly_panel(events.dropna(subset=[key, "ts"]).distinct(), [key], "ts", "value", "target")
+    usable = events.dropna(subset=[key, "ts"]).distinct()
+    return hourly_panel(usable, [key], "ts", "value", "target")
 
 
-def stored_model(spark: SparkSession, data_dir: str, name: str, config: DatasetConfig = METERS) -> TrainedModel:
+def stored_model(
+    spark: SparkSession, data_dir: str, name: str, config: DatasetConfig = METERS
+) -> TrainedModel:
+    """One of the linear models in the ``model_weights`` table."""
     return linear_model(read_table(spark, data_dir, "model_weights"), name, config)
 
 

@@ -108,5 +108,6 @@ responses AS (
     FROM feed_texts
     WHERE {parsed_time("time_text")} IS NOT NULL
       AND regexp_full_match(coalesce(volume_text, '0'), '[0-9]{{1,18}}')
-      AND list_bool_and([regexp_full_match(coalesce(p, '0'), '-?[0-9]+(\.[0-9]+)?') FOR p IN prices])
+      AND list_bool_and([regexp_full_match(coalesce(p, '0'), '-?[0-9]+(\.[0-9]+)?')
+                             FOR p IN prices])
 )"""

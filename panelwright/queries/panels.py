@@ -56,11 +56,14 @@ def fill_forward_backward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the panel as it stood at three moments, and show what changed since the second."""
-    bars, runs = read_table(spark, data_dir, "bars"), Runs(spark, scratch_folder(spark, "snapshots"))
+    bars = read_table(spark, data_dir, "bars")
+    runs = Runs(spark, scratch_folder(spark, "snapshots"))
     for stamp in ("202310010000", "202311010000", "202401010000"):
         moment = F.lit(str(datetime.strptime(stamp, "%Y%m%d%H%M"))).cast("timestamp_ntz")
         runs.save_panel(price_panel(distinct_bars(bars.where(F.col("fetched_at") < moment))), stamp)
-    changes = ops.compare_panels(runs.panel("202311010000"), runs.panel(), ["symbol"], "closing_price")
+    changes = ops.compare_panels(
+        runs.panel("202311010000"), runs.panel(), ["symbol"], "closing_price"
+    )
     return changes.withColumnsRenamed({"n_old": "n_named", "n_new": "n_latest"})
 
 
@@ -77,7 +80,8 @@ def adapt_events_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meter readings after being written as CSV and read back, with nothing lost."""
-    panel, path = readings(spark, data_dir).distinct(), f"{scratch_folder(spark, 'exchange')}/panel"
+    panel = readings(spark, data_dir).distinct()
+    path = f"{scratch_folder(spark, 'exchange')}/panel"
     write_panel_csv(panel, path)
     return read_panel_csv(spark, path, panel.schema)
 

@@ -1,6 +1,12 @@
 """What the queries of ``panels`` return, in DuckDB's SQL."""
 
-from panelwright.queries.inputs_sql import READINGS, distinct_bars, finite, hourly_panel, price_panel
+from panelwright.queries.inputs_sql import (
+    READINGS,
+    distinct_bars,
+    finite,
+    hourly_panel,
+    price_panel,
+)
 
 STANDARDIZE_PANEL = f"SELECT * FROM {price_panel()}"
 
@@ -13,7 +19,8 @@ FROM {hourly_panel(distinct_bars(), "isodow(bar_time) - 1", "bar_time", "close_p
 
 DESCRIBE_PANEL = f"""
 WITH numbers AS (SELECT COLUMNS(* EXCLUDE (symbol, date))::DOUBLE FROM {price_panel()})
-SELECT column_name, count(*) AS n_values, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min_value,
+SELECT column_name, count(*) AS n_values, avg(x) AS mean, stddev_samp(x) AS std,
+       min(x) AS min_value,
        quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75,
        max(x) AS max_value
 FROM (UNPIVOT numbers ON COLUMNS(*) INTO NAME column_name VALUE x) GROUP BY column_name
@@ -21,7 +28,8 @@ FROM (UNPIVOT numbers ON COLUMNS(*) INTO NAME column_name VALUE x) GROUP BY colu
 
 FILL_FORWARD_BACKWARD = f"""
 WITH hourly AS (
-    SELECT symbol, date_trunc('hour', bar_time) AS date, nullif(avg({finite("close_price")}), 0) AS price
+    SELECT symbol, date_trunc('hour', bar_time) AS date,
+           nullif(avg({finite("close_price")}), 0) AS price
     FROM {distinct_bars()} GROUP BY ALL
 ), grid AS (
     SELECT symbol, unnest(generate_series(min(date), max(date), INTERVAL 1 HOUR)) AS date
@@ -29,7 +37,8 @@ WITH hourly AS (
 )
 SELECT symbol, date, price,
        last_value(price IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY date) AS forward_price,
-       last_value(price IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY date DESC) AS backward_price,
+       last_value(price IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY date DESC)
+           AS backward_price,
        forward_price IS NOT NULL AND backward_price IS NOT NULL AS active
 FROM grid LEFT JOIN hourly USING (symbol, date)
 """
@@ -60,7 +69,8 @@ PANEL_CSV_ROUNDTRIP = f"WITH {READINGS} SELECT * FROM clean"
 VALIDATE_COMMON_FORMAT = f"""
 WITH spaced AS (
     SELECT *, hours_from_start - 1
-              - lag(hours_from_start) OVER (PARTITION BY meter_id ORDER BY hours_from_start) AS absent
+              - lag(hours_from_start) OVER (PARTITION BY meter_id ORDER BY hours_from_start)
+                  AS absent
     FROM (SELECT *, count(*) - 1 AS copies FROM readings GROUP BY ALL)
 )
 SELECT meter_id, count(*) AS n_rows, sum(copies)::BIGINT AS n_copies,

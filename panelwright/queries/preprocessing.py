@@ -10,15 +10,15 @@ from panelwright.operators import encoding, scaling, splits
 from panelwright.operators.joins import lookup
 from panelwright.operators.preprocessing import TIME
 from panelwright.operators.profiles import estimate_categories
-from panelwright.plans.preprocess import fit_state
+from panelwright.plans.preprocess import fit_state, preprocess
 from panelwright.plans.pricing import prepare
 from panelwright.plans.standardize import price_panel
 from panelwright.presets import METERS, METERS_WITH_WEATHER, PRICING
-from panelwright.queries.inputs import HOUR, METER, clean_bars, distinct_readings, prepared_readings, readings
+from panelwright.queries.inputs import HOUR, METER, clean_bars, distinct_readings, readings
 from panelwright.session import scratch_folder
 from panelwright.sources.datasets import load_state, write_table
 from panelwright.sources.ledger import quarantine
-from panelwright.sources.tables import table_path
+from panelwright.sources.tables import read_table, table_path
 
 _CATEGORIES = ["segment", "tariff", "meter_status"]
 _ROW = ["split", *METER, HOUR]
@@ -34,18 +34,23 @@ def prepare_pricing_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocess_common_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meter readings with ids coded, split, scaled per series and with categories coded."""
     numbers = ["load_kw", "hour_of_day", "day_of_week", HOUR]
-    return prepared_readings(spark, data_dir).rows().select("split", "id", TIME, *numbers, *_CATEGORIES)
+    panel = read_table(spark, data_dir, "readings")
+    dataset = preprocess(panel, METERS, scratch_folder(spark, "meters"))
+    return dataset.rows().select("split", "id", TIME, *numbers, *_CATEGORIES)
 
 
 def transform_with_saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings from after the test range, prepared from the saved state without refitting."""
-    panel, folder = readings(spark, data_dir), scratch_folder(spark, "state")
+    panel = readings(spark, data_dir)
+    folder = scratch_folder(spark, "state")
     is_new = F.col(METERS.split_column) >= METERS.test_range[1]
     fit_state(panel.where(~is_new), METERS, f"{folder}/state")
     state = load_state(spark, f"{folder}/state")
     quarantine(state.left_out(panel.where(is_new)), f"{folder}/left_out")
     prepared = state.transform(panel.where(is_new))
-    return prepared.select(*METER, F.col(TIME).alias(HOUR), "id", "load_kw", "tariff", "meter_status")
+    return prepared.select(
+        *METER, F.col(TIME).alias(HOUR), "id", "load_kw", "tariff", "meter_status"
+    )
 
 
 def encode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,14 +66,21 @@ def combine_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """One integer id from a site and a channel, for the rows that have both."""
     keys = ["site_code", "channel_no"]
     rows = readings(spark, data_dir).dropna(subset=keys).select(*METER, HOUR, *keys)
-    codes = write_table(encoding.fit_ids(rows, keys).drop("n_rows"), f"{scratch_folder(spark, 'ids')}/codes", ["column_name"])
+    codes = write_table(
+        encoding.fit_ids(rows, keys).drop("n_rows"),
+        f"{scratch_folder(spark, 'ids')}/codes",
+        ["column_name"],
+    )
     return encoding.with_id(rows.distinct(), codes, keys, HOUR)
 
 
 def split_relative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter split at day 20, so that valid and test each add one horizon after train."""
     config = replace(METERS, valid_boundary=20)
-    return splits.split_at_boundary(distinct_readings(spark, data_dir), config, METER).select(*_ROW, "pos")
+    return (
+        splits.split_at_boundary(distinct_readings(spark, data_dir), config, METER)
+        .select(*_ROW, "pos")
+    )
 
 
 def split_label_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,12 +101,16 @@ def scale_global(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["load_kw", "capacity_kw", "hour_of_day"]
     rows = distinct_readings(spark, data_dir, *columns)
     scalers = scaling.fit_scalers(rows.where(splits.in_split(METERS, "train")), [], columns)
-    return scaling.apply_scalers(splits.split_by_range(rows, METERS), scalers, HOUR).select(*_ROW, *columns)
+    return (
+        scaling.apply_scalers(splits.split_by_range(rows, METERS), scalers, HOUR)
+        .select(*_ROW, *columns)
+    )
 
 
 def scale_with_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperatures scaled per meter, with the label for "no reading" imputed and masked."""
-    column, label = "temperature", METERS_WITH_WEATHER.missing_label
+    column = "temperature"
+    label = METERS_WITH_WEATHER.missing_label
     rows = distinct_readings(spark, data_dir, column)
     train = rows.where(splits.in_split(METERS, "train"))
     scalers = scaling.fit_scalers(train, METER, [column], {column: label})
@@ -113,7 +129,10 @@ def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = readings(spark, data_dir)
     trained = rows.where(splits.in_split(METERS, "train")).select(*METER).distinct()
     kept = splits.split_by_range(lookup(rows, trained, METER, HOUR), METERS)
-    return encoding.fit_categories(kept, [*_CATEGORIES, "hour_of_day"]).select(*encoding.CODE_COLUMNS)
+    return (
+        encoding.fit_categories(kept, [*_CATEGORIES, "hour_of_day"])
+        .select(*encoding.CODE_COLUMNS)
+    )
 
 
 def encode_unknown_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +141,10 @@ def encode_unknown_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = encoding.fit_categories(all_rows, _CATEGORIES, unknown_token=True)
     saved = write_table(codes, f"{scratch_folder(spark, 'categories')}/codes")
     rows = splits.split_by_range(distinct_readings(spark, data_dir, *_CATEGORIES), METERS)
-    return encoding.encode_with_unknown(rows, saved, _CATEGORIES, HOUR).select(*_ROW, *_CATEGORIES, "n_unknown")
+    return (
+        encoding.encode_with_unknown(rows, saved, _CATEGORIES, HOUR)
+        .select(*_ROW, *_CATEGORIES, "n_unknown")
+    )
 
 
 def category_sizes_approx(spark: SparkSession, data_dir: str) -> DataFrame:

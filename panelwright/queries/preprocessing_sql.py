@@ -12,7 +12,9 @@ def _zscores(*columns: str) -> str:
 
 
 def _codes(*columns: str) -> str:
-    return ", ".join(f"dense_rank() OVER (ORDER BY coalesce({c}, 'nan')) - 1 AS {c}" for c in columns)
+    return ", ".join(
+        f"dense_rank() OVER (ORDER BY coalesce({c}, 'nan')) - 1 AS {c}" for c in columns
+    )
 
 
 _PRICE_FEATURES = ("closing_price", "hour", "day_of_week", "hours_from_start")
@@ -23,7 +25,8 @@ _PRICE_SPLITS = f"""
 panel AS (SELECT *, dense_rank() OVER (ORDER BY symbol) - 1 AS id FROM {price_panel()}),
 splits AS (
     SELECT split, panel.* FROM panel
-    JOIN (VALUES ('train', 0, 539), ('valid', 360, 700), ('test', 600, 720)) AS ranges(split, lo, hi)
+    JOIN (VALUES ('train', 0, 539), ('valid', 360, 700), ('test', 600, 720)) AS ranges(split, lo,
+                                                                                       hi)
       ON days_from_start >= lo AND days_from_start < hi
 )"""
 
@@ -37,9 +40,11 @@ FROM splits JOIN scalers USING (id)
 
 PREPARED_READINGS = f"""{READINGS},
 ids AS (
-    SELECT meter_id, row_number() OVER (ORDER BY meter_id::VARCHAR) - 1 AS id FROM clean GROUP BY meter_id
+    SELECT meter_id, row_number() OVER (ORDER BY meter_id::VARCHAR) - 1 AS id
+    FROM clean GROUP BY meter_id
 ), scalers AS (
-    SELECT meter_id, {_scalers(*_METER_FEATURES)} FROM splits WHERE split = 'train' GROUP BY meter_id
+    SELECT meter_id, {_scalers(*_METER_FEATURES)}
+    FROM splits WHERE split = 'train' GROUP BY meter_id
 ), prepared AS (
     SELECT split, id, hours_from_start AS t, {_zscores(*_METER_FEATURES)}, {_codes(*_CATEGORIES)}
     FROM splits JOIN scalers USING (meter_id) JOIN ids USING (meter_id)
@@ -103,10 +108,12 @@ WITH {RELATIVE_SPLITS} SELECT split, meter_id, hours_from_start, pos FROM relati
 SPLIT_LABEL_OVERLAP = f"""
 WITH {_PRICE_SPLITS}, members AS (
     SELECT symbol, date, split,
-           count(*) OVER series >= 192 AND row_number() OVER (series ORDER BY date) > 168 AS is_label
+           count(*) OVER series >= 192
+               AND row_number() OVER (series ORDER BY date) > 168 AS is_label
     FROM splits WINDOW series AS (PARTITION BY symbol, split)
 ), hours AS (
-    SELECT symbol, list(split) AS holds, list(split) FILTER (is_label) AS labels, count(split) AS uses
+    SELECT symbol, list(split) AS holds, list(split) FILTER (is_label) AS labels,
+           count(split) AS uses
     FROM panel LEFT JOIN members USING (symbol, date) GROUP BY symbol, date
 )
 SELECT symbol, count(*) FILTER (list_contains(holds, 'train')) AS n_train,
@@ -141,7 +148,8 @@ SCALE_WITH_SENTINEL = f"""
 WITH {READINGS}, imputed AS (
     SELECT meter_id, nullif(temperature, -999) AS observed,
            CASE WHEN temperature IS DISTINCT FROM -999 THEN temperature
-                WHEN min(observed) OVER meter < max(observed) OVER meter THEN avg(observed) OVER meter
+                WHEN min(observed) OVER meter < max(observed) OVER meter
+                    THEN avg(observed) OVER meter
                 ELSE coalesce(min(observed) OVER meter, -999) END AS x
     FROM splits WHERE split = 'train' WINDOW meter AS (PARTITION BY meter_id)
 ), scalers AS (SELECT meter_id, {scaler("x")} FROM imputed GROUP BY meter_id)
@@ -157,7 +165,8 @@ WITH {READINGS}, cells AS (
            unnest([segment, tariff, meter_status, hour_of_day::VARCHAR]) AS text
     FROM splits WHERE meter_id IN (SELECT meter_id FROM splits WHERE split = 'train')
 )
-SELECT column_name, category, row_number() OVER (PARTITION BY column_name ORDER BY category) - 1 AS code,
+SELECT column_name, category,
+       row_number() OVER (PARTITION BY column_name ORDER BY category) - 1 AS code,
        count(*) OVER (PARTITION BY column_name) AS n_categories
 FROM (SELECT DISTINCT column_name, coalesce(text, 'nan') AS category FROM cells)
 """

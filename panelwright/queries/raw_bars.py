@@ -19,13 +19,16 @@ _VALUES = ["bar_time", *ops.PRICES, "volume"]
 
 def ingest_feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the fetched CSV responses as typed bars, setting bad responses and lines aside."""
-    landed = land_responses(spark, table_path(data_dir, "fetches"), scratch_folder(spark, "landing"))
+    landed = land_responses(
+        spark, table_path(data_dir, "fetches"), scratch_folder(spark, "landing")
+    )
     return landed.select("fetch_id", "line_no", "symbol", *_VALUES)
 
 
 def replace_refetched_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each slice's first fetch, then load all later ones, which replace what they repeat."""
-    bars, request = read_table(spark, data_dir, "bars"), [*ops.FEED, "lag_slice"]
+    bars = read_table(spark, data_dir, "bars")
+    request = [*ops.FEED, "lag_slice"]
     firsts = materialize(bars.groupBy(*request).agg(F.min("fetched_at").alias("first_fetched_at")))
     dated = lookup(bars, firsts, request, "bar_time")
     store = SliceStore(spark, scratch_folder(spark, "slices"))
@@ -51,7 +54,9 @@ def slice_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history slices that still have to be requested, so that a backfill can resume."""
-    return pending_requests(read_table(spark, data_dir, "bars"), read_table(spark, data_dir, "fetches"))
+    return pending_requests(
+        read_table(spark, data_dir, "bars"), read_table(spark, data_dir, "fetches")
+    )
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from panelwright.queries.inputs_sql import FEED_LINES, distinct_bars, finite, pa
 
 INGEST_FEED_RESPONSES = f"""
 WITH {FEED_LINES}
-SELECT * EXCLUDE (venue, bar_interval) REPLACE ({parsed_time("bar_time")} AS bar_time) FROM feed_lines
+SELECT * EXCLUDE (venue, bar_interval) REPLACE ({parsed_time("bar_time")} AS bar_time)
+FROM feed_lines
 """
 
 REPLACE_REFETCHED_SLICES = f"""
@@ -21,14 +22,16 @@ QUALIFY fetched_at = max(fetched_at)
 """
 
 MERGE_NEW_BARS = """
-SELECT symbol, venue, bar_interval, bar_time, open_price, high_price, low_price, close_price, volume,
+SELECT symbol, venue, bar_interval, bar_time, open_price, high_price, low_price, close_price,
+       volume,
        min(fetched_at) AS first_fetched_at
 FROM bars GROUP BY ALL
 """
 
 SLICE_MANIFEST = f"""
 SELECT symbol, venue, bar_interval, lag_slice, fetched_at, count(*) AS n_rows,
-       count(*) FILTER (time IS NULL) AS n_bad_times, min(time) AS first_time, max(time) AS last_time,
+       count(*) FILTER (time IS NULL) AS n_bad_times, min(time) AS first_time,
+       max(time) AS last_time,
        symbol || '_' || bar_interval || '_' || lag_slice || '_'
            || strftime(min(time), '%Y-%m-%d-%H-%M-%S') || '.parquet.gzip' AS file_name
 FROM (SELECT *, {parsed_time("bar_time")} AS time FROM bars)
@@ -54,7 +57,8 @@ GROUP BY ALL HAVING NOT coalesce(bool_or(accepted), false)
 
 PRICE_HISTORY = f"""
 SELECT symbol,
-       row_number() OVER (PARTITION BY symbol ORDER BY bar_time, close_price NULLS LAST) - 1 AS point_no,
+       row_number() OVER (PARTITION BY symbol ORDER BY bar_time,
+                          close_price NULLS LAST) - 1 AS point_no,
        bar_time, close_price
 FROM (SELECT symbol, bar_time, {finite("close_price")} AS close_price FROM {distinct_bars()})
 """
@@ -63,7 +67,8 @@ PREVIEW_BARS = f"""
 SELECT symbol,
        row_number() OVER (
            PARTITION BY symbol
-           ORDER BY bar_time, venue, bar_interval, close_price, volume, open_price, high_price, low_price
+           ORDER BY bar_time, venue, bar_interval, close_price, volume, open_price, high_price,
+           low_price
        )::INT AS row_no,
        * EXCLUDE (symbol)
 FROM {distinct_bars()} QUALIFY row_no <= 10

@@ -1,7 +1,14 @@
 """What the queries of ``streams`` end up with, as batch statements in DuckDB's SQL."""
 
 from panelwright.queries.forecasts_sql import POINTS
-from panelwright.queries.inputs_sql import READINGS, distinct_bars, finite, price_panel, q_risk, scaler
+from panelwright.queries.inputs_sql import (
+    READINGS,
+    distinct_bars,
+    finite,
+    price_panel,
+    q_risk,
+    scaler,
+)
 
 STREAM_INGEST = f"SELECT * FROM {distinct_bars()}"
 
@@ -18,7 +25,8 @@ SELECT symbol, date, closing_price, hours_from_start, days_from_start FROM {pric
 
 STREAM_FORECAST = f"""
 WITH {READINGS},
-scalers AS (SELECT meter_id, {scaler("load_kw")} FROM splits WHERE split = 'train' GROUP BY meter_id),
+scalers AS (SELECT meter_id, {scaler("load_kw")}
+            FROM splits WHERE split = 'train' GROUP BY meter_id),
 grid AS (
     SELECT meter_id, max(read_at) AS latest,
            unnest(generate_series(latest - INTERVAL 167 HOUR, latest, INTERVAL 1 HOUR)) AS read_at
@@ -30,11 +38,13 @@ grid AS (
     WHERE scale IS NOT NULL GROUP BY ALL
 ), forecasts AS (
     SELECT *, mean + scale * (bias + list_dot_product(lag_weights, history)) AS prediction
-    FROM (SELECT *, unnest(range(1, 25)) AS horizon FROM histories) JOIN model_weights USING (horizon)
+    FROM (SELECT *, unnest(range(1, 25)) AS horizon FROM histories) JOIN model_weights
+           USING (horizon)
     WHERE model_name = 'deployed'
 )
 SELECT meter_id, horizon::INT AS horizon, latest + to_hours(horizon) AS forecast_for,
-       max(prediction) FILTER (quantile = 0.1) AS p10, max(prediction) FILTER (quantile = 0.5) AS p50,
+       max(prediction) FILTER (quantile = 0.1) AS p10,
+       max(prediction) FILTER (quantile = 0.5) AS p50,
        max(prediction) FILTER (quantile = 0.9) AS p90
 FROM forecasts GROUP BY ALL
 """

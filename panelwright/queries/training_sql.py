@@ -5,7 +5,8 @@ from panelwright.queries.inputs_sql import FEED_LINES, price_panel, scaler
 MONTHLY_REFRESH = f"""
 WITH {FEED_LINES}, panels AS (
     SELECT 'previous' AS run_name, * FROM {price_panel()}
-    UNION ALL SELECT 'current', * FROM {price_panel("(FROM bars UNION ALL BY NAME FROM feed_lines)")}
+    UNION ALL
+    SELECT 'current', * FROM {price_panel("(FROM bars UNION ALL BY NAME FROM feed_lines)")}
 ), scalers AS (
     SELECT run_name, symbol, {scaler("closing_price", "train_")}
     FROM panels WHERE days_from_start < 539 GROUP BY ALL

@@ -22,6 +22,9 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column costs more than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and micro-batches repeat their stages; these let them reuse the compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -101,8 +104,10 @@ def task_count(rows: DataFrame) -> int:
     """One task per core, or more for a large input, up to the session's shuffle partitions."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    most = spark.conf.get(SHUFFLE_PARTITIONS, None) or max(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores)
-    return min(max(cores, _input_size(rows) // _BYTES_PER_TASK), int(most))
+    most = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        most = max(most, cores)
+    return min(max(cores, _input_size(rows) // _BYTES_PER_TASK), most)
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -112,3 +117,13 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     hundredfold to too few tasks. It leaves an explicit partition count alone.
     """
     return rows.repartition(task_count(rows), *keys)
+
+
+def fill_cores(documents: DataFrame) -> DataFrame:
+    """Deal out texts that are costly to parse if their files are too few to occupy every core.
+
+    Tiny inputs are not worth the shuffle, and large ones are wide enough as they are read.
+    """
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    is_narrow = 2**20 < _input_size(documents) < cores * _BYTES_PER_TASK
+    return documents.repartition(cores) if is_narrow else documents

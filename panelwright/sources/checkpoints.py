@@ -3,15 +3,17 @@
 Every save is a new ledger entry, so a stop at any moment leaves the one before it readable.
 """
 
+import itertools
 import time
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import fields
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.config import DatasetConfig
@@ -22,7 +24,8 @@ from panelwright.sources import files
 from panelwright.sources.ledger import Ledger
 
 ARCHITECTURES = {
-    model.architecture: model for model in (LinearForecaster, CovariateForecaster, AttentionForecaster)
+    model.architecture: model
+    for model in (LinearForecaster, CovariateForecaster, AttentionForecaster)
 }
 # So many linear models are about 25 MB, which is still cheap to hand to every task.
 MAX_MODELS_AT_ONCE = 256
@@ -48,6 +51,7 @@ def write_model(spark: SparkSession, path: str, model: TrainedModel, **notes: An
 
 
 def read_model(spark: SparkSession, path: str) -> TrainedModel:
+    """The model that ``write_model`` left in a folder."""
     description = files.read_json(spark, f"{path}/model.json")
     config = DatasetConfig.from_dict(description["config"])
     forecaster = ARCHITECTURES[description["architecture"]](config, **description["options"])
@@ -55,17 +59,21 @@ def read_model(spark: SparkSession, path: str) -> TrainedModel:
     rows = table.to_pylist()
     if {row["name"]: tuple(row["shape"]) for row in rows} != forecaster.layout:
         raise ValueError(f"The weights in {path} do not fit the model described beside them")
-    return TrainedModel(forecaster, forecaster.flatten({row["name"]: row["values"] for row in rows}))
+    return TrainedModel(
+        forecaster, forecaster.flatten({row["name"]: row["values"] for row in rows})
+    )
 
 
 def save_checkpoint(spark: SparkSession, folder: str, model: TrainedModel, **notes: Any) -> None:
+    """Make ``model`` the latest checkpoint in ``folder``."""
     with Ledger(spark, folder).commit("checkpoint") as path:
         write_model(spark, path, model, **notes)
 
 
 def load_checkpoint(spark: SparkSession, folder: str, wait_seconds: float = 0) -> TrainedModel:
     """The latest complete checkpoint, waiting up to ``wait_seconds`` for there to be one."""
-    ledger, deadline = Ledger(spark, folder), time.monotonic() + wait_seconds
+    ledger = Ledger(spark, folder)
+    deadline = time.monotonic() + wait_seconds
     while not ledger.entries() and time.monotonic() < deadline:
         time.sleep(_POLL_SECONDS)
     return read_model(spark, ledger.latest().path)
@@ -78,31 +86,39 @@ def require_fit(model: TrainedModel, config: DatasetConfig) -> None:
         return {"history": of.shape.history, "horizon": of.shape.horizon, "quantiles": of.quantiles}
 
     if outline(model.forecaster.config) != outline(config):
-        raise ValueError(f"The model has {outline(model.forecaster.config)}, the data {outline(config)}")
+        raise ValueError(
+            f"The model has {outline(model.forecaster.config)}, the data {outline(config)}"
+        )
+
+
+def _linear_model_of(rows: Sequence[Row], config: DatasetConfig) -> TrainedModel:
+    outputs = list(itertools.product(range(1, config.shape.horizon + 1), config.quantiles))
+    by_output = {(row.horizon, row.quantile): row for row in rows}
+    lags = {len(row.lag_weights) for row in rows}
+    if by_output.keys() != set(outputs) or lags != {config.encoder_length}:
+        raise ValueError(f"{rows[0].model_name!r} does not fit the history, horizon and quantiles")
+    named = {
+        "lags.bias": np.array([by_output[output].bias for output in outputs]),
+        "lags.weight": np.array([by_output[output].lag_weights for output in outputs]).T,
+    }
+    forecaster = LinearForecaster(config)
+    return TrainedModel(forecaster, forecaster.flatten(named))
 
 
 def linear_models(weights: DataFrame, config: DatasetConfig) -> dict[str, TrainedModel]:
     """The models of a table with a ``bias`` and ``lag_weights`` per name, horizon and quantile."""
-    outputs = [(h + 1, quantile) for h in range(config.shape.horizon) for quantile in config.quantiles]
-    limit = MAX_MODELS_AT_ONCE * len(outputs)
+    limit = MAX_MODELS_AT_ONCE * config.shape.horizon * len(config.quantiles)
     rows = weights.take(limit + 1)
     if len(rows) > limit:
         raise ValueError(f"Load at most {MAX_MODELS_AT_ONCE} models at once")
-    tables: dict[str, dict] = {}
+    by_name = defaultdict(list)
     for row in rows:
-        tables.setdefault(row.model_name, {})[row.horizon, row.quantile] = [row.bias, *row.lag_weights]
-
-    forecaster, models = LinearForecaster(config), {}
-    for name, table in sorted(tables.items()):
-        if {key: len(v) for key, v in table.items()} != dict.fromkeys(outputs, config.encoder_length + 1):
-            raise ValueError(f"Model {name!r} does not fit the history, horizon and quantiles")
-        matrix = np.array([table[output] for output in outputs]).T
-        named = {"lags.bias": matrix[0], "lags.weight": matrix[1:]}
-        models[name] = TrainedModel(forecaster, forecaster.flatten(named))
-    return models
+        by_name[row.model_name].append(row)
+    return {name: _linear_model_of(by_name[name], config) for name in sorted(by_name)}
 
 
 def linear_model(weights: DataFrame, name: str, config: DatasetConfig) -> TrainedModel:
+    """The one model of ``linear_models`` that has this name."""
     models = linear_models(weights.where(F.col("model_name") == name), config)
     if name not in models:
         raise ValueError(f"There is no model called {name!r}")

@@ -29,6 +29,7 @@ def write_series_store(blocks: DataFrame, keys: Sequence[str], path: str) -> Dat
 
 
 def load_state(spark: SparkSession, folder: str) -> FittedState:
+    """The config, id codes, scalers and category codes that were fitted into a folder."""
     config = DatasetConfig.from_dict(files.read_json(spark, f"{folder}/config.json"))
     return FittedState(config, *(spark.read.parquet(f"{folder}/{name}") for name in _STATE_TABLES))
 

@@ -24,6 +24,8 @@ _NUMBER_WIDTH = 8
 
 
 class Entry(NamedTuple):
+    """One complete output: the name it was committed under, and its folder."""
+
     name: str
     path: str
 
@@ -45,6 +47,7 @@ class Ledger:
         return next((entry for entry in reversed(self.entries()) if entry.name == name), None)
 
     def latest(self) -> Entry:
+        """The newest complete entry. It is an error if there is none."""
         entries = self.entries()
         if not entries:
             raise FileNotFoundError(f"{self.folder} holds no complete output")
@@ -146,6 +149,10 @@ class UpsertTable(LoadTable):
             self.compact()
         return super().append(rows, name)
 
+    def read_with_replaced(self) -> DataFrame:
+        """A cheaper read that may include replaced rows, for questions that they do not disturb."""
+        return super().read()
+
     def read(self) -> DataFrame:
         """For each key, the rows of the last load that has it."""
         number = F.substring(_ENTRY, 1, _NUMBER_WIDTH).cast("int")

@@ -22,7 +22,9 @@ def publish_metrics(metrics: DataFrame, folder: str) -> DataFrame:
     return read_csv(metrics.sparkSession, path, metrics.schema)
 
 
-def publish_predictions(table: DataFrame, keys: Sequence[str], example: str, folder: str) -> DataFrame:
+def publish_predictions(
+    table: DataFrame, keys: Sequence[str], example: str, folder: str
+) -> DataFrame:
     """Make ``table`` the current export in ``folder``, and return it as read back.
 
     Each series and ``label`` gets a folder with its lines in example order. A long series is
@@ -36,7 +38,7 @@ def publish_predictions(table: DataFrame, keys: Sequence[str], example: str, fol
 
 
 def write_summaries(records: DataFrame, leading: Sequence[str], path: str) -> None:
-    """Write a CSV folder for each result type that has records, with its files in ``sort_no`` order.
+    """Write a CSV folder for each result type that has records, in ``sort_no`` order.
 
     It has a column for every key of that type, the ``leading`` ones first.
     """

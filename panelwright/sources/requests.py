@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.config import GROUPS, SERVED_INPUTS, SERVED_OUTPUT, DatasetConfig, Kind
+from panelwright.functions.columns import once
 from panelwright.functions.numeric import whole_numbers
 from panelwright.functions.tensors import shape_text, tensor_type
 
@@ -23,95 +24,114 @@ def _object_json(members: Mapping[str, Column]) -> Column:
     return F.concat(F.lit("{"), F.concat_ws(",", *pairs), F.lit("}"))
 
 
-def _render(columns: Sequence[str]) -> Column:
-    """Packed columns as one ``text`` in which each step, with its comma, is ``width`` bytes."""
+def _step_texts(columns: Sequence[str]) -> Column:
+    """Packed columns as one text per step, with that step's values between commas."""
 
-    def step_text(_: Column, step: Column) -> Column:
+    def text(_: Column, step: Column) -> Column:
         return F.concat_ws(",", *(F.coalesce(F.get(name, step), F.lit(0)) for name in columns))
 
-    def padded(texts: Column) -> Column:
-        def join(widest: Column) -> Column:
-            text = F.array_join(F.transform(texts, lambda each: F.lpad(each, widest, " ")), ",")
-            return F.struct(text.cast("binary").alias("text"), (widest + 1).alias("width"))
+    return F.transform(columns[0], text)
 
-        return F.aggregate(texts, F.lit(0), lambda most, each: F.greatest(most, F.length(each)), join)
 
-    return F.transform(F.array(F.transform(columns[0], step_text)), padded)[0]
+def _render(chunks: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
+    """Add ``<name>_text``, in which each step of ``columns`` takes ``<name>_width`` bytes."""
+    steps, width = f"{name}_steps", f"{name}_width"
+    padded = F.transform(steps, lambda text: F.lpad(text, F.col(width) - 1, " "))
+    return (
+        chunks.withColumn(steps, _step_texts(columns))
+        .withColumn(width, once(F.array_max(F.transform(steps, F.length)) + 1))
+        .withColumn(f"{name}_text", F.array_join(padded, ",").cast("binary"))
+    )
 
 
-def write_requests(chunks: DataFrame, config: DatasetConfig, path: str, compression: str = "lz4") -> None:
+def write_requests(
+    chunks: DataFrame, config: DatasetConfig, path: str, compression: str = "lz4"
+) -> None:
     """Write a line for each example of prepared chunks.
 
     A missing value is 0, a group without features is the single value 1.0, and each label stands
     once per quantile. A step is part of many examples, so each chunk is turned into text just
     once, and its examples are cut from that text.
     """
-    shape, quantiles = config.shape, len(config.quantiles)
-    in_use = {group: config.group(group) for group in GROUPS if group != "id" and config.group(group)}
-    contents = {**in_use, "labels": [config.target] * quantiles}
-    texts = (_render(columns).alias(name) for name, columns in contents.items())
-    rendered = chunks.select("id", "first_example", "n_examples", *texts)
-    examples = rendered.withColumn("place", F.explode(whole_numbers(0, F.col("n_examples") - 1)))
+    shape = config.shape
+    contents = {group: config.group(group) for group in config.input_groups}
+    contents["labels"] = [config.target] * len(config.quantiles)
+    for name, columns in contents.items():
+        chunks = _render(chunks, name, columns)
+    examples = chunks.withColumn("place", F.explode(whole_numbers(0, F.col("n_examples") - 1)))
 
     def cut(name: str, first: int, steps: int, dtype: str) -> Column:
-        width = F.col(name)["width"]
+        width = F.col(f"{name}_width")
         start = ((F.col("place") * shape.stride + first) * width + 1).cast("int")
-        content = F.substring(F.col(name)["text"], start, steps * width - 1).cast("string")
+        content = F.substring(f"{name}_text", start, steps * width - 1).cast("string")
         return _tensor_json(content, [steps, len(contents[name])], dtype)
 
     def served(group: str) -> Column:
-        dtype = "int64" if GROUPS[group][1] == Kind.CATEGORICAL else "float32"
+        dtype = "int64" if GROUPS[group].kind == Kind.CATEGORICAL else "float32"
         if group == "id":
             others = F.repeat(F.concat("id", F.lit(",")), shape.length - 1)
             return _tensor_json(F.concat(others, "id"), [shape.length, 1], dtype)
-        if group in in_use:
+        if group in contents:
             return cut(group, 0, shape.length, dtype)
         return _tensor_json(F.lit("1.0"), [1], "float64")
 
+    labels = cut("labels", shape.history, shape.horizon, "float32")
     request = {
         "id": F.col("id"),
         "example": F.col("first_example") + F.col("place"),
         "inputs": _object_json({name: served(group) for group, name in SERVED_INPUTS.items()}),
-        "labels": _object_json({SERVED_OUTPUT: cut("labels", shape.history, shape.horizon, "float32")}),
+        "labels": _object_json({SERVED_OUTPUT: labels}),
     }
     examples.select(_object_json(request)).write.text(path, compression=compression)
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
+    """The requests with their ``inputs`` and ``labels`` as maps from name to tensor."""
     tensors = f"map<string, {tensor_type()}>"
     schema = f"id bigint, example bigint, inputs {tensors}, labels {tensors}"
     return spark.read.json(path, schema, mode="FAILFAST")
 
 
+def _parse_lines(lines: pa.Array) -> Iterator[pa.RecordBatch]:
+    tensor = pa.struct(
+        {"content": pa.list_(pa.float64()), "shape": pa.list_(pa.int64()), "dtype": pa.string()}
+    )
+    inputs = pa.struct(dict.fromkeys(SERVED_INPUTS.values(), tensor))
+    layout = pa.schema({"id": pa.int64(), "example": pa.int64(), "inputs": inputs})
+    return pyarrow.json.open_json(
+        pa.BufferReader(b"\n".join(lines.cast(pa.binary()).to_pylist())),
+        pyarrow.json.ReadOptions(use_threads=False),
+        pyarrow.json.ParseOptions(layout, unexpected_field_behavior="ignore"),
+    )
+
+
+def _check_input(requests: pa.RecordBatch, name: str) -> pa.RecordBatch:
+    content, shape, dtype = requests["inputs"].field(name).flatten()
+    sizes = np.abs(content.flatten().to_numpy()).reshape(len(requests), -1)
+    columns = {
+        "id": requests["id"],
+        "example": requests["example"],
+        "input_name": pa.repeat(name, len(requests)),
+        "shape": shape,
+        "dtype": dtype,
+        "checksum": sizes @ np.arange(1.0, sizes.shape[1] + 1),
+    }
+    return pa.record_batch(columns)
+
+
 def check_requests(spark: SparkSession, path: str) -> DataFrame:
     """The ``shape``, ``dtype`` and ``checksum`` of every input of the written requests.
 
     The checksum adds up each absolute value times its place, from 1, so order matters too.
-    Requests are almost all numbers, which Arrow parses several times faster than the JVM does.
+    Requests are almost all numbers, which Arrow parses faster than the JVM does.
     """
-    fields = {"content": pa.list_(pa.float64()), "shape": pa.list_(pa.int64()), "dtype": pa.string()}
-    inputs = pa.struct(dict.fromkeys(SERVED_INPUTS.values(), pa.struct(fields)))
-    layout = pa.schema({"id": pa.int64(), "example": pa.int64(), "inputs": inputs})
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lines in batches:
-            text = pa.BufferReader(b"\n".join(lines["value"].cast(pa.binary()).to_pylist()))
-            reading = pyarrow.json.ReadOptions(use_threads=False)
-            parsing = pyarrow.json.ParseOptions(layout, unexpected_field_behavior="ignore")
-            for requests in pyarrow.json.open_json(text, reading, parsing):
-                for name in SERVED_INPUTS.values():
-                    content, shape, dtype = requests["inputs"].field(name).flatten()
-                    sizes = np.abs(content.flatten().to_numpy()).reshape(len(requests), -1)
-                    yield pa.record_batch(
-                        {
-                            "id": requests["id"],
-                            "example": requests["example"],
-                            "input_name": pa.repeat(name, len(requests)),
-                            "shape": shape,
-                            "dtype": dtype,
-                            "checksum": sizes @ np.arange(1.0, sizes.shape[1] + 1),
-                        }
-                    )
-
-    schema = "id long, example long, input_name string, shape array<long>, dtype string, checksum double"
-    return spark.read.text(path).mapInArrow(check, schema).withColumn("shape", shape_text(F.col("shape")))
+            for requests in _parse_lines(lines["value"]):
+                yield from (_check_input(requests, name) for name in SERVED_INPUTS.values())
+
+    schema = """id bigint, example bigint, input_name string, shape array<bigint>, dtype string,
+        checksum double"""
+    checked = spark.read.text(path).mapInArrow(check, schema)
+    return checked.withColumn("shape", shape_text(F.col("shape")))

@@ -45,6 +45,7 @@ SCHEMAS = {
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where a table lies in a folder of input tables."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -68,7 +69,7 @@ def require_columns(rows: DataFrame, schema: str) -> DataFrame:
 
 
 def read_result_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Files laid out as ``<experiment_id>/<result_type>/<file_name>``, as a ``result_files`` table."""
+    """The ``result_files`` table of files laid out as ``<experiment_id>/<result_type>/<name>``."""
     path = F.col("_metadata.file_path")
     return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
         F.xxhash64(path).alias("file_id"),

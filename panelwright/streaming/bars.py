@@ -12,7 +12,13 @@ from panelwright.functions.numeric import finite
 from panelwright.functions.time import epoch_seconds, hour_start, parse_time
 from panelwright.operators.bars import PRICES, timed_bars, untimed_bars
 from panelwright.operators.joins import lookup
-from panelwright.operators.panel import HOUR_NO, fill_with_zeros, hourly_means, hourly_totals, with_time_features
+from panelwright.operators.panel import (
+    HOUR_NO,
+    fill_with_zeros,
+    hourly_means,
+    hourly_totals,
+    with_time_features,
+)
 from panelwright.session import side_by_side
 from panelwright.sources.ledger import Ledger, LoadTable, UpsertTable, quarantine
 from panelwright.sources.raw_bars import BarStore
@@ -47,6 +53,7 @@ class BarIngest:
         return inbox.for_each_delivery(handle, self.workspace)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The stored bars."""
         return timed_bars(BarStore(spark, self.workspace).read())
 
 
@@ -67,7 +74,10 @@ class HourlyResample:
 
         # A watermark needs an instant. Reading the clock as UTC keeps the session's zone out of it.
         instant = F.timestamp_seconds(epoch_seconds("bar_time"))
-        bars = timed_bars(inbox.stream()).withColumns({"instant": instant, **{p: canonical(p) for p in PRICES}})
+        bars = (
+            timed_bars(inbox.stream())
+            .withColumns({"instant": instant, **{p: canonical(p) for p in PRICES}})
+        )
         hours = (
             bars.withWatermark("instant", self.lateness)
             .dropDuplicates()
@@ -79,6 +89,7 @@ class HourlyResample:
         return inbox.start(writer.option("path", f"{self.workspace}/hours"), self.workspace)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The hours that have closed so far."""
         schema = "symbol string, date timestamp_ntz, n_bars bigint, mean_close double"
         return spark.read.schema(schema).parquet(f"{self.workspace}/hours")
 
@@ -98,14 +109,18 @@ class PanelRefresh:
         return inbox.for_each_delivery(self._handle, self.workspace)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The panel as of the last complete delivery."""
         current = self._series(spark).read()
         origin = self._totals(spark).read().agg(F.min(HOUR_NO)).scalar()
         panel = with_time_features(current.where(F.isnotnull(HOUR_NO)), origin)
         return panel.withColumnRenamed("value", "closing_price")
 
     def _handle(self, bars: DataFrame, name: str) -> None:
+        """Each of the three writes is named for the delivery, so a retry skips those it made."""
         spark, keys = bars.sparkSession, ["symbol"]
-        fresh = hourly_totals(_store_delivery(bars, name, self.workspace), keys, "bar_time", "close_price")
+        fresh = hourly_totals(
+            _store_delivery(bars, name, self.workspace), keys, "bar_time", "close_price"
+        )
         touched = self._totals(spark).append(fresh, name).select(*keys).distinct()
         totals = (
             lookup(self._totals(spark).read(), touched, keys, HOUR_NO)
@@ -113,13 +128,17 @@ class PanelRefresh:
             .agg(F.sum("total").alias("total"), F.sum("n_values").alias("n_values"))
         )
         rebuilt = fill_with_zeros(hourly_means(totals, keys), keys)
-        # A row without an hour for each touched symbol also replaces a series that has become empty.
+        # Each touched symbol gets a row without an hour, so that an emptied series is replaced too.
         self._series(spark).append(rebuilt.unionByName(touched, allowMissingColumns=True), name)
 
     def _totals(self, spark: SparkSession) -> LoadTable:
-        schema = StructType.fromDDL(f"symbol string, {HOUR_NO} bigint, total double, n_values bigint")
+        schema = StructType.fromDDL(
+            f"symbol string, {HOUR_NO} bigint, total double, n_values bigint"
+        )
         return LoadTable(Ledger(spark, f"{self.workspace}/totals"), schema)
 
     def _series(self, spark: SparkSession) -> UpsertTable:
         schema = StructType.fromDDL(f"symbol string, {HOUR_NO} bigint, value double")
-        return UpsertTable(Ledger(spark, f"{self.workspace}/series"), schema, keys=["symbol"], salt_by=HOUR_NO)
+        return UpsertTable(
+            Ledger(spark, f"{self.workspace}/series"), schema, keys=["symbol"], salt_by=HOUR_NO
+        )

@@ -35,13 +35,18 @@ def track_histories(readings: DataFrame, keys: list[str], length: int) -> DataFr
         for batch in batches:
             hours = batch.groupby(keys)["hour_no"]
             recent = batch["hour_no"] > hours.transform("max") - length
-            yield batch[recent | (batch["hour_no"] == hours.transform("min"))].drop_duplicates()
+            earliest = batch["hour_no"] == hours.transform("min")
+            yield batch[recent | earliest].drop_duplicates([*keys, "hour_no"])
 
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def update(
+        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
         first, last, history = state.get if state.exists else (None, None, np.zeros(length))
         for batch in batches:
-            hours, values = batch["hour_no"].to_numpy(), batch["value"].to_numpy()
-            earliest, latest = int(hours.min()), int(hours.max())
+            hours = batch["hour_no"].to_numpy()
+            values = batch["value"].to_numpy()
+            earliest = int(hours.min())
+            latest = int(hours.max())
             first = earliest if first is None else min(first, earliest)
             advance = length if last is None else min(max(latest - last, 0), length)
             last = latest if advance else last
@@ -53,7 +58,9 @@ def track_histories(readings: DataFrame, keys: list[str], length: int) -> DataFr
 
     # Trimming where the rows are read keeps a long backfill of one series out of the shuffle.
     series = readings.mapInPandas(trim, readings.schema).groupBy(*keys)
-    return series.applyInPandasWithState(update, output, _STATE, "update", GroupStateTimeout.NoTimeout)
+    return series.applyInPandasWithState(
+        update, output, _STATE, "update", GroupStateTimeout.NoTimeout
+    )
 
 
 @dataclass(frozen=True)
@@ -70,12 +77,19 @@ class RollingForecast:
     scalers: DataFrame
 
     def start(self, inbox: Inbox) -> StreamingQuery:
-        keys, value = self.config.id_columns, F.coalesce(finite(self.config.target), F.lit(0.0))
-        readings = inbox.stream().select(*keys, hour_number(self.time).alias("hour_no"), value.alias("value"))
+        keys = self.config.id_columns
+        value = F.coalesce(finite(self.config.target), F.lit(0.0))
+        readings = (
+            inbox.stream()
+            .select(*keys, hour_number(self.time).alias("hour_no"), value.alias("value"))
+        )
         histories = track_histories(readings.dropna(), keys, self.config.encoder_length)
-        return inbox.start(histories.writeStream.outputMode("update").foreachBatch(self._upsert), self.workspace)
+        return inbox.start(
+            histories.writeStream.outputMode("update").foreachBatch(self._upsert), self.workspace
+        )
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The current forecast of each series, one row per horizon."""
         return self._table(spark, read_loads(spark, f"{self.workspace}/forecasts").schema).read()
 
     def _table(self, spark: SparkSession, schema: StructType) -> UpsertTable:
@@ -83,7 +97,10 @@ class RollingForecast:
         return UpsertTable(ledger, schema, keys=self.config.id_columns, salt_by="horizon")
 
     def _upsert(self, histories: DataFrame, _: int) -> None:
-        config, shape, keys = self.config, self.config.shape, self.config.id_columns
+        """Score each full history as a chunk of one example whose labels are not known yet."""
+        config = self.config
+        shape = self.config.shape
+        keys = self.config.id_columns
         unknown = F.array_repeat(F.lit(None).cast("double"), shape.horizon)
         complete = histories.where(F.col("last_hour") - F.col("first_hour") >= shape.history - 1)
         examples = complete.select(

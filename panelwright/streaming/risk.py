@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelwright.config import quantile_name
+from panelwright.functions.time import day_number
 from panelwright.operators import metrics
 from panelwright.operators.forecasts import by_horizon, unscale
 from panelwright.operators.joins import lookup
@@ -23,6 +24,7 @@ class RiskMonitor:
 
     ``scalers`` gives each ``series_id`` its ``dataset_id``, ``mean`` and ``scale``. A copy of an
     example can come at any later time, so the examples that were counted are kept in a table.
+    A copy has the same ``scored_at``, so only the days that a delivery covers are searched.
     """
 
     workspace: str
@@ -36,18 +38,31 @@ class RiskMonitor:
         """One row per data set, with its loss sums and the q-risk of each quantile."""
         return spark.read.parquet(Ledger(spark, f"{self.workspace}/metrics").latest().path)
 
+    def _count_new(self, scored: DataFrame, name: str) -> DataFrame:
+        """Record the loss sums of a delivery's unseen examples, and return them by data set."""
+        names = [quantile_name(quantile) for quantile in self.quantiles]
+        distinct = scored.dropDuplicates(_EXAMPLE)
+        examples = lookup(distinct, self.scalers, ["series_id"], "example_no")
+        day = day_number("scored_at").alias("day")
+        losses = (
+            unscale(by_horizon(examples, names), ["target", *names])
+            .groupBy("dataset_id", *_EXAMPLE, day)
+            .agg(*metrics.loss_sums(self.quantiles))
+        )
+        same_days = F.col("day").isin(scored.agg(F.collect_set(day)).first()[0])
+        ledger = Ledger(scored.sparkSession, f"{self.workspace}/examples")
+        counted = LoadTable(ledger, losses.schema)
+        return counted.append_unseen(losses, _EXAMPLE, name, same_days).drop(*_EXAMPLE, "day")
+
     def _handle(self, scored: DataFrame, name: str) -> None:
-        spark, names = scored.sparkSession, [quantile_name(q) for q in self.quantiles]
+        spark = scored.sparkSession
         published = Ledger(spark, f"{self.workspace}/metrics")
         if published.find(name):
             return
-        examples = lookup(scored.dropDuplicates(_EXAMPLE), self.scalers, ["series_id"], "example_no")
-        points = unscale(by_horizon(examples, names), ["target", *names])
-        losses = points.groupBy("dataset_id", *_EXAMPLE).agg(*metrics.loss_sums(self.quantiles))
-        counted = LoadTable(Ledger(spark, f"{self.workspace}/examples"), losses.schema)
-        terms = counted.append_unseen(losses, _EXAMPLE, name).drop(*_EXAMPLE)
+        terms = self._count_new(scored, name)
         if published.entries():
-            terms = terms.union(spark.read.schema(terms.schema).parquet(published.latest().path))
-        sums = terms.groupBy("dataset_id").agg(*(F.sum(c).alias(c) for c in terms.columns[1:]))
+            terms = terms.union(self.read(spark).select(*terms.columns))
+        totals = (F.sum(column).alias(column) for column in terms.columns[1:])
+        sums = terms.groupBy("dataset_id").agg(*totals).where(F.col("n_targets") > 0)
         with published.commit(name) as path:
-            sums.where(F.col("n_targets") > 0).select("*", *metrics.q_risks(self.quantiles)).write.parquet(path)
+            sums.select("*", *metrics.q_risks(self.quantiles)).write.parquet(path)

@@ -1,4 +1,4 @@
-"""Build small tables, and compare results as bags of rows with a tolerance for floating point sums."""
+"""Build small tables, and compare results as bags of rows with a tolerance for floats."""
 
 from collections.abc import Iterable
 
@@ -30,7 +30,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def _in_order(table: pa.Table) -> pa.Table:
-    exact = [f.name for f in table.schema if not (pa.types.is_floating(f.type) or pa.types.is_nested(f.type))]
+    exact = [
+        f.name
+        for f in table.schema
+        if not (pa.types.is_floating(f.type) or pa.types.is_nested(f.type))
+    ]
     inexact = [f.name for f in table.schema if pa.types.is_floating(f.type)]
     return table.sort_by([(name, "ascending") for name in exact + inexact])
 
@@ -42,20 +46,26 @@ def _assert_same_values(actual: pa.Array, expected: pa.Array, name: str, toleran
         _assert_same_values(actual.flatten(), expected.flatten(), name, tolerance)
         return
     assert actual.type == expected.type, f"{name} is {actual.type}, not {expected.type}"
-    got, wanted = (column.drop_null().to_numpy(zero_copy_only=False) for column in (actual, expected))
+    got, wanted = (
+        column.drop_null().to_numpy(zero_copy_only=False) for column in (actual, expected)
+    )
     if pa.types.is_floating(actual.type):
         np.testing.assert_allclose(got, wanted, rtol=tolerance, atol=tolerance, err_msg=name)
     else:
         np.testing.assert_array_equal(got, wanted, err_msg=name)
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table, tolerance: float = 1e-10) -> None:
+def assert_same_rows(
+    actual: DataFrame, expected: DataFrame | pa.Table, tolerance: float = 1e-10
+) -> None:
     got = _in_order(actual.toArrow())
     wanted = _in_order(expected if isinstance(expected, pa.Table) else expected.toArrow())
     assert got.column_names == wanted.column_names
     assert got.num_rows == wanted.num_rows, f"{got.num_rows} rows, not {wanted.num_rows}"
     for name in got.column_names:
-        _assert_same_values(got[name].combine_chunks(), wanted[name].combine_chunks(), name, tolerance)
+        _assert_same_values(
+            got[name].combine_chunks(), wanted[name].combine_chunks(), name, tolerance
+        )
 
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:

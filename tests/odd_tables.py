@@ -33,20 +33,39 @@ def bar(symbol, time, close, fetched=datetime(2023, 9, 1), venue="V", interval="
 
 
 def _bars(rng: random.Random) -> list[tuple]:
-    start, fetches = datetime(2022, 1, 3, 9, 30), [datetime(2023, month, 5) for month in (9, 10, 11, 12)]
+    start = datetime(2022, 1, 3, 9, 30)
+    fetches = [datetime(2023, month, 5) for month in (9, 10, 11, 12)]
     rows = [
-        bar(symbol, start + timedelta(hours=hour), rng.choice([*range(10, 30), 0.0, NAN, INF, None]), when)
-        for symbol, first, last in [("A", 12_000, 14_700), ("a", 12_800, 14_650), ("", 14_000, 14_700)]
+        bar(
+            symbol,
+            start + timedelta(hours=hour),
+            rng.choice([*range(10, 30), 0.0, NAN, INF, None]),
+            when,
+        )
+        for symbol, first, last in [
+            ("A", 12_000, 14_700),
+            ("a", 12_800, 14_650),
+            ("", 14_000, 14_700),
+        ]
         for hour in range(first, last, 7)
         for when in rng.choices(fetches, k=rng.choice([1, 1, 2]))
     ]
     rows += [bar("HOT", "2023-03-12 02:30:00", 7.0, when) for when in fetches] * 100
-    rows += [bar("HOT", "2023-03-12 02:30:00", 7.0, venue="W"), bar("HOT", "2023-11-05 01:30:00", 8.0)]
+    rows += [
+        bar("HOT", "2023-03-12 02:30:00", 7.0, venue="W"),
+        bar("HOT", "2023-11-05 01:30:00", 8.0),
+    ]
     rows += [bar("HOT", "2023-11-05 01:30:00", 8.0, interval="30min", volume=None)]
     # A late bar without a price moves the origin; a later one cancels the only hour of its series.
     rows += [bar("ORIGIN", start, None, fetches[3])]
-    rows += [bar("GONE", "2023-01-02 10:00:00", 3.0), bar("GONE", "2023-01-02 10:59:59", -3.0, fetches[3])]
-    rows += [bar("ZERO", "2023-01-02 10:00:00", zero, when) for zero, when in zip([0.0, -0.0] * 2, fetches)]
+    rows += [
+        bar("GONE", "2023-01-02 10:00:00", 3.0),
+        bar("GONE", "2023-01-02 10:59:59", -3.0, fetches[3]),
+    ]
+    rows += [
+        bar("ZERO", "2023-01-02 10:00:00", zero, when)
+        for zero, when in zip([0.0, -0.0] * 2, fetches)
+    ]
     return rows + [bar(symbol, time, 1.0) for symbol in ("A", "NO TIME") for time in BAD_TIMES]
 
 
@@ -77,15 +96,34 @@ def _fetches() -> list[tuple]:
         "",
         None,
     ]
-    slices = [f"year1month{month}" for month in (1, 2, 3, 4, 5, 6, 6, 6)] + ["year3month1", "year2month12"]
+    slices = [f"year1month{month}" for month in (1, 2, 3, 4, 5, 6, 6, 6)] + [
+        "year3month1",
+        "year2month12",
+    ]
     return [
         (number, "AN"[number % 2], "V", "60min", lag_slice, datetime(2024, 1, 1), body)
         for number, (lag_slice, body) in enumerate(zip(slices, bodies))
     ]
 
 
-def reading(meter, hour, load, site="s", channel=1, temperature=5.0, status="ok", tariff="day", segment="shop"):
-    clock = (datetime(2023, 11, 6) + timedelta(hours=hour), hour, hour // 24, hour % 24, hour // 24 % 7)
+def reading(
+    meter,
+    hour,
+    load,
+    site="s",
+    channel=1,
+    temperature=5.0,
+    status="ok",
+    tariff="day",
+    segment="shop",
+):
+    clock = (
+        datetime(2023, 11, 6) + timedelta(hours=hour),
+        hour,
+        hour // 24,
+        hour % 24,
+        hour // 24 % 7,
+    )
     return (meter, site, channel, *clock, load, temperature, status, tariff, segment, 10.0)
 
 
@@ -98,10 +136,22 @@ def _readings(rng: random.Random) -> list[tuple]:
         site, status, tariff, segment = rng.choices(TEXTS, k=4)
         late = f"new {hour // 100}" if hour > 480 and hour % 5 == 0 else tariff
         temperature = rng.choice([-999.0, None, NAN, rng.gauss(5, 3), rng.gauss(5, 3)])
-        return reading(meter, hour, wave(hour), site, rng.choice([2, 10, -1, None]), temperature, status, late, segment)
+        return reading(
+            meter,
+            hour,
+            wave(hour),
+            site,
+            rng.choice([2, 10, -1, None]),
+            temperature,
+            status,
+            late,
+            segment,
+        )
 
     rows = [noisy(10, hour) for hour in range(768) if hour % 97]
-    rows += [reading(2, h, wave(h), status="reset" if h in (40, 2100) else "ok") for h in range(3300)]
+    rows += [
+        reading(2, h, wave(h), status="reset" if h in (40, 2100) else "ok") for h in range(3300)
+    ]
     rows += [reading(2, h, wave(h)) for h in (*range(8000, 8400), 20_000)]
     rows += [reading(-3, hour, 0.1, temperature=-999.0) for hour in range(280, 730)]
     rows += [reading(2**62 + 1, hour, wave(hour), temperature=None) for hour in range(470, 665)]
@@ -127,7 +177,15 @@ def _scored_examples(rng: random.Random) -> list[tuple]:
     def example(series: int, number: int) -> tuple:
         forecasts = [None if number == 7 else values(24, NAN, INF, None) for _ in range(3)]
         targets = [0.0] * 24 if series == 3 else values(24)
-        return (series, number, number, datetime(2024, 1, 1, rng.randrange(24)), values(168), targets, *forecasts)
+        return (
+            series,
+            number,
+            number,
+            datetime(2024, 1, 1, rng.randrange(24)),
+            values(168),
+            targets,
+            *forecasts,
+        )
 
     rows = [example(series, number) for series in (1, 2, 3, 99) for number in (0, 1, 2, 5, 7)]
     return rows + rng.choices(rows, k=10)
@@ -141,7 +199,9 @@ def dump_body(name: str, *shapes: list[int], short_by: int = 0, seed: int = 0) -
         content = np.arange(count) if name == "ids" else rng.normal(size=count)
         return {"content": content.tolist(), "shape": shape, "dtype": str(content.dtype)}
 
-    return json.dumps({"data": [{name: tensor(shape)} for shape in shapes]}, indent=seed % 2 or None)
+    return json.dumps(
+        {"data": [{name: tensor(shape)} for shape in shapes]}, indent=seed % 2 or None
+    )
 
 
 def _dump_files() -> list[tuple]:
@@ -161,7 +221,9 @@ def _dump_files() -> list[tuple]:
         "outputs-0.json": forecasts(1),
         "notes.txt": "nothing",
     }
-    rows = [(1, backend, name, body) for backend in ("local", "served") for name, body in files.items()]
+    rows = [
+        (1, backend, name, body) for backend in ("local", "served") for name, body in files.items()
+    ]
     outputs = {(1, "local"): (3, 2, 2, 1), (1, "served"): (3, 2, 1, 1), (2, "served"): (1,)}
     return rows + [
         (*dump, "outputs-000000000000.json", forecasts(*sizes, seed=seed))
@@ -175,12 +237,27 @@ def _run_logs() -> list[tuple]:
 
     settings = ("HPARAMS", '{"dataset": "a", "batch_size": 64, "lr": 1e-3}')
     runs = [
-        [settings, *validations(0.9, 0.7, 0.7, 0.8, 0.6), ("", '{"sum": 0.5}'), ("", '{"sum": 0.1')],
-        [("HPARAMS", '{"dataset": "a", "batch_size": 64, "lr": 0.0010}'), ("", '{"sum": 0.5, "Sum": [1]}')],
+        [
+            settings,
+            *validations(0.9, 0.7, 0.7, 0.8, 0.6),
+            ("", '{"sum": 0.5}'),
+            ("", '{"sum": 0.1'),
+        ],
+        [
+            ("HPARAMS", '{"dataset": "a", "batch_size": 64, "lr": 0.0010}'),
+            ("", '{"sum": 0.5, "Sum": [1]}'),
+        ],
         [settings, *validations("nan", "0.1", None, 2, 1, 1, 1), ("", '{"sum": "nan"}')],
         [settings, ("HPARAMS", '{"dataset": 5, "batch_size": 64, "lr": 1}'), *validations("nan")],
-        [("HPARAMS", '{"dataset": "a", "batch_size": 6.5, "lr": 1}'), ("1", "{}"), ("-1", '{"val_loss": 1}')],
-        [("1", text) for text in (None, "", "[]", '{"a": 1} x', "{'a': 1}", '{"a": true, "b.c": {"d": 1}}')],
+        [
+            ("HPARAMS", '{"dataset": "a", "batch_size": 6.5, "lr": 1}'),
+            ("1", "{}"),
+            ("-1", '{"val_loss": 1}'),
+        ],
+        [
+            ("1", text)
+            for text in (None, "", "[]", '{"a": 1} x', "{'a': 1}", '{"a": true, "b.c": {"d": 1}}')
+        ],
     ]
     rows = [
         (run_id, line_no * 700, datetime(2024, 1, 1), label, payload)
@@ -192,7 +269,12 @@ def _run_logs() -> list[tuple]:
 
 def _laps(rng: random.Random) -> list[tuple]:
     rows = [
-        (run_id, step * 3, rng.choice([8, 64]), rng.choice([rng.random()] * 9 + [0.5, 0.0, -1.0, NAN, INF, None]))
+        (
+            run_id,
+            step * 3,
+            rng.choice([8, 64]),
+            rng.choice([rng.random()] * 9 + [0.5, 0.0, -1.0, NAN, INF, None]),
+        )
         for run_id, count in enumerate([1, 2, 3, 100, 3000])
         for step in range(count)
     ]
@@ -201,7 +283,15 @@ def _laps(rng: random.Random) -> list[tuple]:
 
 def _result_files() -> list[tuple]:
     header = "Batch,Device,Inferences/Second,Server Queue,server_queue,Client Send"
-    lines = ["1,b10,10.5,1,2,3", "", header, "2,b2,10.50,1,n/a,3", "2,b02,7,1,,3", "cut,1", ",,1e3,1,2,3"]
+    lines = [
+        "1,b10,10.5,1,2,3",
+        "",
+        header,
+        "2,b2,10.50,1,n/a,3",
+        "2,b02,7,1,,3",
+        "cut,1",
+        ",,1e3,1,2,3",
+    ]
     bodies = {
         "a.csv": "\r\n".join([header, *lines, lines[0], ""]),
         "b.csv": header,
@@ -215,7 +305,11 @@ def _result_files() -> list[tuple]:
         "j.json": "[]",
         "k.log": "Batch\n1",
     }
-    files = [(kind, *file) for kind in ("performance_offline", "performance_online", "other") for file in bodies.items()]
+    files = [
+        (kind, *file)
+        for kind in ("performance_offline", "performance_online", "other")
+        for file in bodies.items()
+    ]
     return [(file_id, file_id % 3, *file) for file_id, file in enumerate(files)]
 
 
@@ -229,7 +323,9 @@ def write_odd_tables(folder: str) -> None:
     events = [
         (
             number // 2,
-            rng.choice([datetime(2024, 3, 1, 5, 20) + timedelta(minutes=29 * number)] * 20 + [None]),
+            rng.choice(
+                [datetime(2024, 3, 1, 5, 20) + timedelta(minutes=29 * number)] * 20 + [None]
+            ),
             rng.choice([1, 2, None]) if number > 100 else 3,
             rng.choice(["view", "View", None]),
             rng.choice([rng.uniform(1, 9)] * 9 + [0.0, NAN, None]),
@@ -249,7 +345,10 @@ def write_odd_tables(folder: str) -> None:
         "dump_files": _dump_files(),
         "run_logs": _run_logs(),
         "laps": _laps(rng),
-        "experiment_params": [(0, "format", "traced"), *((1, *setting) for setting in settings.items())],
+        "experiment_params": [
+            (0, "format", "traced"),
+            *((1, *setting) for setting in settings.items()),
+        ],
         "result_files": _result_files(),
     }
     for name, rows in tables.items():

@@ -13,7 +13,9 @@ def test_a_config_survives_json():
 
 
 def test_sizes_follow_overrides():
-    config = named_config("pricing", '{"example_length": 72, "encoder_length": 48, "quantiles": [0.29]}')
+    config = named_config(
+        "pricing", '{"example_length": 72, "encoder_length": 48, "quantiles": [0.29]}'
+    )
     assert config.shape == ExampleShape(history=48, horizon=24)
     assert config.quantile_names == ["p29"]
 

@@ -17,7 +17,9 @@ def data_dir(request):
 
 
 def exact(sql: str, data_dir: str) -> dict:
-    return {tuple(key): value for *key, value in map(dict.values, run_sql(sql, data_dir).to_pylist())}
+    return {
+        tuple(key): value for *key, value in map(dict.values, run_sql(sql, data_dir).to_pylist())
+    }
 
 
 def assert_near_rank(estimate: float, values: list[float], quantile: float, slack: float) -> None:
@@ -62,5 +64,7 @@ def test_category_sizes(spark, data_dir):
         FROM (SELECT * REPLACE (meter_id::VARCHAR AS meter_id) FROM splits)
         UNPIVOT INCLUDE NULLS (x FOR name IN (meter_id, site_code, segment, tariff, meter_status))
         GROUP BY ALL"""
-    estimates = {(split, name): n for split, name, n in category_sizes_approx(spark, data_dir).collect()}
+    estimates = {
+        (split, name): n for split, name, n in category_sizes_approx(spark, data_dir).collect()
+    }
     assert estimates == pytest.approx(exact(sql, data_dir), rel=0.05, abs=2)

@@ -12,7 +12,12 @@ from panelwright.queries.examples_sql import EXAMPLE_INDEX
 from tests.compare import frame, rows, run_sql
 from tests.tiny import TINY
 
-TIMES = {"dense": range(-40, 2500), "sparse": range(0, 90_000, 701), "exact": range(9), "short": range(8)}
+TIMES = {
+    "dense": range(-40, 2500),
+    "sparse": range(0, 90_000, 701),
+    "exact": range(9),
+    "short": range(8),
+}
 
 
 def starts(length: int, shape: ExampleShape) -> range:
@@ -23,12 +28,19 @@ def starts(length: int, shape: ExampleShape) -> range:
 
 @pytest.mark.parametrize(
     "shape",
-    [ExampleShape(6, 3), ExampleShape(6, 3, 2), ExampleShape(6, 3, 13, keep_last=True), ExampleShape(1100, 1, 400)],
+    [
+        ExampleShape(6, 3),
+        ExampleShape(6, 3, 2),
+        ExampleShape(6, 3, 13, keep_last=True),
+        ExampleShape(1100, 1, 400),
+    ],
     ids=str,
 )
 def test_examples_cut_from_chunks_equal_plain_slices(spark, shape):
     data = [(name, t) for name, times in TIMES.items() for t in times]
-    blocks = series.pack_blocks(frame(spark, "name string, t bigint", data + data[::3]), ["name"], "t", [])
+    blocks = series.pack_blocks(
+        frame(spark, "name string, t bigint", data + data[::3]), ["name"], "t", []
+    )
     sliced = examples.slice_examples(series.cut_chunks(blocks, ["name"], shape), shape)
     assert rows(sliced) == sorted(
         (name, number, list(times[start : start + shape.length]))
@@ -40,11 +52,15 @@ def test_examples_cut_from_chunks_equal_plain_slices(spark, shape):
 @pytest.mark.parametrize("stride", [1, 5])
 def test_rows_are_marked_as_the_examples_use_them(spark, stride):
     config = replace(TINY, stride=stride)
-    panel = frame(spark, "name string, step bigint", [("a", step) for step in range(21)] + [("b", 0)])
+    panel = frame(
+        spark, "name string, step bigint", [("a", step) for step in range(21)] + [("b", 0)]
+    )
     marked = examples.mark_example_rows(panel, config)
     first_rows = starts(21, config.shape)
     assert rows(marked.where("starts_example"), "step") == [(start,) for start in first_rows]
-    assert rows(marked.where("is_label"), "step") == sorted({(s + h,) for s in first_rows for h in (6, 7, 8)})
+    assert rows(marked.where("is_label"), "step") == sorted(
+        {(s + h,) for s in first_rows for h in (6, 7, 8)}
+    )
 
 
 def test_a_generator_sees_enough_of_each_stretch_and_no_example_twice(spark):
@@ -53,12 +69,18 @@ def test_a_generator_sees_enough_of_each_stretch_and_no_example_twice(spark):
         return ({"at": t, "near": sum(t + step in times for step in range(-3, 4))} for t in times)
 
     table = frame(spark, "name string, t bigint", [("a", t) for t in range(-20, 30)])
-    made = examples.generate_examples(table, ["name"], "t", neighbours, "at bigint, near int", "at", 3, span=7)
+    made = examples.generate_examples(
+        table, ["name"], "t", neighbours, "at bigint, near int", "at", 3, span=7
+    )
     assert rows(made, "at", "near") == [(t, min(t + 24, 33 - t, 7)) for t in range(-20, 30)]
 
 
 def test_a_draw_keeps_all_when_negative_and_fails_when_too_large(spark):
-    keys = frame(spark, "split string, example bigint", [(s, e) for s in ("train", "valid") for e in range(50)])
+    keys = frame(
+        spark,
+        "split string, example bigint",
+        [(s, e) for s in ("train", "valid") for e in range(50)],
+    )
     drawn = batching.draw_examples(keys, {"train": -1, "valid": 0}, seed=1)
     assert rows(drawn, "split", "draw_no") == [("train", number) for number in range(50)]
     with pytest.raises(ValueError, match="Cannot draw 51 of 50"):
@@ -66,9 +88,13 @@ def test_a_draw_keeps_all_when_negative_and_fails_when_too_large(spark):
 
 
 def test_a_draw_depends_on_the_seed_but_not_on_the_input_order(spark):
-    keys = frame(spark, "split string, example bigint", [("train", example) for example in range(500)])
+    keys = frame(
+        spark, "split string, example bigint", [("train", example) for example in range(500)]
+    )
     first = rows(batching.draw_examples(keys, {"train": 40}, seed=1))
-    assert first == rows(batching.draw_examples(keys.orderBy(F.desc("example")), {"train": 40}, seed=1))
+    assert first == rows(
+        batching.draw_examples(keys.orderBy(F.desc("example")), {"train": 40}, seed=1)
+    )
     assert first != rows(batching.draw_examples(keys, {"train": 40}, seed=2))
 
 
@@ -85,7 +111,11 @@ def test_sampled_examples_are_distinct_exact_in_number_and_even(spark, medium_ta
 
 def test_shuffled_batches_are_even_full_and_new_each_epoch(spark, medium_tables):
     n_examples = run_sql(f"FROM ({EXAMPLE_INDEX}) WHERE split = 'train'", medium_tables).num_rows
-    dealt = shuffle_train_batches(spark, medium_tables).toPandas().sort_values(["meter_id", "example"])
+    dealt = (
+        shuffle_train_batches(spark, medium_tables)
+        .toPandas()
+        .sort_values(["meter_id", "example"])
+    )
     places = []
     for _, epoch in dealt.groupby("epoch"):
         assert len(epoch[["meter_id", "example"]].drop_duplicates()) == len(epoch) == n_examples

@@ -36,7 +36,21 @@ def test_pinball_weighs_the_two_sides_differently(spark):
 
 
 def test_natural_order_compares_digit_runs_as_numbers(spark):
-    ordered = [None, "", "0", "9", "1" + "0" * 40, "a", "a0", "a1", "a1b", "b2", "b10", "b10.5", "ba"]
+    ordered = [
+        None,
+        "",
+        "0",
+        "9",
+        "1" + "0" * 40,
+        "a",
+        "a0",
+        "a1",
+        "a1b",
+        "b2",
+        "b10",
+        "b10.5",
+        "ba",
+    ]
     table = frame(spark, "x string", [(value,) for value in reversed(ordered)])
     assert [row.x for row in table.orderBy(text.natural_key("x")).collect()] == ordered
     first, second = evaluate(spark, text.natural_key("x"), "string", ["b2", "b002"])
@@ -45,7 +59,9 @@ def test_natural_order_compares_digit_runs_as_numbers(spark):
 
 def test_json_must_be_one_whole_document_of_the_declared_type(spark):
     documents = ["[1, 2]", "[1, 2", "[1, 2] 3", '[1, "2"]', "[NaN]", "[1],[2]", "", None]
-    parsed = evaluate(spark, text.json_value(text.parse_json("x", "array<double>")), "string", documents)
+    parsed = evaluate(
+        spark, text.json_value(text.parse_json("x", "array<double>")), "string", documents
+    )
     assert parsed == [[1.0, 2.0]] + [None] * 7
 
 
@@ -55,4 +71,6 @@ def test_headers_are_capitalised_word_by_word():
 
 def test_interleaving_is_row_major(spark):
     doubled = F.transform("x", lambda value: value * 2)
-    assert evaluate(spark, tensors.interleave([F.col("x"), doubled]), "array<int>", [[1, 5]]) == [[1, 2, 5, 10]]
+    assert evaluate(
+        spark, tensors.interleave([F.col("x"), doubled]), "array<int>", [[1, 5]]
+    ) == [[1, 2, 5, 10]]

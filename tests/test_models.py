@@ -19,18 +19,27 @@ from tests.tiny import CATEGORY_COUNTS, TINY
 FORECASTERS = [
     LinearForecaster(TINY),
     CovariateForecaster(TINY, CATEGORY_COUNTS, hidden_size=4),
-    AttentionForecaster(TINY, CATEGORY_COUNTS, hidden_size=4, heads=2, attention_dropout=0.2, linear_skip=True),
-    AttentionForecaster(replace(TINY, features=TINY.features[:4] + TINY.features[6:7]), CATEGORY_COUNTS, 4, 1),
+    AttentionForecaster(
+        TINY, CATEGORY_COUNTS, hidden_size=4, heads=2, attention_dropout=0.2, linear_skip=True
+    ),
+    AttentionForecaster(
+        replace(TINY, features=TINY.features[:4] + TINY.features[6:7]), CATEGORY_COUNTS, 4, 1
+    ),
 ]
-each_forecaster = pytest.mark.parametrize("forecaster", FORECASTERS, ids=lambda model: model.architecture)
+each_forecaster = pytest.mark.parametrize(
+    "forecaster", FORECASTERS, ids=lambda model: model.architecture
+)
 
 
 def random_case(forecaster, examples=5):
-    rng, config = np.random.default_rng(0), forecaster.config
+    rng = np.random.default_rng(0)
+    config = forecaster.config
     inputs = {}
     for group, steps in visible_steps(config).items():
         shape = (examples, steps, len(config.group(group)))
-        inputs[group] = rng.integers(0, 5, shape) if group.endswith("cat") else rng.normal(size=shape)
+        inputs[group] = rng.integers(
+            0, 5, shape
+        ) if group.endswith("cat") else rng.normal(size=shape)
     labels = rng.normal(size=(examples, config.shape.horizon))
     inputs["target"][0, 2] = labels[1, 1] = np.nan
     weights = forecaster.initial_weights(1)
@@ -45,12 +54,18 @@ def test_gradients_match_finite_differences(forecaster, monkeypatch):
     def loss_and_gradient(at):
         return forecaster.loss_and_gradient(at, inputs, labels, np.random.default_rng(5))
 
-    gradient, rng = loss_and_gradient(weights)[1], np.random.default_rng(9)
+    gradient = loss_and_gradient(weights)[1]
+    rng = np.random.default_rng(9)
     for name in forecaster.layout:
         nudge = forecaster.flatten(
-            {other: rng.normal(0, 1e-6, shape) * (other == name) for other, shape in forecaster.layout.items()}
+            {
+                other: rng.normal(0, 1e-6, shape) * (other == name)
+                for other, shape in forecaster.layout.items()
+            }
         )
-        change = loss_and_gradient(weights + nudge)[0].sum() - loss_and_gradient(weights - nudge)[0].sum()
+        change = loss_and_gradient(
+            weights + nudge
+        )[0].sum() - loss_and_gradient(weights - nudge)[0].sum()
         assert change / 2 == pytest.approx(gradient @ nudge, rel=1e-4, abs=1e-12), name
 
 
@@ -93,7 +108,8 @@ def test_impossible_networks_and_settings_are_refused():
     labels=arrays(float, (2, 3), elements=st.floats(-9, 9) | st.just(np.nan)),
 )
 def test_pinball_terms_follow_the_definition(forecast, labels):
-    quantiles, error = np.array([0.2, 0.7]), labels[..., None] - forecast
+    quantiles = np.array([0.2, 0.7])
+    error = labels[..., None] - forecast
     losses, slope = pinball_terms(forecast, labels, quantiles)
     expected = np.nansum(np.maximum(quantiles * error, (quantiles - 1) * error), axis=1)
     np.testing.assert_allclose(losses, expected, atol=1e-12)
@@ -101,6 +117,9 @@ def test_pinball_terms_follow_the_definition(forecast, labels):
 
 
 def test_the_first_adam_step_moves_each_weight_by_the_rate():
-    state = Adam.start(np.zeros(3)).step(np.array([5.0, -0.1, 0.0]), TrainingSettings(rate=0.5, ema_decay=0.9))
+    state = (
+        Adam.start(np.zeros(3))
+        .step(np.array([5.0, -0.1, 0.0]), TrainingSettings(rate=0.5, ema_decay=0.9))
+    )
     assert state.weights == pytest.approx([-0.5, 0.5, 0.0])
     assert state.averaged == pytest.approx([-0.05, 0.05, 0.0])

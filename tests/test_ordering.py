@@ -27,7 +27,10 @@ def many_partitions(spark):
 @pytest.mark.parametrize("block_width", [None, 1, 37])
 def test_folds_equal_a_loop_over_each_group(spark, block_width):
     rng = random.Random(1)
-    data = [(rng.choice(["hot"] * 8 + ["cold", None]), t, rng.choice([None, *range(99)])) for t in range(400)]
+    data = [
+        (rng.choice(["hot"] * 8 + ["cold", None]), t, rng.choice([None, *range(99)]))
+        for t in range(400)
+    ]
     value = F.col("x")
     folded = number_rows(
         frame(spark, "key string, t int, x bigint", data),
@@ -45,7 +48,9 @@ def test_folds_equal_a_loop_over_each_group(spark, block_width):
         before = [x for time, x in group if time < t and x is not None]
         after = [x for time, x in group if time > t and x is not None]
         position = sum(time < t for time, _ in group)
-        expected.append((t, position, len(group), min(before, default=None), sum(after) if after else None))
+        expected.append(
+            (t, position, len(group), min(before, default=None), sum(after) if after else None)
+        )
     assert rows(folded, "t", "pos", "n", "lowest", "rest") == expected
 
 
@@ -55,7 +60,12 @@ def test_quartiles_are_exact_with_one_value_in_most_rows(spark):
     table = frame(spark, "x double, one double", [(x, None) for x in values] + [(NAN, 4.0)])
     single, many = rows(describe(table, ["x", "one"]))
     assert single == ("one", 1, 4.0, None, 4.0, 4.0, 4.0, 4.0, 4.0)
-    expected = [501, np.mean(values), np.std(values, ddof=1), *np.quantile(values, [0, 0.25, 0.5, 0.75, 1])]
+    expected = [
+        501,
+        np.mean(values),
+        np.std(values, ddof=1),
+        *np.quantile(values, [0, 0.25, 0.5, 0.75, 1]),
+    ]
     assert many[1:] == pytest.approx(expected, rel=1e-12)
 
 
@@ -66,7 +76,9 @@ def test_the_moving_average_equals_the_recurrence(spark, decay):
     for key in (1, 2):
         level = None
         for t in range(0, 30_000, 101):
-            x = None if t < 3000 or 9000 < t < 12_000 else rng.choice([rng.gauss(0, 5)] * 9 + [None])
+            x = None if t < 3000 or 9000 < t < 12_000 else rng.choice(
+                [rng.gauss(0, 5)] * 9 + [None]
+            )
             restart = rng.random() < 0.02
             if x is not None:
                 level = x if level is None or restart else decay * level + (1 - decay) * x
@@ -79,10 +91,16 @@ def test_the_moving_average_equals_the_recurrence(spark, decay):
 
 @pytest.mark.usefixtures("nothing_is_small", "many_partitions")
 def test_a_salted_lookup_spreads_a_hot_key_and_loses_nothing(spark):
-    facts = frame(spark, "key string, t int", [("hot", t) for t in range(800)] + [("lone", 0), (None, 0)])
+    facts = frame(
+        spark, "key string, t int", [("hot", t) for t in range(800)] + [("lone", 0), (None, 0)]
+    )
     table = frame(spark, "key string, code int", [("hot", 1), ("unused", 2)])
     joined = lookup(facts, table, ["key"], "t", "left")
-    assert rows(joined.groupBy("key", "code").count()) == [(None, None, 1), ("hot", 1, 800), ("lone", None, 1)]
+    assert rows(joined.groupBy("key", "code").count()) == [
+        (None, None, 1),
+        ("hot", 1, 800),
+        ("lone", None, 1),
+    ]
     assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 400
 
 

@@ -52,34 +52,46 @@ def test_standardizing_sets_unreadable_times_aside(spark, tmp_path):
 
 
 def test_a_store_without_usable_bars_gives_an_empty_panel(spark, tmp_path):
-    assert standardize(spark, write_table(str(tmp_path), "bars", BARS[-1:]), str(tmp_path / "out")).isEmpty()
+    assert standardize(
+        spark, write_table(str(tmp_path), "bars", BARS[-1:]), str(tmp_path / "out")
+    ).isEmpty()
 
 
 def test_a_raw_store_of_the_wrong_types_is_refused(spark, tmp_path):
     bars = frame(spark, SCHEMAS["bars"], BARS).withColumn("volume", F.lit("many")).drop("venue")
     bars.write.parquet(str(tmp_path / "raw"))
-    with pytest.raises(ValueError, match="venue should be string but is absent; volume should be bigint"):
+    with pytest.raises(
+        ValueError, match="venue should be string but is absent; volume should be bigint"
+    ):
         standardize(spark, str(tmp_path / "raw"), str(tmp_path / "out"))
 
 
 def test_strict_jobs_stop_at_a_conflict(spark, tmp_path):
-    raw_store, report = write_table(str(tmp_path), "bars", [*BARS, REVISED]), str(tmp_path / "report")
+    raw_store = write_table(str(tmp_path), "bars", [*BARS, REVISED])
+    report = str(tmp_path / "report")
     with pytest.raises(ValueError, match="A has 2 different bars"):
         standardize(spark, raw_store, str(tmp_path / "out"), strict=True)
     with pytest.raises(ValueError, match="A has 2 different bars"):
         pivot_closes(spark.read.parquet(raw_store), report, strict=True)
-    assert rows(read_loads(spark, report), "bar_time", "revised") == [(datetime(2024, 1, 1, 12), True)]
+    assert rows(read_loads(spark, report), "bar_time", "revised") == [
+        (datetime(2024, 1, 1, 12), True)
+    ]
 
 
 def test_an_adapter_must_give_one_row_per_moment(spark):
     schema = "user_id bigint, hours_from_start bigint, days_from_start bigint, target double"
     with pytest.raises(ValueError, match="one row per series and time"):
-        adapt(frame(spark, schema, [(1, 0, 0, 1.0), (1, 0, 0, 2.0)]), lambda source: source, "events")
+        adapt(
+            frame(spark, schema, [(1, 0, 0, 1.0), (1, 0, 0, 2.0)]), lambda source: source, "events"
+        )
 
 
 def test_csv_keeps_every_text_and_every_digit(spark, tmp_path):
     texts = [*TEXTS, "\r", "a\rb", '""', "#x", "\x00"]
-    data = [(text, 0.1 + place / 3, datetime(2024, 3, 10, 2, 30, 0, 7)) for place, text in enumerate(texts)]
+    data = [
+        (text, 0.1 + place / 3, datetime(2024, 3, 10, 2, 30, 0, 7))
+        for place, text in enumerate(texts)
+    ]
     panel = frame(spark, "text string, x double, at timestamp_ntz", data)
     write_panel_csv(panel, str(tmp_path / "panel"))
     assert rows(read_panel_csv(spark, str(tmp_path / "panel"), panel.schema)) == rows(panel)

@@ -11,7 +11,15 @@ from panelwright.operators.examples import chunk_rows
 from panelwright.operators.series import CHUNK_ROWS
 from panelwright.plans.standardize import price_panel
 from panelwright.presets import METERS
-from panelwright.queries import backtests, examples, experiments, forecasts, panels, preprocessing, raw_bars
+from panelwright.queries import (
+    backtests,
+    examples,
+    experiments,
+    forecasts,
+    panels,
+    preprocessing,
+    raw_bars,
+)
 from panelwright.queries.inputs import clean_bars
 
 
@@ -23,11 +31,15 @@ def final_plan(result) -> str:
 
 
 def test_the_panel_is_made_without_joins_or_python(spark, small_tables):
-    assert not re.search("Join|Cartesian|Python|Arrow", final_plan(price_panel(clean_bars(spark, small_tables))))
+    assert not re.search(
+        "Join|Cartesian|Python|Arrow", final_plan(price_panel(clean_bars(spark, small_tables)))
+    )
 
 
 def test_a_backtest_reads_its_split_once_and_only_four_columns(spark, small_tables):
-    [scan] = re.findall(r"FileScan.*", final_plan(backtests.custom_model_scoring(spark, small_tables)))
+    [scan] = re.findall(
+        r"FileScan.*", final_plan(backtests.custom_model_scoring(spark, small_tables))
+    )
     assert "GreaterThanOrEqual(days_from_start,18)" in scan
     assert len(re.search(r"parquet \[(.*?)\]", scan)[1].split(",")) == 4
 
@@ -37,7 +49,9 @@ def test_smoothing_reads_its_input_once(spark, small_tables):
 
 
 def test_a_preview_is_cut_down_before_the_shuffle(spark, small_tables):
-    assert re.search("WindowGroupLimit.*Partial", final_plan(raw_bars.preview_bars(spark, small_tables)))
+    assert re.search(
+        "WindowGroupLimit.*Partial", final_plan(raw_bars.preview_bars(spark, small_tables))
+    )
 
 
 @pytest.mark.usefixtures("nothing_is_small")
@@ -57,9 +71,16 @@ def test_nothing_is_broadcast_unless_it_is_small(spark, small_tables, query):
 
 
 def test_one_long_series_becomes_bounded_chunks_on_all_tasks(spark):
-    series = spark.range(200_000).selectExpr("id DIV 200000 AS meter_id", "id AS hours_from_start", "1d AS load_kw")
+    series = (
+        spark.range(200_000)
+        .selectExpr("id DIV 200000 AS meter_id", "id AS hours_from_start", "1d AS load_kw")
+    )
     chunks = chunk_rows(series, METERS, ["meter_id"], ["load_kw"])
-    tasks = chunks.groupBy(F.spark_partition_id()).agg(F.sum("n_examples"), F.max(F.size("load_kw"))).collect()
+    tasks = (
+        chunks.groupBy(F.spark_partition_id())
+        .agg(F.sum("n_examples"), F.max(F.size("load_kw")))
+        .collect()
+    )
     _, counts, sizes = zip(*tasks)
     assert sum(counts) == 200_000 - 191
     assert max(counts) < 2 * sum(counts) / 8

@@ -37,8 +37,16 @@ def test_only_overlaps_beyond_the_history_are_warned_of():
 
 
 def test_scalers_of_plain_constant_labelled_and_empty_series(spark):
-    series = {"plain": [2, 4, 4, 4, 5, 5, 7, 9], "flat": [0.1] * 3, "gaps": [1, -1, 3], "void": [-1], "z": [NAN]}
-    train = frame(spark, "key string, x double", [(key, x) for key, xs in series.items() for x in xs])
+    series = {
+        "plain": [2, 4, 4, 4, 5, 5, 7, 9],
+        "flat": [0.1] * 3,
+        "gaps": [1, -1, 3],
+        "void": [-1],
+        "z": [NAN],
+    }
+    train = frame(
+        spark, "key string, x double", [(key, x) for key, xs in series.items() for x in xs]
+    )
     fitted = scaling.list_scalers(scaling.fit_scalers(train, ["key"], ["x"], {"x": -1.0}))
     assert rows(fitted, "key", "mean", "scale") == [
         ("flat", 0.1, 1.0),
@@ -82,10 +90,19 @@ def test_rows_outside_train_do_not_move_the_scalers(spark, tmp_path):
 @pytest.mark.parametrize("scale_per_id", [True, False])
 def test_saved_state_leaves_out_and_reports_unfitted_series(spark, tmp_path, scale_per_id):
     config = replace(TINY, scale_per_id=scale_per_id, drop_missing_ids=True, unknown_token=True)
-    panel = tiny_panel(spark).withColumn("mood", F.when(F.col("step") < 150, F.col("mood")).otherwise("late"))
-    fit_state(panel.where((F.col("name") != "a") | (F.col("step") > 130)), config, str(tmp_path / "state"))
+    panel = (
+        tiny_panel(spark)
+        .withColumn("mood", F.when(F.col("step") < 150, F.col("mood")).otherwise("late"))
+    )
+    fit_state(
+        panel.where((F.col("name") != "a") | (F.col("step") > 130)), config, str(tmp_path / "state")
+    )
     state = load_state(spark, str(tmp_path / "state"))
-    new = panel.where(F.col("step") == 0).fillna({"name": "c"}).withColumn("mood", F.lit("unheard of"))
+    new = (
+        panel.where(F.col("step") == 0)
+        .fillna({"name": "c"})
+        .withColumn("mood", F.lit("unheard of"))
+    )
     kept = [("b", 0, 1)] if scale_per_id else [("a", 0, 2), ("b", 0, 1)]
     assert rows(state.transform(new), "name", "mood", "n_unknown") == kept
     assert rows(state.left_out(new)) == ([("a",), ("c",)] if scale_per_id else [("c",)])
@@ -107,5 +124,7 @@ def test_an_empty_split_is_an_error(spark, tmp_path):
 
 def test_a_panel_that_does_not_fit_its_config_is_refused(spark, tmp_path):
     panel = tiny_panel(spark).drop("mood").withColumn("push", F.lit("hard"))
-    with pytest.raises(ValueError, match="push is declared continuous but is string; mood .* absent"):
+    with pytest.raises(
+        ValueError, match="push is declared continuous but is string; mood .* absent"
+    ):
         preprocess(panel, TINY, str(tmp_path))

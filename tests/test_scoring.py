@@ -13,7 +13,13 @@ from panelwright.models.linear import LinearForecaster
 from panelwright.operators import forecasts, metrics
 from panelwright.operators.examples import chunk_rows
 from panelwright.operators.scoring import score_examples
-from panelwright.plans.evaluate import evaluate, fit_target_scalers, measure_speed, scaled_chunks, target_rows
+from panelwright.plans.evaluate import (
+    evaluate,
+    fit_target_scalers,
+    measure_speed,
+    scaled_chunks,
+    target_rows,
+)
 from panelwright.sources.checkpoints import linear_models, load_checkpoint, save_checkpoint
 from panelwright.sources.run_logs import read_run_logs
 from panelwright.sources.tables import SCHEMAS
@@ -44,7 +50,12 @@ def test_outputs_of_the_wrong_shape_are_refused(spark):
 
 
 def test_losses_and_risks_of_a_worked_example(spark):
-    data = [(10.0, 8.0, 11.0, 13.0), (20.0, 22.0, 18.0, 25.0), (None, 1.0, 1.0, 1.0), (5.0, 1.0, None, 1.0)]
+    data = [
+        (10.0, 8.0, 11.0, 13.0),
+        (20.0, 22.0, 18.0, 25.0),
+        (None, 1.0, 1.0, 1.0),
+        (5.0, 1.0, None, 1.0),
+    ]
     sums = frame(spark, "target double, p10 double, p50 double, p90 double", data).agg(
         *metrics.loss_sums(TINY.quantiles)
     )
@@ -60,7 +71,9 @@ def test_metric_names_with_white_space_are_refused(spark):
 def test_strided_examples_are_put_back_on_one_axis(spark):
     data = [(1, 0, [1.0, 2.0, 3.0], [0.1, 0.2, 0.3]), (1, 1, [3.0, 4.0, 5.0], [0.4, None, 0.6])]
     scored = frame(spark, "id int, example int, targets array<double>, p50 array<double>", data)
-    assert rows(forecasts.stitch(scored, ["id"], "example", 2)) == [(1, step, step + 1.0) for step in range(5)]
+    assert rows(forecasts.stitch(scored, ["id"], "example", 2)) == [
+        (1, step, step + 1.0) for step in range(5)
+    ]
     assert rows(forecasts.realign(scored, "example", ["p50"], 2), "step", "label") == [
         (0, "P50_t+1"),
         (1, "P50_t+2"),
@@ -71,7 +84,9 @@ def test_strided_examples_are_put_back_on_one_axis(spark):
 
 
 def test_evaluation_checks_the_checkpoint_and_keeps_earlier_logs(spark, tmp_path):
-    panel, checkpoint, scalers = tiny_panel(spark), str(tmp_path / "checkpoint"), str(tmp_path / "scalers")
+    panel = tiny_panel(spark)
+    checkpoint = str(tmp_path / "checkpoint")
+    scalers = str(tmp_path / "scalers")
     fit_target_scalers(panel, TINY).write.parquet(scalers)
 
     def run(rows_given=target_rows(panel, TINY, ["test"])):
@@ -92,7 +107,9 @@ def test_evaluation_checks_the_checkpoint_and_keeps_earlier_logs(spark, tmp_path
 def test_loading_can_wait_for_training_to_save(spark, tmp_path):
     saving = threading.Timer(1.0, save_checkpoint, (spark, str(tmp_path), zero_model()))
     saving.start()
-    assert load_checkpoint(spark, str(tmp_path), wait_seconds=60).forecaster == LinearForecaster(TINY)
+    assert load_checkpoint(
+        spark, str(tmp_path), wait_seconds=60
+    ).forecaster == LinearForecaster(TINY)
     saving.join()
 
 

@@ -36,14 +36,17 @@ def csv_lines(folder: Path) -> list[dict[str, str]]:
 def test_a_dump_holds_what_was_scored_and_is_never_written_over(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("panelwright.sources.dumps.ITEMS_PER_FILE", 20)
     panel = tiny_panel(spark).withColumn("name", F.ascii("name") + 2**60)
-    chunks, model = scaled_chunks(panel, TINY, "test"), RepeatLastPeriod(3)
+    chunks = scaled_chunks(panel, TINY, "test")
+    model = RepeatLastPeriod(3)
     serving.dump_scores(model, chunks, TINY, "name", str(tmp_path), batch_size=5, with_inputs=True)
 
     items = serving.load_items(read_dump_folder(spark, str(tmp_path)), TINY)
     scored = score_examples(chunks, TINY, model, ["name"], scaled=True, with_history=True)
     lists = ["targets", *TINY.quantile_names]
     assert_same_rows(
-        items.selectExpr("series_code AS name", "(batch_no * 5 + item_no) % 28 AS example", "inputs", *lists),
+        items.selectExpr(
+            "series_code AS name", "(batch_no * 5 + item_no) % 28 AS example", "inputs", *lists
+        ),
         scored.selectExpr("name", "example", "concat(past_targets, targets) AS inputs", *lists),
     )
     [last_file] = tmp_path.glob("kind=outputs/first_item=000000000040/part-*")
@@ -76,7 +79,11 @@ def test_a_batch_of_uneven_tensors_is_not_dumped(spark, tmp_path):
     ],
 )
 def test_a_dump_file_of_another_form_is_skipped_whole(spark, batches):
-    files = frame(spark, "file_name string, body string", [("ids-000000000000.json", f'{{"data": {batches}}}')])
+    files = frame(
+        spark,
+        "file_name string, body string",
+        [("ids-000000000000.json", f'{{"data": {batches}}}')],
+    )
     assert rows(dumps.parse_dump_files(files, []), "reason") == [("unreadable",)]
 
 
@@ -89,7 +96,9 @@ def test_a_flat_dump_folder_is_read_in_name_order(spark, tmp_path):
 
 def test_measuring_dumps_reports_what_it_skipped(spark, odd_tables, tmp_path):
     files = read_table(spark, odd_tables, "dump_files").where("backend = 'local'")
-    serving.measure_dumps(files, ["dataset_id"], serving_scalers(spark, odd_tables), PRICING, str(tmp_path))
+    serving.measure_dumps(
+        files, ["dataset_id"], serving_scalers(spark, odd_tables), PRICING, str(tmp_path)
+    )
     skipped = read_loads(spark, str(tmp_path / "skipped_files"))
     assert rows(skipped.groupBy("reason").count()) == [("not a dump file", 2), ("unreadable", 3)]
     items = read_loads(spark, str(tmp_path / "skipped_items"))
@@ -110,7 +119,10 @@ def test_requests_hold_each_label_once_per_quantile(spark, tmp_path):
 
 def test_a_new_export_replaces_the_old_and_keeps_example_order(spark, tmp_path):
     def export(series: int, count: int):
-        table = spark.range(count).selectExpr(f"{series} AS series", "'P50' AS label", f"{count} - id AS example")
+        table = (
+            spark.range(count)
+            .selectExpr(f"{series} AS series", "'P50' AS label", f"{count} - id AS example")
+        )
         return publish_predictions(table, ["series"], "example", str(tmp_path))
 
     export(1, 5)
@@ -126,7 +138,9 @@ def test_summaries_have_all_keys_display_headers_and_natural_order(spark, tmp_pa
         (3, 1, "performance_offline", "c.csv", "Batch"),
         (4, 1, "accuracy", "d.csv", "Batch\n1"),
     ]
-    params = frame(spark, SCHEMAS["experiment_params"], [(1, "engine_count", "2"), (1, "batch", "all")])
+    params = frame(
+        spark, SCHEMAS["experiment_params"], [(1, "engine_count", "2"), (1, "batch", "all")]
+    )
     serving.summarize_results(frame(spark, SCHEMAS["result_files"], bodies), params, str(tmp_path))
     assert [folder.name for folder in latest(spark, tmp_path).iterdir()] == ["performance_online"]
     assert csv_lines(latest(spark, tmp_path) / "performance_online") == [

@@ -13,14 +13,19 @@ from panelwright.models.optimizer import TrainingSettings
 from panelwright.operators import feeds
 from panelwright.plans import pricing
 from panelwright.plans.ingest import land_responses, land_run_logs
-from panelwright.presets import named_config
 from panelwright.sources import files
 from panelwright.sources.ledger import Ledger, LoadTable, UpsertTable, read_loads
-from panelwright.sources.raw_bars import BarStore, SliceStore, bars_from_named_files, read_raw_folder
+from panelwright.sources.raw_bars import (
+    BarStore,
+    SliceStore,
+    bars_from_named_files,
+    read_raw_folder,
+)
 from panelwright.sources.tables import SCHEMAS, read_table, table_path
 from tests.compare import assert_same_rows, frame, rows
 from tests.odd_tables import bar
 from tests.stops import Stop, stopped_before_commit
+from tests.tiny import THREE_DAYS, three_days_of_bars
 
 PAIRS = "key string, x int"
 
@@ -48,7 +53,9 @@ def test_upserts_replace_only_their_keys_also_across_compaction(spark, tmp_path)
 
 
 def test_a_name_cannot_leave_the_ledger(spark, tmp_path):
-    with pytest.raises(ValueError, match="folder name"), Ledger(spark, str(tmp_path)).commit("../up"):
+    with pytest.raises(
+        ValueError, match="folder name"
+    ), Ledger(spark, str(tmp_path)).commit("../up"):
         pass
 
 
@@ -60,7 +67,8 @@ def test_scratch_folders_are_new_and_lie_in_the_checkpoint_folder(spark):
 
 
 def test_landing_responses_again_after_a_stop_adds_nothing_twice(spark, odd_tables, tmp_path):
-    source, store = table_path(odd_tables, "fetches"), str(tmp_path)
+    source = table_path(odd_tables, "fetches")
+    store = str(tmp_path)
     with stopped_before_commit("/lines/"), pytest.raises(Stop):
         land_responses(spark, source, store)
     assert [land_responses(spark, source, store).count() for _ in range(2)] == [9, 9]
@@ -86,11 +94,14 @@ def test_a_backfill_asks_again_only_for_what_failed(spark, tmp_path):
     wanted = feeds.pending_requests(bars, frame(spark, SCHEMAS["fetches"], []))
     responses = session.materialize(feeds.fetch_responses(wanted, fetch, connections=2))
     assert responses.select("fetch_id").distinct().count() == 23
-    assert rows(feeds.pending_requests(bars, responses), "lag_slice", "failed_attempts") == [("year2month3", 1)]
+    assert rows(
+        feeds.pending_requests(bars, responses), "lag_slice", "failed_attempts"
+    ) == [("year2month3", 1)]
 
 
 def test_merging_the_same_bars_again_changes_nothing(spark, odd_tables, tmp_path):
-    bars, store = read_table(spark, odd_tables, "bars"), BarStore(spark, str(tmp_path))
+    bars = read_table(spark, odd_tables, "bars")
+    store = BarStore(spark, str(tmp_path))
     added = store.merge(bars)
     assert store.merge(bars.withColumn("fetched_at", F.localtimestamp())).isEmpty()
     assert_same_rows(store.read(), added)
@@ -98,13 +109,17 @@ def test_merging_the_same_bars_again_changes_nothing(spark, odd_tables, tmp_path
 
 def test_an_older_fetch_does_not_replace_a_newer_one(spark, tmp_path):
     def fetch(month: int, time: str = "2023-01-02 10:00:00"):
-        return frame(spark, SCHEMAS["bars"], [bar("A", time, float(month), datetime(2023, month, 1))] * 2)
+        return frame(
+            spark, SCHEMAS["bars"], [bar("A", time, float(month), datetime(2023, month, 1))] * 2
+        )
 
     store = SliceStore(spark, str(tmp_path))
     for load in (fetch(5), fetch(7), fetch(7), fetch(6), fetch(8, "never"), fetch(8, "never")):
         store.load(load)
     assert rows(store.read(), "close_price") == [(7.0,), (7.0,)]
-    assert rows(read_loads(spark, str(tmp_path / "rejected")), "fetched_at") == [(datetime(2023, 8, 1),)]
+    assert rows(read_loads(spark, str(tmp_path / "rejected")), "fetched_at") == [
+        (datetime(2023, 8, 1),)
+    ]
 
 
 def test_run_logs_are_appended_once(spark, odd_tables, tmp_path):
@@ -117,30 +132,31 @@ def test_run_logs_are_appended_once(spark, odd_tables, tmp_path):
 
 def test_raw_files_are_chosen_by_ending_and_united_by_column_name(spark, tmp_path):
     time = ["2024-01-01 09:00:00"]
-    pd.DataFrame({"time": time, "close": 1.0, "volume": 5}).to_parquet(tmp_path / "A_B_5min_year1month1_x.parquet.gzip")
-    pd.DataFrame({"close": 2.0, "time": time}).to_parquet(tmp_path / "C_60min_year2month11.parquet.gzip")
+    pd.DataFrame({"time": time, "close": 1.0, "volume": 5}).to_parquet(
+        tmp_path / "A_B_5min_year1month1_x.parquet.gzip"
+    )
+    pd.DataFrame({"close": 2.0, "time": time}).to_parquet(
+        tmp_path / "C_60min_year2month11.parquet.gzip"
+    )
     pd.DataFrame({"close": 3.0, "time": time}).to_parquet(tmp_path / "D_60min_year1month1.parquet")
     bars = bars_from_named_files(read_raw_folder(spark, str(tmp_path)), venue="V")
-    assert rows(bars, "symbol", "bar_interval", "lag_slice", "close_price", "volume", "low_price") == [
+    columns = ["symbol", "bar_interval", "lag_slice", "close_price", "volume", "low_price"]
+    assert rows(bars, *columns) == [
         ("A_B", "5min", "year1month1", 1.0, 5, None),
         ("C", "60min", "year2month11", 2.0, None, None),
     ]
 
 
 def test_a_stopped_refresh_is_not_the_latest_and_can_be_rerun(spark, tmp_path):
-    config = named_config(
-        "pricing",
-        """{"train_range": [0, 1], "valid_range": [1, 2], "test_range": [2, 3],
-            "example_length": 6, "encoder_length": 4}""",
-    )
-
     def refresh(stamp: str, symbol: str) -> None:
-        bars = [bar(symbol, datetime(2024, 1, 1 + hour // 24, hour % 24), 1.0 + hour % 5) for hour in range(72)]
-        new = frame(spark, SCHEMAS["bars"], bars)
-        pricing.refresh(spark, str(tmp_path), stamp, new, settings=TrainingSettings(epochs=1), config=config)
+        new = three_days_of_bars(spark, symbol)
+        settings = TrainingSettings(epochs=1)
+        pricing.refresh(spark, str(tmp_path), stamp, new, settings=settings, config=THREE_DAYS)
 
     def contents(stamp: str) -> dict[Path, bytes]:
-        return {path: path.read_bytes() for path in Path(runs.path(stamp)).rglob("*") if path.is_file()}
+        return {
+            path: path.read_bytes() for path in Path(runs.path(stamp)).rglob("*") if path.is_file()
+        }
 
     runs = pricing.Runs(spark, str(tmp_path))
     refresh("202401010000", "A")

@@ -1,12 +1,17 @@
-"""A tiny made-up data set with every input role, for tests that need a whole job to be quick."""
+"""Tiny made-up data sets, for tests that need a whole job to be quick."""
 
 import math
 import random
+from dataclasses import replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.config import DatasetConfig, Feature, Kind, Role
+from panelwright.presets import PRICING
+from panelwright.sources.tables import SCHEMAS
 from tests.compare import frame
+from tests.odd_tables import bar
 
 TINY = DatasetConfig(
     features=(
@@ -27,6 +32,14 @@ TINY = DatasetConfig(
     example_length=9,
     encoder_length=6,
 )
+THREE_DAYS = replace(
+    PRICING,
+    train_range=(0, 1),
+    valid_range=(1, 2),
+    test_range=(2, 3),
+    example_length=6,
+    encoder_length=4,
+)
 CATEGORY_COUNTS = {"family": 2, "phase": 3, "mood": 2}
 SCHEMA = """name string, step bigint, y double, family string, size double, phase int, push double,
     mood string, noise double"""
@@ -39,9 +52,27 @@ def tiny_rows() -> list[tuple]:
         for step in range(180):
             push = rng.gauss(0, 1)
             y = math.nan if step % 50 == 49 else 10 * level + 3 * push + rng.gauss(0, 0.3)
-            rows.append((name, step, y, "xy"[level % 2], 1.0, step % 3, push, rng.choice("uv"), rng.random()))
+            rows.append(
+                (
+                    name,
+                    step,
+                    y,
+                    "xy"[level % 2],
+                    1.0,
+                    step % 3,
+                    push,
+                    rng.choice("uv"),
+                    rng.random(),
+                )
+            )
     return rows
 
 
 def tiny_panel(spark: SparkSession) -> DataFrame:
     return frame(spark, SCHEMA, tiny_rows())
+
+
+def three_days_of_bars(spark: SparkSession, symbol: str) -> DataFrame:
+    start = datetime(2024, 1, 1)
+    bars = [bar(symbol, start + timedelta(hours=hour), 1.0 + hour % 5) for hour in range(72)]
+    return frame(spark, SCHEMAS["bars"], bars)
