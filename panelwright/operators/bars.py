@@ -53,8 +53,8 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count
     return rows.withColumn("row_no", F.row_number().over(window)).where(F.col("row_no") <= count)
 
 
-def find_conflicts(bars: DataFrame) -> DataFrame:
-    """The times at which a symbol has several distinct bars.
+def bars_per_time(bars: DataFrame) -> DataFrame:
+    """For each symbol and time: its distinct bars, their feeds and the extremes of their closes.
 
     ``revised`` tells a feed that changed its mind from feeds that merely share a time.
     """
@@ -62,23 +62,25 @@ def find_conflicts(bars: DataFrame) -> DataFrame:
     feeds = bars.groupBy(*FEED, "bar_time").agg(
         F.count("*").alias("n_bars"), F.min(close).alias("low"), F.max(close).alias("high")
     )
-    times = feeds.groupBy("symbol", "bar_time").agg(
+    return feeds.groupBy("symbol", "bar_time").agg(
         F.sum("n_bars").alias("n_bars"),
         F.count("*").alias("n_feeds"),
         (F.max("n_bars") > 1).alias("revised"),
         F.min("low").alias("min_close"),
         F.max("high").alias("max_close"),
     )
+
+
+def conflicts_among(times: DataFrame) -> DataFrame:
+    """The rows of ``bars_per_time`` that have several bars."""
     return times.where(F.col("n_bars") > 1)
 
 
-def weekday_columns(bars: DataFrame) -> DataFrame:
-    """Closing prices of distinct bars in ``close_0`` (Monday) to ``close_6``, without conflicts."""
-    times = bars.groupBy("symbol", "bar_time").agg(
-        F.count("*").alias("n_bars"), F.max(finite("close_price")).alias("close")
-    )
+def weekday_columns(times: DataFrame) -> DataFrame:
+    """The rest of ``bars_per_time``, with the close in ``close_0`` (Monday) to ``close_6``."""
     weekday = F.weekday("bar_time")
-    columns = (F.when(weekday == day, F.col("close")).alias(f"close_{day}") for day in range(7))
+    close = F.col("max_close")
+    columns = (F.when(weekday == day, close).alias(f"close_{day}") for day in range(7))
     return times.where(F.col("n_bars") == 1).select("symbol", "bar_time", *columns)
 
 

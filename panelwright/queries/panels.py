@@ -1,13 +1,12 @@
 """Building, exchanging, checking and smoothing panels."""
 
-from datetime import datetime
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.functions.time import hour_start
 from panelwright.operators import panel as ops
-from panelwright.operators.bars import distinct_bars
 from panelwright.operators.examples import mark_example_rows
 from panelwright.operators.profiles import check_series, describe
 from panelwright.operators.smoothing import moving_average
@@ -15,7 +14,7 @@ from panelwright.plans.pricing import Runs
 from panelwright.plans.standardize import WEEKDAY, adapt, price_panel, standardize
 from panelwright.presets import METERS_WITH_WEATHER
 from panelwright.queries.inputs import HOUR, METER, clean_bars, event_panel, readings
-from panelwright.session import scratch_folder
+from panelwright.session import scratch_folder, side_by_side
 from panelwright.sources.csv import read_panel_csv, write_panel_csv
 from panelwright.sources.tables import read_table, table_path
 
@@ -58,12 +57,9 @@ def snapshot_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the panel as it stood at three moments, and show what changed since the second."""
     bars = read_table(spark, data_dir, "bars")
     runs = Runs(spark, scratch_folder(spark, "snapshots"))
-    for stamp in ("202310010000", "202311010000", "202401010000"):
-        moment = F.lit(str(datetime.strptime(stamp, "%Y%m%d%H%M"))).cast("timestamp_ntz")
-        runs.save_panel(price_panel(distinct_bars(bars.where(F.col("fetched_at") < moment))), stamp)
-    changes = ops.compare_panels(
-        runs.panel("202311010000"), runs.panel(), ["symbol"], "closing_price"
-    )
+    stamps = ("202310010000", "202311010000", "202401010000")
+    side_by_side(spark, *(functools.partial(runs.snapshot, bars, stamp) for stamp in stamps))
+    changes = ops.compare_panels(runs.panel(stamps[1]), runs.panel(), ["symbol"], "closing_price")
     return changes.withColumnsRenamed({"n_old": "n_named", "n_new": "n_latest"})
 
 

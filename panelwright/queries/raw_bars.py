@@ -73,7 +73,7 @@ def preview_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times at which a symbol has several different bars."""
-    return ops.find_conflicts(clean_bars(spark, data_dir))
+    return ops.conflicts_among(ops.bars_per_time(clean_bars(spark, data_dir)))
 
 
 def pivot_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _BYTES_PER_TASK = 16 * 2**20
 _SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column costs more than planning most queries.

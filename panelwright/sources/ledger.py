@@ -1,8 +1,8 @@
 """Outputs that survive a stop: every write goes to a new folder and counts once it is marked.
 
 Nothing is overwritten or deleted. A rerun supersedes the earlier output by being newer, and a
-write that was cut short has no marker, so no reader sees it. One job at a time may write to a
-ledger; any number may read.
+write that was cut short has no marker, so no reader sees it. Writers may work at the same time
+only if they commit under different names.
 """
 
 import re
@@ -136,8 +136,8 @@ class LoadTable:
 class UpsertTable(LoadTable):
     """A table in which a load replaces all earlier rows of the ``keys`` that it brings.
 
-    A write costs only the keys it touches. Replaced rows are skipped on reading, and the table
-    compacts itself every ``max_loads`` loads so that they do not pile up.
+    Keys must not be null. A write costs only the keys it touches. Replaced rows are skipped on
+    reading, and the table compacts itself every ``max_loads`` loads so that they do not pile up.
     """
 
     keys: Sequence[str]

@@ -98,9 +98,10 @@ def _parse_lines(lines: pa.Array) -> Iterator[pa.RecordBatch]:
     )
     inputs = pa.struct(dict.fromkeys(SERVED_INPUTS.values(), tensor))
     layout = pa.schema({"id": pa.int64(), "example": pa.int64(), "inputs": inputs})
+    texts = lines.cast(pa.binary()).to_pylist()
     return pyarrow.json.open_json(
-        pa.BufferReader(b"\n".join(lines.cast(pa.binary()).to_pylist())),
-        pyarrow.json.ReadOptions(use_threads=False),
+        pa.BufferReader(b"\n".join(texts)),
+        pyarrow.json.ReadOptions(use_threads=False, block_size=64 * max(map(len, texts))),
         pyarrow.json.ParseOptions(layout, unexpected_field_behavior="ignore"),
     )
 

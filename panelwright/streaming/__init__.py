@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stores, panels, forecasts and models current.
 
 Every job keeps its progress and its output in a ``workspace`` folder. ``start(inbox)`` returns its
-``StreamingQuery``, and ``read(spark)`` gives the output so far.
+``StreamingQuery``, and ``read(spark)`` gives the output so far. Progress and output belong
+together: to start over, use a new workspace.
 """

@@ -83,6 +83,7 @@ def test_a_draw_keeps_all_when_negative_and_fails_when_too_large(spark):
     )
     drawn = batching.draw_examples(keys, {"train": -1, "valid": 0}, seed=1)
     assert rows(drawn, "split", "draw_no") == [("train", number) for number in range(50)]
+    assert batching.draw_examples(keys, {}, seed=1).isEmpty()
     with pytest.raises(ValueError, match="Cannot draw 51 of 50"):
         batching.draw_examples(keys, {"train": 51}, seed=1)
 

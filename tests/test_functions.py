@@ -58,6 +58,7 @@ def test_natural_order_compares_digit_runs_as_numbers(spark):
 
 
 def test_json_must_be_one_whole_document_of_the_declared_type(spark):
+    # All but the first are made up to be broken.
     documents = ["[1, 2]", "[1, 2", "[1, 2] 3", '[1, "2"]', "[NaN]", "[1],[2]", "", None]
     parsed = evaluate(
         spark, text.json_value(text.parse_json("x", "array<double>")), "string", documents

@@ -2,11 +2,13 @@ import warnings
 from dataclasses import replace
 
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from panelwright.config import Feature, Kind, Role
 from panelwright.functions.time import hour_start
 from panelwright.operators import encoding, scaling, splits
+from panelwright.plans.estimator import PanelPreprocessor, PanelPreprocessorModel
 from panelwright.plans.preprocess import fit_state, preprocess
 from panelwright.presets import METERS, PRICING
 from panelwright.sources.csv import read_csv
@@ -128,3 +130,12 @@ def test_a_panel_that_does_not_fit_its_config_is_refused(spark, tmp_path):
         ValueError, match="push is declared continuous but is string; mood .* absent"
     ):
         preprocess(panel, TINY, str(tmp_path))
+
+
+def test_preprocessing_is_an_ml_stage_that_can_be_loaded_again(spark, tmp_path):
+    panel = tiny_panel(spark)
+    fitted = Pipeline(stages=[PanelPreprocessor(TINY, str(tmp_path))]).fit(panel)
+    prepared = fitted.transform(panel)
+    moments = prepared.where("t < 120").groupBy("id").agg(F.avg("y"), F.stddev_pop("y"))
+    assert rows(moments) == [pytest.approx((code, 0, 1), abs=1e-12) for code in range(3)]
+    assert_same_rows(PanelPreprocessorModel.latest(spark, str(tmp_path)).transform(panel), prepared)

@@ -63,6 +63,7 @@ def test_a_batch_of_uneven_tensors_is_not_dumped(spark, tmp_path):
         write_dump(scored, TINY, str(tmp_path), "id", 4)
 
 
+# These documents are made up, and each is broken on purpose.
 @pytest.mark.parametrize(
     "batches",
     [
