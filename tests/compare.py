@@ -29,7 +29,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def _in_order(table: pa.Table) -> pa.Table:
+def _in_order(result: DataFrame | pa.Table) -> pa.Table:
+    table = result if isinstance(result, pa.Table) else result.toArrow()
     exact = [
         f.name
         for f in table.schema
@@ -56,10 +57,10 @@ def _assert_same_values(actual: pa.Array, expected: pa.Array, name: str, toleran
 
 
 def assert_same_rows(
-    actual: DataFrame, expected: DataFrame | pa.Table, tolerance: float = 1e-10
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-10
 ) -> None:
-    got = _in_order(actual.toArrow())
-    wanted = _in_order(expected if isinstance(expected, pa.Table) else expected.toArrow())
+    got = _in_order(actual)
+    wanted = _in_order(expected)
     assert got.column_names == wanted.column_names
     assert got.num_rows == wanted.num_rows, f"{got.num_rows} rows, not {wanted.num_rows}"
     for name in got.column_names:
