@@ -95,6 +95,16 @@ def test_a_flat_dump_folder_is_read_in_name_order(spark, tmp_path):
     assert rows(tensors, "batch_no", "shape") == [(0, [6, 1]), (1, [4, 1]), (2, [1, 1])]
 
 
+def test_one_very_large_batch_is_cut_into_items(spark):
+    bodies = {
+        "ids-000000000000.json": dump_body("ids", [12_000, 1]),
+        "labels-000000000000.json": dump_body("target__0", [12_000, 24, 3]),
+    }
+    files = frame(spark, "file_name string, body string", bodies.items())
+    items = serving.load_items(files, PRICING)
+    assert rows(items.agg(F.max("series_code"), F.sum(F.size("targets")))) == [(11_999, 288_000)]
+
+
 def test_measuring_dumps_reports_what_it_skipped(spark, odd_tables, tmp_path):
     files = read_table(spark, odd_tables, "dump_files").where("backend = 'local'")
     serving.measure_dumps(
