@@ -43,6 +43,11 @@ def epoch_seconds(time: Column | str) -> Column:
     return (as_column(time) - F.expr(_EPOCH)).cast("interval second").cast("long")
 
 
+def utc_clock(instant: Column | str) -> Column:
+    """An instant as the zone-less time that a UTC clock showed."""
+    return F.expr(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+
+
 def calendar_features(time: Column | str) -> dict[str, Column]:
     """Hour, day of month, day of week (Monday is 0) and month."""
     parts = {"hour": F.hour, "day": F.dayofmonth, "day_of_week": F.weekday, "month": F.month}

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwright.functions.numeric import finite
-from panelwright.functions.time import day_number, hour_number, hour_start, parse_time
+from panelwright.functions.time import epoch_seconds, hour_number, hour_start, parse_time
 from panelwright.operators.ordering import number_rows
+from panelwright.session import task_count
 
 FEED = ["symbol", "venue", "bar_interval"]
 FETCH = [*FEED, "lag_slice", "fetched_at"]
@@ -17,6 +18,8 @@ BAR = [*FEED, "bar_time", *PRICES, "volume"]
 
 RAW_FILE_ENDING = ".parquet.gzip"
 
+_WEEK_SECONDS = 7 * 24 * 3600
+
 
 def timed_bars(bars: DataFrame) -> DataFrame:
     """The bars that have a readable time, with ``bar_time`` parsed. Repeats stay."""
@@ -39,7 +42,9 @@ def number_prices(bars: DataFrame) -> DataFrame:
     """The closing prices of distinct bars, numbered by ``point_no`` in each symbol's time order."""
     points = bars.select("symbol", "bar_time", finite("close_price").alias("close_price"))
     order = ["bar_time", F.col("close_price").isNull(), "close_price"]
-    numbered = number_rows(points, ["symbol"], order, "point_no", day_number("bar_time"))
+    # The more bars there are, the shorter the stretch of time that one task sorts for a symbol.
+    block = F.floor(epoch_seconds("bar_time") / max(1, _WEEK_SECONDS // task_count(bars)))
+    numbered = number_rows(points, ["symbol"], order, "point_no", block)
     return numbered.select("symbol", "point_no", "bar_time", "close_price")
 
 

@@ -26,6 +26,13 @@ def test_clock_hours_ignore_daylight_saving_and_reach_before_1970(spark):
     assert starts == [datetime(2024, 3, 10, 2), datetime(1969, 12, 31, 23)]
 
 
+def test_an_instant_is_read_off_a_utc_clock(spark):
+    clock = time.utc_clock(F.timestamp_micros("x"))
+    assert evaluate(spark, clock, "bigint", [1_700_000_000_000_001]) == [
+        datetime(2023, 11, 14, 22, 13, 20, 1)
+    ]
+
+
 def test_missing_numbers_become_null(spark):
     assert evaluate(spark, finite("x"), "double", [0.0, NAN, INF, -INF, None]) == [0.0, *[None] * 4]
 
