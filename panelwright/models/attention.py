@@ -15,6 +15,8 @@ from panelwright.models import graph
 from panelwright.models.forecaster import Forecaster, Layers, flat_history, steps_of
 from panelwright.models.graph import Node
 
+_VALUES_PER_LAYER = 2**18
+
 
 @dataclass(frozen=True)
 class AttentionForecaster(Forecaster):
@@ -71,6 +73,15 @@ class AttentionForecaster(Forecaster):
         lags = flat_history(inputs)
         return forecast + self.from_lags(layers, lags * graph.constant(history**-0.5, lags))
 
+    def predict(self, weights: np.ndarray, inputs: Mapping[str, np.ndarray]) -> np.ndarray:
+        """Forecast a few examples at a time, since a pass holds the output of every layer."""
+        count = max(1, _VALUES_PER_LAYER // (self.config.example_length * self.hidden_size))
+        forecasts = []
+        for start in range(0, len(inputs["target"]), count):
+            few = {group: values[start : start + count] for group, values in inputs.items()}
+            forecasts.append(super().predict(weights, few))
+        return np.concatenate(forecasts)
+
     def _gate(self, layers: Layers, name: str, x: Node, skip: Node) -> Node:
         """Let a learnt share of ``x`` through, add the skip connection and normalise."""
         width = skip.shape[-1]

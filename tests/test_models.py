@@ -89,6 +89,14 @@ def test_attention_does_not_look_at_later_steps():
     assert not np.allclose(before[:, -1], after[:, -1])
 
 
+def test_forecasts_do_not_depend_on_how_many_are_made_at_once(monkeypatch):
+    forecaster = FORECASTERS[2]
+    weights, inputs, _ = random_case(forecaster)
+    together = forecaster.predict(weights, inputs)
+    monkeypatch.setattr("panelwright.models.attention._VALUES_PER_LAYER", 80)
+    np.testing.assert_allclose(forecaster.predict(weights, inputs), together, atol=1e-5)
+
+
 def test_weights_do_not_grow_with_the_number_of_series():
     forecaster = CovariateForecaster(TINY, {**CATEGORY_COUNTS, "family": 10**9})
     assert forecaster.layout["embed.s_cat.family"][0] == MAX_EMBEDDINGS
