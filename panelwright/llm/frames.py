@@ -8,18 +8,11 @@ from pyspark.sql import functions as F
 from panelwright.session import SHUFFLE_PARTITIONS, is_small, materialize
 from panelwright.sources.tables import table_path
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-}
-
 _SALT = "_salt"
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the tables of ``SCHEMAS`` in ``folder``, with any further columns that it has."""
+    """The table ``documents``, ``labels``, ``pages`` or ``embeddings`` in ``folder``."""
     return spark.read.parquet(table_path(folder, name))
 
 

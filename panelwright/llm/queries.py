@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from panelwright.llm.exact_dedup import exact_duplicates
 from panelwright.llm.frames import read_corpus_table
+from panelwright.llm.jaccard_join import near_duplicate_groups
+from panelwright.llm.language import (
+    document_evidence,
+    fit_text_model,
+    identify_languages,
+    page_evidence,
+)
 from panelwright.llm.packing import cut_pieces, pack_pieces, tokenize_words
+from panelwright.llm.quality import resample_by_quality
 from panelwright.llm.sentence_pieces import SentencePieces
 from panelwright.llm.sharding import write_shards
 from panelwright.llm.top_k import quantize, top_k_search
@@ -26,6 +34,12 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_corpus_table(spark, data_dir, "documents"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose 5-word shingles have a Jaccard similarity of 0.75 or more."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicate_groups(documents, shingle_words=5, percent=75)
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others of highest quantised inner product."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
@@ -34,6 +48,20 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_search(vectors, queries, k=10)
 
 
+def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and web page, by a text model fitted to the documents."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    pages = page_evidence(read_corpus_table(spark, data_dir, "pages"))
+    records = document_evidence(documents).unionByName(pages, allowMissingColumns=True)
+    return identify_languages(records, fit_text_model(documents), keys=["doc_id", "page_id"])
+
+
+def quality_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to those labelled good, and draw the good share."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return resample_by_quality(documents, read_corpus_table(spark, data_dir, "labels"))
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as eight shards of even bytes, and list what each shard then holds."""
     content = F.coalesce("text", F.lit("")).cast("binary")
