@@ -1,5 +1,7 @@
 """Helpers for passing columns around."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,12 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def is_one_of(column: str, numbers: Iterable[int]) -> Column:
+    """``isin`` for many whole numbers, without a call into the JVM for each."""
+    listed = ", ".join(f"{number:d}" for number in sorted(set(numbers)))
+    return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
+
+
 def once(expression: Column) -> Column:
     """Select ``expression`` so that it is evaluated once per row, however often it is used.
 

@@ -5,25 +5,42 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwright.session import is_small
-
-SALTS = 16
+from panelwright.session import (
+    SHUFFLE_PARTITIONS,
+    fits_broadcast,
+    has_known_size,
+    input_size,
+    materialize,
+)
+
+FEWEST_SALTS = 16
 _SALT = "_salt"
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], salt_by: Column | str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    salt_by: Column | str | None = None,
+    how: str = "inner",
 ) -> DataFrame:
     """Join ``table``, which has at most one row per key, to ``rows``.
 
-    A table within the session's broadcast limit is broadcast, and the rows do not move. A larger
-    one is joined by shuffle with each key split ``SALTS`` ways by ``salt_by``, which should vary
-    within a key. Adaptive execution splits any part that is still too large.
+    A table whose size is not known is stored first, which measures it. Within the session's
+    broadcast limit it is broadcast, and the rows do not move. A larger one is joined by shuffle
+    with each key split by ``salt_by``, which should vary within a key: into as many parts as there
+    are partitions, unless the table's copies would then outweigh the rows. Rows that have few to a
+    key need no ``salt_by``.
     """
-    if is_small(table):
+    table = table if has_known_size(table) else materialize(table)
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(salt_by), F.lit(SALTS)))
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    if salt_by is None:
+        return rows.join(table, list(on), how)
+    partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    salts = max(FEWEST_SALTS, min(partitions, input_size(rows) // max(input_size(table), 1)))
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(salt_by), F.lit(salts)))
+    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*on, _SALT], how).drop(_SALT)
 
 

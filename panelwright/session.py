@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -16,6 +18,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _BYTES_PER_TASK = 16 * 2**20
+# Plan nodes that give at most the rows they are given.
+_NARROWING = frozenset({"Aggregate", "Filter", "Project", "Sort", "Union", "Window"})
+_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -48,21 +53,38 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder in shared storage that lasts as long as the application."""
+    """A new, empty folder in shared storage that lasts as long as the application or the scope."""
     folder = f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
     filesystem, path = files.resolve(spark, folder)
     filesystem.mkdirs(path)
     filesystem.deleteOnExit(path)
+    if (scoped := _scoped_folders.get()) is not None:
+        scoped.append(folder)
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders that the block makes when it ends, so that none pile up."""
+    made: list[str] = []
+    token = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made:
+            filesystem, path = files.resolve(spark, folder)
+            filesystem.cancelDeleteOnExit(path)
+            filesystem.delete(path, True)
+
+
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which outlives any executor.
 
     Readers of the result scan only the columns they need, and Spark knows its true size.
     """
     table = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
-    rows.write.parquet(table)
+    rows.write.partitionBy(*partition_by).parquet(table)
     return rows.sparkSession.read.schema(rows.schema).parquet(table)
 
 
@@ -78,26 +100,43 @@ def _size(plan: JavaObject) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
 
-def _input_size(rows: DataFrame) -> int:
+def input_size(rows: DataFrame) -> int:
     """The bytes of all files that ``rows`` come from; huge if Spark does not know."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(_size(leaves.apply(place)) for place in range(leaves.size()))
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows``, or all the files they come from, are within the session's broadcast limit.
+    """Whether ``rows`` come from so few bytes that spreading their work would not pay."""
+    return input_size(rows) <= _broadcast_limit(rows) or fits_broadcast(rows)
 
-    Spark sizes a join as if it were a product, so after the lookups that this library makes the
-    inputs are the better guide.
-    """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _input_size(rows) <= limit or _size(rows._jdf.queryExecution().optimizedPlan()) <= limit
+
+def has_known_size(rows: DataFrame) -> bool:
+    """Whether ``rows`` are stored rows or fewer, so that the size of the files bounds theirs."""
+
+    def narrows(plan: JavaObject) -> bool:
+        children = plan.children()
+        inputs = [children.apply(place) for place in range(children.size())]
+        return not inputs or plan.nodeName() in _NARROWING and all(map(narrows, inputs))
+
+    return narrows(rows._jdf.queryExecution().optimizedPlan())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the size of ``rows`` is known, and within the session's broadcast limit."""
+    size = _size(rows._jdf.queryExecution().optimizedPlan())
+    return size <= _broadcast_limit(rows) and has_known_size(rows)
 
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that each fills the slots the others leave idle."""
     with ThreadPoolExecutor(len(jobs)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        inheriting = map(inheritable_thread_target(spark), jobs)
+        running = [pool.submit(copy_context().run, job) for job in inheriting]
     return [job.result() for job in running]
 
 
@@ -108,7 +147,7 @@ def task_count(rows: DataFrame) -> int:
     most = int(spark.conf.get(SHUFFLE_PARTITIONS))
     if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
         most = max(most, cores)
-    return min(max(cores, _input_size(rows) // _BYTES_PER_TASK), most)
+    return min(max(cores, input_size(rows) // _BYTES_PER_TASK), most)
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -126,5 +165,5 @@ def fill_cores(documents: DataFrame) -> DataFrame:
     Tiny inputs are not worth the shuffle, and large ones are wide enough as they are read.
     """
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    is_narrow = 2**20 < _input_size(documents) < cores * _BYTES_PER_TASK
+    is_narrow = 2**20 < input_size(documents) < cores * _BYTES_PER_TASK
     return documents.repartition(cores) if is_narrow else documents

@@ -1,9 +1,14 @@
 """Small files and folder listings on whichever file system Spark is set up for."""
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
+from pyarrow import NativeFile
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 MAX_SMALL_FILE_BYTES = 512 * 2**20
@@ -52,3 +57,25 @@ def write_json(spark: SparkSession, location: str, document: Any) -> None:
 
 def read_json(spark: SparkSession, location: str) -> Any:
     return json.loads(read_bytes(spark, location))
+
+
+def claim_folder(spark: SparkSession, folder: str) -> str:
+    """Create ``folder``, which must not hold anything, and return its URI for ``task_file``."""
+    if list_names(spark, folder):
+        raise FileExistsError(f"The folder {folder} is not empty")
+    filesystem, path = resolve(spark, folder)
+    filesystem.mkdirs(path)
+    return filesystem.makeQualified(path).toUri().toASCIIString()
+
+
+@contextmanager
+def task_file(folder_uri: str, name: str) -> Iterator[NativeFile]:
+    """Inside a task, write a file under a name of one's own, which Spark's writers cannot.
+
+    It is hidden until it is whole, and a retry of the task replaces it.
+    """
+    filesystem, folder = FileSystem.from_uri(folder_uri)
+    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    with filesystem.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
+        yield stream
+    filesystem.move(draft, f"{folder}/{name}")

@@ -73,3 +73,12 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """Some columns of a small result as tuples, sorted by them with nulls first."""
     chosen = frame.select(*columns) if columns else frame
     return [tuple(row) for row in chosen.orderBy(*range(1, len(chosen.columns) + 1)).collect()]
+
+
+def files_read(frame: DataFrame) -> list[str]:
+    """The files that a plan opens, after it has pruned partitions."""
+    leaves = frame._jdf.queryExecution().sparkPlan().collectLeaves()
+    nodes = (leaves.apply(place) for place in range(leaves.size()))
+    scans = (node for node in nodes if node.nodeName().startswith("Scan parquet"))
+    partitions = (partition for scan in scans for partition in scan.inputRDD().partitions())
+    return [file.filePath().toString() for partition in partitions for file in partition.files()]
