@@ -46,9 +46,13 @@ def parse_json(text: Column | str, schema: str) -> Column:
     """Parse a document against a declared type; read the outcome with ``json_value``.
 
     On its own, ``from_json`` returns what it could read of a faulty document and ignores anything
-    after the first value. Inside an envelope, both show.
+    after the first value. Inside an envelope, both show. Text that goes on as if it were more of
+    that envelope cannot also be the only element of an array.
     """
-    envelope = F.concat(F.lit('{"value":'), as_column(text), F.lit(',"end_of_document":true}'))
+    text = as_column(text)
+    is_alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    ending = F.lit(',"end_of_document":true}')
+    envelope = F.concat(F.lit('{"value":'), F.when(is_alone, text), ending)
     layout = f"value {schema}, end_of_document boolean, fault string"
     return F.from_json(envelope, layout, _STRICT_JSON)
 
