@@ -10,6 +10,8 @@ from panelwright.config import GROUPS, DatasetConfig, Kind, Role
 
 FORECAST = "forecast"
 EXAMPLES_AT_ONCE = 512
+# What a model gets for a category that has no code.
+UNKNOWN_CODE = -1
 
 # A model maps the arrays of ``ExampleBatch.inputs`` to named arrays. The one named ``forecast`` is
 # ``[examples, horizon, quantiles]``, in the scaled units of the input ``target``.
@@ -30,12 +32,9 @@ def visible_steps(config: DatasetConfig) -> dict[str, int]:
     return {group: steps[GROUPS[group].role] for group in config.input_groups}
 
 
-def _keep_freed_memory() -> None:
-    """Free one large, untouched array, after which glibc reuses the memory of smaller ones.
-
-    Otherwise each temporary of a model is mapped and faulted in anew, at a third of the run time.
-    """
-    np.empty(31 * 2**20, np.uint8)
+def zero_if_missing(values: np.ndarray) -> np.ndarray:
+    """Scaled values as a model takes them, with the mean for a missing one."""
+    return np.where(np.isnan(values), 0, values)
 
 
 class ExampleBatch:
@@ -46,7 +45,6 @@ class ExampleBatch:
     """
 
     def __init__(self, chunks: pa.RecordBatch, config: DatasetConfig) -> None:
-        _keep_freed_memory()
         self._chunks, self._shape = chunks, config.shape
         present = set(chunks.schema.names)
         if "picks" in present:
@@ -86,11 +84,28 @@ class ExampleBatch:
         return (rows[start : start + size] for start in range(0, len(rows), size))
 
     def inputs(self, rows: np.ndarray) -> dict[str, np.ndarray]:
-        """``[examples, visible steps, features]`` for each group, with NaN for a missing number."""
-        return {
+        """``[examples, visible steps, features]`` for each group, with NaN for a missing number.
+
+        Prepared chunks also give their series' ``id``, as one step.
+        """
+        inputs = {
             group: self._windows(values, rows, 0, steps)
             for group, (values, steps) in self._groups.items()
         }
+        if "id" in self._chunks.schema.names and pa.types.is_integer(self._chunks["id"].type):
+            inputs["id"] = self.of_chunk("id", rows)[:, None, None]
+        return inputs
+
+    def whole_inputs(self, rows: np.ndarray) -> dict[str, np.ndarray]:
+        """Each group over all steps, for records of a scoring pass. No model may be given these."""
+        return {
+            group: self._windows(values, rows, 0, self._shape.length)
+            for group, (values, _) in self._groups.items()
+        }
+
+    def of_chunk(self, column: str, rows: np.ndarray) -> np.ndarray:
+        """For each example, the value that its chunk has in a plain column."""
+        return self._chunks[column].take(self.chunk[rows]).to_numpy(zero_copy_only=False)
 
     def labels(self, rows: np.ndarray, scaled: bool = True) -> np.ndarray:
         """``[examples, horizon]`` targets."""
@@ -113,7 +128,7 @@ class ExampleBatch:
     def _flat(self, column: str, kind: Kind) -> np.ndarray:
         values = self._chunks[column].flatten()
         if kind == Kind.CATEGORICAL:
-            return values.fill_null(0).to_numpy()
+            return values.fill_null(UNKNOWN_CODE).to_numpy()
         return values.cast(pa.float64()).to_numpy(zero_copy_only=False)
 
     def _targets(self, rows: np.ndarray, first: int, steps: int, scaled: bool) -> np.ndarray:

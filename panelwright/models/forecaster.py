@@ -3,175 +3,87 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import ClassVar
 
 import numpy as np
 
-from panelwright.config import GROUPS, DatasetConfig, Kind, Role
-from panelwright.models import graph
-from panelwright.models.batches import FORECAST, pinball_terms, visible_steps
-from panelwright.models.graph import Node
+from panelwright.config import DatasetConfig
+from panelwright.models.batches import FORECAST, pinball_terms
 
-# Categories beyond this many share embeddings, so the weights do not grow with the data.
-MAX_EMBEDDINGS = 4096
-# Covariates are z-scores. One that drifts far from its train range, as elapsed time does, is held
-# at this distance, so that it cannot swamp the other inputs.
-COVARIATE_LIMIT = 4.0
+# Every task holds the weights, so a larger model is refused: 256 MB, or two million categories.
+MAX_WEIGHTS = 2**25
 
-
-def covariates(values: Node) -> Node:
-    """Scaled features as a model takes them: 0 where missing, and within the limit."""
-    return graph.clip(graph.zero_if_missing(values), COVARIATE_LIMIT)
-
-
-def steps_of(
-    inputs: Mapping[str, Node], roles: Collection[Role], start: int, end: int
-) -> dict[str, Node]:
-    """The input groups of some roles, cut to the steps ``[start, end)``."""
-    chosen = (group for group in inputs if GROUPS[group].role in roles)
-    return {group: graph.part(inputs[group], 1, start, end) for group in chosen}
-
-
-def flat_history(inputs: Mapping[str, Node]) -> Node:
-    """The targets' whole history as ``[examples, 1, lags]``."""
-    _, steps, targets = inputs["target"].shape
-    return graph.reshape(graph.zero_if_missing(inputs["target"]), -1, 1, steps * targets)
-
-
-@dataclass
-class Layers:
-    """The named weights of one pass through a model. Absent ones are drawn from ``rng``."""
-
-    weights: dict[str, Node]
-    dtype: type
-    rng: np.random.Generator | None = None
-
-    def weight(self, name: str, *shape: int, fill: float | None = None) -> Node:
-        """The weight of that name, which starts as ``fill`` or else as Glorot-scaled noise."""
-        if name not in self.weights:
-            deviation = math.sqrt(2 / sum(shape[-2:]))
-            value = self.rng.normal(0, deviation, shape) if fill is None else np.full(shape, fill)
-            self.weights[name] = Node(value.astype(self.dtype), learns=True)
-        return self.weights[name]
-
-    def project(self, name: str, x: Node, width: int, fill: float | None = None) -> Node:
-        """A linear map of the last axis to ``width``."""
-        return x @ self.weight(f"{name}.weight", x.shape[-1], width, fill=fill)
-
-    def dense(self, name: str, x: Node, width: int, fill: float | None = None) -> Node:
-        """``project`` plus a bias."""
-        return self.project(name, x, width, fill) + self.weight(f"{name}.bias", width, fill=0)
-
-    def dropout(self, x: Node, rate: float) -> Node:
-        """Zero a random share of ``x`` while training, keeping its expected value."""
-        if self.rng is None or not rate:
-            return x
-        kept = self.rng.random(x.shape, np.float32) >= rate
-        return x * graph.constant(kept * self.dtype(1 / (1 - rate)), x)
+Arrays = Mapping[str, np.ndarray]
+# Given the loss's slope at each forecast, adds its gradient to arrays named like the weights.
+Backward = Callable[[np.ndarray, Arrays], None]
 
 
 @dataclass(frozen=True)
 class Forecaster:
-    """An architecture for one data set. ``category_counts`` sizes its embeddings by column."""
+    """An architecture for one data set.
+
+    ``category_counts`` sizes its embeddings by column, and ``vocabulary`` is the fingerprint of
+    the code tables that give those their meaning.
+    """
 
     config: DatasetConfig
     category_counts: Mapping[str, int] = field(default_factory=dict)
-    layout: dict[str, tuple[int, ...]] = field(init=False, repr=False, compare=False)
+    vocabulary: str = ""
 
     architecture: ClassVar[str]
-    dtype: ClassVar[type] = np.float32
 
     def __post_init__(self) -> None:
-        shapes = {name: node.shape for name, node in self._drawn(0).items()}
-        object.__setattr__(self, "layout", shapes)
+        size = sum(map(math.prod, self.layout.values()))
+        if size > MAX_WEIGHTS:
+            raise ValueError(f"The model would have {size} weights; the limit is {MAX_WEIGHTS}")
 
-    def build(self, layers: Layers, inputs: Mapping[str, Node]) -> Node:
-        """Connect the inputs to scaled forecasts, ``[examples, horizon, quantiles]``."""
+    @property
+    def layout(self) -> dict[str, tuple[int, ...]]:
+        """The name and shape of each array of weights."""
+        raise NotImplementedError
+
+    def forward(self, weights: Arrays, inputs: Arrays) -> tuple[np.ndarray, Backward]:
+        """Scaled forecasts, ``[examples, horizon, quantiles]``, and the way to their gradient."""
         raise NotImplementedError
 
     @property
     def groups(self) -> list[str]:
         """The feature groups that the model reads."""
-        return list(visible_steps(self.config))
+        return self.config.input_groups
 
     @property
     def columns(self) -> list[str]:
         """The columns that chunks must have for this model."""
         return list(dict.fromkeys(c for group in self.groups for c in self.config.group(group)))
 
-    def blank_inputs(self, steps: Mapping[str, int]) -> dict[str, Node]:
-        """One example of zeros with the given number of steps in each group."""
-        shapes = {group: (1, steps[group], len(self.config.group(group))) for group in self.groups}
-        return self._typed({group: np.zeros(shape) for group, shape in shapes.items()})
-
     def initial_weights(self, seed: int) -> np.ndarray:
-        return self.flatten({name: node.value for name, node in self._drawn(seed).items()})
+        return self.flatten({name: np.zeros(shape) for name, shape in self.layout.items()})
 
-    def flatten(self, named: Mapping[str, np.ndarray]) -> np.ndarray:
+    def flatten(self, named: Arrays) -> np.ndarray:
         """Named arrays as one vector, in the order of ``layout``."""
         return np.concatenate([np.ravel(named[name]) for name in self.layout], dtype=np.float64)
 
-    def unflatten(self, weights: np.ndarray) -> dict[str, np.ndarray]:
-        ends = np.cumsum([math.prod(shape) for shape in self.layout.values()])
-        pieces = zip(self.layout.items(), np.split(weights, ends[:-1]))
+    def unflatten(self, vector: np.ndarray) -> dict[str, np.ndarray]:
+        """The named arrays of a vector, as views of it."""
+        layout = self.layout
+        ends = np.cumsum([math.prod(shape) for shape in layout.values()])
+        pieces = zip(layout.items(), np.split(vector, ends[:-1]))
         return {name: piece.reshape(shape) for (name, shape), piece in pieces}
 
-    def layers(self, weights: np.ndarray, rng: np.random.Generator | None = None) -> Layers:
-        """The vector of weights, ready for one pass of ``build``."""
-        named = self.unflatten(weights.astype(self.dtype, copy=False))
-        return Layers({name: Node(v, learns=True) for name, v in named.items()}, self.dtype, rng)
-
-    def predict(self, weights: np.ndarray, inputs: Mapping[str, np.ndarray]) -> np.ndarray:
+    def predict(self, weights: np.ndarray, inputs: Arrays) -> np.ndarray:
         """Scaled forecasts for the arrays of ``ExampleBatch.inputs``."""
-        return self.build(self.layers(weights), self._typed(inputs)).value
-
-    def loss_and_gradient(
-        self,
-        weights: np.ndarray,
-        inputs: Mapping[str, np.ndarray],
-        labels: np.ndarray,
-        rng: np.random.Generator | None = None,
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The summed pinball loss per quantile and its gradient. An ``rng`` turns dropout on."""
-        layers = self.layers(weights, rng)
-        forecast = self.build(layers, self._typed(inputs))
-        losses, slope = pinball_terms(forecast.value, labels, self.config.quantiles)
-        grads = graph.gradients(forecast, slope.astype(self.dtype, copy=False))
-        return losses.sum(axis=0), self.flatten({n: grads[w] for n, w in layers.weights.items()})
-
-    def embed(self, layers: Layers, inputs: Mapping[str, Node], width: int) -> list[Node]:
-        """Every variable of some input groups as ``[examples, steps, width]``."""
-        variables = []
-        for group in inputs:
-            for place, column in enumerate(self.config.group(group)):
-                name = f"embed.{group}.{column}"
-                values = graph.part(inputs[group], 2, place, place + 1)
-                if GROUPS[group].kind == Kind.CATEGORICAL:
-                    size = min(self.category_counts[column], MAX_EMBEDDINGS)
-                    codes = graph.modulo(graph.reshape(values, -1, values.shape[1]), size)
-                    variables.append(graph.rows_of(layers.weight(name, size, width), codes))
-                else:
-                    usable = graph.zero_if_missing if group == "target" else covariates
-                    variables.append(layers.dense(name, usable(values), width))
-        return variables
-
-    def from_lags(self, layers: Layers, lags: Node) -> Node:
-        """A linear forecast from ``flat_history``, with weights that start at zero."""
-        horizon = self.config.shape.horizon
-        quantiles = len(self.config.quantiles)
-        forecast = layers.dense("lags", lags, horizon * quantiles, fill=0)
-        return graph.reshape(forecast, -1, horizon, quantiles)
-
-    def _drawn(self, seed: int) -> dict[str, Node]:
-        layers = Layers({}, self.dtype, np.random.default_rng(seed))
-        self.build(layers, self.blank_inputs(visible_steps(self.config)))
-        return layers.weights
-
-    def _typed(self, inputs: Mapping[str, np.ndarray]) -> dict[str, Node]:
-        types = {Kind.CATEGORICAL: np.int64, Kind.CONTINUOUS: self.dtype}
-        return {g: Node(inputs[g].astype(types[GROUPS[g].kind], copy=False)) for g in self.groups}
+        return self.forward(self.unflatten(weights), inputs)[0]
+
+    def add_gradient(
+        self, weights: np.ndarray, inputs: Arrays, labels: np.ndarray, gradient: np.ndarray
+    ) -> np.ndarray:
+        """Return the summed pinball loss per quantile, and add its gradient to ``gradient``."""
+        forecast, backward = self.forward(self.unflatten(weights), inputs)
+        losses, slope = pinball_terms(forecast, labels, self.config.quantiles)
+        backward(slope, self.unflatten(gradient))
+        return losses.sum(axis=0)
 
 
 @dataclass(frozen=True)
@@ -181,5 +93,5 @@ class TrainedModel:
     forecaster: Forecaster
     weights: np.ndarray
 
-    def __call__(self, inputs: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
+    def __call__(self, inputs: Arrays) -> dict[str, np.ndarray]:
         return {FORECAST: self.forecaster.predict(self.weights, inputs)}

@@ -1,16 +1,22 @@
 """Light forecasters: linear in the target's history, with or without a correction by covariates."""
 
-import functools
-import operator
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 from panelwright.config import GROUPS, Kind, Role
-from panelwright.models import graph
-from panelwright.models.forecaster import Forecaster, Layers, covariates, flat_history, steps_of
-from panelwright.models.graph import Node
+from panelwright.models.batches import UNKNOWN_CODE, zero_if_missing
+from panelwright.models.forecaster import Arrays, Backward, Forecaster
+
+
+def _lags(inputs: Arrays) -> np.ndarray:
+    return zero_if_missing(inputs["target"]).reshape(len(inputs["target"]), -1)
+
+
+def _by_last_axis(values: np.ndarray) -> np.ndarray:
+    return values.reshape(-1, values.shape[-1])
 
 
 @dataclass(frozen=True)
@@ -18,50 +24,129 @@ class LinearForecaster(Forecaster):
     """For each horizon and quantile, a bias plus a weighted sum of the target's history."""
 
     architecture = "linear"
-    dtype = np.float64
 
     @property
     def groups(self) -> list[str]:
         return ["target"]
 
-    def build(self, layers: Layers, inputs: Mapping[str, Node]) -> Node:
-        return self.from_lags(layers, flat_history(inputs))
+    @property
+    def layout(self) -> dict[str, tuple[int, ...]]:
+        lags = self.config.shape.history * len(self.config.group("target"))
+        outputs = self.config.shape.horizon * len(self.config.quantiles)
+        return {"lags.weight": (lags, outputs), "lags.bias": (outputs,)}
+
+    def forward(self, weights: Arrays, inputs: Arrays) -> tuple[np.ndarray, Backward]:
+        return self._from_lags(weights, _lags(inputs))
+
+    def _from_lags(self, weights: Arrays, lags: np.ndarray) -> tuple[np.ndarray, Backward]:
+        def backward(slope: np.ndarray, gradient: Arrays) -> None:
+            by_output = slope.reshape(len(lags), -1)
+            gradient["lags.weight"][:] += lags.T @ by_output
+            gradient["lags.bias"][:] += by_output.sum(axis=0)
+
+        forecast = lags @ weights["lags.weight"] + weights["lags.bias"]
+        return forecast.reshape(len(lags), self.config.shape.horizon, -1), backward
 
 
 @dataclass(frozen=True)
-class CovariateForecaster(Forecaster):
+class CovariateForecaster(LinearForecaster):
     """The linear forecast plus a correction from one hidden layer that reads every input role.
 
-    For each step of the horizon that layer sees the history, the statics, the observed features
-    of the latest steps and the features known for that step.
+    For each step of the horizon that layer sees the history, the statics, the mean of the observed
+    features over the latest steps, and the features known for that step. It is a ``tanh``, so a
+    covariate far from its train range, as elapsed time soon is, has a bounded effect.
+
+    Every category has an embedding of its own. One more, which starts as zeros, is reserved for
+    values that have no code.
     """
 
     hidden_size: int = 16
 
     architecture = "covariate"
 
-    def build(self, layers: Layers, inputs: Mapping[str, Node]) -> Node:
-        shape = self.config.shape
-        width = self.hidden_size
+    @property
+    def groups(self) -> list[str]:
+        return self.config.input_groups
 
-        def signal(role: Role, start: int, end: int) -> list[Node]:
-            parts = []
-            for group, values in steps_of(inputs, [role], start, end).items():
-                if GROUPS[group].kind == Kind.CATEGORICAL:
-                    parts += self.embed(layers, {group: values}, width)
+    @property
+    def layout(self) -> dict[str, tuple[int, ...]]:
+        config, width = self.config, self.hidden_size
+        shapes = super().layout
+        shapes["correction"] = (width, len(config.quantiles))
+        shapes["hidden.lags"] = (shapes["lags.weight"][0], width)
+        shapes["hidden.lead_time"] = (config.shape.horizon, width)
+        for group in self._covariate_groups:
+            if GROUPS[group].kind == Kind.CONTINUOUS:
+                shapes[f"hidden.{group}"] = (len(config.group(group)), width)
+            else:
+                for column in config.group(group):
+                    shapes[f"embed.{group}.{column}"] = (self.category_counts[column] + 1, width)
+        return shapes
+
+    def initial_weights(self, seed: int) -> np.ndarray:
+        """Glorot-scaled noise into the hidden layer and zeros out of it: forecasts start at 0."""
+        rng = np.random.default_rng(seed)
+        weights = super().initial_weights(seed)
+        for name, array in self.unflatten(weights).items():
+            if name.startswith(("hidden.", "embed.")):
+                array[:] = rng.normal(0, math.sqrt(2 / sum(array.shape)), array.shape)
+            if name.startswith("embed."):
+                array[UNKNOWN_CODE] = 0
+        return weights
+
+    def forward(self, weights: Arrays, inputs: Arrays) -> tuple[np.ndarray, Backward]:
+        lags = _lags(inputs)
+        linear, linear_backward = self._from_lags(weights, lags)
+        covariates = list(self._covariates(inputs))
+
+        hidden = (lags @ weights["hidden.lags"])[:, None] + weights["hidden.lead_time"]
+        for name, values, is_per_step in covariates:
+            signal = weights[name][values] if values.ndim == 2 else values @ weights[name]
+            hidden += signal if is_per_step else signal.mean(axis=1, keepdims=True)
+        np.tanh(hidden, out=hidden)
+
+        def backward(slope: np.ndarray, gradient: Arrays) -> None:
+            linear_backward(slope, gradient)
+            gradient["correction"][:] += _by_last_axis(hidden).T @ _by_last_axis(slope)
+            per_step = (_by_last_axis(slope) @ weights["correction"].T).reshape(hidden.shape)
+            per_step *= 1 - hidden * hidden
+            per_example = per_step.sum(axis=1, keepdims=True)
+            gradient["hidden.lags"][:] += lags.T @ per_example[:, 0]
+            gradient["hidden.lead_time"][:] += per_step.sum(axis=0)
+            for name, values, is_per_step in covariates:
+                steps = values.shape[1]
+                share = per_step if is_per_step else (per_example / steps).repeat(steps, axis=1)
+                if values.ndim == 2:
+                    _add_rows(gradient[name], values.ravel(), _by_last_axis(share))
                 else:
-                    parts.append(layers.project(group, covariates(values), width))
-            return parts
-
-        history = flat_history(inputs)
-        recent = signal(Role.OBSERVED, max(shape.history - shape.horizon, 0), shape.history)
-        signals = [
-            layers.project("summary", history, width),
-            *signal(Role.STATIC, 0, 1),
-            *(graph.mean(observed, 1) for observed in recent),
-            layers.weight("lead_time", shape.horizon, width),
-            *signal(Role.KNOWN, shape.history, shape.length),
-        ]
-        hidden = graph.elu(functools.reduce(operator.add, signals))
-        correction = layers.dense("correction", hidden, len(self.config.quantiles), fill=0)
-        return self.from_lags(layers, history) + correction
+                    gradient[name][:] += _by_last_axis(values).T @ _by_last_axis(share)
+
+        correction = _by_last_axis(hidden) @ weights["correction"]
+        return linear + correction.reshape(linear.shape), backward
+
+    @property
+    def _covariate_groups(self) -> list[str]:
+        return [group for group in self.groups if group != "target"]
+
+    def _covariates(self, inputs: Arrays) -> Iterator[tuple[str, np.ndarray, bool]]:
+        """The name of each input's weights, the steps read, and whether those are the horizon's.
+
+        Numbers are ``[examples, steps, features]``, and a column of codes is ``[examples, steps]``.
+        """
+        for group in self._covariate_groups:
+            role, kind = GROUPS[group]
+            values = inputs[group][:, -self.config.shape.horizon :]
+            if kind == Kind.CONTINUOUS:
+                yield f"hidden.{group}", zero_if_missing(values), role == Role.KNOWN
+                continue
+            for column, codes in zip(self.config.group(group), values.transpose(2, 0, 1)):
+                if codes.min() < UNKNOWN_CODE or codes.max() >= self.category_counts[column]:
+                    raise ValueError(f"{column} has codes that the model was not made for")
+                yield f"embed.{group}.{column}", codes, role == Role.KNOWN
+
+
+def _add_rows(table: np.ndarray, codes: np.ndarray, rows: np.ndarray) -> None:
+    """``table[codes] += rows``, for codes that repeat."""
+    order = np.argsort(codes, kind="stable")
+    used, starts = np.unique(codes[order], return_index=True)
+    table[used] += np.add.reduceat(rows[order], starts)

@@ -1,40 +1,14 @@
-"""Forecasters as ONNX files, and scoring with such a file wherever it was trained.
+"""A plug-in for scoring with a network that was trained elsewhere and saved as an ONNX file."""
 
-A portable model takes the tensors of a serving request, ``s_cat__0`` to ``id__7``, each over the
-whole example, and returns ``target__0``.
-"""
-
-import struct
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
 import numpy as np
 
-from panelwright.config import SERVED_INPUTS, SERVED_OUTPUT, DatasetConfig
-from panelwright.models import graph
-from panelwright.models.batches import FORECAST, visible_steps
-from panelwright.models.forecaster import TrainedModel
-
-PRECISIONS = {"fp32": np.float32, "fp16": np.float16}
+from panelwright.config import GROUPS, SERVED_INPUTS, SERVED_OUTPUT, DatasetConfig, Kind
+from panelwright.models.batches import FORECAST, UNKNOWN_CODE, zero_if_missing
 
-# From the ONNX specification: versions, element types and the field numbers of its messages.
-_IR_VERSION, _OPSET_VERSION = 8, 17
-_ELEMENT_TYPES = {"float32": 1, "int64": 7, "float16": 10}
-_ATTRIBUTE_TYPES = {"f": 1, "i": 2, "ints": 7}
-_FIELDS = {
-    "Model": {"ir_version": 1, "graph": 7, "opset_import": 8},
-    "OperatorSetId": {"version": 2},
-    "Graph": {"node": 1, "name": 2, "initializer": 5, "input": 11, "output": 12},
-    "Node": {"input": 1, "output": 2, "op_type": 4, "attribute": 5},
-    "Attribute": {"name": 1, "f": 2, "i": 3, "ints": 8, "type": 20},
-    "Tensor": {"dims": 1, "data_type": 2, "name": 8, "raw_data": 9},
-    "ValueInfo": {"name": 1, "type": 2},
-    "Type": {"tensor_type": 1},
-    "TensorType": {"elem_type": 1, "shape": 2},
-    "TensorShape": {"dim": 1},
-    "Dimension": {"dim_value": 1, "dim_param": 2},
-}
 _RUNTIME_TYPES = {
     "tensor(float16)": np.float16,
     "tensor(float)": np.float32,
@@ -44,95 +18,6 @@ _RUNTIME_TYPES = {
 }
 
 
-def _varint(number: int) -> bytes:
-    return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + _varint(number >> 7)
-
-
-def _message(kind: str, /, **fields: Any) -> bytes:
-    """One Protocol Buffers message. A list or tuple is a repeated field."""
-    encoded = []
-    for name, content in fields.items():
-        tag = _FIELDS[kind][name] << 3
-        for item in content if isinstance(content, (list, tuple)) else [content]:
-            if isinstance(item, int):
-                encoded += [_varint(tag), _varint(item)]
-            elif isinstance(item, float):
-                encoded += [_varint(tag | 5), struct.pack("<f", item)]
-            else:
-                payload = item.encode() if isinstance(item, str) else item
-                encoded += [_varint(tag | 2), _varint(len(payload)), payload]
-    return b"".join(encoded)
-
-
-def _operation(op: str, inputs: Sequence[str], outputs: Sequence[str], **attributes: Any) -> bytes:
-    encoded = []
-    for name, value in attributes.items():
-        slot = {float: "f", int: "i"}.get(type(value), "ints")
-        encoded.append(
-            _message("Attribute", name=name, type=_ATTRIBUTE_TYPES[slot], **{slot: value})
-        )
-    return _message("Node", input=inputs, output=outputs, op_type=op, attribute=encoded)
-
-
-def _operations(node: graph.Node, names: Mapping[graph.Node, str]) -> list[bytes]:
-    name = names[node]
-    inputs = [names[source] for source in node.inputs]
-    if node.op != "LSTM":
-        return [_operation(node.op, inputs, [name], **node.attributes)]
-    # The standard's LSTM has a slot for sequence lengths, a direction axis and separate outputs.
-    directed = f"{name}.directed"
-    states = f"{name}.states"
-    cell = f"{name}.cell"
-    return [
-        _operation("LSTM", [*inputs[:4], "", *inputs[4:]], [directed, "", cell], **node.attributes),
-        _operation("ReduceMax", [directed], [states], axes=[1], keepdims=0),
-        _operation("Concat", [states, cell], [name], axis=0),
-    ]
-
-
-def _constant(name: str, value: np.ndarray) -> bytes:
-    element = _ELEMENT_TYPES[value.dtype.name]
-    content = value.tobytes()
-    return _message("Tensor", name=name, dims=value.shape, data_type=element, raw_data=content)
-
-
-def _port(name: str, value: np.ndarray) -> bytes:
-    """An input or output like ``value``, for any number of examples."""
-    sizes = [_message("Dimension", dim_value=size) for size in value.shape[1:]]
-    shape = _message("TensorShape", dim=[_message("Dimension", dim_param="examples"), *sizes])
-    tensor = _message("TensorType", elem_type=_ELEMENT_TYPES[value.dtype.name], shape=shape)
-    return _message("ValueInfo", name=name, type=_message("Type", tensor_type=tensor))
-
-
-def export_model(model: TrainedModel, precision: str = "fp32") -> bytes:
-    """The model as an ONNX file whose weights, inputs and output have the given precision."""
-    forecaster = model.forecaster
-    config = forecaster.config
-    served = forecaster.blank_inputs(dict.fromkeys(forecaster.groups, config.example_length))
-    steps = visible_steps(config)
-    visible = {group: graph.part(node, 1, 0, steps[group]) for group, node in served.items()}
-    output = forecaster.build(forecaster.layers(model.weights), visible)
-
-    nodes = graph.in_order(output)
-    ports = {node: SERVED_INPUTS[group] for group, node in served.items()} | {output: SERVED_OUTPUT}
-    names = {node: ports.get(node, f"n{place}") for place, node in enumerate(nodes)}
-
-    def stored(node: graph.Node) -> np.ndarray:
-        is_float = node.value.dtype.kind == "f"
-        return node.value.astype(PRECISIONS[precision] if is_float else np.int64)
-
-    body = _message(
-        "Graph",
-        name=forecaster.architecture,
-        node=[operation for node in nodes if node.op for operation in _operations(node, names)],
-        initializer=[_constant(names[n], stored(n)) for n in nodes if not n.op and n not in ports],
-        input=[_port(names[node], stored(node)) for node in served.values()],
-        output=_port(SERVED_OUTPUT, stored(output)),
-    )
-    opset = _message("OperatorSetId", version=_OPSET_VERSION)
-    return _message("Model", ir_version=_IR_VERSION, graph=body, opset_import=opset)
-
-
 @dataclass
 class PortableModel:
     """Scores with the bytes of an ONNX file, which each task loads once. Needs ``onnxruntime``."""
@@ -163,11 +48,10 @@ class PortableModel:
 
     def _served(self, inputs: Mapping[str, np.ndarray], group: str) -> np.ndarray:
         """A group over the whole example. Steps that a model may not see repeat the last it may."""
-        examples = len(inputs["target"])
-        length = self.config.example_length
-        if group == "id":
-            return np.zeros((examples, length, 1))
-        if not self.config.group(group):
-            return np.ones((examples, 1))
-        hidden = length - inputs[group].shape[1]
-        return np.pad(np.nan_to_num(inputs[group]), ((0, 0), (0, hidden), (0, 0)), "edge")
+        if group != "id" and not self.config.group(group):
+            return np.ones((len(inputs["target"]), 1))
+        values = inputs[group]
+        if GROUPS[group].kind == Kind.CATEGORICAL and (values == UNKNOWN_CODE).any():
+            raise ValueError(f"{group} has values without a code; prepare with unknown_token")
+        hidden = self.config.example_length - values.shape[1]
+        return np.pad(zero_if_missing(values), ((0, 0), (0, hidden), (0, 0)), "edge")

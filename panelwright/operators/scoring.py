@@ -1,25 +1,33 @@
 """Run a model over chunks. This is the only step of a backtest that leaves the JVM."""
 
-import time
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
-from panelwright.config import DatasetConfig
+from panelwright.config import GROUPS, DatasetConfig, Kind
 from panelwright.models.batches import (
     EXAMPLES_AT_ONCE,
     FORECAST,
+    UNKNOWN_CODE,
     ExampleBatch,
     Model,
     pinball_terms,
 )
 
 
-def _forecast(
+def forecast_batch(
     model: Model, batch: ExampleBatch, rows: np.ndarray, config: DatasetConfig, scaled: bool
 ) -> np.ndarray:
     """Call a model on some examples, and check what it returns."""
@@ -32,6 +40,14 @@ def _forecast(
     return forecast if scaled else batch.unscale(forecast, rows)
 
 
+def _has_unknown(batch: ExampleBatch, rows: np.ndarray) -> np.ndarray:
+    found = np.zeros(len(rows), bool)
+    for group, values in batch.whole_inputs(rows).items():
+        if GROUPS[group].kind == Kind.CATEGORICAL:
+            found |= (values == UNKNOWN_CODE).any(axis=(1, 2))
+    return found
+
+
 def _lists(values: pa.Array, count: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.linspace(0, len(values), count + 1, dtype=np.int32), values)
 
@@ -49,19 +65,22 @@ def score_examples(
     carry: Sequence[str] = (),
     scaled: bool = False,
     with_history: bool = False,
+    flag_unknown: bool = False,
     batch_size: int = EXAMPLES_AT_ONCE,
 ) -> DataFrame:
     """Forecast every example of the chunks, in original units unless ``scaled``.
 
     A row has the chunk's columns ``keep``, its ``example`` number, and lists over the horizon:
     ``targets``, one per quantile, and the packed columns named in ``carry``. ``with_history``
-    adds ``past_targets``. Missing and non-finite values are null.
+    adds ``past_targets``, and ``flag_unknown`` adds ``has_unknown``: whether any of the example's
+    categories lacks a code. Missing and non-finite values are null.
     """
     numbers = ["targets", *config.quantile_names, *(["past_targets"] if with_history else [])]
     schema = StructType(
         [
             *(chunks.schema[name] for name in keep),
             StructField("example", LongType()),
+            *([StructField("has_unknown", BooleanType())] if flag_unknown else []),
             *(StructField(name, ArrayType(DoubleType())) for name in numbers),
             *(
                 StructField(name, ArrayType(chunks.schema[name].dataType.elementType))
@@ -74,12 +93,13 @@ def score_examples(
         for arrow in batches:
             batch = ExampleBatch(arrow, config)
             for rows in batch.portions(size=batch_size):
-                forecast = _forecast(model, batch, rows, config, scaled)
+                forecast = forecast_batch(model, batch, rows, config, scaled)
                 matrices = [batch.labels(rows, scaled), *forecast.transpose(2, 0, 1)]
                 matrices += [batch.history(rows, scaled)] if with_history else []
                 columns = [
                     *(arrow[name].take(batch.chunk[rows]) for name in keep),
                     pa.array(batch.example[rows], pa.int64()),
+                    *([_has_unknown(batch, rows)] if flag_unknown else []),
                     *map(_number_lists, matrices),
                     *(_lists(batch.horizon_values(name, rows), len(rows)) for name in carry),
                 ]
@@ -114,7 +134,7 @@ def score_losses(
         totals = np.zeros((n_chunks, len(sums)))
         for rows in batch.portions():
             labels = batch.labels(rows, scaled)
-            forecast = _forecast(model, batch, rows, config, scaled)
+            forecast = forecast_batch(model, batch, rows, config, scaled)
             losses, _ = pinball_terms(forecast, labels, config.quantiles)
             seen = [np.ones(len(rows)), np.isfinite(labels).sum(1), np.nansum(np.abs(labels), 1)]
             np.add.at(totals, batch.chunk[rows], np.column_stack([*seen, losses]))
@@ -130,26 +150,3 @@ def score_losses(
 
     totals = (F.sum(F.col(n).cast("long" if n in counts else "double")).alias(n) for n in sums)
     return chunks.mapInArrow(score, schema).groupBy(*by, "model_name").agg(*totals)
-
-
-def time_scoring(
-    chunks: DataFrame, config: DatasetConfig, model: Model, batch_sizes: Sequence[int]
-) -> DataFrame:
-    """The laps of scoring every example at each batch size, which stands as their ``run_id``."""
-    names = ["run_id", "item_count", "lap_seconds"]
-
-    def lap(batch: ExampleBatch, rows: np.ndarray, size: int) -> tuple[int, int, float]:
-        started = time.perf_counter()
-        _forecast(model, batch, rows, config, scaled=False)
-        return size, len(rows), time.perf_counter() - started
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for arrow in batches:
-            batch = ExampleBatch(arrow, config)
-            laps = [
-                lap(batch, rows, size) for size in batch_sizes for rows in batch.portions(size=size)
-            ]
-            yield pa.record_batch(list(zip(*laps)), names=names)
-
-    timed = chunks.mapInArrow(score, "run_id bigint, item_count bigint, lap_seconds double")
-    return timed.withColumn("step_no", F.monotonically_increasing_id())

@@ -16,17 +16,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from panelwright.config import DatasetConfig
-from panelwright.models.attention import AttentionForecaster
+from panelwright.config import GROUPS, DatasetConfig, Kind
 from panelwright.models.forecaster import TrainedModel
 from panelwright.models.linear import CovariateForecaster, LinearForecaster
+from panelwright.operators.preprocessing import FittedState
 from panelwright.sources import files
 from panelwright.sources.ledger import Ledger
 
-ARCHITECTURES = {
-    model.architecture: model
-    for model in (LinearForecaster, CovariateForecaster, AttentionForecaster)
-}
+ARCHITECTURES = {model.architecture: model for model in (LinearForecaster, CovariateForecaster)}
 # So many linear models are about 25 MB, which is still cheap to hand to every task.
 MAX_MODELS_AT_ONCE = 256
 _POLL_SECONDS = 1.0
@@ -91,6 +88,22 @@ def require_fit(model: TrainedModel, config: DatasetConfig) -> None:
         )
 
 
+def require_state(model: TrainedModel, state: FittedState) -> None:
+    """Raise unless the features and codes that the model reads are those of ``state``.
+
+    Codes shift whenever a category is added, so embeddings are good only with their own tables.
+    """
+    forecaster = model.forecaster
+    require_fit(model, state.config)
+    for group in forecaster.groups:
+        trained, given = forecaster.config.group(group), state.config.group(group)
+        if trained != given:
+            raise ValueError(f"The model reads the features {trained} as {group}, not {given}")
+    reads_codes = any(GROUPS[group].kind == Kind.CATEGORICAL for group in forecaster.groups)
+    if reads_codes and forecaster.vocabulary != state.vocabulary():
+        raise ValueError("The model was trained with other code tables than those of this data")
+
+
 def _linear_model_of(rows: Sequence[Row], config: DatasetConfig) -> TrainedModel:
     outputs = list(itertools.product(range(1, config.shape.horizon + 1), config.quantiles))
     by_output = {(row.horizon, row.quantile): row for row in rows}

@@ -1,6 +1,7 @@
 """The forecasters' arithmetic, without Spark."""
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -8,23 +9,17 @@ from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from panelwright.models.attention import AttentionForecaster
-from panelwright.models.batches import FORECAST, pinball_terms, visible_steps
-from panelwright.models.forecaster import MAX_EMBEDDINGS, TrainedModel
+from panelwright.models.batches import UNKNOWN_CODE, pinball_terms, visible_steps
 from panelwright.models.linear import CovariateForecaster, LinearForecaster
 from panelwright.models.optimizer import Adam, TrainingSettings
-from panelwright.models.portable import PortableModel, export_model
+from panelwright.models.portable import PortableModel
 from tests.tiny import CATEGORY_COUNTS, TINY
 
 FORECASTERS = [
     LinearForecaster(TINY),
     CovariateForecaster(TINY, CATEGORY_COUNTS, hidden_size=4),
-    AttentionForecaster(
-        TINY, CATEGORY_COUNTS, hidden_size=4, heads=2, attention_dropout=0.2, linear_skip=True
-    ),
-    AttentionForecaster(
-        replace(TINY, features=TINY.features[:4] + TINY.features[6:7]), CATEGORY_COUNTS, 4, 1
-    ),
+    CovariateForecaster(replace(TINY, features=TINY.features[:3])),
+    CovariateForecaster(replace(TINY, encoder_length=2), CATEGORY_COUNTS),
 ]
 each_forecaster = pytest.mark.parametrize(
     "forecaster", FORECASTERS, ids=lambda model: model.architecture
@@ -37,24 +32,23 @@ def random_case(forecaster, examples=5):
     inputs = {}
     for group, steps in visible_steps(config).items():
         shape = (examples, steps, len(config.group(group)))
-        inputs[group] = rng.integers(
-            0, 5, shape
-        ) if group.endswith("cat") else rng.normal(size=shape)
+        is_coded = group.endswith("cat")
+        inputs[group] = rng.integers(UNKNOWN_CODE, 2, shape) if is_coded else rng.normal(size=shape)
     labels = rng.normal(size=(examples, config.shape.horizon))
-    inputs["target"][0, 2] = labels[1, 1] = np.nan
+    inputs["target"][0, 1] = labels[1, 1] = np.nan
     weights = forecaster.initial_weights(1)
     return weights + rng.normal(0, 0.2, weights.shape), inputs, labels
 
 
 @each_forecaster
-def test_gradients_match_finite_differences(forecaster, monkeypatch):
-    monkeypatch.setattr(type(forecaster), "dtype", np.float64)
+def test_gradients_match_finite_differences(forecaster):
     weights, inputs, labels = random_case(forecaster)
 
-    def loss_and_gradient(at):
-        return forecaster.loss_and_gradient(at, inputs, labels, np.random.default_rng(5))
+    def loss(at):
+        return forecaster.add_gradient(at, inputs, labels, np.zeros_like(at)).sum()
 
-    gradient = loss_and_gradient(weights)[1]
+    gradient = np.zeros_like(weights)
+    forecaster.add_gradient(weights, inputs, labels, gradient)
     rng = np.random.default_rng(9)
     for name in forecaster.layout:
         nudge = forecaster.flatten(
@@ -63,54 +57,63 @@ def test_gradients_match_finite_differences(forecaster, monkeypatch):
                 for other, shape in forecaster.layout.items()
             }
         )
-        change = loss_and_gradient(
-            weights + nudge
-        )[0].sum() - loss_and_gradient(weights - nudge)[0].sum()
+        change = loss(weights + nudge) - loss(weights - nudge)
         assert change / 2 == pytest.approx(gradient @ nudge, rel=1e-4, abs=1e-12), name
 
 
-@each_forecaster
-@pytest.mark.parametrize(("precision", "tolerance"), [("fp32", 1e-4), ("fp16", 5e-2)])
-def test_an_exported_model_forecasts_the_same(forecaster, precision, tolerance):
-    pytest.importorskip("onnxruntime")
+def test_no_two_categories_share_parameters_and_unknown_ones_have_their_own():
+    forecaster = CovariateForecaster(TINY, {**CATEGORY_COUNTS, "family": 5000})
     weights, inputs, _ = random_case(forecaster)
-    model = TrainedModel(forecaster, weights)
-    portable = PortableModel(export_model(model, precision), forecaster.config)
-    np.testing.assert_allclose(portable(inputs)[FORECAST], model(inputs)[FORECAST], atol=tolerance)
-
-
-def test_attention_does_not_look_at_later_steps():
-    forecaster = FORECASTERS[2]
-    weights, inputs, _ = random_case(forecaster)
-    before = forecaster.predict(weights, inputs)
-    inputs["k_cont"][:, -1] += 1
-    after = forecaster.predict(weights, inputs)
-    np.testing.assert_array_equal(before[:, :-1], after[:, :-1])
-    assert not np.allclose(before[:, -1], after[:, -1])
-
+    alike = {group: values[:1].repeat(5001, axis=0) for group, values in inputs.items()}
+    alike["s_cat"][:, 0, 0] = [*range(5000), UNKNOWN_CODE]
+    forecasts = forecaster.predict(weights, alike).reshape(5001, -1).round(9)
+    assert len(np.unique(forecasts, axis=0)) == 5001
 
-def test_forecasts_do_not_depend_on_how_many_are_made_at_once(monkeypatch):
-    forecaster = FORECASTERS[2]
-    weights, inputs, _ = random_case(forecaster)
-    together = forecaster.predict(weights, inputs)
-    monkeypatch.setattr("panelwright.models.attention._VALUES_PER_LAYER", 80)
-    np.testing.assert_allclose(forecaster.predict(weights, inputs), together, atol=1e-5)
+    alike["s_cat"][0] = 5000
+    with pytest.raises(ValueError, match="family has codes"):
+        forecaster.predict(weights, alike)
 
 
-def test_weights_do_not_grow_with_the_number_of_series():
-    forecaster = CovariateForecaster(TINY, {**CATEGORY_COUNTS, "family": 10**9})
-    assert forecaster.layout["embed.s_cat.family"][0] == MAX_EMBEDDINGS
+def test_covariates_are_not_clipped():
+    weights, inputs, _ = random_case(FORECASTERS[1])
+    near, far = (
+        FORECASTERS[1].predict(weights, {**inputs, "k_cont": np.full_like(inputs["k_cont"], z)})
+        for z in (5, 6)
+    )
+    assert not np.allclose(near, far)
 
 
-def test_impossible_networks_and_settings_are_refused():
-    with pytest.raises(ValueError, match="3 heads"):
-        AttentionForecaster(TINY, CATEGORY_COUNTS, hidden_size=8, heads=3)
-    with pytest.raises(ValueError, match="static and a known"):
-        AttentionForecaster(replace(TINY, features=TINY.features[:3]))
+def test_impossible_models_and_settings_are_refused():
+    with pytest.raises(ValueError, match="the limit is"):
+        CovariateForecaster(TINY, {**CATEGORY_COUNTS, "family": 10**9})
     with pytest.raises(ValueError, match="epochs"):
         TrainingSettings(epochs=0)
 
 
+def test_an_outside_network_gets_whole_tensors_real_ids_and_no_future(monkeypatch):
+    ports = {"target__6": "float16", "s_cat__0": "int64", "o_cont__5": "double", "id__7": "int64"}
+    fed = {}
+    # A made-up session that keeps what it is fed stands in for a network.
+    session = SimpleNamespace(
+        get_inputs=lambda: [SimpleNamespace(name=n, type=f"tensor({t})") for n, t in ports.items()],
+        run=lambda outputs, feed: [fed.update(feed)],
+    )
+    monkeypatch.setattr(PortableModel, "_open", lambda _: session)
+    model = PortableModel(b"", replace(TINY, features=TINY.features[:4]))
+    one = np.ones((1, 1, 1), int)
+    history = np.array([1, np.nan, 3, 4, 5, 6])[None, :, None]
+    inputs = {"target": history, "s_cat": one, "id": 7 * one}
+    model(inputs)
+    assert {name: values.ravel().tolist() for name, values in fed.items()} == {
+        "target__6": [1, 0, 3, 4, 5, 6, 6, 6, 6],
+        "s_cat__0": [1] * 9,
+        "o_cont__5": [1],
+        "id__7": [7] * 9,
+    }
+    with pytest.raises(ValueError, match="without a code"):
+        model({**inputs, "s_cat": UNKNOWN_CODE * one})
+
+
 @given(
     forecast=arrays(float, (2, 3, 2), elements=st.floats(-9, 9)),
     labels=arrays(float, (2, 3), elements=st.floats(-9, 9) | st.just(np.nan)),

@@ -7,19 +7,12 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from panelwright.models.baselines import RepeatLastPeriod
 from panelwright.models.forecaster import TrainedModel
 from panelwright.models.linear import LinearForecaster
 from panelwright.operators import forecasts, metrics
 from panelwright.operators.examples import chunk_rows
 from panelwright.operators.scoring import score_examples
-from panelwright.plans.evaluate import (
-    evaluate,
-    fit_target_scalers,
-    measure_speed,
-    scaled_chunks,
-    target_rows,
-)
+from panelwright.plans.evaluate import evaluate, fit_target_scalers, scaled_chunks, target_rows
 from panelwright.sources.checkpoints import linear_models, load_checkpoint, save_checkpoint
 from panelwright.sources.run_logs import read_run_logs
 from panelwright.sources.tables import SCHEMAS
@@ -117,10 +110,3 @@ def test_an_incomplete_weight_table_is_refused(spark):
     weights = frame(spark, SCHEMAS["model_weights"], [("half", 1, 0.5, 0.0, [0.0] * 6)])
     with pytest.raises(ValueError, match="'half' does not fit"):
         linear_models(weights, TINY)
-
-
-def test_speed_is_reported_for_each_batch_size(spark):
-    chunks = scaled_chunks(tiny_panel(spark).where("name = 'a'"), TINY, "test")
-    report = measure_speed(chunks, TINY, RepeatLastPeriod(3), (1, 10))
-    assert rows(report, "batch_size", "n_laps", "n_included") == [(1, 28, 26), (10, 3, 1)]
-    assert all(row.items_per_second > 0 and 0 < row.p90 <= row.p99 for row in report.collect())
