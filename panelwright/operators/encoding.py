@@ -1,10 +1,11 @@
 """Dense integer codes for series ids and categories.
 
 A code table has ``column_name``, ``category``, ``code`` and ``n_categories``. It stays a
-DataFrame, because there can be as many categories as series.
+DataFrame, because there can be as many categories as series. Each categorical column has a table of
+its own, so that a small one is broadcast however large the others are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,13 +39,17 @@ def assign_codes(categories: DataFrame, order: Sequence[str] = ("category",)) ->
 def fit_categories(
     splits: DataFrame, columns: Sequence[str], unknown_token: bool = False
 ) -> DataFrame:
-    """The code table of ``columns`` over all splits, with ``in_train`` for each category.
+    """``code_categories`` of ``columns`` over the rows of all splits."""
+    stacked = stack_categories(splits, columns, keep=["split"])
+    return code_categories(stacked.withColumn("in_train", F.col("split") == "train"), unknown_token)
+
+
+def code_categories(stacked: DataFrame, unknown_token: bool = False) -> DataFrame:
+    """The codes of stacked categories, and whether any occurrence of each is ``in_train``.
 
     With ``unknown_token``, the values that train does not have share the one category ``<UNK>``.
     """
-    stacked = stack_categories(splits, columns, keep=["split"])
-    in_train = F.max(F.col("split") == "train").alias("in_train")
-    categories = stacked.groupBy("column_name", "category").agg(in_train)
+    categories = stacked.groupBy("column_name", "category").agg(F.max("in_train").alias("in_train"))
     if unknown_token:
         category = F.when(F.col("in_train"), F.col("category")).otherwise(UNKNOWN)
         merged = categories.groupBy("column_name", category.alias("category"))
@@ -69,35 +74,36 @@ def _with_code(
 
 
 def encode_categories(
-    rows: DataFrame, codes: DataFrame, columns: Sequence[str], salt_by: str
+    rows: DataFrame, codes: Mapping[str, DataFrame], columns: Sequence[str], salt_by: str
 ) -> DataFrame:
     """Replace the values of ``columns`` by their codes; null for a value that has none."""
     for column in columns:
-        rows = _with_code(rows, codes, column, column, salt_by)
+        rows = _with_code(rows, codes[column], column, column, salt_by)
     return rows
 
 
 def encode_with_unknown(
-    rows: DataFrame, codes: DataFrame, columns: Sequence[str], salt_by: str
+    rows: DataFrame, codes: Mapping[str, DataFrame], columns: Sequence[str], salt_by: str
 ) -> DataFrame:
     """Encode, giving values not seen in train the code of ``<UNK>``; ``n_unknown`` counts them."""
-    coded = encode_categories(rows, codes.where("in_train"), columns, salt_by)
-    tokens = codes.where(F.col("category") == UNKNOWN)
+    trained = {column: codes[column].where("in_train") for column in columns}
+    coded = encode_categories(rows, trained, columns, salt_by)
+    is_token = F.col("category") == UNKNOWN
     filled = {
-        column: F.coalesce(column, _codes_of(tokens, column).select("code").scalar())
+        column: F.coalesce(column, codes[column].where(is_token).select("code").scalar())
         for column in columns
     }
     n_unknown = add_up([F.lit(0), *(F.isnull(column).cast("int") for column in columns)])
     return coded.withColumns({**filled, "n_unknown": n_unknown})
 
 
-def fit_ids(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fit_ids(rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> DataFrame:
     """The code table of the series keys, with ``n_rows`` for each value.
 
     A single key is coded in the order of its text, so 10 precedes 2. The parts of a composite key
-    are each coded in the order of their own type.
+    are each coded in the order of their own type. A row with a ``weight`` stands for that many.
     """
-    series = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+    series = rows.groupBy(*keys).agg(F.sum(F.lit(1) if weight is None else weight).alias("n_rows"))
     stacked = stack_categories(series, keys, keep=[*keys, "n_rows"])
     native = {
         f"_order_{key}": F.min(F.when(F.col("column_name") == key, F.col(key)))

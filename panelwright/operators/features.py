@@ -1,5 +1,9 @@
 """Hold a panel against its config: the declared columns, their types and one row per moment."""
 
+import functools
+import operator
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,10 +32,25 @@ def declared_columns(config: DatasetConfig) -> dict[str, Kind]:
     return {**keys, config.split_column: Kind.CONTINUOUS, **features}
 
 
-def select_features(panel: DataFrame, config: DatasetConfig) -> DataFrame:
+def _required_columns(config: DatasetConfig) -> list[str]:
+    return [config.time, *(config.id_columns if config.drop_missing_ids else [])]
+
+
+def unusable_rows(panel: DataFrame, config: DatasetConfig) -> DataFrame:
+    """The rows that ``select_features`` leaves out, with a ``reason``."""
+    required = _required_columns(config)
+    reason = F.coalesce(*(F.when(F.isnull(name), f"no {name}") for name in required))
+    faulty = panel.where(functools.reduce(operator.or_, map(F.isnull, required)))
+    return faulty.select(*declared_columns(config)).withColumn("reason", reason)
+
+
+def select_features(
+    panel: DataFrame, config: DatasetConfig, carry: Sequence[str] = ()
+) -> DataFrame:
     """Keep the declared columns, with dates parsed; raise if one is absent or of the wrong type.
 
-    Rows without a time are left out, and so are rows without an id if the config asks for it.
+    Rows without a time are left out, and so are rows without an id if the config asks for it. The
+    undeclared columns named in ``carry`` are kept too.
     """
     declared = declared_columns(config)
     types = {field.name: field.dataType for field in panel.schema}
@@ -47,8 +66,8 @@ def select_features(panel: DataFrame, config: DatasetConfig) -> DataFrame:
         casts = {Kind.DATE: "timestamp_ntz", Kind.TEXT: "string"}
         return F.col(name).cast(casts.get(declared[name], types[name])).alias(name)
 
-    required = [config.time, *(config.id_columns if config.drop_missing_ids else [])]
-    return non_finite_to_null(panel.select(*map(typed, declared))).dropna(subset=required)
+    usable = panel.dropna(subset=_required_columns(config))
+    return non_finite_to_null(usable.select(*map(typed, declared), *carry))
 
 
 def require_unique_moments(panel: DataFrame, config: DatasetConfig) -> None:

@@ -9,15 +9,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelwright.functions.columns import as_column
 from panelwright.functions.numeric import finite, zscore
 from panelwright.operators.joins import lookup
 
 SCALERS = "scalers"
 
 
-def is_labelled_missing(column: str, label: float) -> Column:
+def is_labelled_missing(column: Column | str, label: float) -> Column:
     """Whether a cell holds the label that stands for missing data. Never null."""
-    return F.col(column).eqNullSafe(label)
+    return as_column(column).eqNullSafe(label)
 
 
 def _scaler(column: str, label: float | None) -> Column:
@@ -57,13 +58,17 @@ def attach_scalers(rows: DataFrame, scalers: DataFrame, salt_by: str) -> DataFra
     return rows.withColumn(SCALERS, scalers.scalar())
 
 
-def scaled(column: str, missing_label: float | None = None) -> Column:
-    """The z-score of a column under the attached scalers. The missing label gives 0, the mean."""
+def scaled(column: str, missing_label: float | None = None, value: Column | None = None) -> Column:
+    """The z-score of a column, or of one ``value`` of it, under the attached scalers.
+
+    The missing label gives 0, the mean.
+    """
+    value = F.col(column) if value is None else value
     scaler = F.col(SCALERS)[column]
-    z = zscore(finite(column), scaler["mean"], scaler["scale"])
+    z = zscore(finite(value), scaler["mean"], scaler["scale"])
     if missing_label is None:
         return z
-    return F.when(is_labelled_missing(column, missing_label), 0.0).otherwise(z)
+    return F.when(is_labelled_missing(value, missing_label), 0.0).otherwise(z)
 
 
 def apply_scalers(

@@ -10,11 +10,37 @@ from pyspark.sql import functions as F
 from panelwright.config import SPLITS, DatasetConfig
 from panelwright.operators.ordering import Fold, number_rows, time_block
 
+_PAST_TRAIN = "_past_train"
+
 
 class LabelLeakWarning(UserWarning):
     """Neighbouring splits overlap so far that they share labels."""
 
 
+def split_place(config: DatasetConfig) -> str:
+    """The column of ``with_split_place`` whose value decides which splits hold a row."""
+    return config.split_column if config.valid_boundary is None else _PAST_TRAIN
+
+
+def holds_place(config: DatasetConfig, split: str, place: Column) -> Column:
+    """Whether a split holds the rows that have this value in their ``split_place``."""
+    if config.valid_boundary is None:
+        start, end = config.ranges[split]
+    elif split == "train":
+        return place < 0
+    else:
+        end = SPLITS.index(split) * config.shape.horizon
+        start = end - config.shape.length
+    return (place >= start) & (place < end)
+
+
+def with_split_place(panel: DataFrame, config: DatasetConfig, keys: Sequence[str]) -> DataFrame:
+    """The panel with its ``split_place``. The relative split counts rows, so copies go first."""
+    if config.valid_boundary is None:
+        return panel
+    return _count_from_boundary(panel.distinct(), config, keys).drop("pos")
+
+
 def in_split(config: DatasetConfig, split: str) -> Column:
     """Whether a row lies in the half-open range of a split. It reaches the file scan."""
     start, end = config.ranges[split]
@@ -22,10 +48,23 @@ def in_split(config: DatasetConfig, split: str) -> Column:
 
 
 def _tag(rows: DataFrame, members: Mapping[str, Column]) -> DataFrame:
+    if len(members) == 1:
+        [(split, belongs)] = members.items()
+        return rows.where(belongs).select(F.lit(split).alias("split"), "*")
     names = F.array(*(F.when(belongs, split) for split, belongs in members.items()))
     return rows.select(F.explode(names).alias("split"), "*").where(F.isnotnull("split"))
 
 
+def _count_from_boundary(panel: DataFrame, config: DatasetConfig, keys: Sequence[str]) -> DataFrame:
+    """Add each row's position ``pos`` in its series, and the same from its train rows' end."""
+    is_train = (F.col(config.split_column) < config.valid_boundary).cast("long")
+    block = time_block(panel, config.time, config.time_step)
+    numbered = number_rows(
+        panel, keys, [config.time], "pos", block, _n_train=Fold(F.sum, is_train, "all")
+    )
+    return numbered.withColumn(_PAST_TRAIN, F.col("pos") - F.col("_n_train")).drop("_n_train")
+
+
 def split_by_range(
     panel: DataFrame, config: DatasetConfig, splits: Sequence[str] = SPLITS
 ) -> DataFrame:
@@ -42,20 +81,8 @@ def split_at_boundary(panel: DataFrame, config: DatasetConfig, keys: Sequence[st
     Train is a series' rows before ``valid_boundary``. Valid is the one example whose labels are
     the next horizon, and test the one whose labels are the horizon after that.
     """
-    is_train = (F.col(config.split_column) < config.valid_boundary).cast("long")
-    block = time_block(panel, config.time, config.time_step)
-    numbered = number_rows(
-        panel, keys, [config.time], "pos", block, _n_train=Fold(F.sum, is_train, "all")
-    )
-    past_train = F.col("pos") - F.col("_n_train")
-    history = config.shape.history
-    horizon = config.shape.horizon
-    members = {
-        "train": past_train < 0,
-        "valid": past_train.between(-history, horizon - 1),
-        "test": past_train.between(horizon - history, 2 * horizon - 1),
-    }
-    return _tag(numbered, members).drop("_n_train")
+    members = {split: holds_place(config, split, F.col(_PAST_TRAIN)) for split in SPLITS}
+    return _tag(_count_from_boundary(panel, config, keys), members).drop(_PAST_TRAIN)
 
 
 def split_panel(

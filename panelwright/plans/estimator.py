@@ -36,5 +36,5 @@ class PanelPreprocessor(Estimator):
 
     def _fit(self, dataset: DataFrame) -> PanelPreprocessorModel:
         with Ledger(dataset.sparkSession, self.folder).commit("state") as path:
-            state, _ = fit_state(dataset, self.config, path)
+            state = fit_state(dataset, self.config, path)
         return PanelPreprocessorModel(state)

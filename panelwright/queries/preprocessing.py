@@ -16,7 +16,7 @@ from panelwright.plans.standardize import price_panel
 from panelwright.presets import METERS, METERS_WITH_WEATHER, PRICING
 from panelwright.queries.inputs import HOUR, METER, clean_bars, distinct_readings, readings
 from panelwright.session import scratch_folder
-from panelwright.sources.datasets import load_state, write_table
+from panelwright.sources.datasets import load_state, write_code_tables, write_table
 from panelwright.sources.ledger import quarantine
 from panelwright.sources.tables import read_table, table_path
 
@@ -139,7 +139,7 @@ def encode_unknown_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories coded so that all values which train has not seen share one unknown token."""
     all_rows = splits.split_by_range(readings(spark, data_dir), METERS)
     codes = encoding.fit_categories(all_rows, _CATEGORIES, unknown_token=True)
-    saved = write_table(codes, f"{scratch_folder(spark, 'categories')}/codes")
+    saved = write_code_tables(codes, _CATEGORIES, f"{scratch_folder(spark, 'categories')}/codes")
     rows = splits.split_by_range(distinct_readings(spark, data_dir, *_CATEGORIES), METERS)
     return (
         encoding.encode_with_unknown(rows, saved, _CATEGORIES, HOUR)

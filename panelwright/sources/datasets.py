@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwright.config import DatasetConfig
-from panelwright.operators.preprocessing import ACTUAL, FittedState
+from panelwright.config import SPLITS, DatasetConfig, Kind
+from panelwright.operators.preprocessing import ACTUAL, SERIES_KEY, FittedState, input_columns
 from panelwright.operators.scaling import with_target_scaler
-from panelwright.operators.series import cut_chunks, unpack_blocks
+from panelwright.operators.series import cut_chunks, example_count, unpack_blocks
 from panelwright.sources import files
 
-_STATE_TABLES = ("ids", "scalers", "categories")
+_CODES = "column_name string, category string, code bigint, n_categories bigint, in_train boolean"
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -23,15 +23,41 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_by_series(rows: DataFrame, keys: Sequence[str], step: str, path: str) -> DataFrame:
+    """``write_table`` in series order, so that a filter on ``keys`` skips other series' pages."""
+    return write_table(rows.repartitionByRange(*keys, step).sortWithinPartitions(*keys, step), path)
+
+
 def write_series_store(blocks: DataFrame, keys: Sequence[str], path: str) -> DataFrame:
     """Write packed blocks with one folder per split, and return them as stored."""
     return write_table(blocks.sortWithinPartitions("split", *keys, "block"), path, ["split"])
 
 
+def write_code_tables(codes: DataFrame, columns: Sequence[str], path: str) -> dict[str, DataFrame]:
+    """Write the codes of each of ``columns`` as a table of its own, and return those as stored."""
+    number = F.array_position(F.lit(list(columns)).cast("array<string>"), F.col("column_name"))
+    codes.withColumn("column_no", number).write.partitionBy("column_no").parquet(path)
+    return _read_code_tables(codes.sparkSession, columns, path)
+
+
+def _read_code_tables(
+    spark: SparkSession, columns: Sequence[str], path: str
+) -> dict[str, DataFrame]:
+    written = files.list_names(spark, path)
+
+    def table(name: str) -> DataFrame:
+        return spark.read.schema(_CODES).parquet(*([f"{path}/{name}"] if name in written else []))
+
+    return {column: table(f"column_no={number}") for number, column in enumerate(columns, 1)}
+
+
 def load_state(spark: SparkSession, folder: str) -> FittedState:
     """The config, id codes, scalers and category codes that were fitted into a folder."""
     config = DatasetConfig.from_dict(files.read_json(spark, f"{folder}/config.json"))
-    return FittedState(config, *(spark.read.parquet(f"{folder}/{name}") for name in _STATE_TABLES))
+    ids, scalers = (spark.read.parquet(f"{folder}/{name}") for name in ("ids", "scalers"))
+    columns = input_columns(config, Kind.CATEGORICAL)
+    codes = _read_code_tables(spark, columns, f"{folder}/categories")
+    return FittedState(config, ids, scalers.drop(SERIES_KEY), codes)
 
 
 @dataclass(frozen=True)
@@ -49,10 +75,12 @@ class PreparedDataset:
     def config(self) -> DatasetConfig:
         return self.state.config
 
-    def with_stride(self, stride: int) -> PreparedDataset:
-        """The same data, with examples that start every ``stride`` rows up to a series' end."""
-        config = replace(self.config, stride=stride, keep_last_window=True)
-        return replace(self, state=replace(self.state, config=config))
+    def splits_without_examples(self) -> list[str]:
+        """The splits in which no series is long enough for an example."""
+        lengths = self.blocks.groupBy("split", "id").agg(F.sum("n_rows").alias("n_rows"))
+        usable = lengths.where(example_count(F.col("n_rows"), self.config.shape) > 0)
+        present = usable.agg(F.collect_set("split")).first()[0]
+        return [split for split in SPLITS if split not in present]
 
     def rows(self) -> DataFrame:
         """One row per ``split``, ``id`` and time ``t``, with scaled and coded features."""

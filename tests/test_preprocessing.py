@@ -84,8 +84,8 @@ def test_the_stored_dataset_and_its_csv_agree(spark, tmp_path):
 def test_rows_outside_train_do_not_move_the_scalers(spark, tmp_path):
     panel = tiny_panel(spark)
     changed = panel.withColumn("y", F.when(F.col("step") < 120, F.col("y")).otherwise(1e9))
-    first, _ = fit_state(panel, TINY, str(tmp_path / "first"))
-    second, _ = fit_state(changed, TINY, str(tmp_path / "second"))
+    first = fit_state(panel, TINY, str(tmp_path / "first"))
+    second = fit_state(changed, TINY, str(tmp_path / "second"))
     assert_same_rows(scaling.list_scalers(first.scalers), scaling.list_scalers(second.scalers))
 
 
@@ -139,3 +139,20 @@ def test_preprocessing_is_an_ml_stage_that_can_be_loaded_again(spark, tmp_path):
     moments = prepared.where("t < 120").groupBy("id").agg(F.avg("y"), F.stddev_pop("y"))
     assert rows(moments) == [pytest.approx((code, 0, 1), abs=1e-12) for code in range(3)]
     assert_same_rows(PanelPreprocessorModel.latest(spark, str(tmp_path)).transform(panel), prepared)
+
+
+def test_blocks_are_prepared_as_single_rows_are(spark, tmp_path):
+    config = replace(TINY, time_step=0.05, missing_label=1, unknown_token=True, scale_per_id=False)
+    late_mood = F.when(F.col("step") < 150, F.col("mood")).otherwise("late")
+    panel = tiny_panel(spark).withColumn("mood", late_mood)
+    dataset = preprocess(panel.union(panel.limit(9)), config, str(tmp_path))
+    assert dataset.blocks.select("block").distinct().count() == 4
+    stored = dataset.rows().drop("split").distinct()
+    assert_same_rows(stored, dataset.state.transform(panel).select(*stored.columns), tolerance=0)
+
+
+def test_rows_without_a_time_or_an_id_are_reported(spark, tmp_path):
+    panel = tiny_panel(spark).withColumn("step", F.nullif("step", F.lit(7)))
+    preprocess(panel, replace(TINY, drop_missing_ids=True), str(tmp_path), with_csv=False)
+    reported = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert rows(reported.groupBy("reason").count()) == [("no name", 179), ("no step", 3)]
