@@ -26,6 +26,12 @@ def standardize_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardize(spark, table_path(data_dir, "bars"), scratch_folder(spark, "panel"))
 
 
+def standardize_panel_carried(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly price panel with nights, weekends and outages holding the last price."""
+    output = scratch_folder(spark, "panel")
+    return standardize(spark, table_path(data_dir, "bars"), output, carry_forward=True)
+
+
 def standardize_weekday_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 13-column hourly panel in which each weekday, over all symbols, is one series."""
     output = scratch_folder(spark, "panel")

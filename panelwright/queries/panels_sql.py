@@ -10,6 +10,13 @@ from panelwright.queries.inputs_sql import (
 
 STANDARDIZE_PANEL = f"SELECT * FROM {price_panel()}"
 
+STANDARDIZE_PANEL_CARRIED = f"""
+SELECT * REPLACE (
+    last_value(nullif(closing_price, 0) IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY date)
+        AS closing_price
+) FROM {price_panel()}
+"""
+
 STANDARDIZE_WEEKDAY_PANEL = f"""
 SELECT series AS id, date, y AS closing_price, hours_from_start::DOUBLE AS t,
        hours_from_start::DOUBLE AS hours_from_start, days_from_start, hour, day, day_of_week, month,

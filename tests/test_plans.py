@@ -5,14 +5,18 @@ import io
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from panelwright.operators.encoding import encode_categories, fit_categories
 from panelwright.operators.examples import chunk_rows
 from panelwright.operators.series import CHUNK_ROWS
-from panelwright.plans.standardize import price_panel
+from panelwright.plans.preprocess import preprocess
+from panelwright.plans.standardize import price_panel, scan_prices
 from panelwright.presets import METERS
 from panelwright.queries import (
     backtests,
+    dumps,
     examples,
     experiments,
     forecasts,
@@ -21,6 +25,8 @@ from panelwright.queries import (
     raw_bars,
 )
 from panelwright.queries.inputs import clean_bars
+from panelwright.sources.datasets import write_code_tables
+from panelwright.sources.tables import read_table
 
 
 def final_plan(result) -> str:
@@ -30,6 +36,65 @@ def final_plan(result) -> str:
     return printed.getvalue().rpartition("== Initial Plan ==")[0]
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """Every DataFrame that is written from now on, which is where jobs do their work."""
+    frames, start = [], DataFrameWriter.__init__
+
+    def noting(writer, frame):
+        frames.append(frame)
+        start(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting)
+    return frames
+
+
+def readers_of(frames, part_of_path: str) -> list:
+    return [frame for frame in frames if any(part_of_path in name for name in frame.inputFiles())]
+
+
+@pytest.mark.parametrize("query", [panels.standardize_panel, backtests.backtest_pricing])
+def test_one_scan_of_bars_gives_panel_origin_and_quarantine(spark, small_tables, written, query):
+    query(spark, small_tables)
+    [reader] = readers_of(written, "bars.parquet")
+    assert final_plan(reader).count("FileScan") == 1
+
+
+def test_a_split_range_is_applied_before_the_hours_are_made(spark, small_tables):
+    scan = scan_prices(read_table(spark, small_tables, "bars"))
+    above, _, below = final_plan(scan.panel(days=(600, 720))).partition("Generate posexplode")
+    assert "Filter" not in above
+    assert "GreaterThanOrEqual(hour_no" in below
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_preprocessing_joins_ids_and_scalers_once(spark, small_tables, tmp_path, written):
+    preprocess(read_table(spark, small_tables, "readings"), METERS, str(tmp_path), with_csv=False)
+    [with_ids] = readers_of(written, "/state/ids/")
+    assert with_ids.columns == ["id", "series_key", "scalers"]
+    plans = [final_plan(frame) for frame in readers_of(written, "/state/scalers/")]
+    assert len(re.findall(r"FileScan parquet \[[^]]*scalers#", " ".join(plans))) == 1
+
+
+def test_a_small_code_table_is_broadcast_beside_a_very_large_one(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "32k")
+    table = session.range(30_000).selectExpr("'train' split", "id % 3 AS few", "id AS many", "id")
+    fitted = fit_categories(table, ["few", "many"])
+    codes = write_code_tables(fitted, ["few", "many"], str(tmp_path / "codes"))
+    plan = final_plan(encode_categories(table, codes, ["few", "many"], "id"))
+    assert re.findall(r"\w+Join", plan) == ["SortMergeJoin", "BroadcastHashJoin"]
+
+
+@pytest.mark.parametrize(
+    ("query", "times"),
+    [(dumps.read_dump, 0), (dumps.check_dump_alignment, 0), (dumps.dump_metrics, 1)],
+)
+def test_tensor_contents_are_stored_only_where_needed(spark, small_tables, written, query, times):
+    query(spark, small_tables)
+    assert sum("array<double>" in frame.schema.simpleString() for frame in written) == times
+
+
 def test_the_panel_is_made_without_joins_or_python(spark, small_tables):
     assert not re.search(
         "Join|Cartesian|Python|Arrow", final_plan(price_panel(clean_bars(spark, small_tables)))
