@@ -19,7 +19,8 @@ from panelwright.operators.joins import lookup, unseen_rows
 from panelwright.sources import files
 
 _ENTRY = "entry"
-_COMPACTED = "compacted"
+# A load that replaces so many of the loads before it, and whose rows were merged so many times.
+_COMPACTED = re.compile(r"compacted\.(?P<loads>\d+)\.(?P<tier>\d+)")
 _NUMBER_WIDTH = 8
 
 
@@ -74,6 +75,9 @@ class LoadTable:
 
     With ``sort_by``, files hold adjacent key ranges, so a filter on those columns skips most of
     them and one heavy key is spread over many.
+
+    Whenever the last ``max_loads`` loads are of one tier, they are merged into one of the next. So
+    the folders to read, and the times a row is rewritten, grow with the logarithm of the loads.
     """
 
     ledger: Ledger
@@ -81,10 +85,15 @@ class LoadTable:
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     compression: str = "snappy"
+    max_loads: int = 16
 
     def append(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Add a load and return it as stored. A named load is added once, however often given."""
         entry = (name and self.ledger.find(name)) or self._write(rows, name or "load")
+        while len(last := self._live()[-self.max_loads :]) == self.max_loads:
+            if _tier(last[0]) != _tier(last[-1]):
+                break
+            self._merge(last)
         return self._scan([entry]).select(*self.schema.names)
 
     def append_unseen(
@@ -92,27 +101,37 @@ class LoadTable:
         rows: DataFrame,
         on: Sequence[str],
         name: str | None = None,
-        within: Column | None = None,
+        candidates: DataFrame | None = None,
     ) -> DataFrame:
         """``append`` the rows that equal no stored row in ``on``.
 
-        ``within`` narrows the stored rows that are searched, usually to some partitions.
+        ``candidates`` are the only stored rows that could be equal, if the caller can narrow them.
         """
-        stored = self.read() if within is None else self.read().where(within)
+        stored = self.read() if candidates is None else candidates
         return self.append(unseen_rows(rows, stored, on), name)
 
-    def read(self) -> DataFrame:
-        """The rows of all loads."""
-        return self._scan(self._live()).select(*self.schema.names)
+    def read(self, within: Column | None = None) -> DataFrame:
+        """The rows of all loads, or those ``within`` a condition such as some partitions."""
+        return self._current(self._live(), within)
 
     def compact(self) -> None:
         """Rewrite the table as one load. Readers then need none of the earlier folders."""
-        self._write(self.read(), _COMPACTED)
+        if live := self._live():
+            self._merge(live)
+
+    def _current(self, entries: Sequence[Entry], within: Column | None = None) -> DataFrame:
+        return self._scan(entries, within).select(*self.schema.names)
+
+    def _merge(self, entries: Sequence[Entry]) -> None:
+        self._write(self._current(entries), f"compacted.{len(entries)}.{_tier(entries[0]) + 1}")
 
     def _live(self) -> list[Entry]:
-        entries = self.ledger.entries()
-        bases = [place for place, entry in enumerate(entries) if entry.name == _COMPACTED]
-        return entries[max(bases, default=0) :]
+        live: list[Entry] = []
+        for entry in self.ledger.entries():
+            if compacted := _COMPACTED.fullmatch(entry.name):
+                del live[-int(compacted["loads"]) :]
+            live.append(entry)
+        return live
 
     def _write(self, rows: DataFrame, name: str) -> Entry:
         rows = rows.select(*self.schema.names)
@@ -123,13 +142,19 @@ class LoadTable:
             rows.write.partitionBy(*self.partition_by).parquet(path, compression=self.compression)
         return Entry(name, path)
 
-    def _scan(self, entries: Sequence[Entry]) -> DataFrame:
+    def _scan(self, entries: Sequence[Entry], within: Column | None = None) -> DataFrame:
         spark = self.ledger.spark
         schema = StructType([*self.schema, StructField(_ENTRY, StringType())])
         if not entries:
             return spark.createDataFrame([], schema).limit(0)
         reader = spark.read.schema(schema).option("basePath", self.ledger.folder)
-        return reader.parquet(*(entry.path for entry in entries))
+        rows = reader.parquet(*(entry.path for entry in entries))
+        return rows if within is None else rows.where(within)
+
+
+def _tier(entry: Entry) -> int:
+    compacted = _COMPACTED.fullmatch(entry.name)
+    return int(compacted["tier"]) if compacted else 0
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -137,27 +162,21 @@ class UpsertTable(LoadTable):
     """A table in which a load replaces all earlier rows of the ``keys`` that it brings.
 
     Keys must not be null. A write costs only the keys it touches. Replaced rows are skipped on
-    reading, and the table compacts itself every ``max_loads`` loads so that they do not pile up.
+    reading and go when loads are merged. A condition for ``read`` must depend on the keys alone.
     """
 
     keys: Sequence[str]
     salt_by: str
-    max_loads: int = 16
-
-    def append(self, rows: DataFrame, name: str | None = None) -> DataFrame:
-        if len(self._live()) >= self.max_loads:
-            self.compact()
-        return super().append(rows, name)
 
     def read_with_replaced(self) -> DataFrame:
         """A cheaper read that may include replaced rows, for questions that they do not disturb."""
-        return super().read()
+        return super()._current(self._live())
 
-    def read(self) -> DataFrame:
+    def _current(self, entries: Sequence[Entry], within: Column | None = None) -> DataFrame:
         """For each key, the rows of the last load that has it."""
         number = F.substring(_ENTRY, 1, _NUMBER_WIDTH).cast("int")
-        rows = self._scan(self._live()).withColumn(_ENTRY, number)
-        if len(self._live()) > 1:
+        rows = self._scan(entries, within).withColumn(_ENTRY, number)
+        if len(entries) > 1:
             newest = rows.groupBy(*self.keys).agg(F.max(_ENTRY).alias(_ENTRY))
             rows = lookup(rows, newest, [*self.keys, _ENTRY], self.salt_by)
         return rows.select(*self.schema.names)

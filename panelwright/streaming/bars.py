@@ -8,19 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from panelwright.functions.columns import is_one_of
 from panelwright.functions.numeric import finite
 from panelwright.functions.time import epoch_seconds, hour_start, parse_time
 from panelwright.operators.bars import PRICES, timed_bars, untimed_bars
 from panelwright.operators.joins import lookup
-from panelwright.operators.panel import (
-    HOUR_NO,
-    fill_with_zeros,
-    hourly_means,
-    hourly_totals,
-    with_time_features,
-)
-from panelwright.session import side_by_side
-from panelwright.sources.ledger import Ledger, LoadTable, UpsertTable, quarantine
+from panelwright.operators.ordering import time_block
+from panelwright.operators.panel import HOUR_NO, hourly_means, hourly_totals, panel_of_means
+from panelwright.session import materialize, side_by_side
+from panelwright.sources.ledger import Ledger, UpsertTable, quarantine
 from panelwright.sources.raw_bars import BarStore
 from panelwright.streaming.deliveries import Inbox
 
@@ -98,9 +94,10 @@ class HourlyResample:
 class PanelRefresh:
     """Keeps the hourly price panel equal to what a full rebuild would give.
 
-    Each delivery's new bars are added up by hour, and the series they touch are rebuilt from those
-    totals and upserted. Time since the origin is worked out on reading, so that a late bar which
-    moves the origin does not rewrite every series.
+    A series is stored as the totals of its observed hours, in blocks of about six weeks. A delivery
+    reads and upserts only the blocks that its new bars fall into. Filler hours and the time since
+    the origin are worked out on reading, so a late bar that extends a series or moves the origin
+    rewrites nothing else.
     """
 
     workspace: str
@@ -110,35 +107,27 @@ class PanelRefresh:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The panel as of the last complete delivery."""
-        current = self._series(spark).read()
-        origin = self._totals(spark).read().agg(F.min(HOUR_NO)).scalar()
-        panel = with_time_features(current.where(F.isnotnull(HOUR_NO)), origin)
-        return panel.withColumnRenamed("value", "closing_price")
+        means = hourly_means(self._series(spark).read(), ["symbol"])
+        return panel_of_means(means, ["symbol"], "closing_price")
 
     def _handle(self, bars: DataFrame, name: str) -> None:
-        """Each of the three writes is named for the delivery, so a retry skips those it made."""
-        spark, keys = bars.sparkSession, ["symbol"]
-        fresh = hourly_totals(
-            _store_delivery(bars, name, self.workspace), keys, "bar_time", "close_price"
-        )
-        touched = self._totals(spark).append(fresh, name).select(*keys).distinct()
-        totals = (
-            lookup(self._totals(spark).read(), touched, keys, HOUR_NO)
-            .groupBy(*keys, HOUR_NO)
-            .agg(F.sum("total").alias("total"), F.sum("n_values").alias("n_values"))
-        )
-        rebuilt = fill_with_zeros(hourly_means(totals, keys), keys)
-        # Each touched symbol gets a row without an hour, so that an emptied series is replaced too.
-        self._series(spark).append(rebuilt.unionByName(touched, allowMissingColumns=True), name)
-
-    def _totals(self, spark: SparkSession) -> LoadTable:
-        schema = StructType.fromDDL(
-            f"symbol string, {HOUR_NO} bigint, total double, n_values bigint"
-        )
-        return LoadTable(Ledger(spark, f"{self.workspace}/totals"), schema)
+        """Each write is named for the delivery, so a retry skips those that it made."""
+        table = self._series(bars.sparkSession)
+        added = _store_delivery(bars, name, self.workspace)
+        fresh = hourly_totals(added, ["symbol"], "bar_time", "close_price")
+        fresh = materialize(fresh.withColumn("block", time_block(fresh, HOUR_NO)))
+        stored = table.read(is_one_of("block", fresh.agg(F.collect_set("block")).first()[0]))
+        touched = lookup(stored, fresh.select(*table.keys).distinct(), table.keys, HOUR_NO)
+        totals = (F.sum(column).alias(column) for column in ("total", "n_values"))
+        table.append(touched.unionByName(fresh).groupBy(*table.keys, HOUR_NO).agg(*totals), name)
 
     def _series(self, spark: SparkSession) -> UpsertTable:
-        schema = StructType.fromDDL(f"symbol string, {HOUR_NO} bigint, value double")
+        schema = f"symbol string, block bigint, {HOUR_NO} bigint, total double, n_values bigint"
         return UpsertTable(
-            Ledger(spark, f"{self.workspace}/series"), schema, keys=["symbol"], salt_by=HOUR_NO
+            Ledger(spark, f"{self.workspace}/series"),
+            StructType.fromDDL(schema),
+            partition_by=["block"],
+            sort_by=["symbol"],
+            keys=["symbol", "block"],
+            salt_by=HOUR_NO,
         )

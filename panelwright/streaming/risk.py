@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelwright.config import quantile_name
+from panelwright.functions.columns import is_one_of
 from panelwright.functions.time import day_number
 from panelwright.operators import metrics
 from panelwright.operators.forecasts import by_horizon, unscale
@@ -24,7 +25,7 @@ class RiskMonitor:
 
     ``scalers`` gives each ``series_id`` its ``dataset_id``, ``mean`` and ``scale``. A copy of an
     example can come at any later time, so the examples that were counted are kept in a table.
-    A copy has the same ``scored_at``, so only the days that a delivery covers are searched.
+    A copy has the same ``scored_at``, so only the folders of a delivery's days are searched.
     """
 
     workspace: str
@@ -49,9 +50,9 @@ class RiskMonitor:
             .groupBy("dataset_id", *_EXAMPLE, day)
             .agg(*metrics.loss_sums(self.quantiles))
         )
-        same_days = F.col("day").isin(scored.agg(F.collect_set(day)).first()[0])
         ledger = Ledger(scored.sparkSession, f"{self.workspace}/examples")
-        counted = LoadTable(ledger, losses.schema)
+        counted = LoadTable(ledger, losses.schema, partition_by=["day"], sort_by=_EXAMPLE)
+        same_days = counted.read(is_one_of("day", scored.agg(F.collect_set(day)).first()[0]))
         return counted.append_unseen(losses, _EXAMPLE, name, same_days).drop(*_EXAMPLE, "day")
 
     def _handle(self, scored: DataFrame, name: str) -> None:

@@ -21,8 +21,9 @@ from panelwright.sources.raw_bars import (
     bars_from_named_files,
     read_raw_folder,
 )
+from panelwright.sources.run_logs import RunLog, malformed_log_lines, read_run_logs
 from panelwright.sources.tables import SCHEMAS, read_table, table_path
-from tests.compare import assert_same_rows, frame, rows
+from tests.compare import assert_same_rows, files_read, frame, rows
 from tests.odd_tables import bar
 from tests.stops import Stop, stopped_before_commit
 from tests.tiny import THREE_DAYS, three_days_of_bars
@@ -49,7 +50,38 @@ def test_upserts_replace_only_their_keys_also_across_compaction(spark, tmp_path)
     for load in ([("a", 1), ("a", 2), ("b", 1)], [("a", 3)], [("c", 4)], [("c", 5), ("c", 5)]):
         table.append(frame(spark, PAIRS, load))
     assert rows(table.read()) == [("a", 3), ("b", 1), ("c", 5), ("c", 5)]
-    assert ledger.find("compacted")
+    assert all("compacted" in name for name in files_read(table.read()))
+
+
+def test_many_loads_are_read_from_few_folders_and_rewritten_few_times(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path))
+    table = LoadTable(ledger, StructType.fromDDL(PAIRS), max_loads=3)
+    for number in range(13):
+        table.append(frame(spark, PAIRS, [("a", number)]), f"load{number}")
+    assert rows(table.append(frame(spark, PAIRS, []), "load2")) == [("a", 2)]
+    assert rows(table.read()) == [("a", number) for number in range(13)]
+    assert len({Path(name).parent for name in files_read(table.read())}) == 3
+    assert spark.read.parquet(str(tmp_path)).count() == 13 + 12 + 9
+
+
+def test_a_scope_frees_its_own_scratch_folders_and_no_others(spark):
+    def exists(folder):
+        filesystem, path = files.resolve(spark, folder)
+        return filesystem.exists(path)
+
+    outside = session.scratch_folder(spark, "trial")
+    with session.scratch_scope(spark):
+        [inside] = session.side_by_side(spark, lambda: session.scratch_folder(spark, "trial"))
+        assert exists(inside)
+    assert exists(outside) and not exists(inside)
+
+
+def test_cut_log_lines_are_reported(spark, tmp_path):
+    RunLog(spark, str(tmp_path)).write(1, {"loss": 2.0})
+    # This line is cut on purpose.
+    (tmp_path / "stopped.json").write_text('{"run_id": 1, "line')
+    assert rows(read_run_logs(spark, str(tmp_path)), "payload") == [('{"loss": 2.0}',)]
+    assert rows(malformed_log_lines(spark, str(tmp_path)), "file_name") == [("stopped.json",)]
 
 
 def test_a_name_cannot_leave_the_ledger(spark, tmp_path):
@@ -169,3 +201,6 @@ def test_a_stopped_refresh_is_not_the_latest_and_can_be_rerun(spark, tmp_path):
     assert rows(runs.panel().groupBy("symbol").count()) == [("A", 72), ("B", 72)]
     assert len(runs.ledger.entries()) == 2
     assert contents("202401010000") == first_run
+    refresh("202402010000", "C")
+    assert rows(BarStore(spark, str(tmp_path / "store")).read().select(F.max("symbol"))) == [("C",)]
+    assert len(runs.ledger.entries()) == 2
