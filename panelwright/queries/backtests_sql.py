@@ -8,7 +8,7 @@ from panelwright.queries.inputs_sql import (
     q_risk,
     scaler,
 )
-from panelwright.queries.preprocessing_sql import RELATIVE_SPLITS
+from panelwright.queries.preprocessing_sql import PREPARED_READINGS, RELATIVE_SPLITS
 
 # From ``steps(split, series, t, y)`` and ``scalers(series, mean, scale)``: every example, and the
 # scaled and unscaled forecasts of every stored model for it.
@@ -153,3 +153,34 @@ SELECT dense_rank() OVER (ORDER BY series::VARCHAR, example) - 1 AS item_no,
        item_no // 64 AS batch_no, series AS meter_id, label, p10, p50, p90
 FROM points
 """
+
+DUMP_WITH_INPUTS = f"""
+WITH {PREPARED_READINGS}, windows AS (
+    SELECT id, t, list(segment) OVER ahead AS segments, list(tariff) OVER ahead AS tariffs,
+           flatten(list([hour_of_day, day_of_week, hours_from_start]) OVER ahead) AS clocks,
+           list(meter_status) OVER ahead AS statuses, list(coalesce(load_kw, 0)) OVER ahead AS loads
+    FROM prepared WHERE split = 'test'
+    WINDOW ahead AS (PARTITION BY id ORDER BY t ROWS BETWEEN CURRENT ROW AND 191 FOLLOWING)
+    QUALIFY len(loads) = 192
+), items AS (
+    SELECT *, row_number() OVER (ORDER BY id, t) - 1 AS item FROM windows
+), outputs AS (
+    SELECT item,
+           list(bias + list_dot_product(lag_weights, loads[1:168]) ORDER BY horizon, quantile) AS zs
+    FROM items, model_weights WHERE model_name = 'deployed' GROUP BY item
+), parts AS (
+    SELECT item, unnest(['ids', 'outputs'] || repeat(['inputs'], 8)) AS kind,
+           unnest(['ids', 'target__0', 's_cat__0', 's_cont__1', 'k_cat__2', 'k_cont__3',
+                   'o_cat__4', 'o_cont__5', 'target__6', 'id__7']) AS tensor_name,
+           unnest(['int64', 'float32', 'int64', 'float64', 'int64', 'float32',
+                   'int64', 'float64', 'float32', 'int64']) AS dtype,
+           unnest(['1', '24x3', '192x1', '1', '192x1', '192x3', '192x1', '1', '192x1', '192x1'])
+               AS item_shape,
+           unnest([[id]::DOUBLE[], zs::FLOAT[], segments, [1], tariffs, clocks::FLOAT[],
+                   statuses, [1], loads::FLOAT[], repeat([id], 192)]) AS content
+    FROM items JOIN outputs USING (item)
+)
+SELECT kind, item // 64 AS batch_no, tensor_name, dtype, count(*) || 'x' || item_shape AS shape,
+       sum(list_sum([abs(x) * (item % 64 * len(content) + i) FOR x, i IN content])) AS checksum
+FROM parts GROUP BY kind, batch_no, tensor_name, dtype, item_shape
+"""

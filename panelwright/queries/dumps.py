@@ -15,17 +15,17 @@ _DUMP = ["dataset_id", "backend"]
 
 def read_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tensor of every batch, in file order, with its shape and sums of its content."""
-    tensors = load_tensors(
-        read_table(spark, data_dir, "dump_files"), _DUMP, scratch_folder(spark, "skipped")
+    files = read_table(spark, data_dir, "dump_files")
+    tensors = load_tensors(files, _DUMP, dumps.content_sums, scratch_folder(spark, "skipped"))
+    return dumps.describe_tensors(
+        tensors, _DUMP, "n_values", "well_formed", "abs_sum", "last_item_abs_sum"
     )
-    return dumps.describe_tensors(tensors, _DUMP)
 
 
 def check_dump_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches whose tensors disagree on the number of items or do not fill their shape."""
-    return dumps.misaligned_batches(
-        load_tensors(read_table(spark, data_dir, "dump_files"), _DUMP), _DUMP
-    )
+    files = read_table(spark, data_dir, "dump_files")
+    return dumps.misaligned_batches(load_tensors(files, _DUMP, dumps.shape_only), _DUMP)
 
 
 def align_dumps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,8 +77,6 @@ def test_headers_are_capitalised_word_by_word():
     assert text.display_header("network+server_send/recv time") == "Network+server Send/recv Time"
 
 
-def test_interleaving_is_row_major(spark):
-    doubled = F.transform("x", lambda value: value * 2)
-    assert evaluate(
-        spark, tensors.interleave([F.col("x"), doubled]), "array<int>", [[1, 5]]
-    ) == [[1, 2, 5, 10]]
+def test_a_checksum_weighs_each_value_by_its_place(spark):
+    found = evaluate(spark, tensors.checksum(F.col("x")), "array<double>", [[1, -5], [-5, 1], []])
+    assert found == [11, 7, 0]

@@ -1,20 +1,22 @@
 import csv
 import json
+from dataclasses import replace
 from pathlib import Path
 
+import numpy as np
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from panelwright.models.baselines import RepeatLastPeriod
-from panelwright.operators import dumps, results
+from panelwright.operators import dumps, results, runs
+from panelwright.operators.preprocessing import model_columns
 from panelwright.operators.scoring import score_examples
 from panelwright.plans import serving
 from panelwright.plans.evaluate import scaled_chunks
 from panelwright.plans.preprocess import preprocess
 from panelwright.presets import PRICING
 from panelwright.queries.inputs import serving_scalers
-from panelwright.sources.dumps import read_dump_folder, write_dump
+from panelwright.sources.dumps import read_dump_folder, write_dump_files
 from panelwright.sources.ledger import Ledger, read_loads
 from panelwright.sources.reports import publish_predictions
 from panelwright.sources.requests import read_requests
@@ -34,33 +36,76 @@ def csv_lines(folder: Path) -> list[dict[str, str]]:
 
 
 def test_a_dump_holds_what_was_scored_and_is_never_written_over(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("panelwright.sources.dumps.ITEMS_PER_FILE", 20)
+    monkeypatch.setattr(serving, "ITEMS_PER_FILE_WITH_INPUTS", 20)
     panel = tiny_panel(spark).withColumn("name", F.ascii("name") + 2**60)
     chunks = scaled_chunks(panel, TINY, "test")
     model = RepeatLastPeriod(3)
-    serving.dump_scores(model, chunks, TINY, "name", str(tmp_path), batch_size=5, with_inputs=True)
+    config = replace(TINY, features=TINY.features[:3])
+    serving.dump_scores(
+        model, chunks, config, "name", str(tmp_path), 5, with_inputs=True, float_type="float64"
+    )
 
     items = serving.load_items(read_dump_folder(spark, str(tmp_path)), TINY)
     scored = score_examples(chunks, TINY, model, ["name"], scaled=True, with_history=True)
     lists = ["targets", *TINY.quantile_names]
+    served = "transform(concat(past_targets, targets), z -> coalesce(z, 0)) AS inputs"
     assert_same_rows(
         items.selectExpr(
             "series_code AS name", "(batch_no * 5 + item_no) % 28 AS example", "inputs", *lists
         ),
-        scored.selectExpr("name", "example", "concat(past_targets, targets) AS inputs", *lists),
+        scored.selectExpr("name", "example", served, *lists),
     )
-    [last_file] = tmp_path.glob("kind=outputs/first_item=000000000040/part-*")
+    last_file = tmp_path / "outputs-000000000040.json"
     shapes = [batch["target__0"]["shape"] for batch in json.loads(last_file.read_text())["data"]]
     assert shapes == [[5, 3, 3]] * 3 + [[1, 3, 3]]
     with pytest.raises(FileExistsError):
         serving.dump_scores(model, chunks, TINY, "name", str(tmp_path))
 
 
-def test_a_batch_of_uneven_tensors_is_not_dumped(spark, tmp_path):
-    lists = ", ".join(f"{name} array<double>" for name in ["targets", *TINY.quantile_names])
-    scored = frame(spark, f"id bigint, item_no bigint, {lists}", [(0, 0, [1.0], *[[1.0] * 3] * 3)])
-    with pytest.raises(PySparkException, match="more or fewer labels than items"):
-        write_dump(scored, TINY, str(tmp_path), "id", 4)
+def test_a_dump_with_inputs_has_all_eight_tensors_and_may_lack_labels(spark, tmp_path):
+    config = replace(TINY, features=TINY.features[:-1])
+    dataset = preprocess(tiny_panel(spark), config, str(tmp_path / "dataset"), with_csv=False)
+    chunks, folder = dataset.model_chunks("test", model_columns(config)), tmp_path / "dump"
+    serving.dump_scores(
+        RepeatLastPeriod(3), chunks, config, "id", str(folder), with_inputs=True, with_labels=False
+    )
+    names = [f"{kind}-000000000000.json" for kind in ("ids", "inputs", "outputs")]
+    assert sorted(path.name for path in folder.iterdir()) == names
+    tensors = serving.load_tensors(read_dump_folder(spark, str(folder)), [], dumps.shape_only)
+    last_inputs = tensors.where("kind = 'inputs' AND batch_no = 1 AND well_formed")
+    assert rows(last_inputs, "tensor_name", "shape", "dtype") == [
+        ("id__7", [20, 9, 1], "int64"),
+        ("k_cat__2", [20, 9, 1], "int64"),
+        ("k_cont__3", [20, 9, 1], "float32"),
+        ("o_cat__4", [20, 9, 1], "int64"),
+        ("o_cont__5", [20, 1], "float64"),
+        ("s_cat__0", [20, 9, 1], "int64"),
+        ("s_cont__1", [20, 9, 1], "float32"),
+        ("target__6", [20, 9, 1], "float32"),
+    ]
+
+
+def test_a_batch_of_uneven_tensors_is_not_dumped(tmp_path):
+    batch = {"ids": {"ids": np.zeros((2, 1), int)}, "labels": {"target__0": np.zeros((1, 3, 3))}}
+    with pytest.raises(ValueError, match="differ in their number of items"):
+        write_dump_files(tmp_path.as_uri(), 0, [batch])
+    assert not list(tmp_path.iterdir())
+
+
+# Each ending is made up, to follow a whole JSON value as if the document went on.
+@pytest.mark.parametrize("ending", [',"x":2', ',"value":{"val_loss":9}', '],"x":[2', ",{}", "}"])
+def test_every_reader_skips_and_reports_json_with_more_after_it(spark, ending):
+    dump = [("ids-000000000000.json", dump_body("ids", [1, 1]) + ending)]
+    parsed = dumps.parse_dump_files(frame(spark, "file_name string, body string", dump), [])
+    assert rows(dumps.skipped_files(parsed, []), "reason") == [("unreadable",)]
+
+    files = frame(spark, SCHEMAS["result_files"], [(1, 1, "x", "a.json", '[{"a":"1"}]' + ending)])
+    assert rows(results.read_records(files), "file_id") == []
+    assert rows(results.skipped_input(files), "reason") == [("not records of text",)]
+
+    lines = frame(spark, SCHEMAS["run_logs"], [(1, 1, None, "5", '{"loss":1}' + ending)])
+    assert rows(runs.list_metrics(runs.parse_log(lines))) == []
+    assert runs.unreadable_lines(runs.parse_log(lines)).count() == 1
 
 
 # These documents are made up, and each is broken on purpose.
@@ -117,7 +162,7 @@ def test_measuring_dumps_reports_what_it_skipped(spark, odd_tables, tmp_path):
 
 
 def test_requests_hold_each_label_once_per_quantile(spark, tmp_path):
-    dataset = preprocess(tiny_panel(spark), TINY, str(tmp_path / "dataset")).with_stride(4)
+    dataset = preprocess(tiny_panel(spark), replace(TINY, stride=4), str(tmp_path / "dataset"))
     serving.export_requests(dataset, str(tmp_path / "requests"))
     requests = read_requests(spark, str(latest(spark, tmp_path / "requests")))
     request = requests.where("id = 1 AND example = 1").first()
