@@ -11,18 +11,28 @@ from pyspark.sql import functions as F
 
 from panelwright.config import DatasetConfig
 from panelwright.models.optimizer import TrainingSettings
-from panelwright.models.portable import PRECISIONS, PortableModel, export_model
+from panelwright.models.portable import PortableModel
 from panelwright.operators.preprocessing import model_columns
 from panelwright.operators.scaling import with_target_scaler
-from panelwright.plans import evaluate, ingest, preprocess, pricing, serving, standardize, train
+from panelwright.plans import (
+    evaluate,
+    inference,
+    ingest,
+    preprocess,
+    pricing,
+    serving,
+    standardize,
+    train,
+)
 from panelwright.presets import PRESETS, named_config
 from panelwright.queries import catalog
 from panelwright.session import build_session
 from panelwright.sources import files
-from panelwright.sources.checkpoints import ARCHITECTURES, load_checkpoint
+from panelwright.sources.checkpoints import ARCHITECTURES, load_checkpoint, require_state
 from panelwright.sources.csv import read_panel_csv
 from panelwright.sources.datasets import PreparedDataset
 from panelwright.sources.dumps import read_dump_folder
+from panelwright.sources.ledger import Ledger
 from panelwright.sources.raw_bars import bars_from_named_files, read_raw_bars, read_raw_folder
 from panelwright.sources.tables import SCHEMAS, read_result_folder
 from panelwright.streaming.bars import BarIngest, HourlyResample, PanelRefresh
@@ -62,9 +72,8 @@ def _land(spark: SparkSession, args: Namespace) -> None:
 
 def _standardize(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the hourly price panel of a raw store as CSV."""
-    return standardize.standardize(
-        spark, args.raw_store, args.output, args.series_key, role_columns=True, strict=args.strict
-    )
+    options = {"role_columns": True, "strict": args.strict, "carry_forward": args.carry_forward}
+    return standardize.standardize(spark, args.raw_store, args.output, args.series_key, **options)
 
 
 def _preprocess(spark: SparkSession, args: Namespace) -> None:
@@ -105,10 +114,17 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-def _export_model(spark: SparkSession, args: Namespace) -> None:
-    """Write a checkpoint as an ONNX file."""
-    model = load_checkpoint(spark, args.checkpoint)
-    files.write_bytes(spark, args.file, export_model(model, args.precision))
+def _forecast(spark: SparkSession, args: Namespace) -> None:
+    """Forecast later raw rows, or a prepared CSV split, from a checkpoint and its saved state."""
+    if args.csv:
+        forecasts = inference.forecast_csv_split(
+            spark, args.checkpoint, args.rows, args.state, args.results, args.export
+        )
+    else:
+        panel = spark.read.parquet(args.rows)
+        forecasts = inference.forecast_raw_rows(args.checkpoint, args.state, panel, args.results)
+    with Ledger(spark, f"{args.results}/forecasts").commit("forecasts") as path:
+        forecasts.write.parquet(path)
 
 
 def _export_requests(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -123,10 +139,10 @@ def _dump(spark: SparkSession, args: Namespace) -> None:
         model = PortableModel(files.read_bytes(spark, args.model), dataset.config)
     else:
         model = load_checkpoint(spark, args.model)
+        require_state(model, dataset.state)
     chunks = dataset.model_chunks("test", model_columns(dataset.config))
-    serving.dump_scores(
-        model, chunks, dataset.config, "id", args.dump, args.batch_size, args.with_inputs
-    )
+    kinds = {"with_inputs": args.with_inputs, "with_labels": not args.without_labels}
+    serving.dump_scores(model, chunks, dataset.config, "id", args.dump, args.batch_size, **kinds)
 
 
 def _dump_metrics(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -184,7 +200,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(_import_raw, "folder raw_store").add_argument("--venue", required=True)
     add(_land, "responses store")
-    add(_standardize, "raw_store output", keyed).add_argument("--strict", action="store_true")
+
+    command = add(_standardize, "raw_store output", keyed)
+    command.add_argument("--strict", action="store_true", help="refuse conflicting bars")
+    command.add_argument("--carry-forward", action="store_true", help="gaps hold the last price")
+
     add(_preprocess, "panel dataset", config).add_argument("--csv", action="store_true")
     add(_prepare, "raw_store workspace", config, keyed, stamped)
 
@@ -204,14 +224,16 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--bars", help="Parquet files of new bars")
     command.add_argument("--responses", help="Parquet files of new feed responses")
 
-    add(_export_model, "checkpoint file").add_argument(
-        "--precision", choices=PRECISIONS, default="fp32"
-    )
+    command = add(_forecast, "checkpoint state rows results")
+    command.add_argument("--csv", action="store_true", help="the rows are a prepared split")
+    command.add_argument("--export", action="store_true", help="with --csv, also write CSV files")
+
     add(_export_requests, "dataset output")
 
     command = add(_dump, "dataset model dump")
     command.add_argument("--batch-size", type=int, default=64)
     command.add_argument("--with-inputs", action="store_true")
+    command.add_argument("--without-labels", action="store_true")
 
     add(_dump_metrics, "dataset dump output")
     add(_summarize, "experiments params output")

@@ -88,6 +88,17 @@ def stitch(scored: DataFrame, keys: Sequence[str], example: str, stride: int = 1
     return heads.union(tails).select(*keys, _step(example, F.col("_place") + 1, stride), "target")
 
 
+def joint_chart(
+    scored: DataFrame, keys: Sequence[str], example: str, quantiles: Sequence[str], stride: int = 1
+) -> DataFrame:
+    """``realign`` and ``stitch`` as one ``value`` by ``step`` and ``label``, such as targets."""
+    predicted = realign(scored, example, quantiles, stride)
+    actual = stitch(scored, keys, example, stride)
+    return predicted.select(*keys, "step", "label", F.col("forecast").alias("value")).union(
+        actual.select(*keys, "step", F.lit("targets"), "target")
+    )
+
+
 def fan_chart(scored: DataFrame, quantiles: Sequence[str]) -> DataFrame:
     """History and horizon of each example on one axis, on which ``step`` 0 ends the history.
 

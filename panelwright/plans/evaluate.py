@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from panelwright.config import DatasetConfig
 from panelwright.models.batches import Model
 from panelwright.models.forecaster import TrainedModel
-from panelwright.operators import forecasts, metrics, timings
+from panelwright.operators import forecasts, metrics
 from panelwright.operators.examples import chunk_rows
 from panelwright.operators.features import non_finite_to_null
 from panelwright.operators.runs import FINAL_LABEL
 from panelwright.operators.scaling import fit_scalers, with_target_scaler
-from panelwright.operators.scoring import score_examples, score_losses, time_scoring
+from panelwright.operators.scoring import score_examples, score_losses
 from panelwright.operators.splits import split_panel
 from panelwright.session import materialize
-from panelwright.sources.checkpoints import load_checkpoint, require_fit
-from panelwright.sources.datasets import PreparedDataset
+from panelwright.sources.checkpoints import load_checkpoint, require_fit, require_state
+from panelwright.sources.datasets import PreparedDataset, write_by_series
 from panelwright.sources.ledger import Ledger
 from panelwright.sources.reports import publish_predictions
 from panelwright.sources.run_logs import RunLog
@@ -118,16 +118,25 @@ def evaluate_dataset(
     """Like ``evaluate``, for any checkpoint and the test split of a prepared data set."""
     spark = dataset.blocks.sparkSession
     model = load_checkpoint(spark, checkpoint, wait_seconds)
+    require_state(model, dataset.state)
     chunks = dataset.model_chunks("test", model.forecaster.columns)
     return report_risk(chunks, dataset.config, model, RunLog(spark, f"{results}/logs"))
 
 
 def forecast_test_split(
-    dataset: PreparedDataset, model: Model, columns: Sequence[str]
+    dataset: PreparedDataset,
+    model: Model,
+    columns: Sequence[str],
+    keep: Sequence[str] = (),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """``forecast_rows`` for a prepared test split, with each series' key as text in ``series``."""
-    chunks = dataset.state.with_series_name(dataset.model_chunks("test", columns), "first_example")
-    return forecast_rows(chunks, dataset.config, model, ["series"])
+    """``forecast_rows`` for a prepared test split, with each series' key as text in ``series``.
+
+    ``keep`` names further columns of a series, and ``carry`` stored columns of the forecast rows.
+    """
+    chunks = dataset.model_chunks("test", [*columns, *carry])
+    named = dataset.state.with_series_name(chunks, "first_example")
+    return forecast_rows(named, dataset.config, model, ["series", *keep], carry)
 
 
 def export_forecasts(dataset: PreparedDataset, model: TrainedModel, results: str) -> None:
@@ -136,6 +145,7 @@ def export_forecasts(dataset: PreparedDataset, model: TrainedModel, results: str
     The charts are two Parquet tables. ``fan`` has every example's history and band. ``joint`` has
     each series' targets and its forecasts of all lead times on one axis.
     """
+    require_state(model, dataset.state)
     config = dataset.config
     names = config.quantile_names
     chunks = dataset.model_chunks("test", model.forecaster.columns)
@@ -143,21 +153,7 @@ def export_forecasts(dataset: PreparedDataset, model: TrainedModel, results: str
     table = forecasts.horizon_columns(scored, names, config.shape.horizon)
     publish_predictions(table, ["id"], "example", f"{results}/predictions")
 
-    predicted = forecasts.realign(scored, "example", names, config.stride)
-    actual = forecasts.stitch(scored, ["id"], "example", config.stride)
-    joint = predicted.union(actual.select("id", "step", F.lit("targets"), "target"))
+    joint = forecasts.joint_chart(scored, ["id"], "example", names, config.stride)
     with Ledger(scored.sparkSession, f"{results}/charts").commit("charts") as path:
         forecasts.fan_chart(scored, names).write.parquet(f"{path}/fan")
-        joint.withColumnRenamed("forecast", "value").write.parquet(f"{path}/joint")
-
-
-def measure_speed(
-    chunks: DataFrame, config: DatasetConfig, model: Model, batch_sizes: Sequence[int]
-) -> DataFrame:
-    """Score all chunks at each ``batch_size``, and report one core's throughput and latency."""
-    laps = materialize(time_scoring(chunks, config, model, batch_sizes))
-    report = (
-        timings.summarize_throughput(laps)
-        .join(timings.tail_latency(laps).drop("n_laps"), "run_id")
-    )
-    return report.withColumnRenamed("run_id", "batch_size")
+        write_by_series(joint, ["id"], "step", f"{path}/joint")

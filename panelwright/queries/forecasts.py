@@ -8,6 +8,7 @@ from panelwright.operators import forecasts, metrics
 from panelwright.operators.joins import lookup
 from panelwright.queries.inputs import serving_scalers
 from panelwright.session import scratch_folder
+from panelwright.sources.datasets import write_by_series
 from panelwright.sources.reports import publish_metrics, publish_predictions
 from panelwright.sources.tables import read_table
 
@@ -67,6 +68,14 @@ def stitch_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.unscale(scaled, ["target"]).select("series_id", "step", "target")
 
 
+def joint_chart_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table behind each series' joint chart: actual values and all lead times on one axis."""
+    scored = _with_scalers(spark, data_dir)
+    chart = forecasts.joint_chart(scored, ["series_id", "mean", "scale"], "example_no", _NAMES)
+    path = f"{scratch_folder(spark, 'charts')}/joint"
+    return write_by_series(forecasts.unscale(chart, ["value"]), ["series_id"], "step", path)
+
+
 def fan_chart_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table behind each example's fan chart: history, actual values and the quantile band."""
     chart = forecasts.fan_chart(_with_scalers(spark, data_dir), _NAMES)

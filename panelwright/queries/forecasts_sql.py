@@ -44,6 +44,11 @@ SELECT series_id, example_no + horizon - 1 AS step, target FROM points
 QUALIFY horizon = 1 OR example_no = max(example_no) OVER (PARTITION BY series_id)
 """
 
+JOINT_CHART_TABLE = f"""
+SELECT series_id, step, label, forecast AS value FROM ({REALIGN_HORIZONS})
+UNION ALL SELECT series_id, step, 'targets', target FROM ({STITCH_TARGETS})
+"""
+
 FAN_CHART_TABLE = f"""
 WITH {POINTS}, history AS (
     SELECT series_id, example_no, unnest(range(-167, 1))::INT AS step,
