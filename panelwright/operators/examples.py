@@ -125,20 +125,27 @@ def generate_examples(
 ) -> DataFrame:
     """Let a user's ``generator`` turn each series into any number of examples.
 
-    It gets the distinct rows of one series in time order, and yields mappings that fit ``schema``.
-    Each example names a time in its field ``anchor`` and may depend only on rows within ``reach``
-    of that time. A series longer than ``span`` can then be given out in overlapping stretches,
-    with the same result as if the generator had seen it whole.
+    It gets the distinct rows of one series in time order, each with its ``position`` in the series
+    and the ``series_length``, and yields mappings that fit ``schema``. Each example names a time in
+    its field ``anchor`` and may depend only on rows within ``reach`` of that time. A series longer
+    than ``span`` can then be given out in overlapping stretches, with the same result as if the
+    generator had seen it whole. An anchor outside the times that it was given is an error.
     """
     output = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(schema)])
     layout = to_arrow_schema(output)
 
     def run(group: tuple, stretch: pa.Table) -> pa.Table:
         *series, stretch_no = (value.as_py() for value in group)
-        made = generator(stretch.drop_columns("_stretch").sort_by(time).to_pandas())
+        given = stretch.drop_columns("_stretch").sort_by(time).to_pandas()
+        earliest, latest = given[time].iloc[[0, -1]]
+        made = list(generator(given))
+        if not all(earliest <= example[anchor] <= latest for example in made):
+            raise ValueError(f"An example's {anchor} is not from {earliest} to {latest}")
         own = (example for example in made if example[anchor] // span == stretch_no)
         return pa.Table.from_pylist([dict(zip(keys, series), **example) for example in own], layout)
 
     first, last = (F.floor((F.col(time) + offset) / span) for offset in (-reach, reach))
-    stretches = rows.distinct().withColumn("_stretch", F.explode(F.sequence(first, last)))
+    block = time_block(rows, time)
+    placed = number_rows(rows.distinct(), keys, [time], "position", block, total="series_length")
+    stretches = placed.withColumn("_stretch", F.explode(F.sequence(first, last)))
     return spread(stretches, *keys, "_stretch").groupBy(*keys, "_stretch").applyInArrow(run, output)

@@ -3,6 +3,7 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from panelwright.config import ExampleShape
@@ -75,6 +76,22 @@ def test_a_generator_sees_enough_of_each_stretch_and_no_example_twice(spark):
     assert rows(made, "at", "near") == [(t, min(t + 24, 33 - t, 7)) for t in range(-20, 30)]
 
 
+def test_a_generator_can_count_along_a_whole_series_but_not_leave_it(spark):
+    def made(generator):
+        table = frame(spark, "name string, t bigint", [("a", 3 * t) for t in range(20)] * 2)
+        schema = "at bigint, to_go bigint"
+        found = examples.generate_examples(table, ["name"], "t", generator, schema, "at", 0, span=7)
+        return rows(found, "at", "to_go")
+
+    def every_eighth(stretch):
+        chosen = stretch[stretch["position"] % 8 == 0].itertuples()
+        return ({"at": row.t, "to_go": row.series_length - row.position} for row in chosen)
+
+    assert made(every_eighth) == [(0, 20), (24, 12), (48, 4)]
+    with pytest.raises(PythonException, match="at is not from"):
+        made(lambda stretch: [{"at": 1000}])
+
+
 def test_a_draw_keeps_all_when_negative_and_fails_when_too_large(spark):
     keys = frame(
         spark,
