@@ -18,6 +18,7 @@ The blocks are stored bucketed, so the texts are never shuffled.
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -48,9 +49,18 @@ BLOCK_BYTES = 16 * 2**20
 
 _BUCKETS_PER_PARTITION = 4
 _CHUNKS_PER_CALL = 4096
+_SLICE_BYTES = 2**20
 _MAX_TABLE_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 
 
+class _CodedTexts(NamedTuple):
+    """Some texts as the ``codes`` of their chunks end to end, with each text's ``bounds``."""
+
+    doc_ids: pa.Array
+    codes: np.ndarray
+    bounds: np.ndarray
+
+
 def encode_by_chunks(
     documents: DataFrame, split: Splitter, segment: Segmenter, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -95,17 +105,28 @@ def _store_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
     return blocks
 
 
-def _code_chunks(block: pa.Table, split: Splitter) -> tuple[pa.Table, pa.ChunkedArray, np.ndarray]:
-    """A block in row order, its chunks as codes into the distinct ones, and each text's bounds."""
-    block = block.sort_by("row")
-    parts = [split(batch["text"]) for batch in slices(block.to_batches(), 2**20)]
-    coded = pa.chunked_array([chunks for chunks, _ in parts]).combine_chunks().dictionary_encode()
-    return block, coded, bounds_of(np.concatenate([np.diff(bounds) for _, bounds in parts]))
+def _code_chunks(block: pa.Table, split: Splitter) -> tuple[pa.Array, list[_CodedTexts]]:
+    """A block's distinct chunks, and its texts in row order as codes into them.
+
+    Small slices are coded on their own first, which keeps the work within the processor's cache.
+    """
+    if (np.diff(block["row"].to_numpy()) < 0).any():
+        block = block.sort_by("row")
+    parts, vocabularies = [], []
+    for batch in slices(block.to_batches(), _SLICE_BYTES):
+        chunks, bounds = split(batch["text"])
+        coded = chunks.dictionary_encode()
+        vocabularies.append(coded.dictionary)
+        parts.append(_CodedTexts(batch["doc_id"], np.array(coded.indices), bounds))
+    merged = pa.concat_arrays(vocabularies).dictionary_encode()
+    for part, start in zip(parts, bounds_of([len(own) for own in vocabularies])):
+        part.codes[:] = merged.indices.to_numpy()[start:][part.codes]
+    return merged.dictionary, parts
 
 
 def _requests(block: pa.Table, split: Splitter, buckets: int) -> pa.Table:
     """For each bucket, the block's distinct chunks in it and the steps between their codes."""
-    distinct = _code_chunks(block, split)[1].dictionary
+    distinct, _ = _code_chunks(block, split)
     homes = bucket_of(hash_each(distinct), buckets)
     codes = np.argsort(homes, kind="stable")
     starts = run_starts(homes[codes])
@@ -148,13 +169,18 @@ def _answers(requests: pa.Table, segment: Segmenter) -> pa.Table:
 
 
 def _join_by_position(block: pa.Table, answers: pa.Table, split: Splitter) -> pa.Table:
-    block, coded, text_bounds = _code_chunks(block, split)
-    ids = list_array(np.empty(0, np.int32), np.zeros(len(block) + 1, int))
-    if len(coded):
-        given = (unpack(p.as_py(), np.uint32, np.int32, np.int32) for p in answers["packet"])
-        steps, counts, values = zip(*given)
-        codes = np.concatenate([np.cumsum(own) for own in steps])
-        table = list_array(np.concatenate(values), bounds_of(np.concatenate(counts)))
-        by_chunk = table.take(np.argsort(codes)).take(coded.indices)
-        ids = list_array(by_chunk.values, by_chunk.offsets.to_numpy()[text_bounds])
-    return pa.table({"doc_id": block["doc_id"], "ids": ids})
+    _, parts = _code_chunks(block, split)
+    # Several workers share an executor's memory, so none may hold on to its hash tables' pages.
+    pa.default_memory_pool().release_unused()
+    given = [unpack(p.as_py(), np.uint32, np.int32, np.int32) for p in answers["packet"]]
+    steps, counts, values = zip([np.empty(0, np.int32)] * 3, *given)
+    codes = np.concatenate([np.cumsum(own, dtype=np.int64) for own in steps])
+    table = list_array(np.concatenate(values), bounds_of(np.concatenate(counts)))
+    table = table.take(np.argsort(codes))
+
+    def joined(part: _CodedTexts) -> pa.RecordBatch:
+        by_chunk = table.take(part.codes)
+        ids = list_array(by_chunk.values, by_chunk.offsets.to_numpy()[part.bounds])
+        return pa.record_batch({"doc_id": part.doc_ids, "ids": ids})
+
+    return pa.Table.from_batches([joined(part) for part in parts])
