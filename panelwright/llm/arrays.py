@@ -9,11 +9,11 @@ import xxhash
 import zstandard
 from pyspark import TaskContext
 
-WHITESPACE = b" \t\n\v\f\r"
 # For ``split_words``: a word is a run of anything but white space.
-NON_SPACE = bytes(byte not in WHITESPACE for byte in range(256))
+NON_SPACE = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_SHORTEST_PLANE = 128
 
 
 def slices(batches: Iterable[pa.RecordBatch], text_size: int) -> Iterator[pa.RecordBatch]:
@@ -114,8 +114,16 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
 def pack(*columns: np.ndarray) -> bytes:
     """Integer arrays as one compressed value, a fraction of the size of a row for each item."""
     lengths = np.array([len(column) for column in columns], "<u8")
-    planes = (column.view(np.uint8).reshape(-1, column.itemsize).T for column in columns)
-    return zstandard.compress(b"".join(part.tobytes() for part in (lengths, *planes)), 1)
+    size = sum(part.nbytes for part in (lengths, *columns))
+    frame = zstandard.ZstdCompressor(level=1).compressobj(size)
+    output = [frame.compress(lengths.tobytes())]
+    for column in columns:
+        # The bytes of one significance are alike, so each plane of them is coded on its own.
+        for plane in column.view(np.uint8).reshape(-1, column.itemsize).T:
+            output.append(frame.compress(plane.tobytes()))
+            if len(plane) >= _SHORTEST_PLANE:
+                output.append(frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    return b"".join([*output, frame.flush()])
 
 
 def unpack(packet: bytes, *dtypes: type) -> list[np.ndarray]:
