@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwright.llm.arrays import WHITESPACE, bucket_of, hash_words, scramble, split_words
+from panelwright.llm.arrays import NON_SPACE, bucket_of, hash_words, scramble, split_words
 from panelwright.llm.frames import bounded_sample, identified_texts
 from panelwright.llm.hashed_models import count_features, sum_weights
 from panelwright.operators.ordering import number_rows
@@ -22,10 +22,11 @@ BUCKETS = 10_000
 # Weights are those of a passage of so many tokens, or length alone would decide the ranking.
 PASSAGE_TOKENS = 128
 
-# White space, then letters and digits, then punctuation: a token is a run of one of the last two.
-_CLASSES = bytes(
-    0 if byte in WHITESPACE else 1 if byte > 127 or chr(byte).isalnum() else 2 for byte in range(256)
-)
+_HELD_OUT_ONE_IN = 5
+# The share of labelled documents beyond the "end" of their class.
+_TAIL = 0.05
+# A token is a run of letters and digits (class 1), or of punctuation (class 2).
+_CLASSES = bytes(NON_SPACE[b] * (1 if b > 127 or chr(b).isalnum() else 2) for b in range(256))
 _DITTO, _BEGIN = np.uint64(1), np.uint64(2)
 
 
@@ -48,11 +49,11 @@ def fit_log_ratios(target: DataFrame, raw: DataFrame) -> np.ndarray:
 
     The target's model is smoothed towards the raw one, so an empty target gives all zeros.
     """
-    texts = [rows.select("text", F.lit(label).alias("label")) for label, rows in [("t", target), ("r", raw)]]
-    counts = count_features(texts[0].union(texts[1]), token_ngrams, BUCKETS)
-    in_raw = counts.get("r", np.zeros(BUCKETS)) + 1.0
+    both = target.select("text", F.lit("target").alias("label"))
+    counts = count_features(both.union(raw.select("text", F.lit("raw"))), token_ngrams, BUCKETS)
+    in_raw = counts.get("raw", np.zeros(BUCKETS)) + 1.0
     in_raw /= in_raw.sum()
-    in_target = counts.get("t", np.zeros(BUCKETS)) + BUCKETS * in_raw
+    in_target = counts.get("target", np.zeros(BUCKETS)) + BUCKETS * in_raw
     return np.log(in_target / in_target.sum() / in_raw).round(12)
 
 
@@ -68,7 +69,7 @@ def importance_weights(documents: DataFrame, log_ratios: np.ndarray) -> DataFram
 
 
 def gumbel_top_k(weighted: DataFrame, k: int, seed: int = 0) -> DataFrame:
-    """Draw ``k`` of the rows of ``doc_id`` and ``log_weight``; add each one's ``rank``, ``selected``.
+    """Draw ``k`` rows of ``doc_id`` and ``log_weight``: add ``rank`` and ``selected`` to each.
 
     The noise is a hash of the id and ``seed``, so a retried task draws the same. Ranks count from
     0, with ties to the smaller id. A row with a null weight ranks last and is never selected.
@@ -92,23 +93,37 @@ def resample_by_quality(
     """Draw ``k`` documents that resemble those which ``labels`` gives a ``quality`` of 1.
 
     The target's model is fitted to at most ``max_target_documents`` of those, and the raw one to
-    all documents. Without ``k``, as many are drawn as seem good: the good share of the labels, or
-    all that are at least as likely under the target as under the raw model if they are more.
+    all documents. Without ``k``, as many are drawn as seem good: those whose weight is nearer to
+    the low end of good documents, a share of which is held out for this, than to the high end of
+    those labelled otherwise.
 
     Returns ``gumbel_top_k`` for every row with an id. Texts of any length count whole, and a null
     or blank one is never selected. Repeated rows take neighbouring ranks. Null labels and repeats
-    of a label are ignored. Without labels all weights are equal, so by default every text is
-    selected. No documents give no rows.
+    of a label are ignored. If no document is labelled bad, every text seems good. No documents give
+    no rows.
     """
     labels = labels.select("doc_id", (F.col("quality") == 1).alias("is_good")).dropna().distinct()
     labels = materialize(labels.join(documents.select("doc_id"), "doc_id", "semi"))
-    examples = bounded_sample(labels.where("is_good"), "doc_id", max_target_documents)
+    is_example = F.col("is_good") & (F.pmod(F.hash("doc_id"), F.lit(_HELD_OUT_ONE_IN)) > 0)
+    examples = bounded_sample(labels.where(is_example), "doc_id", max_target_documents)
     texts = identified_texts(documents)
     target = texts.join(F.broadcast(examples.select("doc_id")), "doc_id", "semi")
     weighted = importance_weights(texts, fit_log_ratios(target, texts))
     if k is None:
-        good_share = labels.agg(F.avg(F.col("is_good").cast("int"))).first()[0] or 0
-        weight = F.col("log_weight")
-        total, likely = weighted.agg(F.count(weight), F.count_if(weight >= 0)).first()
-        k = max(round(good_share * total), likely)
+        k = _count_good(weighted, labels.where(~is_example))
     return gumbel_top_k(weighted, k, seed)
+
+
+def _count_good(weighted: DataFrame, held_out: DataFrame) -> int:
+    # Rounded weights have few distinct values, so their exact percentiles take little memory.
+    weight, is_good = F.round("log_weight"), F.col("is_good")
+    low_good, high_bad = (
+        weighted.join(held_out, "doc_id")
+        .agg(
+            F.percentile(F.when(is_good, weight), _TAIL),
+            F.percentile(F.when(~is_good, weight), 1 - _TAIL),
+        )
+        .first()
+    )
+    cut = -math.inf if high_bad is None else ((low_good or 0) + high_bad) / 2
+    return weighted.where(F.col("log_weight") >= cut).count()
