@@ -77,7 +77,7 @@ def cut_pieces(encoded: DataFrame, capacity: int, end_id: int) -> DataFrame:
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int, groups: int = 64, large_share: float = 0.125
+    pieces: DataFrame, capacity: int, groups: int = 64, large_share: float = 0.25
 ) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there, using few sequences.
 
@@ -115,7 +115,7 @@ def pack_pieces(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """A row per sequence: its ``ids`` end to end, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """A row per sequence: its ``ids`` end to end, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return (
         placed.groupBy("sequence_id")

@@ -64,7 +64,7 @@ class _Plan:
 
 
 def plan_packing(
-    counts: Mapping[int, int], capacity: int, groups: int = 64, large_share: float = 0.125
+    counts: Mapping[int, int], capacity: int, groups: int = 64, large_share: float = 0.25
 ) -> list[Run]:
     """Place ``counts[length]`` pieces of every length into sequences of ``capacity``.
 
