@@ -25,7 +25,7 @@ _LICENSE_FILE = (
     r"(?i)^(?:(?:un)?licen[sc]e|copying)(?:[-_][\w-]+(?:\.\d+)*)?(?:\.(?:txt|md|rst|lesser|lib))?$"
 )
 _CUE = r"(?i)licen[sc]e|copyright|rights reserved|public domain|redistribut|cc0"
-_COMMENT_MARK = r"(?:#+|//+|/\*+|\*+/?|--+|;+|<!--)"
+_COMMENT_MARK = r"(?:#+|//+|\*+|--+|;+)"
 _COMMENT_BLOCK = (
     rf"(?m)(?:^[ \t]*+{_COMMENT_MARK}.*+\R?)++|(?s:/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z))"
 )
@@ -52,7 +52,8 @@ def scan_licenses(
     row gets its own result, also if it is repeated or its id is null. No files give no rows.
     """
     steps = F.filter(F.split("path", r"[/\\]"), lambda step: ~step.isin("", "."))
-    is_license_file = F.coalesce(F.try_element_at(steps, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False))
+    name = F.coalesce(F.try_element_at(steps, F.lit(-1)), F.lit(""))
+    is_license_file = name.rlike(_LICENSE_FILE)
     described = fill_cores(files.select("doc_id", "repo", "path", "text")).select(
         "doc_id",
         "repo",
@@ -76,7 +77,9 @@ def scan_licenses(
         F.when(has_own, F.coalesce("license", F.lit(UNRECOGNISED)))
         .otherwise(F.col("nearest.license"))
         .alias("license"),
-        F.when(has_own, F.col("similarity")).otherwise(F.col("nearest.similarity")).alias("similarity"),
+        F.when(has_own, F.col("similarity"))
+        .otherwise(F.col("nearest.similarity"))
+        .alias("similarity"),
         F.when(has_own, "own").when(inherits, "inherited").alias("origin"),
         F.when(inherits, F.array_join("nearest.ancestor", "/")).alias("license_directory"),
     )
@@ -161,7 +164,8 @@ def _best_matches(
         .withColumn("similarity", F.round(F.col("agreement") / F.col("length"), 6))
         .where(F.col("similarity") >= threshold)
     )
-    best_first = F.struct(F.col("license") == RESERVED, -F.col("agreement"), "license", "similarity")
+    is_reservation = F.col("license") == RESERVED
+    best_first = F.struct(is_reservation, -F.col("agreement"), "license", "similarity")
     best = products.groupBy("notice").agg(F.min(best_first).alias("best"))
     return best.select("notice", "best.license", "best.similarity")
 
