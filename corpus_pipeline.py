@@ -21,8 +21,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the documents that are surely in one of the languages that ``lang`` labels.
 
     The labels train the text model and are no evidence for their own document, so one with a null
-    ``lang`` or ``source`` is judged like any other. Texts without letters and null ids go. Rows that
-    share an id stay if one of them does. If nothing is labelled, nothing can be judged and all stay.
+    ``lang`` or ``source`` is judged like any other. Texts without letters and null ids go. Rows
+    that share an id stay if one of them does. Without any label nothing can be judged: all stay.
     """
     model = fit_text_model(docs)
     if len(model.languages) == 1:

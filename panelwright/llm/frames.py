@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwright.session import SHUFFLE_PARTITIONS, is_small, materialize
+from panelwright.session import SHUFFLE_PARTITIONS, fits_broadcast, materialize
 from panelwright.sources.tables import table_path
 
 _SALT = "_salt"
@@ -37,7 +37,7 @@ def attach(
     ``salt_by`` into as many parts as there are partitions, and its table row is copied only to
     the parts that occur, so rare keys cost nothing extra. ``rows`` are then read twice.
     """
-    if is_small(table):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(salt_by), F.lit(shuffle_width(rows))))
     copies = salted.select(*on, _SALT).distinct().join(table, list(on))

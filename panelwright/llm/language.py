@@ -74,7 +74,7 @@ def fit_text_model(labelled: DataFrame) -> TextModel:
 
 
 def document_evidence(documents: DataFrame) -> DataFrame:
-    """Plain documents as records to identify: they declare nothing, and their source is the host."""
+    """Plain documents as records to identify: they declare nothing, and the source is the host."""
     nothing = F.lit(None).cast("string")
     return documents.select(
         "doc_id", "text", nothing.alias("declared"), F.col("source").alias("host")
@@ -148,11 +148,13 @@ def identify_languages(
         _most_probable(F.col("vote"), languages).alias("text_language"),
     )
     accepted = (F.col("language") != UNDETERMINED) & (F.col("confidence") >= min_confidence)
-    return materialize(identified.select("keys.*", *identified.columns[1:], accepted.alias("accepted")))
+    # Stored, or a caller's filter would have the whole chain of priors copied into it.
+    stored = materialize(identified)
+    return stored.select("keys.*", *stored.columns[1:], accepted.alias("accepted"))
 
 
 def letter_trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of each letter byte with its two neighbours, in lower case, and each text's bounds.
+    """The bucket of each letter byte with its neighbours, in lower case, and each text's bounds.
 
     Whatever is not a letter counts as a space, as do the ends of a text.
     """
@@ -222,7 +224,8 @@ def _declaration_likelihood(
     """For each language, how often its records declare what this one declares."""
     known = languages[1:]
     seen = np.array([by_declared.get(name, np.zeros(len(languages))) for name in known])
-    expected = _DECLARATION_TRUST * np.eye(len(languages))[1:] + (1 - _DECLARATION_TRUST) / len(languages)
+    truthful = np.eye(len(languages))[1:]
+    expected = _DECLARATION_TRUST * truthful + (1 - _DECLARATION_TRUST) / len(languages)
     counts = seen.reshape(expected.shape) + strength * expected
     choices = [
         F.when(F.col("declared") == name, F.lit(likelihood.tolist()))

@@ -16,7 +16,7 @@ MARKER = "▁"
 
 _SPACE = ord(" ")
 # Texts on which a model shows whether its normaliser treats a word alone as it does in a text.
-_PROBES = ["one two", " one  two ", "one\t two\n three", "one  two　 three▁ four"]
+_PROBES = ["one two", " one  two ", "one\t two\n three", f"one\xa0 two\u3000 three{MARKER} four"]
 
 
 class SentencePieces:

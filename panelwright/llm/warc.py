@@ -11,7 +11,6 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from pyspark.sql.types import StructType
 from panelwright.llm.frames import attach, bounded_sample
 from panelwright.llm.warc_records import build_record, dictionary_frame, parse_archive
 from panelwright.session import materialize
-from panelwright.sources import files
+from panelwright.sources.files import claim_folder, task_file
 
 DICTIONARY_BYTES = 110 * 2**10
 # The dictionary is trained on the starts of a sample of the records: at most 32 MB.
@@ -37,7 +36,7 @@ _RECORDS_PER_BATCH = 512
 class _Archiver(NamedTuple):
     """Writes the pages of one task."""
 
-    folder: str
+    folder_uri: str
     date: str
     dictionary: bytes
     level: int
@@ -45,21 +44,17 @@ class _Archiver(NamedTuple):
 
     def write(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Fill one archive after another, and yield their index."""
-        task = TaskContext.get()
-        filesystem, folder = FileSystem.from_uri(self.folder)
         frames = self._frames(batches)
         for serial, first in enumerate(frames):
-            name = f"part-{task.partitionId():05d}-{serial:04d}.warc.zst"
-            draft = f"{folder}/.{name}.{task.taskAttemptId()}"
+            name = f"part-{TaskContext.get().partitionId():05d}-{serial:04d}.warc.zst"
             index = []
-            with filesystem.open_output_stream(draft, compression=None, buffer_size=2**20) as out:
+            with task_file(self.folder_uri, name) as out:
                 out.write(dictionary_frame(self.dictionary))
                 for page_id, frame in chain([first], frames):
                     index.append((page_id, name, out.tell(), len(frame)))
                     out.write(frame)
                     if out.tell() >= self.archive_bytes:
                         break
-            filesystem.move(draft, f"{folder}/{name}")
             columns = [pa.array(column) for column in zip(*index)]
             yield pa.record_batch(columns, ["page_id", "archive", "offset", "length"])
 
@@ -96,17 +91,12 @@ def write_warc(
     dictionary. A folder that is not empty raises ``FileExistsError``.
     """
     spark = pages.sparkSession
-    if files.list_names(spark, folder):
-        raise FileExistsError(f"{folder} is not empty")
-    filesystem, path = files.resolve(spark, folder)
-    filesystem.mkdirs(path)
-
+    uri = claim_folder(spark, folder)
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     pages = pages.where(F.col("page_id").isNotNull())
     pages = pages.select(F.col("page_id").cast("long"), "url", payload)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    location = filesystem.makeQualified(path).toUri().toASCIIString()
-    archiver = _Archiver(location, date, _train_dictionary(pages, date), level, archive_bytes)
+    archiver = _Archiver(uri, date, _train_dictionary(pages, date), level, archive_bytes)
 
     records = _with_originals(pages, min_revisit_bytes)
     ordered = records.sortWithinPartitions("page_id", "url", "payload")
@@ -147,11 +137,12 @@ def restore_pages(records: DataFrame) -> DataFrame:
 
 
 def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """Add the id and url of the page that each one revisits. Payloads move by page id, if at all."""
+    """Add the id and url of the page that each revisits. Payloads move by page id, if at all."""
     digest = F.when(F.length("payload") >= min_bytes, F.unhex(F.sha2("payload", 256)))
     keyed = pages.withColumn("digest", digest)
     large = materialize(keyed.select("page_id", "url", "digest")).where("digest IS NOT NULL")
-    last = F.max(F.struct(F.col("page_id").alias("original_id"), F.col("url").alias("original_url")))
+    page = F.struct(F.col("page_id").alias("original_id"), F.col("url").alias("original_url"))
+    last = F.max(page)
     groups = large.groupBy("digest").agg(last.alias("last"), F.min("page_id").alias("first_id"))
     originals = groups.where("first_id < last.original_id").select("digest", "last.*")
     copies = attach(large.drop("url"), originals, ["digest"], "page_id")
