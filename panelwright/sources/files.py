@@ -25,7 +25,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, path = resolve(spark, folder)
     if not filesystem.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
+    # Joined in the JVM, as a call for each name would dominate a long listing.
+    statuses = filesystem.listStatus(path)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(found.rpartition("/")[2] for found in listing.split("\0") if found)
 
 
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:

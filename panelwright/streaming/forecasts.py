@@ -17,6 +17,7 @@ from panelwright.functions.time import hour_number, hour_start
 from panelwright.models.batches import Model
 from panelwright.operators.scaling import with_target_scaler
 from panelwright.plans.evaluate import forecast_rows
+from panelwright.session import scratch_scope
 from panelwright.sources.ledger import Ledger, UpsertTable, read_loads
 from panelwright.streaming.deliveries import Inbox
 
@@ -84,9 +85,13 @@ class RollingForecast:
             .select(*keys, hour_number(self.time).alias("hour_no"), value.alias("value"))
         )
         histories = track_histories(readings.dropna(), keys, self.config.encoder_length)
-        return inbox.start(
-            histories.writeStream.outputMode("update").foreachBatch(self._upsert), self.workspace
-        )
+
+        def handle(touched: DataFrame, _: int) -> None:
+            with scratch_scope(touched.sparkSession):
+                self._upsert(touched)
+
+        writer = histories.writeStream.outputMode("update").foreachBatch(handle)
+        return inbox.start(writer, self.workspace)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current forecast of each series, one row per horizon."""
@@ -96,7 +101,7 @@ class RollingForecast:
         ledger = Ledger(spark, f"{self.workspace}/forecasts")
         return UpsertTable(ledger, schema, keys=self.config.id_columns, salt_by="horizon")
 
-    def _upsert(self, histories: DataFrame, _: int) -> None:
+    def _upsert(self, histories: DataFrame) -> None:
         """Score each full history as a chunk of one example whose labels are not known yet."""
         config = self.config
         shape = self.config.shape
