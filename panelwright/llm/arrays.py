@@ -56,7 +56,7 @@ def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
-def list_array(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """``values`` cut into lists at ``bounds``."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 

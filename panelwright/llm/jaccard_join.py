@@ -9,13 +9,17 @@ the others are seeded shuffles. All keep a bundle's shingles together, after the
 Shingles are compared by 64-bit hashes, and equal sets are joined as one.
 """
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelwright.llm.arrays import bounds_of, list_array, scramble
 from panelwright.llm.components import connected_components
-from panelwright.llm.frames import attach, select_documents
+from panelwright.llm.frames import attach, keep_documents
 from panelwright.llm.shingles import shared_shingles
 from panelwright.session import materialize
 
@@ -24,6 +28,8 @@ PIVOTS_PER_SET = 3
 # About how many sets make a cell. One task compares two cells.
 CELL_SETS = 256
 
+_PROFILE = ["n_shingles", "prefixes", "weights"]
+
 
 class SimilarPairs(NamedTuple):
     """All links between different sets, and the documents that have each set.
@@ -49,7 +55,8 @@ def near_duplicate_groups(
     A text of fewer words than a shingle is one shingle. A null, empty or blank text has none and
     links with nothing. Texts of any length count whole, and a pair exactly at the threshold links.
     Repeated rows are copies, and links are between ids, so rows that share an id connect their
-    groups. Rows with a null id are left out. An empty input gives an empty result.
+    groups. Rows with a null id are left out. An empty input gives an empty result. Other columns
+    are ignored, whatever their names.
     """
     index = _PrefixIndex(documents, shingle_words, percent, orders)
     first = connected_components(index.pivot_links())
@@ -62,10 +69,12 @@ def near_duplicate_groups(
     return index.label_documents(materialize(labels), "component_id")
 
 
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, shingle_words: int = 5, percent: int = 75
+) -> DataFrame:
     """The rows, with all their columns, whose id is the smallest of a near-duplicate group."""
     groups = near_duplicate_groups(documents, shingle_words, percent)
-    return select_documents(documents, groups.where("doc_id = component_id"))
+    return keep_documents(documents, groups, F.col("doc_id") == F.col("component_id"))
 
 
 def similar_pairs(
@@ -89,13 +98,14 @@ class _PrefixIndex:
         if not (0 < percent <= 100 and shingle_words >= 1 and orders >= 1):
             raise ValueError("Expected a percent from 1 to 100, and positive counts")
         self.percent = percent
-        self.documents, bundles = shared_shingles(documents, shingle_words)
-        self.sets = materialize(_profile_sets(bundles, percent, orders))
-        self.postings = self.sets.select("fingerprint", "doc_id", "n_shingles", F.inline("postings"))
+        self.documents = materialize(shared_shingles(documents, shingle_words, percent))
+        self.sets = materialize(_profile_sets(self.documents, percent, orders))
+        identity = ["fingerprint", "doc_id", "n_shingles"]
+        self.postings = self.sets.select(*identity, F.inline("postings"))
 
     def label_documents(self, labels: DataFrame, name: str) -> DataFrame:
         """Every document with the ``label`` of its set, or else its own id."""
-        labelled = attach(self.documents, labels, ["fingerprint"], "doc_id", "left")
+        labelled = attach(self.documents.drop("bundles"), labels, ["fingerprint"], "doc_id", "left")
         return labelled.select("doc_id", "n_shingles", F.coalesce("label", "doc_id").alias(name))
 
     def pivot_links(self) -> DataFrame:
@@ -108,7 +118,9 @@ class _PrefixIndex:
             F.col("fingerprint").alias("pivot"),
             F.col("n_shingles").alias("pivot_size"),
         )
-        lists = self.postings.groupBy("bundle").agg(F.min(pivot).alias("best"), F.count("*").alias("n"))
+        lists = self.postings.groupBy("bundle").agg(
+            F.min(pivot).alias("best"), F.count("*").alias("n")
+        )
         pivots = materialize(lists.where("n > 1").select("bundle", "n", "best.*"))
         best_first = Window.partitionBy("fingerprint").orderBy(F.desc("n"), "distance", "pivot")
         candidates = materialize(
@@ -120,7 +132,7 @@ class _PrefixIndex:
             .select("fingerprint", "pivot", F.row_number().over(best_first).alias("choice"))
             .where(F.col("choice") <= PIVOTS_PER_SET)
         )
-        profile = F.struct("doc_id", "n_shingles", "prefixes", "weights")
+        profile = F.struct("doc_id", *_PROFILE)
         others = self.sets.select(F.col("fingerprint").alias("pivot"), profile.alias("b"))
         own = self.sets.select("fingerprint", profile.alias("a"))
         pairs = attach(candidates, others, ["pivot"], "fingerprint").join(own, "fingerprint")
@@ -144,9 +156,10 @@ class _PrefixIndex:
             F.least("cell", "other").alias("cell_a"), F.greatest("cell", "other").alias("cell_b")
         )
         places = postings.groupBy("fingerprint", "cell", "label").agg(F.max("rest").alias("rest"))
-        profile = F.struct(F.col("label").alias("doc_id"), "n_shingles", "prefixes", "weights", "rest")
-        members = materialize(places.join(self.sets, "fingerprint").select("cell", profile.alias("a")))
-        half = attach(materialize(meetings.distinct()), members.toDF("cell_a", "a"), ["cell_a"], "cell_b")
+        profile = F.struct(F.col("label").alias("doc_id"), *_PROFILE, "rest")
+        members = places.join(self.sets, "fingerprint").select("cell", profile.alias("profile"))
+        members, meetings = materialize(members), materialize(meetings.distinct())
+        half = attach(meetings, members.toDF("cell_a", "a"), ["cell_a"], "cell_b")
         pairs = attach(half, members.toDF("cell_b", "b"), ["cell_b"], "cell_a")
         most = F.least("a.rest", "b.rest")
         return self._verified(
@@ -209,33 +222,48 @@ class _PrefixIndex:
         )
 
 
-def _profile_sets(bundles: DataFrame, percent: int, orders: int) -> DataFrame:
-    """A row per set: the ``weights`` of its bundles, and those in its ``prefixes`` by each order.
+def _profile_sets(described: DataFrame, percent: int, orders: int) -> DataFrame:
+    """A row per distinct set: the ``weights`` of its bundles, and its ``prefixes`` by each order.
 
     ``postings`` repeats the first prefix, with the ``rest`` of the shingles from each bundle on.
     """
-    keys = [F.col("frequency"), *(F.xxhash64("bundle", F.lit(seed)) for seed in range(1, orders))]
-    from_the_end = Window.partitionBy("fingerprint").rowsBetween(Window.unboundedPreceding, 0)
-    rests = {
-        f"rest_{order}": F.sum("weight").over(from_the_end.orderBy(key.desc(), F.desc("bundle")))
-        for order, key in enumerate(keys)
-    }
-
-    def prefix(rest: str, item: Column) -> Column:
-        return F.collect_list(F.when(100 * F.col(rest) >= percent * F.col("n_shingles"), item))
-
-    return (
-        bundles.withColumns(rests)
-        .groupBy("fingerprint", "doc_id", "n_shingles")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("bundle", "weight"))).alias("weights"),
-            F.array(*(prefix(rest, F.col("bundle")) for rest in rests)).alias("prefixes"),
-            prefix("rest_0", F.struct("bundle", F.col("rest_0").alias("rest"))).alias("postings"),
-        )
-        .where(F.size("postings") > 0)
+
+    def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for order in range(orders):
+                batch = batch.append_column(f"prefix_{order}", _prefixes(batch, percent, order))
+            yield batch
+
+    sets = (
+        described.where(F.size("bundles") > 0)
+        .groupBy("fingerprint", "n_shingles")
+        .agg(F.min("doc_id").alias("doc_id"), F.any_value("bundles").alias("bundles"))
+    )
+    names = [f"prefix_{order}" for order in range(orders)]
+    added = ", ".join(f"{name} array<struct<bundle: long, rest: long>>" for name in names)
+    return sets.mapInArrow(profile, f"{sets.schema.toDDL()}, {added}").select(
+        "fingerprint",
+        "doc_id",
+        "n_shingles",
+        F.map_from_arrays("bundles.bundle", "bundles.weight").alias("weights"),
+        F.array(*(f"{name}.bundle" for name in names)).alias("prefixes"),
+        F.col(names[0]).alias("postings"),
     )
 
 
+def _prefixes(sets: pa.RecordBatch, percent: int, order: int) -> pa.ListArray:
+    """Each set's prefix: under order 0 by rising frequency, and under the others by a hash."""
+    bundle, frequency, weight = (part.to_numpy() for part in sets["bundles"].flatten().flatten())
+    counts = sets["bundles"].value_lengths().to_numpy()
+    owner = np.repeat(np.arange(len(sets)), counts)
+    ranked = np.lexsort((bundle, scramble(bundle ^ order) if order else frequency, owner))
+    before = bounds_of(weight[ranked])
+    rest = before[np.cumsum(counts)][owner] - before[:-1]
+    is_in = 100 * rest >= percent * sets["n_shingles"].to_numpy()[owner]
+    entries = pa.StructArray.from_arrays([bundle[ranked][is_in], rest[is_in]], ["bundle", "rest"])
+    return list_array(entries, bounds_of(np.bincount(owner[is_in], minlength=len(sets))))
+
+
 def _relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Replace each ``label``, which few rows share, by its root."""
     joined = rows.join(components.withColumnRenamed("node", "label"), "label", "left")

@@ -7,18 +7,17 @@ tiny beside the texts and still gives every intersection size.
 
 Texts are read once and never move. Each block of them merges equal shingles before dealing them to
 buckets, so a shingle that a third of the corpus holds reaches its bucket once per block. There it
-names its *holder*: the document, or the group of the block's documents, that has it.
+names its *holder*: the document, or the group of the block's documents, that has it. The buckets
+answer each block with its holders' bundles.
 """
 
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from panelwright.llm.arrays import (
     bounds_of,
@@ -26,6 +25,7 @@ from panelwright.llm.arrays import (
     first_serial,
     hash_ngrams,
     hash_words,
+    list_array,
     pack,
     run_starts,
     scramble,
@@ -34,25 +34,20 @@ from panelwright.llm.arrays import (
     unpack,
 )
 from panelwright.llm.frames import identified_texts, shuffle_width
-from panelwright.session import fill_cores, materialize
+from panelwright.session import fill_cores, spread, task_count
 
 BLOCK_BYTES = 8 * 2**20
 
 _BUCKETS_PER_PARTITION = 8
 _FEWEST_BUCKETS = 256
-_MEMBER = "holder long, doc_id long, n_shingles long, fingerprint binary, is_alone boolean"
-
-
-class SharedShingles(NamedTuple):
-    """What documents have in common.
-
-    ``documents`` has ``doc_id``, ``n_shingles`` and the ``fingerprint`` of the set for every row.
-    ``bundles`` has the same for each distinct set and its smallest id, once for each of its
-    bundles, beside the ``bundle``, its ``frequency`` and its ``weight``.
-    """
-
-    documents: DataFrame
-    bundles: DataFrame
+# A block sends a ``packet`` to each bucket, and its list of ``documents`` through one of them.
+_LETTERS = "block long, bucket int, packet binary, documents binary"
+_DESCRIBED = """doc_id long, n_shingles long, fingerprint binary,
+    bundles array<struct<bundle: long, frequency: long, weight: long>>"""
+# The arrays in a packet to a bucket, in one back, and in a list of documents.
+_SHINGLES = (np.uint64, np.uint32, np.uint32)
+_BUNDLES = (np.uint32, np.uint64, np.int64, np.int64)
+_DOCUMENTS = (np.int64, np.int64, np.uint8, np.int64, np.uint32)
 
 
 class _Bundling:
@@ -69,7 +64,8 @@ class _Bundling:
 
         counts = np.diff(starts, append=len(shingles))
         members = _spans(starts[self.shared], counts[self.shared])
-        signatures = np.add.reduceat(scramble(holders[members]), bounds_of(counts[self.shared])[:-1])
+        member_bounds = bounds_of(counts[self.shared])
+        signatures = np.add.reduceat(scramble(holders[members]), member_bounds[:-1])
         self.signatures, firsts, self.bundles, self.weights = np.unique(
             signatures, return_index=True, return_inverse=True, return_counts=True
         )
@@ -96,35 +92,35 @@ def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     return sets
 
 
-def shared_shingles(documents: DataFrame, n: int, block_bytes: int = BLOCK_BYTES) -> SharedShingles:
-    """Find the bundles of ``n``-word shingles in all of ``documents``."""
+def shared_shingles(documents: DataFrame, n: int, percent: int) -> DataFrame:
+    """Describe each document's set of ``n``-word shingles.
+
+    Returns ``doc_id``, ``n_shingles``, a 128-bit ``fingerprint`` of the set, and its ``bundles``.
+    These are left out if they make up less than ``percent`` of the set.
+    """
     buckets = max(_FEWEST_BUCKETS, _BUCKETS_PER_PARTITION * shuffle_width(documents))
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         serial = first_serial()
-        for block in slices(batches, block_bytes):
+        for block in slices(batches, BLOCK_BYTES):
             dealt, holders = _deal_block(block, n, buckets, serial)
             serial += holders
             yield from dealt.to_batches()
 
+    def describe(letters: pa.Table) -> pa.Table:
+        return _describe_block(letters, percent)
+
     # Sorted, so that a retried task makes the same blocks and numbers its holders the same.
     texts = fill_cores(identified_texts(documents)).sortWithinPartitions("doc_id", "text")
-    found = (
-        texts.mapInArrow(deal, f"{_MEMBER}, bucket long, packet binary")
+    return (
+        texts.mapInArrow(deal, _LETTERS)
+        .repartitionById(task_count(texts), "bucket")
         .groupBy("bucket")
-        .applyInArrow(_bundle_bucket, f"{_MEMBER}, bundle long, frequency long, weight long")
-    )
-    found = materialize(found.groupBy(found.columns[:-1]).agg(F.sum("weight").alias("weight")))
-
-    identity = ["doc_id", "n_shingles", "fingerprint"]
-    members = found.where("bundle IS NULL").select("holder", *identity)
-    held = found.where("bundle IS NOT NULL").select("holder", "bundle", "frequency", "weight")
-    bundles = (
-        members.join(held, "holder")
-        .groupBy("n_shingles", "fingerprint", "bundle", "frequency", "weight")
-        .agg(F.min("doc_id").alias("doc_id"))
+        .applyInArrow(_bundle_bucket, _LETTERS)
+        .transform(spread, "block")
+        .groupBy("block")
+        .applyInArrow(describe, _DESCRIBED)
     )
-    return SharedShingles(found.where("is_alone").select(identity), bundles)
 
 
 def _spans(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -133,52 +129,87 @@ def _spans(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], counts) + np.arange(bounds[-1])
 
 
+def _pack_runs(starts: np.ndarray, dtypes: Sequence[type], *columns: np.ndarray) -> pa.Array:
+    """A packet for the stretch of ``columns`` from each of ``starts`` on."""
+    parts = (np.split(own.astype(dtype), starts)[1:] for own, dtype in zip(columns, dtypes))
+    return pa.array([pack(*stretch) for stretch in zip(*parts)], pa.binary())
+
+
+def _unpack_all(packets: pa.ChunkedArray, dtypes: Sequence[type]) -> tuple[np.ndarray, ...]:
+    """The number of entries in each packet, and then their columns end to end."""
+    parts = [unpack(packet.as_py(), *dtypes) for packet in packets]
+    columns = zip([np.empty(0, dtype) for dtype in dtypes], *parts)
+    return np.array([len(part[0]) for part in parts], np.int64), *map(np.concatenate, columns)
+
+
 def _deal_block(block: pa.RecordBatch, n: int, buckets: int, serial: int) -> tuple[pa.Table, int]:
-    """The documents of each of a block's holders, a packet for each bucket, and the holder count."""
+    """A block's letters and its number of holders, which count from ``serial``, documents first."""
     sets = [own for part in slices([block], 2**20) for own in shingle_sets(part["text"], n)]
     sizes = np.array([len(own) for own in sets])
-    alone = np.arange(len(sets), dtype=np.uint32)
-    found = _Bundling(np.concatenate(sets), np.repeat(alone, sizes), np.ones(sizes.sum(), np.uint8))
-
-    rows = np.concatenate([alone, found.member_holders])
-    row_holders = np.concatenate([alone, len(sets) + found.member_bundles])
-    members = {
-        "holder": serial + row_holders,
-        "doc_id": block["doc_id"].take(rows),
-        "n_shingles": sizes[rows],
-        "fingerprint": pa.array([xxhash.xxh3_128_digest(own) for own in sets]).take(rows),
-        "is_alone": row_holders < len(sets),
-        "bucket": bucket_of(scramble(serial + np.arange(len(rows))), buckets),
-    }
+    rows = np.arange(len(sets), dtype=np.uint32)
+    found = _Bundling(np.concatenate(sets), np.repeat(rows, sizes), np.ones(sizes.sum(), np.uint8))
 
     holders = found.first_holders
     holders[found.shared] = len(sets) + found.bundles
     homes = bucket_of(found.shingles, buckets)
     starts = run_starts(homes)
-    columns = (found.shingles, holders, found.frequencies.astype(np.uint32))
-    packed = [pack(*parts) for parts in zip(*(np.split(own, starts)[1:] for own in columns))]
-    packets = {
-        "holder": np.full(len(starts), serial),
-        "bucket": homes[starts],
-        "packet": pa.array(packed, pa.binary()),
-    }
-    dealt = pa.concat_tables([pa.table(members), pa.table(packets)], promote_options="default")
-    return dealt, len(sets) + len(found.signatures)
-
-
-def _bundle_bucket(bucket: pa.Table) -> pa.Table:
-    """Each holder's bundles with their weight in this bucket. Members of holders pass through."""
-    members = bucket.filter(bucket["packet"].is_null()).drop_columns(["bucket", "packet"])
-    packets = bucket.filter(bucket["packet"].is_valid())
-    columns = [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.uint32))]
-    for serial, packet in zip(packets["holder"].to_numpy(), packets["packet"].to_pylist()):
-        shingles, holders, documents = unpack(packet, np.uint64, np.uint32, np.uint32)
-        columns.append((shingles, serial + holders, documents))
-    found = _Bundling(*map(np.concatenate, zip(*columns)))
-    held = {
-        "holder": found.member_holders,
-        "bundle": found.signatures.view(np.int64)[found.member_bundles],
-        "frequency": found.frequencies[found.examples][found.member_bundles],
-        "weight": found.weights[found.member_bundles],
+    packets = _pack_runs(starts, _SHINGLES, found.shingles, holders, found.frequencies)
+
+    documents = pack(
+        block["doc_id"].to_numpy(),
+        sizes,
+        np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), np.uint8),
+        np.concatenate([rows, len(sets) + found.member_bundles]),
+        np.concatenate([rows, found.member_holders]),
+    )
+    anywhere = xxhash.xxh32_intdigest(documents) % buckets
+    letters = {
+        "block": pa.repeat(serial, len(starts) + 1),
+        "bucket": np.append(homes[starts], anywhere).astype(np.int32),
+        "packet": pa.concat_arrays([packets, pa.nulls(1, pa.binary())]),
+        "documents": [None] * len(starts) + [documents],
     }
-    return pa.concat_tables([members, pa.table(held)], promote_options="default")
+    return pa.table(letters), len(sets) + len(found.signatures)
+
+
+def _bundle_bucket(letters: pa.Table) -> pa.Table:
+    """Tell each block its holders' bundles, with the weight that they have in this bucket."""
+    asking = letters.filter(letters["packet"].is_valid()).sort_by("block")
+    counts, shingles, holders, documents = _unpack_all(asking["packet"], _SHINGLES)
+    serials = asking["block"].to_numpy()
+    found = _Bundling(shingles, np.repeat(serials, counts) + holders, documents)
+
+    order = np.argsort(found.member_holders)
+    holders, bundles = found.member_holders[order], found.member_bundles[order]
+    askers = np.searchsorted(serials, holders, side="right") - 1
+    starts = run_starts(askers)
+    facts = (found.signatures, found.frequencies[found.examples], found.weights)
+    packets = _pack_runs(starts, _BUNDLES, holders - serials[askers], *(f[bundles] for f in facts))
+    answers = asking.take(askers[starts]).set_column(2, "packet", packets)
+    return pa.concat_tables([answers, letters.filter(letters["packet"].is_null())])
+
+
+def _describe_block(letters: pa.Table, percent: int) -> pa.Table:
+    [documents] = letters["documents"].drop_null().to_pylist()
+    doc_ids, sizes, fingerprints, holders, rows = unpack(documents, *_DOCUMENTS)
+    _, *parts = _unpack_all(letters["packet"].drop_null(), _BUNDLES)
+    names = ["holder", "bundle", "frequency", "weight"]
+    held = pa.table([part.astype(np.int64) for part in parts], names)
+    held = held.group_by(names[:3], use_threads=False).aggregate([("weight", "sum")])
+    held = held.rename_columns({"weight_sum": "weight"}).sort_by("holder")
+
+    firsts, ends = (np.searchsorted(held["holder"], holders, side) for side in ("left", "right"))
+    weight_before = bounds_of(held["weight"].to_numpy())
+    shared = np.bincount(rows, weight_before[ends] - weight_before[firsts])
+    counts = (ends - firsts) * (100 * shared >= percent * sizes)[rows]
+    by_row = np.argsort(rows)
+    listed = held.take(_spans(firsts[by_row], counts[by_row]))
+    entries = pa.StructArray.from_arrays([listed[n].combine_chunks() for n in names[1:]], names[1:])
+    return pa.table(
+        {
+            "doc_id": doc_ids,
+            "n_shingles": sizes,
+            "fingerprint": [own.tobytes() for own in fingerprints.reshape(len(sizes), -1)],
+            "bundles": list_array(entries, bounds_of(np.bincount(rows, counts).astype(np.int64))),
+        }
+    )
