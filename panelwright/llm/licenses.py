@@ -30,7 +30,9 @@ _COMMENT_BLOCK = (
     rf"(?m)(?:^[ \t]*+{_COMMENT_MARK}.*+\R?)++|(?s:/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z))"
 )
 # What differs between copies of a licence, or is the same in many: holders and the disclaimer.
-_HOLDER = r"(?m)^\W*copyright\s+(?:\(c\)|©|\d).*?(?=all rights reserved|licen[sc]ed |released |$)"
+_HOLDER = (
+    r"(?m)^[^\w\n]*copyright +(?:\(c\)|©|\d).*?(?=all rights reserved|licen[sc]ed |released |$)"
+)
 _DISCLAIMER = r"(?s)\bth(?:is|e)\W+software\W+is\W+provided\b.*"
 
 
@@ -50,6 +52,7 @@ def scan_licenses(
 
     A null or empty text has no notice. A file with a null repo or path is in no directory. Each
     row gets its own result, also if it is repeated or its id is null. No files give no rows.
+    Other columns are ignored, whatever their names.
     """
     steps = F.filter(F.split("path", r"[/\\]"), lambda step: ~step.isin("", "."))
     name = F.coalesce(F.try_element_at(steps, F.lit(-1)), F.lit(""))
