@@ -11,8 +11,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Map each ``node`` to its ``root``, the smallest node that ``links`` connect it with.
 
     ``links`` has the two ends as its first columns. Roots and unlinked nodes get no row. The
-    number of rounds grows with the logarithm of a component's size, the number of edges never
-    grows, and each round is stored, so a lost executor repeats only its own tasks.
+    number of passes grows with the logarithm of a component's size, the number of edges never
+    grows, and each pass is stored, so a lost executor repeats only its own tasks.
     """
     ends = links.columns[:2]
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))

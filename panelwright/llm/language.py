@@ -109,7 +109,8 @@ def identify_languages(
     Texts of any length count whole. One that is null, empty or without letters is ``UNDETERMINED``
     with confidence 0. A null or unknown declaration says nothing, and records without a host share
     one prior. Ties go to the model's first language. Each row gets its own result, also if it is
-    repeated or has null keys. An empty input gives an empty result.
+    repeated or has null keys. An empty input gives an empty result. Other columns are ignored,
+    whatever their names.
     """
     languages = model.languages
     host = F.lower(F.coalesce(F.regexp_replace("host", r"\.$", ""), F.lit("")))

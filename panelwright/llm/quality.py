@@ -100,7 +100,7 @@ def resample_by_quality(
     Returns ``gumbel_top_k`` for every row with an id. Texts of any length count whole, and a null
     or blank one is never selected. Repeated rows take neighbouring ranks. Null labels and repeats
     of a label are ignored. If no document is labelled bad, every text seems good. No documents give
-    no rows.
+    no rows. Other columns are ignored, whatever their names.
     """
     labels = labels.select("doc_id", (F.col("quality") == 1).alias("is_good")).dropna().distinct()
     labels = materialize(labels.join(documents.select("doc_id"), "doc_id", "semi"))

@@ -43,7 +43,8 @@ class SentencePieces:
 
         Each distinct marked word of the corpus is segmented once. A null text is empty, and an
         empty one has only its begin and end ids. Texts of any length are encoded whole. Repeated
-        rows are each encoded, rows with a null id are left out, and no rows give no rows.
+        rows are each encoded, rows with a null id are left out, and no rows give no rows. Other
+        columns are ignored, whatever their names.
         """
         model = self._model
 

@@ -52,7 +52,7 @@ def top_k_search(
     ending in zeros, so an empty one scores 0. A repeated vector row is a candidate each time; of
     query rows with one id, that with the greatest weights is asked. A query with fewer than ``k``
     candidates gets them all, and an empty side gives no rows. Weights so large that a score might
-    not fit in 64 bits raise an error.
+    not fit in 64 bits raise an error. Other columns are ignored, whatever their names.
     """
     vectors = _usable(vectors, "vec_id")
     queries = _usable(queries, "query_id").groupBy("query_id").agg(F.max("weights").alias("query"))

@@ -88,7 +88,7 @@ def write_warc(
     header cannot hold are percent-encoded. A record is never cut, even if it is longer than
     ``archive_bytes``. Repeated rows each get a record of the same type, and rows with a null id
     are left out. No pages give no archives, and too few to train on give archives without a
-    dictionary. A folder that is not empty raises ``FileExistsError``.
+    dictionary. Other columns are ignored. A folder that is not empty raises ``FileExistsError``.
     """
     spark = pages.sparkSession
     uri = claim_folder(spark, folder)
