@@ -8,6 +8,10 @@ from panelwright.session import build_session
 from tests.odd_tables import write_odd_tables
 
 _BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+# Tiny jobs spend much of their time starting the processes that set local files' permissions.
+_JVM_OPTIONS = (
+    "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=VFORK"
+)
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +21,9 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.python.unix.domain.socket.enabled": "true",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
