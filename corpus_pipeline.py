@@ -8,12 +8,12 @@ null, empty, very long and repeated rows is what its operator states.
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.llm.exact_dedup import drop_exact_duplicates
-from panelwright.llm.frames import read_corpus_table, select_documents
+from panelwright.llm.frames import keep_documents, read_corpus_table
 from panelwright.llm.jaccard_join import drop_near_duplicates
 from panelwright.llm.language import document_evidence, fit_text_model, identify_languages
 from panelwright.llm.quality import resample_by_quality
 from panelwright.llm.queries import packing_manifest
-from panelwright.session import scratch_folder
+from panelwright.session import scratch_folder, scratch_scope
 from panelwright.sources.ledger import Ledger
 
 
@@ -28,7 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if len(model.languages) == 1:
         return docs.dropna(subset="doc_id")
     identified = identify_languages(document_evidence(docs), model)
-    return select_documents(docs, identified.where("accepted"))
+    return keep_documents(docs, identified, identified["accepted"])
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Blank texts and null ids go. Rows that share an id stay if one of them is drawn.
     """
     drawn = resample_by_quality(docs, read_corpus_table(spark, sf_dir, "labels"))
-    return select_documents(docs, drawn.where("selected"))
+    return keep_documents(docs, drawn, drawn["selected"])
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         if ledger.find(name) is None:
-            with ledger.commit(name) as path:
+            with ledger.commit(name) as path, scratch_scope(spark):
                 stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(ledger.find(name).path)
     return docs

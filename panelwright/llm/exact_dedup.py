@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.llm.arrays import first_serial
-from panelwright.llm.frames import attach, identified_texts, select_documents
+from panelwright.llm.frames import attach, identified_texts, keep_documents
 from panelwright.session import materialize
 
 # The leading bytes of a text that a splitter holds, which bounds the sample they are drawn from.
@@ -36,7 +36,7 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
 
     A null text is empty, and empty texts form a group. Texts of any length are compared whole.
     Repeated rows each count, and only one of them is kept. Rows with a null id are left out. An
-    empty input gives an empty result.
+    empty input gives an empty result. Other columns are ignored, whatever their names.
     """
     content = F.regexp_replace("text", _ODD_WHITESPACE, " ").cast("binary")
     ordered = (
@@ -57,8 +57,10 @@ def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
 
     Rows that share an id stay or go together, and those that also share their text leave one.
     """
-    kept = select_documents(documents, exact_duplicates(documents).where("kept"))
-    return kept.dropDuplicates(["doc_id", "text"])
+    decisions = materialize(exact_duplicates(documents).select("doc_id", "kept"))
+    kept = keep_documents(documents, decisions, F.col("kept"))
+    ids_repeat = decisions.groupBy("doc_id").count().where("count > 1").count() > 0
+    return kept.dropDuplicates(["doc_id", "text"]) if ids_repeat else kept
 
 
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -44,10 +44,16 @@ def attach(
     return salted.join(copies, [*on, _SALT], how).drop(_SALT)
 
 
-def select_documents(documents: DataFrame, chosen: DataFrame, how: str = "semi") -> DataFrame:
-    """The documents whose ``doc_id`` is among ``chosen`` (or is not, if ``how`` is anti)."""
-    ids = materialize(chosen.select("doc_id"))
-    return documents.join(ids, documents["doc_id"] == ids["doc_id"], how)
+def keep_documents(documents: DataFrame, decisions: DataFrame, stays: Column) -> DataFrame:
+    """The documents with a ``doc_id`` of which some row of ``decisions`` says that it ``stays``.
+
+    Filters drop a minority, so it is their ids that are joined. While those fit in a broadcast, no
+    text moves.
+    """
+    by_id = decisions.groupBy("doc_id").agg(F.bool_or(stays).alias("stays"))
+    dropped = materialize(by_id.where("NOT stays").select("doc_id"))
+    identified = documents.where(F.col("doc_id").isNotNull())
+    return identified.join(dropped, identified["doc_id"] == dropped["doc_id"], "anti")
 
 
 def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
