@@ -7,18 +7,18 @@ the work of segmenting every text.
 A row for every occurrence would be many times the size of the corpus, so the join is made between
 blocks of texts and hash buckets of chunks:
 
-1. Each block sends its distinct chunks to their buckets. The most common word thus arrives once
-   per block.
-2. Each bucket segments its distinct chunks and answers every block with the ids that it asked for.
-3. Each block joins the answers to its chunks by position.
+1. Each block is stored as its distinct chunks and, for every position in its texts, the code of
+   one of them.
+2. The distinct chunks go to their buckets, so the most common word arrives once per block. Each
+   bucket segments its own distinct chunks and answers every block with the ids that it asked for.
+3. Each block joins the answers to its positions.
 
-The blocks are stored bucketed, so the texts are never shuffled.
+Texts are read once. The blocks are stored bucketed, so positions are never shuffled.
 """
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain
-from typing import NamedTuple
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +38,7 @@ from panelwright.llm.arrays import (
     unpack,
 )
 from panelwright.llm.frames import identified_texts, shuffle_width
-from panelwright.session import fill_cores, scratch_folder, spread, task_count
+from panelwright.session import fill_cores, scratch_folder, task_count
 
 # Cuts texts into chunks: all chunks in order, and the bounds of each text among them.
 Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
@@ -50,98 +50,98 @@ BLOCK_BYTES = 16 * 2**20
 _BUCKETS_PER_PARTITION = 4
 _CHUNKS_PER_CALL = 4096
 _SLICE_BYTES = 2**20
+# A row of a block is either its request to one bucket, or the positions of a slice of its texts.
+_BLOCKS = "doc_ids array<long>, positions binary, bucket int, request binary, block long"
 _MAX_TABLE_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 
 
-class _CodedTexts(NamedTuple):
-    """Some texts as the ``codes`` of their chunks end to end, with each text's ``bounds``."""
-
-    doc_ids: pa.Array
-    codes: np.ndarray
-    bounds: np.ndarray
-
-
 def encode_by_chunks(
-    documents: DataFrame, split: Splitter, segment: Segmenter, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame,
+    split: Splitter,
+    segment: Segmenter,
+    block_bytes: int = BLOCK_BYTES,
+    finish: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda encoded: encoded,
+    schema: str = "doc_id long, ids array<int>",
 ) -> DataFrame:
-    """``doc_id`` and the ``ids`` of its text, for every row that has an id. Null text is empty."""
-    blocks = _store_blocks(fill_cores(identified_texts(documents)), block_bytes)
-    buckets = _BUCKETS_PER_PARTITION * shuffle_width(documents)
+    """``doc_id`` and the ``ids`` of its text, for every row that has an id. Null text is empty.
 
-    def ask(block: pa.Table) -> pa.Table:
-        return _requests(block, split, buckets)
+    ``finish`` may turn batches of those into batches of another ``schema`` while they are still in
+    the task, which saves a second Python worker beside it.
+    """
+    texts = fill_cores(identified_texts(documents))
+    buckets, tasks = _BUCKETS_PER_PARTITION * shuffle_width(texts), task_count(texts)
+
+    def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for serial, block in enumerate(slices(batches, block_bytes), first_serial()):
+            rows = _code_block(block, split, buckets)
+            yield from rows.append_column("block", pa.repeat(serial, len(rows))).to_batches()
+        # Several workers share an executor's memory, so none may keep its hash tables' pages.
+        pa.default_memory_pool().release_unused()
 
     def answer(requests: pa.Table) -> pa.Table:
         return _answers(requests, segment)
 
     def join_back(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _join_by_position(block, answers, split)
-
-    requests = blocks.groupBy("block").applyInArrow(ask, "asker long, bucket long, packet binary")
-    answers = spread(requests, "bucket").groupBy("bucket")
-    answers = answers.applyInArrow(answer, "asker long, packet binary")
-    paired = blocks.groupBy("block").cogroup(answers.groupBy("asker"))
-    return paired.applyInArrow(join_back, "doc_id long, ids array<int>")
-
-
-def _store_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
-    """Number the texts as ``block`` and ``row``, in a scratch table that is bucketed by block."""
+        return pa.Table.from_batches(map(finish, _join_by_position(block, answers)))
+
+    blocks = _store_by_block(texts.mapInArrow(code, _BLOCKS), 2 * tasks)
+    answers = (
+        blocks.where("bucket IS NOT NULL")
+        .select("bucket", "block", "request")
+        .repartitionById(tasks, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(answer, "asker long, bucket int, answer binary")
+    )
+    return (
+        blocks.where("bucket IS NULL")
+        .select("block", "doc_ids", "positions")
+        .groupBy("block")
+        .cogroup(answers.groupBy("asker"))
+        .applyInArrow(join_back, schema)
+    )
 
-    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for serial, block in enumerate(slices(batches, block_bytes), first_serial()):
-            numbered = block.append_column("block", pa.array(np.full(len(block), serial)))
-            yield numbered.append_column("row", pa.array(np.arange(len(block))))
 
-    spark = texts.sparkSession
+def _store_by_block(rows: DataFrame, partitions: int) -> DataFrame:
+    """``materialize`` as a table that is bucketed by ``block``."""
+    spark = rows.sparkSession
     name = f"text_blocks_{uuid.uuid4().hex}"
-    table_buckets = min(2 * task_count(texts), int(spark.conf.get(_MAX_TABLE_BUCKETS)))
-    numbered = texts.mapInArrow(number, "doc_id long, text string, block long, row long")
-    numbered.write.bucketBy(table_buckets, "block").saveAsTable(
-        name, "parquet", path=f"{scratch_folder(spark, 'blocks')}/rows", compression="zstd"
-    )
-    blocks = spark.table(name)
+    writer = rows.write.bucketBy(min(partitions, int(spark.conf.get(_MAX_TABLE_BUCKETS))), "block")
+    writer.saveAsTable(name, "parquet", path=f"{scratch_folder(spark, 'blocks')}/rows")
+    stored = spark.table(name)
     # The name was needed only to declare the buckets. The files outlive it.
     spark.sql(f"DROP TABLE {name}")
-    return blocks
+    return stored
 
 
-def _code_chunks(block: pa.Table, split: Splitter) -> tuple[pa.Array, list[_CodedTexts]]:
-    """A block's distinct chunks, and its texts in row order as codes into them.
+def _code_block(block: pa.RecordBatch, split: Splitter, buckets: int) -> pa.Table:
+    """A block's positions and requests. A chunk's code is its place in the requests, by bucket.
 
-    Small slices are coded on their own first, which keeps the work within the processor's cache.
+    Small slices are coded on their own first, which bounds the memory.
     """
-    if (np.diff(block["row"].to_numpy()) < 0).any():
-        block = block.sort_by("row")
-    parts, vocabularies = [], []
-    for batch in slices(block.to_batches(), _SLICE_BYTES):
+    parts = []
+    for batch in slices([block], _SLICE_BYTES):
         chunks, bounds = split(batch["text"])
-        coded = chunks.dictionary_encode()
-        vocabularies.append(coded.dictionary)
-        parts.append(_CodedTexts(batch["doc_id"], np.array(coded.indices), bounds))
-    merged = pa.concat_arrays(vocabularies).dictionary_encode()
-    for part, start in zip(parts, bounds_of([len(own) for own in vocabularies])):
-        part.codes[:] = merged.indices.to_numpy()[start:][part.codes]
-    return merged.dictionary, parts
-
-
-def _requests(block: pa.Table, split: Splitter, buckets: int) -> pa.Table:
-    """For each bucket, the block's distinct chunks in it and the steps between their codes."""
-    distinct, _ = _code_chunks(block, split)
-    homes = bucket_of(hash_each(distinct), buckets)
-    codes = np.argsort(homes, kind="stable")
-    starts = run_starts(homes[codes])
-    packets = []
-    for asked in np.split(codes, starts)[1:]:
-        data, bounds = text_bytes(distinct.take(asked))
-        steps, lengths = np.diff(asked, prepend=0), np.diff(bounds)
-        packets.append(pack(steps.astype(np.uint32), lengths.astype(np.uint32), data))
-    return pa.table(
-        {
-            "asker": np.full(len(starts), block["block"][0].as_py()),
-            "bucket": homes[codes[starts]],
-            "packet": pa.array(packets, pa.binary()),
-        }
-    )
+        parts.append((batch["doc_id"].to_numpy(), np.diff(bounds), chunks.dictionary_encode()))
+    doc_ids, counts, coded = zip(*parts)
+    merged = pa.concat_arrays([own.dictionary for own in coded]).dictionary_encode()
+
+    homes = bucket_of(hash_each(merged.dictionary), buckets).astype(np.int32)
+    order = np.argsort(homes, kind="stable")
+    starts = run_starts(homes[order])
+    asked = (text_bytes(merged.dictionary.take(own)) for own in np.split(order, starts)[1:])
+    requests = pa.array([pack(np.diff(bounds), data) for data, bounds in asked], pa.binary())
+
+    codes = np.argsort(order).astype(np.int32)[merged.indices.to_numpy()]
+    recodings = np.split(codes, np.cumsum([len(own.dictionary) for own in coded]))
+    positions = [
+        pack(own_counts, recoding[own.indices.to_numpy()])
+        for own_counts, own, recoding in zip(counts, coded, recodings)
+    ]
+    tables = [
+        pa.table({"doc_ids": doc_ids, "positions": positions}),
+        pa.table({"bucket": homes[order[starts]], "request": requests}),
+    ]
+    return pa.concat_tables(tables, promote_options="default")
 
 
 def _segment_all(chunks: pa.Array, segment: Segmenter) -> pa.ListArray:
@@ -156,31 +156,23 @@ def _segment_all(chunks: pa.Array, segment: Segmenter) -> pa.ListArray:
 
 def _answers(requests: pa.Table, segment: Segmenter) -> pa.Table:
     """Segment the distinct chunks of one bucket, and put ids in place of each request's chunks."""
-    asked = (unpack(p.as_py(), np.uint32, np.uint32, np.uint8) for p in requests["packet"])
-    steps, lengths, data = zip(*asked)
+    lengths, data = zip(*(unpack(own.as_py(), np.int64, np.uint8) for own in requests["request"]))
     chunks = binary_array(np.concatenate(data), bounds_of(np.concatenate(lengths)))
     coded = chunks.dictionary_encode()
     table = _segment_all(coded.dictionary, segment)
     packets = []
-    for own_steps, start in zip(steps, bounds_of([len(own) for own in steps])):
-        ids = table.take(coded.indices.slice(start, len(own_steps)))
-        packets.append(pack(own_steps, np.diff(ids.offsets.to_numpy()), ids.flatten().to_numpy()))
-    return pa.table({"asker": requests["asker"], "packet": packets})
-
-
-def _join_by_position(block: pa.Table, answers: pa.Table, split: Splitter) -> pa.Table:
-    _, parts = _code_chunks(block, split)
-    # Several workers share an executor's memory, so none may hold on to its hash tables' pages.
-    pa.default_memory_pool().release_unused()
-    given = [unpack(p.as_py(), np.uint32, np.int32, np.int32) for p in answers["packet"]]
-    steps, counts, values = zip([np.empty(0, np.int32)] * 3, *given)
-    codes = np.concatenate([np.cumsum(own, dtype=np.int64) for own in steps])
-    table = list_array(np.concatenate(values), bounds_of(np.concatenate(counts)))
-    table = table.take(np.argsort(codes))
+    for start, end in pairwise(bounds_of([len(own) for own in lengths])):
+        ids = table.take(coded.indices[start:end])
+        packets.append(pack(np.diff(ids.offsets.to_numpy()), ids.flatten().to_numpy()))
+    return pa.table({"asker": requests["block"], "bucket": requests["bucket"], "answer": packets})
 
-    def joined(part: _CodedTexts) -> pa.RecordBatch:
-        by_chunk = table.take(part.codes)
-        ids = list_array(by_chunk.values, by_chunk.offsets.to_numpy()[part.bounds])
-        return pa.record_batch({"doc_id": part.doc_ids, "ids": ids})
 
-    return pa.Table.from_batches([joined(part) for part in parts])
+def _join_by_position(block: pa.Table, answers: pa.Table) -> Iterator[pa.RecordBatch]:
+    given = (unpack(own.as_py(), np.int32, np.int32) for own in answers.sort_by("bucket")["answer"])
+    counts, values = zip([np.empty(0, np.int32)] * 2, *given)
+    table = list_array(np.concatenate(values), bounds_of(np.concatenate(counts)))
+    for doc_ids, positions in zip(block["doc_ids"], block["positions"]):
+        chunks_per_text, chunk_codes = unpack(positions.as_py(), np.int64, np.int32)
+        by_chunk = table.take(chunk_codes)
+        ids = list_array(by_chunk.values, by_chunk.offsets.to_numpy()[bounds_of(chunks_per_text)])
+        yield pa.record_batch({"doc_id": doc_ids.values, "ids": ids})

@@ -1,5 +1,6 @@
 """Tokenize documents and pack them into training sequences, cutting only those that must be."""
 
+import functools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -22,16 +23,20 @@ _PROBE = "One, two's\tthree  4\r\nfive."
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
-def tokenize_words(documents: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``doc_id`` and the ``ids`` of each whole text, by a ``tokenizers`` file, with no ids added.
+def tokenize_to_pieces(
+    documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int
+) -> DataFrame:
+    """``cut_pieces`` of each whole text's ids by a ``tokenizers`` file, with no special ids added.
 
     Each distinct word of the corpus is tokenized once, so the tokenizer must drop white space; any
-    other raises a ``ValueError``. A null text is empty, and rows with a null id are left out.
+    other raises a ``ValueError``. A null text is empty, rows with a null id are left out, and
+    other columns are ignored.
     """
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    whole, *words = tokenizer.encode_batch([_PROBE, *_PROBE.split()], add_special_tokens=False)
+    probes = [_PROBE, *_PROBE.split()]
+    whole, *words = (tokenizer.encode(probe, add_special_tokens=False) for probe in probes)
     if whole.ids != [token for word in words for token in word.ids]:
         raise ValueError("This tokenizer does not encode a text word by word")
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
@@ -43,7 +48,8 @@ def tokenize_words(documents: DataFrame, tokenizer_path: str) -> DataFrame:
             ids[word].append(token)
         return ids
 
-    return encode_by_chunks(documents, split_words, segment)
+    cut = functools.partial(_cut, capacity=capacity, end_id=end_id)
+    return encode_by_chunks(documents, split_words, segment, finish=cut, schema=_PIECES)
 
 
 def cut_pieces(encoded: DataFrame, capacity: int, end_id: int) -> DataFrame:
@@ -55,23 +61,7 @@ def cut_pieces(encoded: DataFrame, capacity: int, end_id: int) -> DataFrame:
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = batch["ids"].value_lengths().fill_null(0).to_numpy()
-            ids = np.insert(batch["ids"].flatten().to_numpy(), np.cumsum(lengths), end_id)
-            counts = lengths // capacity + 1
-            owner = np.repeat(np.arange(len(batch)), counts)
-            piece = np.arange(len(owner)) - bounds_of(counts)[owner]
-            length = np.minimum(lengths[owner] + 1 - piece * capacity, capacity)
-            content = binary_array(ids.astype("<u4").view(np.uint8), 4 * bounds_of(length))
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(owner),
-                    "piece": piece.astype(np.int32),
-                    "start": piece * capacity,
-                    "length": length,
-                    "ids": content.cast(pa.binary()),
-                }
-            )
+        return (_cut(batch, capacity, end_id) for batch in batches)
 
     return encoded.select(F.col("doc_id").cast("long"), "ids").mapInArrow(cut, _PIECES)
 
@@ -127,3 +117,22 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
             F.col("parts.offset").alias("offsets"),
         )
     )
+
+
+def _cut(encoded: pa.RecordBatch, capacity: int, end_id: int) -> pa.RecordBatch:
+    lengths = encoded["ids"].value_lengths().fill_null(0).to_numpy()
+    ids = np.insert(encoded["ids"].flatten().to_numpy(), np.cumsum(lengths), end_id)
+    counts = lengths // capacity + 1
+    owner = np.repeat(np.arange(len(encoded)), counts)
+    piece = np.arange(len(owner)) - bounds_of(counts)[owner]
+    length = np.minimum(lengths[owner] + 1 - piece * capacity, capacity)
+    content = binary_array(ids.astype("<u4").view(np.uint8), 4 * bounds_of(length))
+    return pa.record_batch(
+        {
+            "doc_id": encoded["doc_id"].take(owner),
+            "piece": piece.astype(np.int32),
+            "start": piece * capacity,
+            "length": length,
+            "ids": content.cast(pa.binary()),
+        }
+    )

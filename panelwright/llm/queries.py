@@ -17,7 +17,7 @@ from panelwright.llm.language import (
     identify_languages,
     page_evidence,
 )
-from panelwright.llm.packing import cut_pieces, pack_pieces, tokenize_words
+from panelwright.llm.packing import pack_pieces, tokenize_to_pieces
 from panelwright.llm.quality import resample_by_quality
 from panelwright.llm.sentence_pieces import SentencePieces
 from panelwright.llm.sharding import write_shards
@@ -102,8 +102,8 @@ def pack_documents(
 
 def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The sequence and offset of every piece of ``documents``, with a checksum for its ids."""
-    encoded = tokenize_words(documents, _tokenizer_file(tokenizer_dir, "word_bpe_49k.json"))
-    pieces = cut_pieces(encoded, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    tokenizer = _tokenizer_file(tokenizer_dir, "word_bpe_49k.json")
+    pieces = tokenize_to_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 

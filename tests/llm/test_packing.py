@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from panelwright.llm.frames import read_corpus_table
-from panelwright.llm.packing import assemble_sequences, cut_pieces, pack_pieces, tokenize_words
+from panelwright.llm.packing import assemble_sequences, cut_pieces, pack_pieces, tokenize_to_pieces
 from panelwright.llm.packing_plan import plan_packing, round_up_in_groups
 from panelwright.llm.queries import pack_documents, packing_manifest
 from tests.compare import frame, rows
@@ -122,7 +122,7 @@ def test_impossible_lengths_and_tokenizers_are_refused(spark):
             pack_pieces(frame(spark, "doc_id long, piece int, length long", [(1, 0, length)]), 5)
     keeps_spaces = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with pytest.raises(ValueError, match="word by word"):
-        tokenize_words(documents(spark, []), keeps_spaces)
+        tokenize_to_pieces(documents(spark, []), keeps_spaces, 5, 1)
 
 
 def test_the_documents_need_no_more_sequences_than_best_fit(spark, medium_tables, word_tokenizer):
