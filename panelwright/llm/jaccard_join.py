@@ -172,8 +172,9 @@ class _PrefixIndex:
         """The postings that may yet link two components, each with its set's ``cell``.
 
         A list is open if it has outsiders: sets beyond its largest component. A posting counts if
-        enough shingles follow it to link with the list's smallest set. A cell holds sets whose
-        first such posting is in the same list, with outsiders apart from the others.
+        enough shingles follow it to link with the list's smallest set. A cell holds sets that
+        have the same longest such list, with outsiders apart from the others. Cells sort by size,
+        so that the smaller of two is the one that travels.
         """
         labelled = self.postings.withColumnRenamed("doc_id", "label")
         if components is not None:
@@ -191,7 +192,8 @@ class _PrefixIndex:
         is_outsider = F.col("label") != F.col("main.label")
         alike = F.when(is_outsider, F.col("outsiders")).otherwise(F.col("main.n"))
         part = F.pmod(F.xxhash64("fingerprint"), F.ceil(alike / CELL_SETS))
-        cell = F.max_by(F.xxhash64("bundle", is_outsider, part), "rest")
+        name = F.struct(alike.alias("size"), F.xxhash64("bundle", is_outsider, part).alias("hash"))
+        cell = F.max_by(name, F.struct(F.col("outsiders") + F.col("main.n"), "bundle"))
         return materialize(
             attach(labelled, materialize(lists.where("outsiders > 0")), ["bundle"], "fingerprint")
             .where(self._reaches(F.col("rest"), F.col("n_shingles"), F.col("smallest")))
