@@ -1,6 +1,6 @@
 """Vectorised steps on one Arrow batch of texts, shared by the tasks of several operators."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +9,8 @@ import xxhash
 import zstandard
 from pyspark import TaskContext
 
+BatchMap = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 # For ``split_words``: a word is a run of anything but white space.
 NON_SPACE = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
 
@@ -25,6 +27,23 @@ def slices(batches: Iterable[pa.RecordBatch], text_size: int) -> Iterator[pa.Rec
             yield batch.slice(start, end - start)
 
 
+def frees_memory(task: BatchMap) -> BatchMap:
+    """Let a function for ``mapInArrow`` call ``release_memory`` before and after its work."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
+        yield from task(batches)
+        release_memory()
+
+    return run
+
+
+def release_memory() -> None:
+    """Hand freed pages back. Workers outlive their tasks, and would each keep every peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def first_serial() -> int:
     """Where the running task may start counting so that no other task has the same numbers."""
     return TaskContext.get().partitionId() << 36

@@ -29,9 +29,11 @@ from panelwright.llm.arrays import (
     bounds_of,
     bucket_of,
     first_serial,
+    frees_memory,
     hash_each,
     list_array,
     pack,
+    release_memory,
     run_starts,
     slices,
     text_bytes,
@@ -71,17 +73,17 @@ def encode_by_chunks(
     texts = fill_cores(identified_texts(documents))
     buckets, tasks = _BUCKETS_PER_PARTITION * shuffle_width(texts), task_count(texts)
 
+    @frees_memory
     def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for serial, block in enumerate(slices(batches, block_bytes), first_serial()):
             rows = _code_block(block, split, buckets)
             yield from rows.append_column("block", pa.repeat(serial, len(rows))).to_batches()
-        # Several workers share an executor's memory, so none may keep its hash tables' pages.
-        pa.default_memory_pool().release_unused()
 
     def answer(requests: pa.Table) -> pa.Table:
         return _answers(requests, segment)
 
     def join_back(block: pa.Table, answers: pa.Table) -> pa.Table:
+        release_memory()
         return pa.Table.from_batches(map(finish, _join_by_position(block, answers)))
 
     blocks = _store_by_block(texts.mapInArrow(code, _BLOCKS), 2 * tasks)

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwright.llm.arrays import first_serial
+from panelwright.llm.arrays import first_serial, frees_memory
 from panelwright.llm.frames import attach, identified_texts, keep_documents
 from panelwright.session import materialize
 
@@ -47,7 +47,7 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
         .repartitionByRange("opening", "checksum", "doc_id")
         .sortWithinPartitions("opening", "checksum", "content", "doc_id")
     )
-    runs = materialize(ordered.mapInArrow(_compare_neighbours, _RUNS))
+    runs = materialize(ordered.mapInArrow(frees_memory(_compare_neighbours), _RUNS))
     is_open = F.col("open_run").isNotNull()
     return runs.where(~is_open).select(_RESULT).union(_merge_runs(runs.where(is_open)))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelwright.llm.arrays import list_array, slices
+from panelwright.llm.arrays import frees_memory, list_array, slices
 from panelwright.session import fill_cores
 
 # Gives the feature buckets of all texts in order, and the bounds of each text among them.
@@ -25,6 +25,7 @@ _SLICE_BYTES = 2**19
 def count_features(texts: DataFrame, featurize: Featurizer, buckets: int) -> dict[str, np.ndarray]:
     """For each string ``label``, how often each bucket occurs in the ``text`` of its rows."""
 
+    @frees_memory
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(lambda: np.zeros(buckets, np.int64))
         for batch in batches:
@@ -54,6 +55,7 @@ def sum_weights(rows: DataFrame, featurize: Featurizer, weights: np.ndarray) ->
     """Replace ``text`` by its ``n_features`` and their ``sums`` under each row of ``weights``."""
     shared = rows.sparkSession.sparkContext.broadcast(weights)
 
+    @frees_memory
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, _SLICE_BYTES):
             features, bounds = featurize(batch["text"])

@@ -23,6 +23,7 @@ from panelwright.llm.arrays import (
     bounds_of,
     bucket_of,
     first_serial,
+    frees_memory,
     hash_ngrams,
     hash_words,
     list_array,
@@ -100,6 +101,7 @@ def shared_shingles(documents: DataFrame, n: int, percent: int) -> DataFrame:
     """
     buckets = max(_FEWEST_BUCKETS, _BUCKETS_PER_PARTITION * shuffle_width(documents))
 
+    @frees_memory
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         serial = first_serial()
         for block in slices(batches, BLOCK_BYTES):
