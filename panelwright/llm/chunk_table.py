@@ -108,7 +108,9 @@ def _store_by_block(rows: DataFrame, partitions: int) -> DataFrame:
     spark = rows.sparkSession
     name = f"text_blocks_{uuid.uuid4().hex}"
     writer = rows.write.bucketBy(min(partitions, int(spark.conf.get(_MAX_TABLE_BUCKETS))), "block")
-    writer.saveAsTable(name, "parquet", path=f"{scratch_folder(spark, 'blocks')}/rows")
+    # Packets are compressed already, and a codec would hold their large pages outside the heap.
+    path = f"{scratch_folder(spark, 'blocks')}/rows"
+    writer.saveAsTable(name, "parquet", path=path, compression="none")
     stored = spark.table(name)
     # The name was needed only to declare the buckets. The files outlive it.
     spark.sql(f"DROP TABLE {name}")
