@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from panelwright.llm.arrays import binary_array, text_bytes
+from panelwright.llm.arrays import binary_array, release_memory, text_bytes
 from panelwright.llm.chunk_table import BLOCK_BYTES, encode_by_chunks
 
 MARKER = "▁"
@@ -63,9 +63,11 @@ class SentencePieces:
         @F.arrow_udf("string")
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             decode = model.value.decode
+            release_memory()
             for lists in batches:
                 texts = (decode(own.values.to_numpy()) if own.is_valid else None for own in lists)
                 yield pa.array(texts, pa.string())
+                release_memory()
 
         return decoded(ids)
 
