@@ -85,6 +85,14 @@ def test_a_dump_with_inputs_has_all_eight_tensors_and_may_lack_labels(spark, tmp
     ]
 
 
+def test_single_precision_is_dumped_in_few_digits_and_restored_exactly(spark, tmp_path):
+    values = np.random.default_rng(1).normal(size=(50, 20)).astype(np.float32)
+    write_dump_files(tmp_path.as_uri(), 0, [{"inputs": {"target__6": values}}])
+    assert (tmp_path / "inputs-000000000000.json").stat().st_size < 12 * values.size
+    tensors = serving.load_tensors(read_dump_folder(spark, str(tmp_path)), [], as_declared=True)
+    assert tensors.first().content == values.ravel().tolist()
+
+
 def test_a_batch_of_uneven_tensors_is_not_dumped(tmp_path):
     batch = {"ids": {"ids": np.zeros((2, 1), int)}, "labels": {"target__0": np.zeros((1, 3, 3))}}
     with pytest.raises(ValueError, match="differ in their number of items"):
