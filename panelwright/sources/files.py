@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyarrow import NativeFile
+from pyarrow import ArrowException, NativeFile
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
@@ -72,13 +72,27 @@ def claim_folder(spark: SparkSession, folder: str) -> str:
     return filesystem.makeQualified(path).toUri().toASCIIString()
 
 
+def tasks_can_open(spark: SparkSession, location: str) -> bool:
+    """Whether Arrow, through which ``task_file`` writes, serves the file system of ``location``."""
+    filesystem, path = resolve(spark, location)
+    try:
+        FileSystem.from_uri(filesystem.makeQualified(path).toUri().toASCIIString())
+    except (ArrowException, OSError):
+        return False
+    return True
+
+
 @contextmanager
 def task_file(folder_uri: str, name: str) -> Iterator[NativeFile]:
     """Inside a task, write a file under a name of one's own, which Spark's writers cannot.
 
-    It is hidden until it is whole, and a retry of the task replaces it.
+    It is hidden until it is whole, and a retry of the task replaces it. Subfolders in ``name`` are
+    created.
     """
     filesystem, folder = FileSystem.from_uri(folder_uri)
+    if "/" in name:
+        folder, _, name = f"{folder}/{name}".rpartition("/")
+        filesystem.create_dir(folder)
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
     with filesystem.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
         yield stream

@@ -9,6 +9,8 @@ from panelwright.functions.text import display_header
 from panelwright.operators.metrics import check_metric_names
 from panelwright.session import task_count
 from panelwright.sources.csv import read_csv, write_csv
+from panelwright.sources.csv_folders import write_csv_folders
+from panelwright.sources.files import tasks_can_open
 from panelwright.sources.ledger import Ledger
 
 MAX_SUMMARY_COLUMNS = 10_000
@@ -28,13 +30,16 @@ def publish_predictions(
     """Make ``table`` the current export in ``folder``, and return it as read back.
 
     Each series and ``label`` gets a folder with its lines in example order. A long series is
-    written by several tasks, into files whose names are in that order too.
+    written by several tasks, into files whose names are in that order too. On a file system that
+    only Spark can open, its own writer makes the same folders, which is slow for many series.
     """
-    folders = [*keys, "label"]
-    dealt = table.repartitionByRange(task_count(table), *folders, example)
-    with Ledger(table.sparkSession, folder).commit("predictions") as path:
+    spark, folders = table.sparkSession, [*keys, "label"]
+    with Ledger(spark, folder).commit("predictions") as path:
+        if tasks_can_open(spark, path):
+            return write_csv_folders(table, folders, example, path)
+        dealt = table.repartitionByRange(task_count(table), *folders, example)
         write_csv(dealt.sortWithinPartitions(*folders, example), path, partition_by=folders)
-    return read_csv(table.sparkSession, path, table.schema).select(*table.columns)
+    return read_csv(spark, path, table.schema).select(*table.columns)
 
 
 def write_summaries(records: DataFrame, leading: Sequence[str], path: str) -> None:
