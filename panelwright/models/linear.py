@@ -10,6 +10,9 @@ from panelwright.config import GROUPS, Kind, Role
 from panelwright.models.batches import UNKNOWN_CODE, ExampleBatch, zero_if_missing
 from panelwright.models.forecaster import Arrays, Backward, Forecaster
 
+# Up to this many embeddings, a matrix product is quicker than picking and sorting rows.
+_FEW_CODES = 32
+
 
 def _lags(inputs: Arrays) -> np.ndarray:
     return zero_if_missing(inputs["target"]).reshape(len(inputs["target"]), -1)
@@ -106,50 +109,83 @@ class CovariateForecaster(LinearForecaster):
         linear, linear_backward = self._from_lags(weights, lags)
         covariates = list(self._covariates(inputs))
 
-        hidden = (lags @ weights["hidden.lags"])[:, None] + weights["hidden.lead_time"]
+        shared = lags @ weights["hidden.lags"]
+        for name, values, is_per_step in covariates:
+            if not is_per_step:
+                shared += _signal(values, weights[name])
+        hidden = shared[:, None].repeat(self.config.shape.horizon, axis=1)
+        hidden += weights["hidden.lead_time"]
+        by_step = _by_last_axis(hidden)
         for name, values, is_per_step in covariates:
-            signal = weights[name][values] if values.ndim == 2 else values @ weights[name]
-            hidden += signal if is_per_step else signal.mean(axis=1, keepdims=True)
+            if is_per_step:
+                by_step += _signal(values, weights[name])
         np.tanh(hidden, out=hidden)
 
         def backward(slope: np.ndarray, gradient: Arrays) -> None:
             linear_backward(slope, gradient)
-            gradient["correction"][:] += _by_last_axis(hidden).T @ _by_last_axis(slope)
-            per_step = (_by_last_axis(slope) @ weights["correction"].T).reshape(hidden.shape)
-            per_step *= 1 - hidden * hidden
-            per_example = per_step.sum(axis=1, keepdims=True)
-            gradient["hidden.lags"][:] += lags.T @ per_example[:, 0]
-            gradient["hidden.lead_time"][:] += per_step.sum(axis=0)
+            gradient["correction"][:] += by_step.T @ _by_last_axis(slope)
+            per_step = np.square(by_step)
+            np.subtract(1, per_step, out=per_step)
+            per_step *= _by_last_axis(slope) @ weights["correction"].T
+            unfolded = per_step.reshape(hidden.shape)
+            per_example = np.ones(hidden.shape[1]) @ unfolded
+            gradient["hidden.lags"][:] += lags.T @ per_example
+            gradient["hidden.lead_time"][:] += unfolded.sum(axis=0)
             for name, values, is_per_step in covariates:
-                steps = values.shape[1]
-                share = per_step if is_per_step else (per_example / steps).repeat(steps, axis=1)
-                if values.ndim == 2:
-                    _add_rows(gradient[name], values.ravel(), _by_last_axis(share))
-                else:
-                    gradient[name][:] += _by_last_axis(values).T @ _by_last_axis(share)
+                _add_slope(gradient[name], values, per_step if is_per_step else per_example)
 
-        correction = _by_last_axis(hidden) @ weights["correction"]
-        return linear + correction.reshape(linear.shape), backward
+        linear += (by_step @ weights["correction"]).reshape(linear.shape)
+        return linear, backward
 
     @property
     def _covariate_groups(self) -> list[str]:
         return [group for group in self.groups if group != "target"]
 
     def _covariates(self, inputs: Arrays) -> Iterator[tuple[str, np.ndarray, bool]]:
-        """The name of each input's weights, the steps read, and whether those are the horizon's.
+        """The name of each input's weights, its values, and whether they are the horizon's steps.
 
-        Numbers are ``[examples, steps, features]``, and a column of codes is ``[examples, steps]``.
+        Values have a row per step of the horizon if so, and otherwise one per example. A row holds
+        either numbers, one per row of the weights, or the codes whose embeddings are averaged.
         """
         for group in self._covariate_groups:
             role, kind = GROUPS[group]
+            is_per_step = role == Role.KNOWN
             values = inputs[group][:, -self.config.shape.horizon :]
             if kind == Kind.CONTINUOUS:
-                yield f"hidden.{group}", zero_if_missing(values), role == Role.KNOWN
+                numbers = zero_if_missing(values.astype(np.float64, copy=False))
+                numbers = _by_last_axis(numbers) if is_per_step else numbers.mean(axis=1)
+                yield f"hidden.{group}", numbers, is_per_step
                 continue
             for column, codes in zip(self.config.group(group), values.transpose(2, 0, 1)):
-                if codes.min() < UNKNOWN_CODE or codes.max() >= self.category_counts[column]:
+                count = self.category_counts[column]
+                if codes.min() < UNKNOWN_CODE or codes.max() >= count:
                     raise ValueError(f"{column} has codes that the model was not made for")
-                yield f"embed.{group}.{column}", codes, role == Role.KNOWN
+                rows = codes.reshape(-1, 1) if is_per_step else codes
+                rows = _shares(rows, count + 1) if count < _FEW_CODES else rows
+                yield f"embed.{group}.{column}", rows, is_per_step
+
+
+def _shares(codes: np.ndarray, count: int) -> np.ndarray:
+    """For each row of codes, the share of each of ``count`` codes, the unknown one last."""
+    marks = np.eye(count).take(codes, axis=0)
+    steps = codes.shape[1]
+    return marks[:, 0] if steps == 1 else np.ones(steps) @ marks / steps
+
+
+def _signal(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """What rows of numbers or of codes add to the hidden layer."""
+    if values.dtype.kind == "f":
+        return values @ weights
+    return weights.take(values, axis=0).mean(axis=1)
+
+
+def _add_slope(gradient: np.ndarray, values: np.ndarray, slope: np.ndarray) -> None:
+    """Given the loss's slope at a ``_signal``, add the gradient of its weights."""
+    if values.dtype.kind == "f":
+        gradient += values.T @ slope
+    else:
+        steps = values.shape[1]
+        _add_rows(gradient, values.ravel(), (slope / steps).repeat(steps, axis=0))
 
 
 def _add_rows(table: np.ndarray, codes: np.ndarray, rows: np.ndarray) -> None:
