@@ -119,7 +119,7 @@ class CovariateForecaster(LinearForecaster):
         for name, values, is_per_step in covariates:
             if is_per_step:
                 by_step += _signal(values, weights[name])
-        np.tanh(hidden, out=hidden)
+        _tanh_in_place(hidden)
 
         def backward(slope: np.ndarray, gradient: Arrays) -> None:
             linear_backward(slope, gradient)
@@ -165,6 +165,16 @@ class CovariateForecaster(LinearForecaster):
                 yield f"embed.{group}.{column}", rows, is_per_step
 
 
+def _tanh_in_place(values: np.ndarray) -> None:
+    """As ``1 - 2 / (exp(2x) + 1)``, since numpy's ``tanh`` is far slower than its ``exp``."""
+    values *= 2
+    with np.errstate(over="ignore"):
+        np.exp(values, out=values)
+    values += 1
+    np.divide(-2, values, out=values)
+    values += 1
+
+
 def _shares(codes: np.ndarray, count: int) -> np.ndarray:
     """For each row of codes, the share of each of ``count`` codes, the unknown one last."""
     marks = np.eye(count).take(codes, axis=0)
