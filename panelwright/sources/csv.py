@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+# A file whose fields may hold line breaks cannot be split, so one task reads it whole.
+LINES_PER_FILE = 250_000
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -22,7 +25,7 @@ def write_csv(
     writer = rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
     if gzip:
         writer = writer.option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED")
-    writer.partitionBy(*partition_by).csv(path)
+    writer.option("maxRecordsPerFile", LINES_PER_FILE).partitionBy(*partition_by).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
