@@ -14,7 +14,7 @@ from panelwright.plans.pricing import Runs
 from panelwright.plans.standardize import WEEKDAY, adapt, price_panel, standardize
 from panelwright.presets import METERS_WITH_WEATHER
 from panelwright.queries.inputs import HOUR, METER, clean_bars, event_panel, readings
-from panelwright.session import scratch_folder, side_by_side
+from panelwright.session import gather_copies, scratch_folder, side_by_side
 from panelwright.sources.csv import read_panel_csv, write_panel_csv
 from panelwright.sources.tables import read_table, table_path
 
@@ -82,7 +82,7 @@ def adapt_events_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meter readings after being written as CSV and read back, with nothing lost."""
-    panel = readings(spark, data_dir).distinct()
+    panel = gather_copies(readings(spark, data_dir), *METER, HOUR).distinct()
     path = f"{scratch_folder(spark, 'exchange')}/panel"
     write_panel_csv(panel, path)
     return read_panel_csv(spark, path, panel.schema)

@@ -19,6 +19,10 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _BYTES_PER_TASK = 16 * 2**20
+# Stored rows take some fifty times their bytes in a hash table.
+_BYTES_PER_HASH_TABLE = 2 * 2**20
+_MOST_HASH_TABLES = 2**15
+_UNKNOWN_SIZE = 2**62
 # Plan nodes that give at most the rows they are given.
 _NARROWING = frozenset({"Aggregate", "Filter", "Project", "Sort", "Union", "Window"})
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
@@ -171,6 +175,17 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(task_count(rows), *keys)
 
 
+def gather_copies(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle by some of the ``keys`` of an aggregation that keeps nearly every row.
+
+    Spark would otherwise hold all rows of a scan task in a hash table first, to save next to
+    nothing. The tasks grow in number with the input, so that their tables do not grow in size.
+    """
+    size = input_size(rows)
+    needed = min(size // _BYTES_PER_HASH_TABLE, _MOST_HASH_TABLES) if size < _UNKNOWN_SIZE else 0
+    return rows.repartition(max(task_count(rows), needed), *keys)
+
+
 def fill_cores(documents: DataFrame) -> DataFrame:
     """Deal out texts that are costly to parse if their files are too few to occupy every core.
 
