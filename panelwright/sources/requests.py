@@ -1,5 +1,6 @@
 """Serving requests as JSON lines: each example's ``inputs`` and ``labels`` as named tensors."""
 
+import itertools
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -13,15 +14,25 @@ from panelwright.functions.columns import once
 from panelwright.functions.numeric import whole_numbers
 from panelwright.functions.tensors import shape_text, tensor_type
 
+# Text as the pieces to be joined. Nested joins would copy it again at every level of the JSON.
+_Pieces = list[Column | str]
+_LINES_AT_ONCE = 64
 
-def _tensor_json(content: Column, shape: Sequence[int], dtype: str) -> Column:
-    ending = f'],"shape":{list(shape)},"dtype":"{dtype}"}}'
-    return F.concat(F.lit('{"content":['), content, F.lit(ending))
 
+def _tensor_json(content: Column | str, shape: Sequence[int], dtype: str) -> _Pieces:
+    return ['{"content":[', content, f'],"shape":{list(shape)},"dtype":"{dtype}"}}']
 
-def _object_json(members: Mapping[str, Column]) -> Column:
-    pairs = (F.concat(F.lit(f'"{key}":'), value) for key, value in members.items())
-    return F.concat(F.lit("{"), F.concat_ws(",", *pairs), F.lit("}"))
+
+def _object_json(members: Mapping[str, _Pieces]) -> _Pieces:
+    pieces = [piece for key, value in members.items() for piece in (",", f'"{key}":', *value)]
+    return ["{", *pieces[1:], "}"]
+
+
+def _joined(pieces: _Pieces) -> Column:
+    columns = []
+    for is_text, run in itertools.groupby(pieces, lambda piece: isinstance(piece, str)):
+        columns += [F.lit("".join(run))] if is_text else [piece.cast("string") for piece in run]
+    return F.concat(*columns)
 
 
 def _step_texts(columns: Sequence[str]) -> Column:
@@ -73,16 +84,16 @@ def write_requests(
             return _tensor_json(F.concat(others, "id"), [shape.length, 1], dtype)
         if group in contents:
             return cut(group, 0, shape.length, dtype)
-        return _tensor_json(F.lit("1.0"), [1], "float64")
+        return _tensor_json("1.0", [1], "float64")
 
     labels = cut("labels", shape.history, shape.horizon, "float32")
     request = {
-        "id": F.col("id"),
-        "example": F.col("first_example") + F.col("place"),
+        "id": [F.col("id")],
+        "example": [F.col("first_example") + F.col("place")],
         "inputs": _object_json({name: served(group) for group, name in SERVED_INPUTS.items()}),
         "labels": _object_json({SERVED_OUTPUT: labels}),
     }
-    examples.select(_object_json(request)).write.text(path, compression=compression)
+    examples.select(_joined(_object_json(request))).write.text(path, compression=compression)
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
@@ -98,12 +109,15 @@ def _parse_lines(lines: pa.Array) -> Iterator[pa.RecordBatch]:
     )
     inputs = pa.struct(dict.fromkeys(SERVED_INPUTS.values(), tensor))
     layout = pa.schema({"id": pa.int64(), "example": pa.int64(), "inputs": inputs})
-    texts = lines.cast(pa.binary()).to_pylist()
-    return pyarrow.json.open_json(
-        pa.BufferReader(b"\n".join(texts)),
-        pyarrow.json.ReadOptions(use_threads=False, block_size=64 * max(map(len, texts))),
-        pyarrow.json.ParseOptions(layout, unexpected_field_behavior="ignore"),
-    )
+    parsing = pyarrow.json.ParseOptions(layout, unexpected_field_behavior="ignore")
+    texts = lines.cast(pa.large_binary())
+    _, offsets, text = texts.buffers()
+    starts = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset).tolist()
+    # Whole JSON objects need nothing between them, so the lines are parsed where they lie.
+    for start, end in itertools.pairwise([*starts[:-1:_LINES_AT_ONCE], starts[-1]]):
+        reading = pyarrow.json.ReadOptions(use_threads=False, block_size=end - start + 1)
+        some = pa.BufferReader(text.slice(start, end - start))
+        yield from pyarrow.json.read_json(some, reading, parsing).to_batches()
 
 
 def _check_input(requests: pa.RecordBatch, name: str) -> pa.RecordBatch:
